@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from availcast.models.series import weekly_series
-from availcast.operators import rollups, traffic
-from availcast.sources.inputs import LOG
+from availcast.operators import planning, rollups, traffic
+from availcast.sources.inputs import AD_UNITS, DEVICE_SHARES, LOG, SEGMENT_SHARES
 
 
 def flagged_log(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -32,3 +32,9 @@ def supply(spark: SparkSession, input_dir: str, by: Sequence[str] = ()) -> DataF
 def supply_series(spark: SparkSession, input_dir: str, by: Sequence[str] = ()) -> DataFrame:
     """The valid log's supply as gapless weekly series."""
     return weekly_series(supply(spark, input_dir, by), by)
+
+
+def capacity_split(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Every placement with each of its planned audiences."""
+    tables = (AD_UNITS, DEVICE_SHARES, SEGMENT_SHARES)
+    return planning.capacity_split(*(table.read(spark, input_dir) for table in tables))

@@ -13,8 +13,7 @@ from availcast.models.safe_supply import safe_supply
 from availcast.models.sell_through_model import predict_sell_through
 from availcast.models.series import hold_out
 from availcast.operators.planning import planned_weekly_supply
-from availcast.plans.common import supply_series, valid_log
-from availcast.plans.planning import capacity_split
+from availcast.plans.common import capacity_split, supply_series, valid_log
 from availcast.policy import CAMPAIGN_START, CELL, HORIZON_WEEKS, SERIES
 from availcast.session import materialize
 from availcast.sources.inputs import AD_UNITS, AUDITS, CALENDAR, LOG, REQUESTS

@@ -6,21 +6,8 @@ from pyspark.sql import functions as F
 from availcast.functions.dates import utc_date, week_of
 from availcast.operators import events, planning
 from availcast.operators.requests import each_request_once
-from availcast.plans.common import supply, valid_log
-from availcast.sources.inputs import (
-    AD_UNITS,
-    CALENDAR,
-    DEVICE_SHARES,
-    LOG,
-    REQUESTS,
-    SEGMENT_SHARES,
-)
-
-
-def capacity_split(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Every placement with each of its planned audiences."""
-    tables = (AD_UNITS, DEVICE_SHARES, SEGMENT_SHARES)
-    return planning.capacity_split(*(table.read(spark, input_dir) for table in tables))
+from availcast.plans.common import capacity_split, supply, valid_log
+from availcast.sources.inputs import AD_UNITS, CALENDAR, LOG, REQUESTS
 
 
 def capacity_allocation(spark: SparkSession, input_dir: str) -> DataFrame:
