@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from availcast import policy
 from availcast.functions import measures
+from availcast.functions.arithmetic import ratio
 from availcast.operators.planning import with_unit_terms
 from availcast.operators.skew import lookup
 from availcast.policy import SERIES
@@ -26,6 +27,9 @@ _MAD_PER_SIGMA = 0.6745
 # However steady a placement is, a move of 2% is within its noise.
 _MIN_NOISE = 0.02
 
+# Added to a ratio before taking its logarithm, so that a total loss has a finite score.
+_LOG_OFFSET = 0.01
+
 
 def anomaly_scores(
     valid: DataFrame, ad_units: DataFrame, calendar: DataFrame, alert_score: float = ALERT_SCORE
@@ -37,10 +41,10 @@ def anomaly_scores(
     """
     weeks = materialize(
         with_unit_terms(_departures(valid), ad_units, calendar).select(
-            "ad_unit", "week_start", "week_factor", *SIGNALS
+            "ad_unit", "week_start", "week_factor", "audiences", *SIGNALS
         )
     )
-    scored = _standardise(_without_events(weeks))
+    scored = _standardise(materialize(_without_rhythm(_without_events(weeks))))
     sizes = (F.struct(F.abs(name).alias("size"), F.lit(name).alias("signal")) for name in SIGNALS)
     size = F.col("largest.size")
     return scored.withColumn("largest", F.greatest(*sizes)).select(
@@ -54,45 +58,69 @@ def anomaly_scores(
 
 
 def _departures(valid: DataFrame) -> DataFrame:
-    """Per placement and week, its audiences' mean log distance from their own usual values."""
+    """Per placement and week, the log of each signal against its audiences' usual values.
+
+    Audiences count by their usual supply; ``audiences`` is how many equal ones they amount to.
+    """
+    sources = ("impressions_available", "cpm_inr", "ctr_simulated", "imp_velocity_per_hr")
     levels = valid.groupBy(*SERIES, "week_start").agg(
-        F.log1p(measures.mean("impressions_available")).alias("supply"),
-        F.log1p(measures.mean("cpm_inr")).alias("price"),
-        F.log1p(measures.mean("ctr_simulated") * 10_000).alias("ctr"),
-        F.log1p(measures.mean("imp_velocity_per_hr")).alias("velocity"),
+        *(measures.mean(source).alias(name) for name, source in zip(SIGNALS, sources, strict=True))
     )
-    own = Window.partitionBy(*SERIES)
+    own, weight = Window.partitionBy(*SERIES), F.col("weight")
+
+    def departure(name: str) -> Column:
+        relative = F.col(name)
+        mean = ratio(F.sum(weight * relative), F.sum(F.when(relative.isNotNull(), weight)))
+        return F.log(mean + _LOG_OFFSET).alias(name)
+
     return (
-        levels.withColumns({name: F.col(name) - F.avg(name).over(own) for name in SIGNALS})
+        levels.withColumn("weight", F.coalesce(F.avg("supply").over(own), F.lit(0.0)) + 1)
+        .withColumns({name: ratio(name, F.avg(name).over(own)) for name in SIGNALS})
         .groupBy("ad_unit", "week_start")
-        .agg(*(F.avg(name).alias(name) for name in SIGNALS))
+        .agg((F.sum(weight) ** 2 / F.sum(weight**2)).alias("audiences"), *map(departure, SIGNALS))
     )
 
 
 def _without_events(weeks: DataFrame) -> DataFrame:
     """Remove as much of each calendar factor as really shows in each signal, network-wide."""
     expected = F.log("week_factor")
-    responses = weeks.agg(*(F.regr_slope(name, expected).alias(f"{name}_response") for name in SIGNALS))
-    return lookup(weeks, responses.fillna(0.0), ()).withColumns(
+    slopes = (F.regr_slope(name, expected).alias(f"{name}_response") for name in SIGNALS)
+    return lookup(weeks, weeks.agg(*slopes).fillna(0.0), ()).withColumns(
         {name: F.col(name) - F.col(f"{name}_response") * expected for name in SIGNALS}
     )
 
 
-def _standardise(weeks: DataFrame) -> DataFrame:
-    """Subtract the local median and the seasonal median, then divide by the usual deviation."""
+def _without_rhythm(weeks: DataFrame) -> DataFrame:
+    """Subtract the median of the same week of the cycle, and then that of the nearby weeks."""
     week_no = F.floor(F.unix_date("week_start") / 7)
     unit = Window.partitionBy("ad_unit")
     nearby = unit.orderBy(week_no).rangeBetween(-_NEIGHBOUR_WEEKS, _NEIGHBOUR_WEEKS)
     same_phase = Window.partitionBy("ad_unit", F.pmod(week_no, F.lit(policy.SEASON_WEEKS)))
-    for peers in (nearby, same_phase):
+    weeks = weeks.repartition("ad_unit")
+    for peers in (same_phase, nearby):
         weeks = weeks.withColumns(
             {name: F.col(name) - F.percentile(name, 0.5).over(peers) for name in SIGNALS}
         )
+    return weeks.select("ad_unit", "week_start", "audiences", *SIGNALS)
+
+
+def _standardise(weeks: DataFrame) -> DataFrame:
+    """Divide by the placement's usual deviation or, if that is greater, the network's.
+
+    A few dozen weeks can look calm by chance, which would make ordinary noise stand out. Deviations
+    are first scaled to those of a single audience, since many audiences average each other out.
+    """
+    unit = Window.partitionBy("ad_unit")
+    scaled = weeks.withColumns({name: F.col(name) * F.sqrt("audiences") for name in SIGNALS})
+    # The weeks that are their own median say nothing about the noise.
+    sizes = {name: F.nullif(F.abs(name), F.lit(0.0)) for name in SIGNALS}
+    network = scaled.agg(
+        *(F.percentile_approx(size, 0.5).alias(f"{name}_usual") for name, size in sizes.items())
+    )
 
     def score(name: str) -> Column:
-        # The weeks that are their own median say nothing about the noise.
-        deviation = F.median(F.nullif(F.abs(name), F.lit(0.0))).over(unit)
-        noise = F.greatest(deviation / _MAD_PER_SIGMA, F.lit(_MIN_NOISE))
+        deviation = F.greatest(F.median(sizes[name]).over(unit), F.col(f"{name}_usual"))
+        noise = F.greatest(deviation / _MAD_PER_SIGMA, _MIN_NOISE * F.sqrt("audiences"))
         return F.when(F.count(name).over(unit) >= 2 * policy.SEASON_WEEKS, F.col(name) / noise)
 
-    return weeks.withColumns({name: score(name) for name in SIGNALS})
+    return lookup(scaled, network, ()).withColumns({name: score(name) for name in SIGNALS})

@@ -13,7 +13,7 @@ from availcast import policy
 from availcast.functions.arithmetic import ratio
 from availcast.functions.dates import add_weeks
 from availcast.models.holt_winters import is_fittable
-from availcast.models.series import array_sum, stretch_mean
+from availcast.models.series import array_sum
 from availcast.operators.skew import lookup
 from availcast.policy import SEASON_WEEKS, SERIES
 from availcast.session import materialize
@@ -33,7 +33,7 @@ def cold_start_forecast(
     ``basis`` tells where ``prior_weekly`` came from, and ``own_weight`` how much the series' own
     ``weeks_observed`` count against it.
     """
-    known = series.join(planned.dropna(subset=["planned_weekly"]), list(SERIES), "full")
+    known = series.join(planned.where(F.col("planned_weekly") > 0), list(SERIES), "full")
     known = materialize(
         lookup(known.fillna({"n_obs": 0}), ad_units.select("ad_unit", "ad_format"), ["ad_unit"])
     )
@@ -46,21 +46,22 @@ def cold_start_forecast(
     def index_at(weeks_ahead: Column) -> Column:
         return F.get("shape", F.pmod(weeks_ahead - 1, F.lit(SEASON_WEEKS)))
 
-    weeks = F.col("n_obs")
-    exposure = array_sum(F.transform("values", lambda _, at: index_at(at + 1 - weeks)))
-    own_level = F.coalesce(ratio(array_sum("values"), exposure), F.lit(0.0))
-    evidence = weeks * F.col("prior.spread")
-    credibility = F.coalesce(ratio(evidence, evidence + F.col("prior.noise")), F.signum(weeks))
-    own_weight, prior = F.col("own_weight"), F.coalesce("prior.weekly", F.lit(0.0))
+    # A week without supply is nearly always a week without a valid report, not a sign of the level.
+    adjusted = F.transform("values", lambda value, at: ratio(value, index_at(at + 1 - F.col("n_obs"))))
+    reported = F.coalesce(F.size(_reported("values")), F.lit(0))
+    evidence = reported * F.col("prior.spread")
+    credibility = F.coalesce(ratio(evidence, evidence + F.col("prior.noise")), F.signum(reported))
+    own_weight = F.col("own_weight")
+    own, prior = (F.coalesce(level, F.lit(0.0)) for level in (_level(adjusted), "prior.weekly"))
     return (
         young.withColumn("prior", _closest_prior())
         .withColumn("own_weight", credibility)
-        .withColumn("level", own_weight * own_level + (1 - own_weight) * prior)
+        .withColumn("level", own**own_weight * prior ** (1 - own_weight))
         .withColumn("step", F.explode(F.sequence(F.lit(1), F.lit(horizon))))
         .select(
             *SERIES,
             add_weeks(known.agg(F.max("last_week")).scalar(), F.col("step")).alias("week_start"),
-            weeks.alias("weeks_observed"),
+            F.col("n_obs").alias("weeks_observed"),
             F.coalesce("prior.basis", F.lit("none")).alias("basis"),
             F.col("prior.weekly").alias("prior_weekly"),
             "own_weight",
@@ -69,23 +70,30 @@ def cold_start_forecast(
     )
 
 
+def _reported(values: Column | str) -> Column:
+    return F.filter(values, lambda value: value > 0)
+
+
+def _level(values: Column | str) -> Column:
+    return ratio(array_sum(_reported(values)), F.size(_reported(values)))
+
+
 def _describe_established(series: DataFrame) -> DataFrame:
-    """Add the ``recent`` weeks of the live series, their ``level``, and their relative ``noise``."""
-    level = F.col("level")
-    squares = F.transform("recent", lambda value: F.pow(value / level - 1, 2))
+    """Add the live series' ``recent`` weeks, their ``level``, and their relative ``noise``."""
+    squares = F.transform(_reported("recent"), lambda value: (value / F.col("level") - 1) ** 2)
     return (
         series.withColumn("recent", F.slice("values", -_RECENT_WEEKS, _RECENT_WEEKS))
-        .withColumn("level", stretch_mean("recent", 1, _RECENT_WEEKS))
-        .where(level > 0)
-        .withColumn("noise", array_sum(squares) / (_RECENT_WEEKS - 1))
+        .where(F.array_max("recent") > 0)
+        .withColumn("level", _level("recent"))
+        .withColumn("noise", ratio(array_sum(squares), F.size(squares) - 1))
     )
 
 
 def _seasonal_shape(established: DataFrame) -> DataFrame:
-    """One row with the usual supply of the next weeks against the level, next week first."""
+    """One row with the usual supply of the next weeks against an average one, next week first."""
     recent = F.col("recent")
     indices = (
-        F.avg((recent[week] + recent[week + SEASON_WEEKS]) / 2 / F.col("level"))
+        F.avg((recent[week] + recent[week + SEASON_WEEKS]) * SEASON_WEEKS / array_sum(recent))
         for week in range(SEASON_WEEKS)
     )
     return established.agg(F.array(*(F.coalesce(i, F.lit(1.0)) for i in indices)).alias("shape"))
@@ -96,7 +104,8 @@ def _peer_summary() -> Column:
 
     def summary(value: Column) -> Column:
         logarithm = F.log(value)
-        typical, spread = F.exp(F.avg(logarithm)), F.var_samp(logarithm)
+        typical = F.exp(F.avg(logarithm))
+        spread = F.var_samp(logarithm) * (1 + ratio(F.lit(1), F.count(logarithm)))
         figures = F.struct(typical.alias("typical"), spread.alias("spread"))
         return F.when(F.count(logarithm) >= _MIN_PEERS, figures)
 
@@ -108,19 +117,26 @@ def _peer_summary() -> Column:
 
 
 def _closest_prior() -> Column:
+    """The plan corrected by the closest peers, else the bare plan, else the peers' own level."""
+
     def prior(basis: str, weekly: Column, spread: Column, noise: Column) -> Column:
         figures = {"basis": F.lit(basis), "weekly": weekly, "spread": spread, "noise": noise}
-        return F.when(weekly.isNotNull(), F.struct(*(f.alias(name) for name, f in figures.items())))
+        return F.when(weekly > 0, F.struct(*(f.alias(name) for name, f in figures.items())))
+
+    def from_peers(source: str, scale: Column) -> list[Column]:
+        return [
+            prior(
+                f"{source}_by_{group}",
+                scale * F.col(f"{group}.{source}.typical"),
+                F.col(f"{group}.{source}.spread"),
+                F.col(f"{group}.noise"),
+            )
+            for group in _PEER_GROUPS
+        ]
 
     plan, unknown = F.col("planned_weekly").cast("double"), F.lit(None).cast("double")
-    candidates = [
-        prior(
-            f"{source}_by_{group}",
-            scale * F.col(f"{group}.{source}.typical"),
-            F.col(f"{group}.{source}.spread"),
-            F.col(f"{group}.noise"),
-        )
-        for source, scale in (("plan", plan), ("peers", F.lit(1.0)))
-        for group in _PEER_GROUPS
-    ]
-    return F.coalesce(*candidates, prior("plan", plan, unknown, unknown))
+    return F.coalesce(
+        *from_peers("plan", plan),
+        prior("plan", plan, unknown, unknown),
+        *from_peers("peers", F.lit(1.0)),
+    )

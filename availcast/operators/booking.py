@@ -109,11 +109,11 @@ def truncate_plan(plan: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 def deal_commitments(plan: DataFrame, deals: DataFrame) -> DataFrame:
-    """What each deal takes in those of a plan's weeks in which it is active."""
+    """What a plan charges for each deal in each of its active weeks; 0 for an unknown volume."""
     span = plan.agg(F.min("week_start").alias("first"), F.max("week_start").alias("last")).dropna()
     in_span = lookup(deals, span, (), "inner")
     return active_weeks(in_span, F.col("first"), F.col("last")).select(
-        "week_start", "rfp_id", weekly_need().alias("weekly_committed")
+        "week_start", "rfp_id", F.coalesce(weekly_need(), F.lit(0.0)).alias("weekly_committed")
     )
 
 
