@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import fields
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from availcast.jobs import (
     cell_forecast,
@@ -33,6 +33,7 @@ from availcast.plans import (
 from availcast.policy import Assumptions, Smoothing
 from availcast.session import build_session
 from availcast.sources.datasets import Dataset
+from availcast.sources.retention import obsolete_folders
 from availcast.streaming import bookings as booking_streams
 from availcast.streaming import traffic as traffic_streams
 from availcast.streaming.runner import Pace
@@ -59,19 +60,26 @@ def commands() -> dict[str, Callable[..., DataFrame]]:
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command and print the first rows of its result."""
     given = vars(_parser().parse_args(arguments))
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger(__package__).setLevel(logging.INFO)
+    spark = build_session(given.get("master"))
+    if given["command"] == "obsolete_folders":
+        for folder in obsolete_folders(spark, given["output"].rstrip("/")):
+            print(folder)
+    else:
+        _run_command(spark, given)
+
+
+def _run_command(spark: SparkSession, given: dict) -> None:
     command = commands()[given["command"]]
     accepted = inspect.signature(command).parameters
     options = {
         "output_dir": given.get("output"),
         "assumptions": _assumptions(given),
-        "pace": Pace(given.get("files_per_batch"), given.get("interval")),
+        "pace": Pace(**_given_fields(Pace, given)),
         "stage": given.get("stage"),
         "script_path": given.get("script"),
     }
-
-    logging.basicConfig(format="%(asctime)s %(message)s")
-    logging.getLogger(__package__).setLevel(logging.INFO)
-    spark = build_session(given.get("master"))
     result = command(spark, given["input"], **{k: v for k, v in options.items() if k in accepted})
     if "output" in given and "output_dir" not in accepted:
         saved = Dataset(f"queries/{given['command']}", result.schema, given["format"])
@@ -89,6 +97,9 @@ def _parser() -> argparse.ArgumentParser:
             name, help=summary, description=text, argument_default=argparse.SUPPRESS
         )
         _add_options(choice.add_argument, list(inspect.signature(command).parameters))
+    listing = choices.add_parser("obsolete_folders", help="List the output that was superseded.")
+    listing.add_argument("--output", required=True, help="folder that jobs have written below")
+    listing.add_argument("--master", help="Spark master, unless spark-submit sets it")
     return parser
 
 
@@ -122,8 +133,12 @@ def _fraction(text: str) -> Decimal:
     return Decimal(text)
 
 
+def _given_fields(settings: type, given: dict) -> dict:
+    return {field.name: given[field.name] for field in fields(settings) if field.name in given}
+
+
 def _assumptions(given: dict) -> Assumptions:
-    chosen = {field.name: given[field.name] for field in fields(Assumptions) if field.name in given}
+    chosen = _given_fields(Assumptions, given)
     if "smoothing" in chosen:
         chosen["smoothing"] = Smoothing(*chosen["smoothing"])
     if "uplift" in chosen:

@@ -26,7 +26,7 @@ def as_column(value: Column | str) -> Column:
 
 def exact(count: Column | str) -> Column:
     """A whole number as a decimal, so that multiplying it cannot overflow."""
-    return as_column(count).cast("decimal(20,0)")
+    return as_column(count).cast("decimal(19,0)")
 
 
 def ratio(numerator: Column | str, denominator: Column | str) -> Column:
@@ -62,16 +62,15 @@ def rounded_ratio(
 ) -> Column:
     """Round the exact quotient of a decimal and a count, as a decimal; null for a zero count.
 
-    Decimal division rounds by itself, and rounding that again can cross a half. So the quotient
-    is cut off after one spare digit, and one more digit only tells whether anything remained.
+    Decimal division rounds by itself, and rounding that again can cross a half. So floating point
+    finds the two candidates, and exact multiplication tells which side of the half is right.
     """
-    divisor = F.nullif(exact(F.lit(denominator)), F.lit(0))
-    scaled = numerator.cast("decimal(30,4)") * 10 ** (places + 1)
-    remainder = scaled % divisor
-    digits = ((scaled - remainder) / divisor).cast("decimal(28,0)")
-    if ties == "even":
-        digits = digits + F.signum(remainder).cast("int") * Decimal("0.1")
-    return round_measure(digits * Decimal(1).scaleb(-places - 1), places, ties)
+    scaled = numerator.cast("decimal(30,4)") * 10**places
+    lower = F.floor(ratio(scaled, F.lit(denominator)))
+    beyond_half = scaled * 2 - (exact(lower) * 2 + 1) * denominator
+    half_goes_up = {"away": lower >= 0, "even": lower % 2 != 0}[ties]
+    goes_up = (beyond_half > 0) | ((beyond_half == 0) & half_goes_up)
+    return (exact(lower) + goes_up.cast("int")) * Decimal(1).scaleb(-places)
 
 
 def whole_impressions(volume: Column | str, divisor: Column | int | None = None) -> Column:
@@ -81,25 +80,15 @@ def whole_impressions(volume: Column | str, divisor: Column | int | None = None)
     return F.call_function("div", as_column(volume), F.lit(divisor))
 
 
-def truncated_product(count: Column | str, factors: Column) -> Column:
-    """``count`` times an array of four-place decimals, truncated exactly; null if any is null.
+def truncated_product(count: Column | str, factors: Column, estimate: Column) -> Column:
+    """``count`` times an array of four-place decimals, truncated exactly.
 
-    A few such factors already exceed the 38 digits of a decimal. Floating point decides every
-    product that is clear of a whole number, and long multiplication decides the rest.
+    A few such factors already exceed the 38 digits of a decimal. The product's floating-point
+    ``estimate`` decides if it is clear of a whole number, and long multiplication if it is not.
     """
-    count = as_column(count)
-
-    def truncate(estimate: Column) -> Column:
-        doubtful = F.abs(estimate - F.rint(estimate)) <= F.abs(estimate) * 1e-12
-        digits = F.aggregate(factors, F.array(count), _multiply_digits)
-        return F.when(doubtful, F.element_at(digits, -1)).otherwise(estimate.cast("long"))
-
-    return F.aggregate(
-        factors,
-        count.cast("double"),
-        lambda product, factor: product * factor.cast("double"),
-        truncate,
-    )
+    doubtful = F.abs(estimate - F.rint(estimate)) <= F.abs(estimate) * 1e-12
+    digits = F.aggregate(factors, F.array(count), _multiply_digits)
+    return F.when(doubtful, F.element_at(digits, -1)).otherwise(estimate.cast("long"))
 
 
 def _multiply_digits(digits: Column, factor: Column) -> Column:

@@ -36,6 +36,11 @@ def weeks_between(earlier: Column | str, later: Column | str) -> Column:
     return (F.datediff(later, earlier) / 7).cast("int")
 
 
+def week_number(monday: Column | str) -> Column:
+    """A number that rises by one from each Monday to the next."""
+    return F.floor(F.unix_date(monday) / 7).cast("int")
+
+
 def week_of(day: Column | str, offset: int = 0) -> Column:
     """The Monday on or before a date, shifted by ``offset`` weeks."""
     return F.date_add(day, 7 * offset - F.weekday(day))

@@ -11,7 +11,7 @@ from availcast.jobs.forecast import CELL_COLUMNS, HISTORY_COLUMNS, PLAN_COLUMNS
 from availcast.jobs.prepare import read_inputs
 from availcast.models import holt_winters
 from availcast.models.series import weekly_series
-from availcast.operators import booking, rollups
+from availcast.operators import booking
 from availcast.operators.traffic import valid_traffic
 from availcast.plans.common import history, supply_series
 from availcast.policy import CELL, HORIZON_WEEKS, SERIES, STANDARD_ASSUMPTIONS, Assumptions
@@ -56,10 +56,10 @@ def presales_forecast_by_cell(
     output_dir: str | None = None,
     assumptions: Assumptions = STANDARD_ASSUMPTIONS,
 ) -> DataFrame:
-    """Write each audience's plan against the deals that target it, and list those too new to fit."""
+    """Write each audience's plan against its own deals, and list those too new to fit."""
     output_dir = output_folder(spark, output_dir)
     flagged, deals = read_inputs(spark, input_dir, assumptions)
-    series = materialize(weekly_series(rollups.weekly_supply(valid_traffic(flagged), CELL), CELL))
+    series = materialize(weekly_series(valid_traffic(flagged), CELL, "impressions_available"))
     forecast = holt_winters.forecast_series(
         series, CELL, assumptions.smoothing, assumptions.horizon_weeks
     )

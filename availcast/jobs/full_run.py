@@ -92,7 +92,7 @@ class PresalesRun:
         """Whether the stage's last run came to its end and all its outputs are still there."""
         outputs = (dataset for dataset in _OUTPUTS if dataset.stage == stage)
         return self._journal(stage).entry.get("state") == "done" and all(
-            dataset.is_complete(self.spark, self.output_dir) for dataset in outputs
+            dataset.exists(self.spark, self.output_dir) for dataset in outputs
         )
 
     def row_counts(self, stage: str | None = None) -> DataFrame:

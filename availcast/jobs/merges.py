@@ -124,7 +124,7 @@ def weekly_history_refresh(
 ) -> DataFrame:
     """Bring the stored weekly history per placement up to date, late rows included.
 
-    ``refresh_state`` tells whether a week is ``kept`` from the first load, ``revised`` or ``added``.
+    Against the first load, a week's ``refresh_state`` is ``kept``, ``revised`` or ``added``.
     """
     table = history_table(spark, output_folder(spark, output_dir))
     valid = valid_log(spark, input_dir)
@@ -136,7 +136,8 @@ def weekly_history_refresh(
         .when(F.col("first_logged_at") < first_load_end, "revised")
         .otherwise("added")
     )
-    return table.read().select(*_HISTORY_KEY, *rollups.history_figures(), state.alias("refresh_state"))
+    figures = rollups.history_figures()
+    return table.read().select(*_HISTORY_KEY, *figures, state.alias("refresh_state"))
 
 
 def _logged_between(first: str, last: str) -> list[Column]:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from availcast import policy
 from availcast.functions import measures
 from availcast.functions.arithmetic import ratio
+from availcast.functions.dates import week_number
 from availcast.operators.planning import with_unit_terms
 from availcast.operators.skew import lookup
 from availcast.policy import SERIES
@@ -92,7 +93,7 @@ def _without_events(weeks: DataFrame) -> DataFrame:
 
 def _without_rhythm(weeks: DataFrame) -> DataFrame:
     """Subtract the median of the same week of the cycle, and then that of the nearby weeks."""
-    week_no = F.floor(F.unix_date("week_start") / 7)
+    week_no = week_number("week_start")
     unit = Window.partitionBy("ad_unit")
     nearby = unit.orderBy(week_no).rangeBetween(-_NEIGHBOUR_WEEKS, _NEIGHBOUR_WEEKS)
     same_phase = Window.partitionBy("ad_unit", F.pmod(week_no, F.lit(policy.SEASON_WEEKS)))

@@ -38,9 +38,10 @@ def score_bots(log: DataFrame, audits: DataFrame, test_from: date) -> DataFrame:
     is_early = F.col("week_start") < test_from
 
     def described(some: DataFrame) -> DataFrame:
-        return lookup(some.distinct(), unit_records, ["ad_unit"]).withColumn("features", _features())
+        with_record = lookup(some.distinct(), unit_records, ["ad_unit"])
+        return with_record.withColumn("features", _features())
 
-    lessons = described(rows.where(is_early).join(verdicts, "log_id"))
+    lessons = described(lookup(rows.where(is_early), verdicts, ["log_id"], "inner"))
     split = F.when(F.col("is_bot").isNull(), "unlabelled").when(is_early, "train").otherwise("test")
     return (
         described(rows)

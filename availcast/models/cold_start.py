@@ -13,6 +13,7 @@ from availcast import policy
 from availcast.functions.arithmetic import ratio
 from availcast.functions.dates import add_weeks
 from availcast.models.holt_winters import is_fittable
+from availcast.models.seasonal_level import seasonally_adjusted, shape_at
 from availcast.models.series import array_sum
 from availcast.operators.skew import lookup
 from availcast.policy import SEASON_WEEKS, SERIES
@@ -43,16 +44,12 @@ def cold_start_forecast(
     for name, keys in _PEER_GROUPS.items():
         young = lookup(young, established.groupBy(*keys).agg(_peer_summary().alias(name)), keys)
 
-    def index_at(weeks_ahead: Column) -> Column:
-        return F.get("shape", F.pmod(weeks_ahead - 1, F.lit(SEASON_WEEKS)))
-
-    # A week without supply is nearly always a week without a valid report, not a sign of the level.
-    adjusted = F.transform("values", lambda value, at: ratio(value, index_at(at + 1 - F.col("n_obs"))))
     reported = F.coalesce(F.size(_reported("values")), F.lit(0))
     evidence = reported * F.col("prior.spread")
     credibility = F.coalesce(ratio(evidence, evidence + F.col("prior.noise")), F.signum(reported))
     own_weight = F.col("own_weight")
-    own, prior = (F.coalesce(level, F.lit(0.0)) for level in (_level(adjusted), "prior.weekly"))
+    own = F.coalesce(_level(seasonally_adjusted()), F.lit(0.0))
+    prior = F.coalesce("prior.weekly", F.lit(0.0))
     return (
         young.withColumn("prior", _closest_prior())
         .withColumn("own_weight", credibility)
@@ -65,12 +62,13 @@ def cold_start_forecast(
             F.coalesce("prior.basis", F.lit("none")).alias("basis"),
             F.col("prior.weekly").alias("prior_weekly"),
             "own_weight",
-            (F.col("level") * index_at(F.col("step"))).alias("forecast"),
+            (F.col("level") * shape_at(F.col("step"))).alias("forecast"),
         )
     )
 
 
 def _reported(values: Column | str) -> Column:
+    """The weeks with supply. One without is nearly always a missing report, not a low level."""
     return F.filter(values, lambda value: value > 0)
 
 

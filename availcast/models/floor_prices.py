@@ -40,7 +40,7 @@ def optimal_floor_prices(
     days = _with_day_pattern(days, requests).withColumns(
         {
             "current_cpm": F.col("usual_cpm") * F.col("price_index"),
-            "current_sell_through": F.least(F.col("usual_fill") * F.col("fill_index"), F.lit(max_fill)),
+            "current_sell_through": clamp(F.col("usual_fill") * F.col("fill_index"), 0.0, max_fill),
         }
     )
 
@@ -102,7 +102,7 @@ def _demand_lines(valid: DataFrame, ad_units: DataFrame) -> DataFrame:
 
 
 def _with_day_pattern(days: DataFrame, requests: DataFrame) -> DataFrame:
-    """Add ``price_index`` and ``fill_index``: this kind of day against the placement's whole week."""
+    """Add ``price_index`` and ``fill_index``: this kind of day against the whole week."""
     keys = ["ad_unit", "is_weekend"]
     paid = F.when(F.col("is_served") & (F.col("cpm_inr") > 0), F.col("cpm_inr"))
     week = Window.partitionBy("ad_unit")
@@ -131,5 +131,6 @@ def _with_day_pattern(days: DataFrame, requests: DataFrame) -> DataFrame:
         own_share = weight / (weight + _PRIOR_REQUESTS)
         return F.coalesce(usual + own_share * (F.col(name) - usual), usual)
 
-    patterned = lookup(lookup(days, units, keys), network, ["is_weekend"])
+    # Grouped by a boolean, the network's pattern has at most two rows.
+    patterned = lookup(days, units, keys).join(F.broadcast(network), "is_weekend", "left")
     return patterned.withColumns({name: blended(name) for name in indices})

@@ -156,14 +156,18 @@ def _advance(state: Column, value: Column, period: int) -> Column:
     """The state one week on. The seasons rotate, so the coming week's is always first."""
     level, trend, seasons = state["level"], state["trend"], state["seasons"]
     alpha, beta, gamma = map(F.col, Smoothing._fields)
-    error = value - level - trend - seasons[0]
-    rotated = [*(seasons[week] for week in range(1, period)), seasons[0] + gamma * error]
-    return F.struct(
-        (level + trend + alpha * error).alias("level"),
-        (trend + alpha * beta * error).alias("trend"),
-        F.array(*rotated).alias("seasons"),
-        (state["sse"] + error * error).alias("sse"),
-    )
+
+    def corrected(error: Column) -> Column:
+        rotated = [*(seasons[week] for week in range(1, period)), seasons[0] + gamma * error]
+        return F.struct(
+            (level + trend + alpha * error).alias("level"),
+            (trend + alpha * beta * error).alias("trend"),
+            F.array(*rotated).alias("seasons"),
+            (state["sse"] + error * error).alias("sse"),
+        )
+
+    # Passed as a lambda's argument, the error is computed once and not at each of its uses.
+    return F.transform(F.array(value - level - trend - seasons[0]), corrected)[0]
 
 
 def _ahead(state: Column, step: Column) -> Column:

@@ -14,11 +14,10 @@ def feature_array(features: Sequence[Column]) -> Column:
     return F.array(*(F.coalesce(feature.cast("double"), F.lit(0.0)) for feature in features))
 
 
-def training_set(rows: DataFrame, label: str) -> DataFrame:
+def training_set(rows: DataFrame, label: str, *kept: str) -> DataFrame:
     """Rows with a ``features`` array, in the form that MLlib trains on."""
-    return rows.select(
-        array_to_vector("features").alias("features"), F.col(label).cast("double").alias("label")
-    )
+    features = array_to_vector("features").alias("features")
+    return rows.select(features, F.col(label).cast("double").alias("label"), *kept)
 
 
 def linear_score(model: LinearRegressionModel | LogisticRegressionModel) -> Column:

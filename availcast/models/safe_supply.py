@@ -10,7 +10,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from availcast import policy
-from availcast.functions.arithmetic import ratio
 from availcast.functions.dates import add_weeks
 from availcast.models.seasonal_level import fit_seasonal_level
 from availcast.operators.skew import lookup

@@ -21,7 +21,7 @@ _FLAT_SEASONS = 2
 def fit_seasonal_level(
     series: DataFrame, horizon: int = policy.HORIZON_WEEKS, period: int = policy.SEASON_WEEKS
 ) -> DataFrame:
-    """Add ``level``, one-step error ``variance`` and ``forecasts`` to series of a season or more."""
+    """Add ``level``, one-step error ``variance`` and ``forecasts``; a series needs one season."""
     seasons = F.floor(F.col("n_obs") / period).cast("int")
     whole_seasons = F.slice("values", -seasons * period, seasons * period)
 
@@ -30,9 +30,6 @@ def fit_seasonal_level(
         measured = F.coalesce(ratio(array_sum(in_phase) * period, "volume"), F.lit(1.0))
         return (measured * seasons + _FLAT_SEASONS) / (seasons + _FLAT_SEASONS)
 
-    def index_at(weeks_ahead: Column) -> Column:
-        return F.get("shape", F.pmod(weeks_ahead - 1, F.lit(period)))
-
     def smooth(weight: Column) -> Column:
         def advance(state: Column, value: Column) -> Column:
             error = value - state["level"]
@@ -41,21 +38,31 @@ def fit_seasonal_level(
         start = _state(F.lit(0.0), stretch_mean("adjusted", 1, period))
         return F.aggregate("adjusted", start, advance)
 
-    adjusted = F.transform("values", lambda value, at: value / index_at(at + 1 - F.col("n_obs")))
     steps = F.sequence(F.lit(1), F.lit(horizon))
+    forecasts = F.transform(steps, lambda step: F.col("best.level") * shape_at(step))
     return (
         series.withColumn("volume", array_sum(whole_seasons))
         .withColumn("shape", F.transform(F.lit(list(range(period))), seasonal_index))
-        .withColumn("adjusted", adjusted)
+        .withColumn("adjusted", seasonally_adjusted())
         .withColumn("best", F.array_min(F.transform(F.lit(list(_LEVEL_WEIGHTS)), smooth)))
         .select(
             *series.columns,
             "best.level",
             (F.col("best.sse") / F.col("n_obs")).alias("variance"),
-            F.transform(steps, lambda step: F.col("best.level") * index_at(step)).alias("forecasts"),
+            forecasts.alias("forecasts"),
         )
     )
 
 
+def shape_at(weeks_ahead: Column) -> Column:
+    """A week's entry in the seasonal ``shape``, which begins with the week after the history."""
+    return F.get("shape", F.pmod(weeks_ahead - 1, F.size("shape")))
+
+
+def seasonally_adjusted() -> Column:
+    """A series' ``values`` with its ``shape`` divided out."""
+    return F.transform("values", lambda value, at: ratio(value, shape_at(at + 1 - F.col("n_obs"))))
+
+
 def _state(sse: Column, level: Column) -> Column:
     return F.struct(sse.alias("sse"), level.alias("level"))

@@ -12,12 +12,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from availcast import policy
+from availcast.functions import measures
 from availcast.functions.arithmetic import clamp, ratio
 from availcast.models.linear import feature_array, linear_score, training_set
 from availcast.operators.planning import is_lull, with_unit_terms
 from availcast.operators.skew import lookup
 from availcast.session import materialize
 
+# Rows are alike if they share these traits, and their markup to within the step.
+_TRAITS = ("device_type", "ad_format", "base_fill_rate", "week_factor", "is_lull")
+_MARKUP_STEP = 0.1
+
 # Ridge penalties: for the network's regression, and for a placement's level and price effect.
 _RIDGE = 1e-4
 _LEVEL_RIDGE = 5.0
@@ -36,14 +41,12 @@ def predict_sell_through(
     )
     markup = F.coalesce(F.log(ratio("cpm_inr", "base_cpm_inr")), F.lit(0.0))
     rows = materialize(
-        with_unit_terms(reported.distinct(), ad_units, calendar).select(
+        with_unit_terms(reported.distinct(), ad_units, calendar)
+        .withColumn("is_lull", is_lull())
+        .select(
             "log_id",
             "ad_unit",
-            "device_type",
-            "ad_format",
-            "base_fill_rate",
-            "week_factor",
-            is_lull().alias("is_lull"),
+            *_TRAITS,
             markup.alias("markup"),
             (F.col("week_start") < predict_from).alias("is_past"),
             F.col("sell_through_rate").alias("actual_rate"),
@@ -74,10 +77,19 @@ def _features() -> Column:
 
 
 def _learn_network_rate(past: DataFrame) -> Column:
-    if past.isEmpty():
+    """Regress on the means of like rows, which are far fewer than the rows and teach the same."""
+    groups = materialize(
+        past.groupBy(*_TRAITS, F.floor(F.col("markup") / _MARKUP_STEP)).agg(
+            F.avg("markup").alias("markup"),
+            measures.mean("actual_rate").alias("rate"),
+            F.count("*").alias("rows"),
+        )
+    )
+    if groups.isEmpty():
         return F.coalesce(F.col("base_fill_rate").cast("double"), F.lit(_UNINFORMED_RATE))
-    regression = LinearRegression(solver="normal", regParam=_RIDGE)
-    return linear_score(regression.fit(training_set(past, "actual_rate")))
+    training = training_set(groups.withColumn("features", _features()), "rate", "rows")
+    regression = LinearRegression(solver="normal", regParam=_RIDGE, weightCol="rows")
+    return linear_score(regression.fit(training))
 
 
 def _unit_corrections(past: DataFrame) -> DataFrame:

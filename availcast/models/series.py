@@ -1,6 +1,6 @@
 """Weekly series: one row per series with its values in an array, oldest first.
 
-Raw rows are summed per week before they get here, so a series is as long as the calendar and no
+Rows are summed per week before they are gathered, so a series is as long as the calendar and no
 longer, however many log rows lie behind it.
 """
 
@@ -9,41 +9,53 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from availcast.functions.dates import add_weeks, weeks_between
+from availcast.functions.dates import add_weeks, week_number, weeks_between
 from availcast.functions.measures import all_present
 
+# Gathering rows into arrays is slow and summing them is fast. So weeks are first summed side by
+# side in blocks of this many, and only the blocks are gathered.
+_BLOCK_WEEKS = 13
 
-def weekly_series(weekly: DataFrame, by: Sequence[str] = (), value: str = "avail") -> DataFrame:
-    """Gather one row per group and week into ``values``, with ``n_obs`` and ``last_week``.
+
+def weekly_series(rows: DataFrame, by: Sequence[str] = (), value: str = "avail") -> DataFrame:
+    """Sum a column per group and ``week_start`` into ``values``, with ``n_obs`` and ``last_week``.
 
     Every series runs from its own first week to the table's latest, because a skipped week would
     shift its seasons. Gaps and nulls are 0. A group with a null label is no series.
     """
-    points = weekly.select(
-        *by, F.struct("week_start", F.coalesce(value, F.lit(0)).alias("value")).alias("point")
+    sums = (f"coalesce(sum(if(slot = {slot}, `{value}`, 0)), 0)" for slot in range(_BLOCK_WEEKS))
+    block = F.struct(
+        F.max("week_start").alias("last_week"),
+        F.min("week_start").alias("first_week"),
+        "start",
+        F.expr(f"array({', '.join(sums)})").alias("values"),
+    )
+    blocks = (
+        rows.withColumn("slot", F.pmod(week_number("week_start"), F.lit(_BLOCK_WEEKS)))
+        .withColumn("start", add_weeks("week_start", -F.col("slot")))
+        .groupBy(*by, "start")
+        .agg(block.alias("block"))
     )
-    # Both branches read the same rows and columns of the weekly table, which lets Spark compute
-    # it once: so the latest week is read off whole points, and null labels are dropped late.
-    latest = points.agg(F.max("point")["week_start"]).scalar()
+    # Both branches read the same rows and columns of the blocks, which lets Spark compute them
+    # once: so the latest week is read off whole blocks, and null labels are dropped late.
+    latest = blocks.agg(F.max("block")["last_week"]).scalar()
     gathered = (
-        points.groupBy(*by)
-        .agg(F.collect_list(F.when(all_present(by), F.col("point"))).alias("points"))
-        .where(F.size("points") > 0)
-        .select(*by, F.sort_array("points").alias("points"), latest.alias("last_week"))
+        blocks.groupBy(*by)
+        .agg(F.collect_list(F.when(all_present(by), F.col("block"))).alias("blocks"))
+        .where(F.size("blocks") > 0)
+        .select(*by, F.sort_array("blocks").alias("blocks"), latest.alias("last_week"))
     )
 
-    def pad(point: Column, next_week: Column) -> Column:
-        skipped = weeks_between(point["week_start"], next_week) - 1
-        return F.concat(F.array(point["value"]), F.array_repeat(F.lit(0), skipped))
-
-    weeks = F.col("points.week_start")
-    next_weeks = F.array_append(F.slice(weeks, 2, F.size(weeks)), add_weeks("last_week", 1))
-    return gathered.select(
-        *by,
-        "last_week",
-        (weeks_between(F.get(weeks, 0), "last_week") + 1).alias("n_obs"),
-        F.flatten(F.zip_with("points", next_weeks, pad)).alias("values"),
-    )
+    def pad(block: Column, at: Column) -> Column:
+        next_start = F.coalesce(F.get("blocks", at + 1)["start"], add_weeks("last_week", 1))
+        skipped = weeks_between(block["start"], next_start) - _BLOCK_WEEKS
+        return F.concat(block["values"], F.array_repeat(F.lit(0), skipped))
+
+    first = F.get("blocks", 0)
+    lead = weeks_between(first["start"], first["first_week"])
+    length = weeks_between(first["first_week"], "last_week") + 1
+    values = F.slice(F.flatten(F.transform("blocks", pad)), lead + 1, length)
+    return gathered.select(*by, "last_week", length.alias("n_obs"), values.alias("values"))
 
 
 def hold_out(series: DataFrame, weeks: int) -> DataFrame:

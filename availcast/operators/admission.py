@@ -3,9 +3,11 @@
 Every decision depends on those before it, yet an audience's queue may be too long for one task.
 So queues are cut into slices, and all open slices are decided at once, each as if it came right
 after the settled ones. Slices are right as far as their accepted deals also fit *together*: those
-deals do fit, and a rejected deal would have found even less room. They become settled and the
-rest is tried again. A queue's first open slice is always right, so the passes end, and an
-audience that lies in one slice needs a single pass.
+deals do fit, and a rejected deal would have found even less room. They become settled, and so does
+any later deal that has no room beside the settled ones alone. The rest is sliced and tried again.
+
+A queue's first open slice is always right, so the passes end. An audience that lies in one slice
+needs a single pass, and a long queue shrinks quickly once its weeks fill up.
 """
 
 from collections import Counter
@@ -23,20 +25,26 @@ from availcast.operators.allocation import BOOKING_ORDER
 from availcast.operators.deals import as_cells, whole_weekly_need, with_active_span
 from availcast.operators.skew import lookup, ordered_slices
 from availcast.policy import CELL
-from availcast.session import materialize, ship_with_tasks
+from availcast.session import materialize, materialize_as_table, ship_with_tasks
 
+_QUEUE_ORDER = (*CELL, *BOOKING_ORDER)
 _SLICE = (*CELL, "slice")
+_VERDICTS = ("accepted", "hopeless")
 
 ship_with_tasks(__name__)
 
 
 def admit_deals(
-    cell_supply: DataFrame, deals: DataFrame, buffer: Decimal = policy.SAFETY_BUFFER
+    cell_supply: DataFrame,
+    deals: DataFrame,
+    buffer: Decimal = policy.SAFETY_BUFFER,
+    slice_rows: int = 200_000,
 ) -> DataFrame:
     """Decide every deal against its audience's buffered average weekly supply.
 
     A deal without both targets, a volume and an active week is ``invalid``. The others are
     ``accepted`` if they fit beside the earlier accepted ones in all their weeks, else ``rejected``.
+    When deals have to be tried again, one task takes about ``slice_rows`` of them.
     """
     capacity = cell_supply.groupBy(*CELL).agg(
         measures.typical_committable(buffer=buffer).alias("weekly_capacity")
@@ -53,7 +61,7 @@ def admit_deals(
         whole_weekly_need().alias("weekly_need"),
         F.coalesce("weekly_capacity", F.lit(0)).alias("weekly_capacity"),
     )
-    decided = _settle(ordered_slices(queues, [*CELL, *BOOKING_ORDER])).select(
+    decided = _settle(queues, slice_rows).select(
         "rfp_id",
         F.when(F.col("accepted"), "accepted").otherwise("rejected").alias("decision"),
         "weekly_need",
@@ -63,46 +71,50 @@ def admit_deals(
     return decided.unionByName(invalid, allowMissingColumns=True)
 
 
-def _settle(queues: DataFrame) -> DataFrame:
+def _settle(deals: DataFrame, slice_rows: int) -> DataFrame:
     """All deals with their final ``accepted``."""
     is_deal = F.col("rfp_id").isNotNull()
-    settled = []
+    stands = F.col("slice") < F.col("overflow")
+    is_final = F.col("overflow").isNull() | stands | F.col("hopeless")
+    queues, settled = ordered_slices(deals, _QUEUE_ORDER), []
     while True:
-        trial = materialize(_decide_slices(queues))
+        trial = materialize_as_table(_decide_slices(queues))
         overflows = materialize(_first_overflows(trial))
         if overflows.isEmpty():
             return reduce(DataFrame.unionByName, [*settled, trial]).where(is_deal)
 
         judged = lookup(trial, overflows, CELL)
-        stands = F.col("slice") < F.col("overflow")
-        settled.append(judged.where(stands | F.col("overflow").isNull()).drop("overflow"))
-        still_open = judged.where(~stands & is_deal).drop("overflow", "accepted")
-        queues = still_open.unionByName(
-            _reservations(judged.where(stands), still_open), allowMissingColumns=True
-        )
+        settled.append(judged.where(is_final).drop("overflow"))
+        undecided = judged.where(is_deal & ~is_final).select(*deals.columns)
+        still_open = ordered_slices(undecided, _QUEUE_ORDER, undecided.count() // slice_rows + 1)
+        reservations = _reservations(judged.where(stands), still_open)
+        queues = still_open.unionByName(reservations, allowMissingColumns=True)
 
 
 def _decide_slices(queues: DataFrame) -> DataFrame:
-    marked = queues.withColumn("accepted", F.lit(False))
+    marked = queues.withColumns(dict.fromkeys(_VERDICTS, F.lit(False)))
     in_order = marked.repartition(*_SLICE).sortWithinPartitions(*_SLICE, *BOOKING_ORDER)
     return in_order.mapInPandas(_accept_in_order, marked.schema)
 
 
 def _accept_in_order(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Walk sorted slices, holding only the current slice's load per week."""
-    current, load = None, Counter()
+    """Walk sorted slices, holding only the current slice's settled and total load per week."""
+    current, settled, load = None, Counter(), Counter()
     for batch in batches:
-        slices = batch[list(_SLICE)].itertuples(index=False, name=None)
-        terms = batch[["first_monday", "last_monday", "weekly_need", "weekly_capacity"]]
-        accepted = []
-        for key, (first, last, need, capacity) in zip(slices, terms.values.tolist(), strict=True):
-            if key != current:
-                current, load = key, Counter()
-            weeks = range(first, last + 1, 7)
-            accepted.append(all(load[week] + need <= capacity for week in weeks))
-            if accepted[-1]:
-                load.update(dict.fromkeys(weeks, need))
-        yield batch.assign(accepted=accepted)
+        accepted, hopeless = [], []
+        for row in batch.drop(columns="booked_at").itertuples():
+            if (key := (row.user_segment, row.device_type, row.slice)) != current:
+                current, settled, load = key, Counter(), Counter()
+            weeks = dict.fromkeys(range(row.first_monday, row.last_monday + 1, 7), row.weekly_need)
+            room = row.weekly_capacity - row.weekly_need
+            fits = all(load[week] <= room for week in weeks)
+            accepted.append(fits)
+            hopeless.append(not fits and any(settled[week] > room for week in weeks))
+            if fits:
+                load.update(weeks)
+            if pd.isna(row.rfp_id):
+                settled.update(weeks)
+        yield batch.assign(accepted=accepted, hopeless=hopeless)
 
 
 def _weekly_loads(trial: DataFrame) -> DataFrame:

@@ -1,14 +1,13 @@
 """Which audiences exist, what they fetch, and which deals target them."""
 
 from collections.abc import Sequence
-from decimal import Decimal
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from availcast import policy
 from availcast.functions import measures
-from availcast.functions.arithmetic import PER_MILLE, exact, ratio, truncated_product
+from availcast.functions.arithmetic import exact, ratio, whole_impressions
 from availcast.functions.labels import capitalise, date_label, display_name, format_measure
 from availcast.operators.deals import as_cells
 from availcast.operators.rollups import report_order
@@ -41,12 +40,9 @@ def cpm_heatmap(segments: DataFrame, devices: Sequence[str] = policy.DEVICES) ->
 
 def segment_revenue_estimate(segments: DataFrame) -> DataFrame:
     """Add supply times rounded sell-through times rounded price, in whole rupees."""
-    factors = F.array(
-        F.col("avg_str_pct").cast(MONEY) * Decimal("0.01"),
-        F.col("avg_cpm").cast(MONEY),
-        F.lit(PER_MILLE),
-    )
-    return segments.withColumn("estimated_revenue_inr", truncated_product("total_avail", factors))
+    pct, price = (F.col(name).cast(MONEY) for name in ("avg_str_pct", "avg_cpm"))
+    estimate = whole_impressions(exact("total_avail") * pct * price, 100 * 1000)
+    return segments.withColumn("estimated_revenue_inr", estimate)
 
 
 def match_deals(segments: DataFrame, deals: DataFrame, max_listed: int | None = None) -> DataFrame:
@@ -76,7 +72,7 @@ def deal_matches(segments: DataFrame, deals: DataFrame) -> DataFrame:
 
 
 def segment_highlight(matched: DataFrame, high: int = policy.HIGH_SELL_THROUGH_PCT) -> DataFrame:
-    """Mark an audience ``targeted`` if a deal wants it, else ``high`` or ``normal`` by its sales."""
+    """Mark an audience ``targeted`` if a deal wants it, else ``high`` or ``normal`` by sales."""
     highlight = (
         F.when(F.col("matched_deals") > 0, "targeted")
         .when(F.col("avg_str_pct") >= high, "high")

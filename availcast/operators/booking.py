@@ -117,6 +117,15 @@ def deal_commitments(plan: DataFrame, deals: DataFrame) -> DataFrame:
     )
 
 
+def with_deal_columns(plan: DataFrame, deals: DataFrame, ids: Sequence[str]) -> DataFrame:
+    """Add to a network plan a column per named deal, with the whole impressions charged for it."""
+    charged = deal_commitments(plan, deals.where(F.col("rfp_id").isin(*ids)))
+    weeks = plan.select("week_start").join(charged, "week_start", "left")
+    volume = whole_impressions("weekly_committed")
+    columns = (measures.total(F.when(F.col("rfp_id") == id_, volume)).alias(id_) for id_ in ids)
+    return plan.join(weeks.groupBy("week_start").agg(*columns), "week_start")
+
+
 def campaign_totals(plan: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """An unrounded plan's volumes, summed and then truncated, and its number of weeks at risk."""
     committable, booked = F.sum("committable_after_buffer"), F.sum("committed_impressions")
@@ -128,6 +137,35 @@ def campaign_totals(plan: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def available_to_sell(plan: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The largest further deal that could run through a whole plan, and the week that limits it.
+
+    Spare impressions in other weeks do not help a deal that is paced evenly.
+    """
+    net = F.col("net_available_impressions")
+    tightest = F.min(F.struct(net.alias("net"), "week_start"))
+    room = F.greatest(tightest["net"], F.lit(0.0)) * policy.PACING_WEEKS
+    return plan.groupBy(*by).agg(
+        tightest["week_start"].alias("tightest_week"),
+        whole_impressions(room).alias("largest_new_deal"),
+        whole_impressions(F.sum(F.greatest(net, F.lit(0.0)))).alias("spare_impressions"),
+    )
+
+
+def uplift_exposure(
+    plan: DataFrame, by: Sequence[str] = (), buffer: Decimal = policy.SAFETY_BUFFER
+) -> DataFrame:
+    """How much of a plan rests on its event uplift, and what fails if the traffic does not come."""
+    ordinary, lifted = F.col("raw_forecast") * float(1 - buffer), F.col("committable_after_buffer")
+    committed, nothing = F.col("total_committed"), F.lit(0.0)
+    carried = F.least(committed, lifted) - F.greatest(ordinary, nothing)
+    return plan.groupBy(*by).agg(
+        F.sum(lifted - ordinary).alias("uplift_impressions"),
+        F.sum(F.greatest(carried, nothing)).alias("committed_on_uplift"),
+        F.count_if((ordinary < committed) & (committed <= lifted)).alias("weeks_safe_by_uplift"),
+    )
+
+
 def forecast_summary(published: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """A truncated plan's committable against committed impressions, also in millions."""
     return published.select(

@@ -157,7 +157,8 @@ def flight_conflicts(deals: DataFrame) -> DataFrame:
         .where("start_date <= end_date")
         .select("rfp_id", *flight, F.coalesce("committed_impressions", F.lit(0)).alias("volume"))
     )
-    during = F.filter("days", lambda day: day["day"].between(F.col("start_date"), F.col("end_date")))
+    start, end = F.col("start_date"), F.col("end_date")
+    during = F.filter("days", lambda day: day["day"].between(start, end))
     first_day, last_day = F.element_at("during", 1), F.element_at("during", -1)
     overlaps = (
         usable.select(*flight)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from availcast.functions.arithmetic import ratio
-from availcast.operators.planning import with_unit_terms
+from availcast.operators.planning import has_event, with_unit_terms
 
 
 def measure_event_uplift(
@@ -14,12 +14,11 @@ def measure_event_uplift(
 
     A placement's baseline is its mean weekly supply outside its market's event weeks.
     """
-    is_event = F.size("event_factors") > 0
-    baseline = F.avg(F.when(~is_event, F.col("avail"))).over(Window.partitionBy("ad_unit"))
+    baseline = F.avg(F.when(~has_event(), F.col("avail"))).over(Window.partitionBy("ad_unit"))
     return (
         with_unit_terms(unit_supply, ad_units, calendar)
         .withColumn("baseline", baseline)
-        .where(is_event & F.col("baseline").isNotNull())
+        .where(has_event() & F.col("baseline").isNotNull())
         .groupBy("market", "week_start")
         .agg(
             F.count("*").alias("units"),

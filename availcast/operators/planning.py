@@ -9,7 +9,14 @@ from pyspark.sql import functions as F
 
 from availcast import policy
 from availcast.functions import measures
-from availcast.functions.arithmetic import PER_MILLE, percent, round_measure, truncated_product
+from availcast.functions.arithmetic import (
+    PER_MILLE,
+    exact,
+    percent,
+    round_measure,
+    truncated_product,
+    whole_impressions,
+)
 from availcast.functions.dates import is_weekend
 from availcast.operators.skew import lookup
 from availcast.operators.traffic import ivt_rules
@@ -41,6 +48,11 @@ def with_week_factor(rows: DataFrame, calendar: DataFrame) -> DataFrame:
     )
 
 
+def has_event() -> Column:
+    """Whether a row has any ``event_factors``."""
+    return F.size("event_factors") > 0
+
+
 def is_lull() -> Column:
     """Whether any of a row's ``event_factors`` expects less traffic than usual."""
     return F.coalesce(F.array_min("event_factors") < 1, F.lit(False))
@@ -55,8 +67,7 @@ def capacity_split(
 
 def planned_weekly_supply(split: DataFrame) -> DataFrame:
     """Each audience's part of its placement's capacity in an ordinary week."""
-    planned = truncated_product("weekly_capacity", F.array("device_share", "segment_share"))
-    return split.select(*PLAN_KEYS, planned.alias("planned_weekly"))
+    return split.select(*PLAN_KEYS, whole_impressions(_ordinary_week()).alias("planned_weekly"))
 
 
 def allocate_capacity(
@@ -69,8 +80,9 @@ def allocate_capacity(
     horizon = F.lit([first_week + timedelta(weeks=ahead) for ahead in range(weeks)])
     weekly = with_week_factor(split.withColumn("week_start", F.explode(horizon)), calendar)
     factors = F.concat(F.array("device_share", "segment_share"), "event_factors")
-    planned = truncated_product("weekly_capacity", factors)
-    return weekly.select(*PLAN_KEYS, "week_start", "week_factor", planned.alias("planned_available"))
+    lifted = truncated_product("weekly_capacity", factors, _ordinary_week() * F.col("week_factor"))
+    supply = F.when(has_event(), lifted).otherwise(whole_impressions(_ordinary_week()))
+    return weekly.select(*PLAN_KEYS, "week_start", "week_factor", supply.alias("planned_available"))
 
 
 def plan_vs_actual(planned: DataFrame, valid: DataFrame) -> DataFrame:
@@ -119,7 +131,7 @@ def expected_delivery(
         rate = rate * F.when(applies, factor).otherwise(Decimal(1))
     # Eighteen digits leave room to multiply by any count without rounding.
     capped = F.when(rate > cap, cap).otherwise(rate).cast("decimal(18,13)")
-    expected = (F.col("impressions_available").cast("decimal(19,0)") * capped).cast("long")
+    expected = whole_impressions(exact("impressions_available") * capped)
     return rows.withColumns(
         {
             "expected_rate": capped.cast("double"),
@@ -153,7 +165,7 @@ def derive_revenue(log: DataFrame) -> DataFrame:
 
 def reconcile_revenue(log: DataFrame) -> DataFrame:
     """Compare billed with derived revenue: ``unbilled``, ``unknown``, ``match`` or ``mismatch``."""
-    gap = F.col("gap_inr")
+    overbilled, gap = F.col("revenue_inr") - F.col("derived_revenue_inr"), F.col("gap_inr")
     slack = F.col("impressions_served") * _BILLING_SLACK_PER_IMPRESSION + _BILLING_SLACK
     status = (
         F.when(ivt_rules()["unbillable"], "unbilled")
@@ -163,6 +175,11 @@ def reconcile_revenue(log: DataFrame) -> DataFrame:
     )
     return (
         derive_revenue(log)
-        .withColumn("gap_inr", (F.col("revenue_inr") - F.col("derived_revenue_inr")).try_cast(MONEY))
+        .withColumn("gap_inr", overbilled.try_cast(MONEY))
         .withColumn("billing_status", status)
     )
+
+
+def _ordinary_week() -> Column:
+    shares = (F.col("device_share") * F.col("segment_share")).cast("decimal(18,8)")
+    return exact("weekly_capacity") * shares

@@ -81,7 +81,7 @@ def scenario_uplift(scenarios: DataFrame) -> DataFrame:
 def typical_campaign_scenarios(
     history: DataFrame, by: Sequence[str], weeks: int = policy.HORIZON_WEEKS
 ) -> DataFrame:
-    """``deal_scenarios`` for a campaign of average weeks. With nothing to sell there is no uplift."""
+    """``deal_scenarios`` for a campaign of average weeks. Without supply there is no uplift."""
     benchmarks = history.groupBy(*by).agg(
         *benchmark_figures(), measures.typical_committable(weeks).alias("campaign_impressions")
     )
@@ -89,6 +89,15 @@ def typical_campaign_scenarios(
     return scenario_uplift(deal_scenarios(benchmarks, by).withColumn("revenue_uplift_pct", uplift))
 
 
+def break_even(benchmarks: DataFrame, expected_fill: float = policy.BASE_FILL_RATE) -> DataFrame:
+    """Add the fill rate from which a private deal beats the auction, and the channel to choose."""
+    needed = ratio(F.col("avg_sell_through") * F.col("avg_cpm"), "floor_cpm")
+    needed = F.when(F.col("floor_cpm") > 0, needed)
+    pays = needed < expected_fill
+    channel = F.when(pays, "private").when(~pays, "open_auction")
+    return benchmarks.withColumns({"break_even_fill": needed, "recommendation": channel})
+
+
 def review_deal_prices(deals: DataFrame, cell_benchmarks: DataFrame) -> DataFrame:
     """Each deal's price against its audience's floor, and its revenue against the open auction."""
     thousands = F.col("committed_impressions") / 1000

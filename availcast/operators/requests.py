@@ -1,8 +1,9 @@
 """Request-level traffic: rolled up to the log, to daily prices, and to visitors' hours."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from decimal import Decimal
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,15 +12,22 @@ from availcast.functions import measures
 from availcast.functions.arithmetic import PER_MILLE, percent, ratio
 from availcast.functions.dates import is_weekend, utc_date, utc_hour, week_of
 from availcast.operators.traffic import flag_ivt
+from availcast.session import ship_with_tasks
 from availcast.sources.inputs import LOG_GRAIN
 
 # A visitor's click rate says nothing until this many ads were shown in the hour.
 MIN_HOURLY_IMPRESSIONS = 10
 
+ship_with_tasks(__name__)
+
 
 def each_request_once(requests: DataFrame, *kept: str) -> DataFrame:
     """Drop redeliveries, shuffling only the id, the time and the columns named."""
-    return requests.select("request_id", "requested_at", *kept).distinct()
+    narrow = requests.select("request_id", "requested_at", *kept)
+    if requests.isStreaming:
+        # A stream's distinct has no map-side step, so a flood of copies would all go to one task.
+        narrow = narrow.mapInArrow(_distinct_within_batches, narrow.schema)
+    return narrow.distinct()
 
 
 def requests_to_log(requests: DataFrame) -> DataFrame:
@@ -87,5 +95,11 @@ def busy_visitor_hours(
     )
 
 
+def _distinct_within_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        groups = pa.table(batch).group_by(batch.column_names, use_threads=False)
+        yield from groups.aggregate([]).to_batches()
+
+
 def _price_paid() -> Column:
     return F.when(F.col("is_served"), F.col("cpm_inr"))

@@ -30,9 +30,12 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return joined.drop(*theirs.values())
 
 
-def ordered_slices(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+def ordered_slices(
+    rows: DataFrame, order: Sequence[Column | str], slices: int | None = None
+) -> DataFrame:
     """Cut rows into even slices, numbered in ``slice``, that follow each other in ``order``."""
-    return materialize(rows.repartitionByRange(*order).withColumn("slice", F.spark_partition_id()))
+    ranged = rows.repartitionByRange(slices, *order) if slices else rows.repartitionByRange(*order)
+    return materialize(ranged.withColumn("slice", F.spark_partition_id()))
 
 
 def running_totals(

@@ -142,7 +142,9 @@ def _best_mix(market: DataFrame, horizon: Sequence[date]) -> dict[date, list[Tri
         )
 
     pending = {week: Trial() for week in horizon}
-    demand, totals = run_together(market.sparkSession, wide_demand.collect, lambda: outcomes(pending))
+    demand, totals = run_together(
+        market.sparkSession, wide_demand.collect, lambda: outcomes(pending)
+    )
     searches = {
         week: AskingPrices(
             (row.device_type, row.volume, row.revenue) for row in demand if row.week_start == week

@@ -41,7 +41,8 @@ def report_labels(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def rfp_targeting_validation(spark: SparkSession, input_dir: str) -> DataFrame:
     """Whether each deal's audience exists in valid traffic: its size, or why it is missing."""
-    return audiences.validate_targeting(DEALS.read(spark, input_dir), supply(spark, input_dir, CELL))
+    cell_supply = supply(spark, input_dir, CELL)
+    return audiences.validate_targeting(DEALS.read(spark, input_dir), cell_supply)
 
 
 def monthly_unique_visitors(spark: SparkSession, input_dir: str) -> DataFrame:

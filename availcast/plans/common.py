@@ -31,7 +31,7 @@ def supply(spark: SparkSession, input_dir: str, by: Sequence[str] = ()) -> DataF
 
 def supply_series(spark: SparkSession, input_dir: str, by: Sequence[str] = ()) -> DataFrame:
     """The valid log's supply as gapless weekly series."""
-    return weekly_series(supply(spark, input_dir, by), by)
+    return weekly_series(valid_log(spark, input_dir), by, "impressions_available")
 
 
 def capacity_split(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -63,6 +63,16 @@ def campaign_totals(spark: SparkSession, input_dir: str) -> DataFrame:
     return booking.campaign_totals(_plan(spark, input_dir, CELL), CELL)
 
 
+def available_to_sell(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The largest six-week deal that each audience could still take without being overbooked."""
+    return booking.available_to_sell(_plan(spark, input_dir, CELL), CELL)
+
+
+def festival_exposure(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Per audience, the supply that the festival adds and the bookings that depend on it."""
+    return booking.uplift_exposure(_plan(spark, input_dir, CELL), CELL)
+
+
 def buffer_sensitivity(spark: SparkSession, input_dir: str) -> DataFrame:
     """How overbooking across all audiences grows as the buffer goes from 0% to 30%."""
     return booking.buffer_sensitivity(_plan(spark, input_dir, CELL))

@@ -70,6 +70,21 @@ SELECT {CELL}, trunc(sum(supply))::BIGINT AS total_committable,
        count(*) FILTER (supply < demand) AS risk_weeks
 FROM plan GROUP BY ALL"""
 
+AVAILABLE_TO_SELL = f"""
+WITH RECURSIVE {_plan(CELL)}
+SELECT {CELL}, first(week_start ORDER BY supply - demand, week_start) AS tightest_week,
+       trunc(6 * greatest(min(supply - demand), 0))::BIGINT AS largest_new_deal,
+       trunc(sum(greatest(supply - demand, 0)))::BIGINT AS spare_impressions
+FROM plan GROUP BY ALL"""
+
+FESTIVAL_EXPOSURE = f"""
+WITH RECURSIVE {_plan(CELL)}
+SELECT {CELL}, sum(supply - ordinary) AS uplift_impressions,
+       sum(least(demand, greatest(supply, 0)) - least(demand, greatest(ordinary, 0)))
+           AS committed_on_uplift,
+       count(*) FILTER (supply >= demand AND ordinary < demand) AS weeks_safe_by_uplift
+FROM (SELECT *, raw_forecast * 0.85 AS ordinary FROM plan) GROUP BY ALL"""
+
 BUFFER_SENSITIVITY = f"""
 WITH RECURSIVE {_plan(CELL)}
 SELECT buffer_pct, count(step) AS overbooked_cell_weeks,

@@ -32,6 +32,11 @@ def pricing_benchmarks(spark: SparkSession, input_dir: str) -> DataFrame:
     return pricing.pricing_benchmarks(history(spark, input_dir, CELL), CELL)
 
 
+def private_deal_break_even(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Per audience, the fill a private deal needs to beat the auction, and which to recommend."""
+    return pricing.break_even(pricing_benchmarks(spark, input_dir).dropna(subset=CELL))
+
+
 def floor_clearance(spark: SparkSession, input_dir: str) -> DataFrame:
     """How much of each audience's sales cleared below its mean price and below its floor."""
     return pricing.floor_clearance(valid_log(spark, input_dir))

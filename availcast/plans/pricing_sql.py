@@ -35,6 +35,14 @@ FROM priced GROUP BY ALL"""
 
 PRICING_BENCHMARKS = f"WITH {history(CELL)} SELECT * FROM benchmarks"
 
+PRIVATE_DEAL_BREAK_EVEN = f"""
+WITH {history(CELL)}
+SELECT *, CASE WHEN floor_cpm > 0 THEN avg_sell_through * avg_cpm / floor_cpm END
+           AS break_even_fill,
+       CASE break_even_fill < 0.85 WHEN true THEN 'private' WHEN false THEN 'open_auction' END
+           AS recommendation
+FROM benchmarks WHERE user_segment IS NOT NULL AND device_type IS NOT NULL"""
+
 FLOOR_CLEARANCE = f"""
 WITH {history(CELL)}
 SELECT {CELL}, avg_cpm, floor_cpm, sum(sold)::BIGINT AS served,

@@ -43,9 +43,10 @@ SAFE = "SAFE ✓"
 
 # Private deals are priced at this quantile of weekly prices and modelled at these fill rates.
 FLOOR_QUANTILE = 0.75
+BASE_FILL_RATE = 0.85
 FILL_SCENARIOS = (
     ("Conservative (70% fill)", 0.70),
-    ("Base (85% fill)", 0.85),
+    ("Base (85% fill)", BASE_FILL_RATE),
     ("Optimistic (95% fill)", 0.95),
 )
 

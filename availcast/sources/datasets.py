@@ -1,5 +1,10 @@
-"""CSV and Parquet datasets that a job writes whole and replaces on its next run."""
+"""CSV and Parquet datasets that a job writes whole and replaces on its next run.
 
+Overwriting a folder destroys the old result before the new one exists. So every write goes to the
+next numbered subfolder, and readers take the highest one that Spark marked as finished.
+"""
+
+import re
 import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -13,6 +18,8 @@ from availcast.session import run_together
 from availcast.sources.filesystem import Location
 from availcast.sources.schemas import require_columns
 
+_EDITION = re.compile(r"v[0-9]{6}")
+
 # Quoting as in RFC 4180, no trimming, and instants to the microsecond.
 _CSV_DIALECT = {
     "header": "true",
@@ -28,8 +35,8 @@ _CSV_DIALECT = {
 
 
 def csv_sink(rows: DataFrame, path: str) -> None:
-    """Write a folder of CSV files with headers. Null is an empty field, empty text is ``""``."""
-    rows.write.mode("overwrite").options(**_CSV_DIALECT).csv(path)
+    """Write a new folder of CSV files with headers. Empty text is quoted and null is not."""
+    rows.write.options(**_CSV_DIALECT).csv(path)
 
 
 def csv_scan(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -41,10 +48,10 @@ def csv_scan(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
 
 
 def table_sink(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Create or replace a Parquet table, in files of even size however uneven its partitions."""
+    """Write a new Parquet table, in files of even size however uneven its partitions."""
     if partition_by:
         rows = rows.hint("rebalance", *partition_by)
-    rows.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+    rows.write.partitionBy(*partition_by).parquet(path)
 
 
 def table_scan(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -54,12 +61,21 @@ def table_scan(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return spark.read.schema(schema).parquet(path).select(*schema.names)
 
 
+def editions(spark: SparkSession, path: str) -> list[str]:
+    """The paths of all writes of a dataset, finished or not, newest first."""
+    names = filter(_EDITION.fullmatch, reversed(Location(spark, path).names()))
+    return [f"{path}/{name}" for name in names]
+
+
+def current_edition(spark: SparkSession, path: str) -> str | None:
+    """The path of a dataset's newest finished write, if it has one."""
+    finished = (e for e in editions(spark, path) if Location(spark, f"{e}/_SUCCESS").exists())
+    return next(finished, None)
+
+
 @dataclass(frozen=True)
 class Dataset:
-    """A result that one job writes and another may read, at a fixed place in the output folder.
-
-    Replacing it touches that place only, never the output folder itself.
-    """
+    """A result that one job writes and another may read, at a fixed place in the output folder."""
 
     place: str
     schema: StructType
@@ -75,21 +91,24 @@ class Dataset:
         return self.place.rpartition("/")[2]
 
     def write(self, rows: DataFrame, folder: str) -> None:
+        """Replace the dataset with the declared columns of ``rows``."""
         require_columns(rows.schema, self.schema, self.place)
-        rows, path = rows.select(*self.schema.names), f"{folder}/{self.place}"
+        earlier = editions(rows.sparkSession, f"{folder}/{self.place}")
+        number = int(earlier[0].rpartition("/v")[2]) + 1 if earlier else 1
+        rows, path = rows.select(*self.schema.names), f"{folder}/{self.place}/v{number:06d}"
         if self.format == "csv":
             csv_sink(rows, path)
         else:
             table_sink(rows, path, self.partition_by)
 
-    def is_complete(self, spark: SparkSession, folder: str) -> bool:
-        return Location(spark, f"{folder}/{self.place}/_SUCCESS").exists()
+    def exists(self, spark: SparkSession, folder: str) -> bool:
+        return current_edition(spark, f"{folder}/{self.place}") is not None
 
     def read(self, spark: SparkSession, folder: str) -> DataFrame:
-        """Read the dataset, unless it is missing or its write never finished."""
-        path = f"{folder}/{self.place}"
-        if not self.is_complete(spark, folder):
-            raise FileNotFoundError(f"Dataset {self.name} is missing or unfinished: {path}")
+        """Read the last write that finished."""
+        path = current_edition(spark, f"{folder}/{self.place}")
+        if path is None:
+            raise FileNotFoundError(f"Dataset {self.place} is missing or unfinished in {folder}")
         scan = csv_scan if self.format == "csv" else table_scan
         return scan(spark, path, self.schema)
 

@@ -19,6 +19,9 @@ class Location:
     def exists(self) -> bool:
         return self._system.exists(self._hadoop_path)
 
+    def is_folder(self) -> bool:
+        return self._system.isDirectory(self._hadoop_path)
+
     def names(self) -> list[str]:
         """The names directly in this folder, sorted; none if it is missing."""
         if not self.exists():
@@ -31,14 +34,11 @@ class Location:
         found = self._system.globStatus(self._hadoop_path.suffix(f"/{pattern}"))
         return found is not None and len(found) > 0
 
-    def modified_at(self) -> int:
-        """Milliseconds since the epoch."""
-        return self._system.getFileStatus(self._hadoop_path).getModificationTime()
-
     def fingerprint(self) -> str:
         """Text that changes when the data here is replaced or extended."""
         content = self._system.getContentSummary(self._hadoop_path)
-        return f"{self.path}:{content.getFileCount()}:{content.getLength()}:{self.modified_at()}"
+        modified_at = self._system.getFileStatus(self._hadoop_path).getModificationTime()
+        return f"{self.path}:{content.getFileCount()}:{content.getLength()}:{modified_at}"
 
     def read_text(self) -> str:
         stream = self._system.open(self._hadoop_path)

@@ -26,7 +26,7 @@ class InputTable:
 
     name: str
     schema: StructType
-    _verified: dict[str, int] = field(default_factory=dict, repr=False, compare=False)
+    _verified: set[str] = field(default_factory=set, repr=False, compare=False)
 
     def path(self, input_dir: str) -> str:
         return f"{input_dir}/{self.name}.parquet"
@@ -39,23 +39,19 @@ class InputTable:
         location = Location(spark, self.path(input_dir))
         if not location.exists():
             raise FileNotFoundError(f"Input table {self.name} is missing: {location.path}")
-        modified_at = location.modified_at()
-        if not modified_at or self._verified.get(location.path) != modified_at:
+        fingerprint = location.fingerprint()
+        if fingerprint not in self._verified:
             require_columns(spark.read.parquet(location.path).schema, self.schema, location.path)
-            self._verified[location.path] = modified_at
+            self._verified.add(fingerprint)
 
     def read(self, spark: SparkSession, input_dir: str) -> DataFrame:
         self.verify(spark, input_dir)
         return spark.read.schema(self.schema).parquet(self.path(input_dir))
 
-    def stream(
-        self, spark: SparkSession, input_dir: str, files_per_batch: int | None = None
-    ) -> DataFrame:
+    def stream(self, spark: SparkSession, input_dir: str, files_per_batch: int) -> DataFrame:
         """The table's files, and those added later, as a stream."""
         self.verify(spark, input_dir)
-        reader = spark.readStream.schema(self.schema)
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        reader = spark.readStream.schema(self.schema).option("maxFilesPerTrigger", files_per_batch)
         # A file stream takes a single file as well as a folder only if it is named by a glob.
         return reader.parquet(f"{input_dir}/{{{self.name}.parquet}}")
 

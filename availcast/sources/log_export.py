@@ -25,14 +25,12 @@ def parse_export_lines(lines: DataFrame) -> DataFrame:
     ``ok`` lines have values.
     """
     text = F.col("line_text")
-    terminated = F.concat(text, F.lit(","))
-    fields = F.transform(F.regexp_extract_all(terminated, F.lit(f"({_FIELD}),")), _unquote)
-    raw = {name: F.col("fields")[position] for position, name in enumerate(LOG_RECORD)}
+    raw = {name: F.get("fields", position) for position, name in enumerate(LOG_RECORD)}
 
     missing_keys = [raw[name].isNull() for name in _KEYS]
     bad_numbers = [raw[name].isNotNull() & F.col(name).isNull() for name in _NUMBERS]
     status = (
-        F.when(F.col("fields").isNull(), "bad_shape")
+        F.when(~F.array_size("fields").eqNullSafe(len(LOG_RECORD)), "bad_shape")
         .when(F.greatest(*missing_keys), "missing_key")
         .when(~F.weekday("week_start").eqNullSafe(0), "bad_week")
         .when(F.greatest(*bad_numbers), "bad_number")
@@ -41,13 +39,21 @@ def parse_export_lines(lines: DataFrame) -> DataFrame:
     values = (F.when(F.col("status") == "ok", F.col(name)).alias(name) for name in LOG_RECORD)
     return (
         lines.where((text != "") & ~text.startswith("log_id,"))
-        .withColumn("fields", F.when(terminated.rlike(_RECORD), fields))
+        .withColumn("fields", F.transform(_split(text), _unquote))
         .withColumns({name: _typed(raw[name], kind) for name, kind in LOG_RECORD.items()})
         .withColumn("status", status)
         .select(*lines.columns, "status", *values)
     )
 
 
+def _split(text: Column) -> Column:
+    """A line's fields, with their quotes; null if those are broken. Most lines have none."""
+    terminated = F.concat(text, F.lit(","))
+    return F.when(~text.contains('"'), F.split(text, ",")).when(
+        terminated.rlike(_RECORD), F.regexp_extract_all(terminated, F.lit(f"({_FIELD}),"))
+    )
+
+
 def _unquote(field: Column) -> Column:
     inside = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
     return F.when(field.isin("", '""'), None).when(field.startswith('"'), inside).otherwise(field)

@@ -2,7 +2,7 @@
 
 Overwriting a partition that is also being read loses its rows if the job stops half way. Here a
 change writes the partitions it touches to a new folder, and then one small journal entry switches
-readers over. Nothing is ever deleted: see ``obsolete_folders``.
+readers over. Nothing is ever deleted: ``retention`` lists what is no longer needed.
 """
 
 import uuid
@@ -97,16 +97,6 @@ class VersionedTable:
 
         self.merge(rows, overlay)
 
-    def obsolete_folders(self) -> list[str]:
-        """Superseded or abandoned data, which a retention job may remove while no job runs."""
-        live = {folder for folders in self._folders().values() for folder in folders}
-        return [
-            f"{self.path}/{folder}"
-            for write in Location(self.spark, f"{self.path}/data").names()
-            for folder in self._written(f"data/{write}").values()
-            if folder not in live
-        ]
-
     def _folders(self) -> dict[str, list[str]]:
         return self._journal.entry.get("partitions", {})
 

@@ -30,7 +30,7 @@ class Pace:
     Without one it handles the files that are there and ends.
     """
 
-    files_per_batch: int | None = None
+    files_per_batch: int = 10_000
     interval: str | None = None
 
 

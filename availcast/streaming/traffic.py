@@ -14,7 +14,7 @@ from availcast.operators.requests import busy_visitor_hours
 from availcast.operators.rollups import weekly_supply
 from availcast.operators.traffic import flag_ivt, valid_traffic
 from availcast.policy import STANDARD_SMOOTHING
-from availcast.session import materialize, output_folder, run_together
+from availcast.session import output_folder, run_together
 from availcast.sources.inputs import LOG, LOG_GRAIN, REQUESTS
 from availcast.sources.schemas import DATE, DOUBLE, TEXT, columns
 from availcast.sources.versioned import VersionedTable
@@ -30,22 +30,26 @@ _DESTINATIONS = {"valid": 0, "invalid": 1}
 def stream_log_ingest(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Append each log id once, flagged, to a valid or an invalid table; return what both hold."""
+    """Append each log id once, flagged, to a valid or an invalid table; return what both hold.
+
+    A redelivery can come at any time, so stream state would have to hold every id for ever. But a
+    copy has its original's week and flag, so one partition of one table tells whether a row is new.
+    """
     folder = f"{output_folder(spark, output_dir)}/log_ingest"
-    rows = flag_ivt(LOG.stream(spark, input_dir, pace.files_per_batch).dropDuplicates(["log_id"]))
+    rows = flag_ivt(LOG.stream(spark, input_dir, pace.files_per_batch))
     tables = {
         name: VersionedTable(spark, f"{folder}/{name}", rows.schema, "week_start")
         for name in _DESTINATIONS
     }
 
-    def append(name: str, batch: DataFrame, number: int) -> None:
-        if tables[name].progress("batch") != number:
-            own_rows = batch.where(F.col("is_ivt_flag") == _DESTINATIONS[name])
-            tables[name].append(own_rows, {"batch": number})
+    def store(name: str, batch: DataFrame) -> None:
+        own_rows = batch.where(F.col("is_ivt_flag") == _DESTINATIONS[name])
+        table = tables[name]
+        seen = table.read(table.partitions_of(own_rows) if table.version else ())
+        table.append(own_rows.distinct().join(seen, "log_id", "left_anti"))
 
-    def route(batch: DataFrame, number: int) -> None:
-        batch = materialize(batch)
-        run_together(spark, *(partial(append, name, batch, number) for name in tables))
+    def route(batch: DataFrame, _: int) -> None:
+        run_together(spark, *(partial(store, name, batch) for name in tables))
 
     run_stream(rows, route, folder, pace)
     valid, invalid = (

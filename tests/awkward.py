@@ -134,4 +134,6 @@ def _request(chance, request_id):
 
 
 def _change(chance, record, key, removal):
-    return {key: record[key], removal: True} if chance.random() < 0.25 else record | {removal: False}
+    if chance.random() < 0.25:
+        return {key: record[key], removal: True}
+    return record | {removal: False}

@@ -6,8 +6,12 @@ from datetime import date, timedelta
 
 import pytest
 
+from availcast.operators.admission import admit_deals
+from availcast.plans import common
 from availcast.plans.common_sql import FLAGGED
 from availcast.plans.deals import deal_admission
+from availcast.policy import CELL
+from availcast.sources.inputs import DEALS
 from tests.support import active_mondays, deal, instant, keyed, log_row, run_sql, week, write_inputs
 
 CAPACITY = f"""
@@ -19,24 +23,27 @@ FROM valid_cells GROUP BY ALL"""
 
 def admit_one_by_one(input_dir):
     capacities = Counter({(s, d): c for s, d, c in map(dict.values, run_sql(CAPACITY, input_dir))})
-    decisions, load = {}, Counter()
+    decided, load = {}, Counter()
     for row in run_sql("FROM rfp_commitments ORDER BY booked_at, rfp_id", input_dir):
         cell, weeks = (row["target_segment"], row["target_device"]), active_mondays(row)
         if None in (*cell, row["committed_impressions"]) or not weeks:
-            decisions[row["rfp_id"]] = ("invalid", None, None)
+            decided[row["rfp_id"]] = ("invalid", None, None)
             continue
         need = row["committed_impressions"] // 6
         fits = all(load[cell, monday] + need <= capacities[cell] for monday in weeks)
         load.update({(cell, monday): need * fits for monday in weeks})
-        decisions[row["rfp_id"]] = ("accepted" if fits else "rejected", need, capacities[cell])
-    return decisions
+        decided[row["rfp_id"]] = ("accepted" if fits else "rejected", need, capacities[cell])
+    return decided
 
 
-def admitted(spark, input_dir):
-    result = deal_admission(spark, input_dir)
+def decisions(result):
     return keyed(result, "rfp_id", "decision", "weekly_need", "weekly_capacity")
 
 
+def admitted(spark, input_dir):
+    return decisions(deal_admission(spark, input_dir))
+
+
 def test_on_realistic_data(spark, sample_dir):
     assert admitted(spark, sample_dir) == admit_one_by_one(sample_dir)
 
@@ -63,7 +70,10 @@ def test_one_long_queue_that_is_spread_over_all_tasks(spark, tmp_path, supply):
     ]
     log = [log_row(impressions_available=supply)]
     inputs = write_inputs(tmp_path, inventory_log=log, rfp_commitments=deals)
-    assert admitted(spark, inputs) == admit_one_by_one(inputs)
+    in_many_passes = admit_deals(
+        common.supply(spark, inputs, CELL), DEALS.read(spark, inputs), slice_rows=40
+    )
+    assert admitted(spark, inputs) == decisions(in_many_passes) == admit_one_by_one(inputs)
 
 
 def test_rejected_deals_take_no_room_and_open_ended_ones_keep_theirs(spark, tmp_path):

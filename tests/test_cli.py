@@ -29,7 +29,7 @@ def test_the_help_lists_every_command(capsys):
 
 def test_a_query_is_shown_and_saved(run, tmp_path):
     assert "Valid Traffic" in run("ivt_share", "--format", "csv")
-    (saved,) = (tmp_path / "out/queries/ivt_share").glob("*.csv")
+    (saved,) = (tmp_path / "out/queries/ivt_share").glob("v000001/*.csv")
     assert saved.read_text().splitlines()[1:] == ["Valid Traffic,8,100.0", "IVT Flagged,0,0.0"]
 
 

@@ -89,7 +89,8 @@ def test_estimation_recovers_a_noiseless_series(spark, seasons):
 @pytest.mark.parametrize(("weeks", "outcome"), [(7, ("too_short", None)), (8, ("ok", 0.0))])
 def test_a_fit_needs_two_seasons(spark, weights, weeks, outcome):
     forecast = forecast_inventory(fit_holt_winters(network_series(spark, [0] * weeks), weights))
-    assert keyed(forecast, "step", "fit_status", "raw_forecast") == dict.fromkeys(range(1, 7), outcome)
+    found = keyed(forecast, "step", "fit_status", "raw_forecast")
+    assert found == dict.fromkeys(range(1, 7), outcome)
 
 
 def unruly_series(count):

@@ -52,6 +52,11 @@ def test_dividing_by_zero_or_null_gives_null(spark):
         assert evaluate(spark, quotient, "n long, d long", [(1, 0), (1, None)]) == [None, None]
 
 
+def product():
+    estimate = F.aggregate("f", F.col("n").cast("double"), lambda so_far, factor: so_far * factor)
+    return arithmetic.truncated_product("n", F.col("f"), estimate)
+
+
 def test_products_of_many_factors_are_truncated_exactly(spark):
     chance = random.Random(1)
     factors = [Decimal(text) for text in "0.29 0.57 1.25 0.8 -1.1 0.0625 16 0.9999 1.0001".split()]
@@ -60,15 +65,13 @@ def test_products_of_many_factors_are_truncated_exactly(spark):
         for _ in range(600)
     ]
     cases += [(100, [Decimal("0.29")]), (7, [Decimal("0.0625"), Decimal(16)] * 12)]
-    product = arithmetic.truncated_product("n", F.col("f"))
-    found = evaluate(spark, product, "n long, f array<decimal(9,4)>", cases)
+    found = evaluate(spark, product(), "n long, f array<decimal(9,4)>", cases)
     assert found == [int(n * math.prod(map(Fraction, some))) for n, some in cases]
 
 
 def test_a_product_with_a_null_is_null(spark):
-    product = arithmetic.truncated_product("n", F.col("f"))
     cases = [(None, [Decimal(1)]), (5, [None]), (0, [None]), (5, None)]
-    assert evaluate(spark, product, "n long, f array<decimal(9,4)>", cases) == [None] * 4
+    assert evaluate(spark, product(), "n long, f array<decimal(9,4)>", cases) == [None] * 4
 
 
 def test_volumes_are_truncated_toward_zero(spark):

@@ -79,10 +79,11 @@ def test_the_history_counts_each_increment_once(spark, awkward_dir, tmp_path, mo
 
 def test_late_requests_can_withdraw_an_alert(spark, tmp_path):
     def run():
-        return stream_ivt_alerts(spark, str(tmp_path), str(tmp_path / "out"), Pace(files_per_batch=1))
+        pace = Pace(files_per_batch=1)
+        return stream_ivt_alerts(spark, str(tmp_path), str(tmp_path / "out"), pace)
 
     write_inputs(tmp_path, ad_requests=[request(n, is_clicked=True) for n in range(7)])
     write_inputs(tmp_path, ad_requests=[request(n) for n in range(7, 10)])
-    assert [(row.impressions, row.clicked, row.high_ctr) for row in run().collect()] == [(10, 7, True)]
+    assert keyed(run(), "visitor_id", "impressions", "clicked", "high_ctr") == {1: (10, 7, True)}
     write_inputs(tmp_path, ad_requests=[request(n) for n in range(7, 20)])
     assert run().collect() == []

@@ -11,9 +11,8 @@ from availcast.jobs.ingest import export_tables, log_csv_ingest, requests_to_inv
 from availcast.sources.inputs import LOG_RECORD
 from tests.support import instant, keyed, request, rows_of, run_sql, week, write_inputs
 
-GOOD = dict(
-    zip(LOG_RECORD, "7,2024-11-04,banner,tv,readers,10,5,1.50,300,0.5,0.01,9.5".split(","), strict=True)
-)
+GOOD_LINE = "7,2024-11-04,banner,tv,readers,10,5,1.50,300,0.5,0.01,9.5"
+GOOD = dict(zip(LOG_RECORD, GOOD_LINE.split(","), strict=True))
 
 
 def line(**changes):

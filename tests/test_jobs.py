@@ -1,11 +1,18 @@
 """The pre-sales jobs: what they write, that their outputs agree, and how they restart."""
 
-from datetime import timedelta
 from decimal import Decimal
 
 import pytest
 
-from availcast.jobs import cell_forecast, charts, forecast, prepare, report, results_sql, sql_reports
+from availcast.jobs import (
+    cell_forecast,
+    charts,
+    forecast,
+    prepare,
+    report,
+    results_sql,
+    sql_reports,
+)
 from availcast.jobs.full_run import PresalesRun, StageNotReadyError
 from availcast.plans import (
     audiences_sql,
@@ -47,7 +54,7 @@ def finished(spark, awkward_dir, tmp_path_factory):
 
 @pytest.fixture
 def steady_dir(tmp_path):
-    booked = deal(start_date=week(17), end_date=week(20) - timedelta(1), committed_impressions=600_000)
+    booked = deal(start_date=week(17), end_date=week(20), committed_impressions=600_000)
     newcomer = log_row(99, user_segment="new", week_start=week(15), impressions_available=0)
     log = [*weekly_rows(SUPPLY[:16]), newcomer]
     return write_inputs(tmp_path / "in", inventory_log=log, rfp_commitments=[booked])
@@ -80,7 +87,8 @@ def test_written_datasets_match_sql(spark, awkward_dir, finished, dataset, sql):
 
 
 def test_the_csv_copy_equals_the_stored_log(spark, finished):
-    table, copy = (rows_of(log.read(spark, finished)) for log in (prepare.LOG_TABLE, prepare.LOG_CSV))
+    table = rows_of(prepare.LOG_TABLE.read(spark, finished))
+    copy = rows_of(prepare.LOG_CSV.read(spark, finished))
     assert_same_rows(copy, table)
 
 
@@ -89,7 +97,8 @@ def test_headlines_agree_with_the_tabs(spark, finished):
         return [row[name] for row in rows_of(dataset.read(spark, finished))]
 
     headline = report.HEADLINES.read(spark, finished).first()
-    assert headline.peak_sell_through_pct == max(column(report.SELL_THROUGH_TAB, "sell_through_pct"))
+    weekly_pcts = column(report.SELL_THROUGH_TAB, "sell_through_pct")
+    assert headline.peak_sell_through_pct == max(weekly_pcts)
     assert headline.targeted_cells == column(report.SEGMENT_TAB, "highlight").count("targeted")
     assert headline.overbooked_weeks == column(report.FORECAST_TAB, "is_safe").count(False)
     assert headline.total_committed == pytest.approx(
@@ -98,7 +107,7 @@ def test_headlines_agree_with_the_tabs(spark, finished):
     assert headline.net_buffer == pytest.approx(
         sum(column(report.FORECAST_TAB, "net_available_impressions")), abs=6
     )
-    assert {headline.total_committable} == set(column(report.DEAL_MODEL_TAB, "campaign_impressions"))
+    assert column(report.DEAL_MODEL_TAB, "campaign_impressions") == [headline.total_committable] * 3
     assert len(column(charts.SCATTER_LINE, "r")) == 100
 
 

@@ -20,6 +20,7 @@ from tests.support import (
     log_row,
     rows_of,
     week,
+    weekly_rows,
 )
 
 
@@ -84,7 +85,7 @@ def test_a_grouped_rollup_equals_separate_ones(spark, awkward_dir, rollup):
 
 
 def test_two_deals_on_one_audience_do_not_double_its_supply(spark):
-    log = [log_row(impressions_available=119), log_row(impressions_available=120, week_start=week(1))]
+    log = weekly_rows([119, 120])
     deals = [deal(name, committed_impressions=365) for name in "AB"]
     checked = booking.overbooking_check(frame(spark, LOG, log), frame(spark, DEALS, deals))
     assert keyed(checked, "weekly_available", "weekly_committed", "booking_status") == {
@@ -102,6 +103,22 @@ def test_pacing_by_sixths_underbooks_a_short_flight(spark, festival_deals):
     assert keyed(per_deal, "rfp_id", "count") == {"A": 6, "B": 5}
 
 
+def test_named_deals_get_columns_of_their_own(spark, festival_deals):
+    plan = booking.with_deal_columns(flat_forecast(spark, 0, weeks=8), festival_deals, ["B", "C"])
+    charged = keyed(plan, "step", "B", "C")
+    assert charged == {step: (666_666 if 2 <= step <= 7 else 0, 0) for step in range(1, 9)}
+
+
+def test_the_largest_new_deal_just_fits(spark):
+    def totals(*volumes):
+        deals = [deal(f"D{at}", committed_impressions=size) for at, size in enumerate(volumes)]
+        plan = booking.inventory_plan(flat_forecast(spark, 1001), frame(spark, DEALS, deals))
+        return booking.available_to_sell(plan).first(), booking.campaign_totals(plan).first()
+
+    largest = totals(600)[0].largest_new_deal
+    assert [totals(600, size)[1].risk_weeks for size in (largest, largest + 1)] == [0, 2]
+
+
 def test_even_pacing_books_the_whole_volume(festival_deals):
     (booked,) = pace_commitments(festival_deals).agg(F.sum("even_committed")).first()
     assert booked == pytest.approx(10_000_000)

@@ -76,7 +76,8 @@ def test_reconciliation_equals_weighted_least_squares_by_matrix(spark):
     segments = [[segment == name for segment, _ in cells] for name in "abc"]
     summing = np.vstack([np.eye(5), segments, np.ones(5)]).astype(int)
 
-    nodes = spark.createDataFrame([(16, row) for row in (summing @ values).tolist()], ["n_obs", "values"])
+    node_series = [(16, row) for row in (summing @ values).tolist()]
+    nodes = spark.createDataFrame(node_series, ["n_obs", "values"])
     base = fit_seasonal_level(nodes, horizon=1).collect()
     weights = np.array([row.variance**-0.5 for row in base])
     targets = weights * [row.forecasts[0] for row in base]
@@ -84,7 +85,8 @@ def test_reconciliation_equals_weighted_least_squares_by_matrix(spark):
     assert expected != pytest.approx([row.forecasts[0] for row in base[:5]])
 
     rows = [(*cell, week(0), 16, own) for cell, own in zip(cells, values.tolist(), strict=True)]
-    schema = "user_segment string, device_type string, last_week date, n_obs int, values array<long>"
+    labels = "user_segment string, device_type string"
+    schema = f"{labels}, last_week date, n_obs int, values array<long>"
     reconciled = reconciled_cell_forecasts(spark.createDataFrame(rows, schema), horizon=1)
     assert [row.forecast for row in sorted(reconciled.collect())] == pytest.approx(expected)
 
@@ -181,11 +183,12 @@ def test_anomalies_are_found_and_events_and_departures_are_not(spark):
         for at in range(24):
             for size, device in enumerate(["tv", "tablet", "mobile"][: 3 if at < 18 else 2]):
                 usual = 1000 * 10**size * (1 + at / 100) * [1.2, 1, 0.8, 1][at % 4]
+                lift = 1.6 if at == 5 else 1
                 row = log_row(
                     ad_unit=unit,
                     week_start=week(at),
                     device_type=device,
-                    impressions_available=usual * chance.uniform(0.9, 1.1) * (1.6 if at == 5 else 1),
+                    impressions_available=usual * lift * chance.uniform(0.9, 1.1),
                     cpm_inr=chance.randrange(90, 110),
                 )
                 if (unit, at) in faults:

@@ -93,7 +93,7 @@ def test_a_lookup_splits_a_hot_key_even_between_aggregations(spark, sql_settings
         }
     )
     key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 1000).cast("string")
-    rows = spark.range(90_000, numPartitions=8).select(key.alias("key"), F.xxhash64("id").alias("v"))
+    rows = spark.range(90_000, numPartitions=8).withColumns({"key": key, "v": F.xxhash64("id")})
     sizes = rows.groupBy("key").count()
     steps = executed_steps(lookup(rows, sizes, ["key"]).groupBy("key").max("v", "count"))
     assert any("Join(skew=true)" in step for step in steps)
@@ -114,6 +114,7 @@ def test_running_totals_spread_a_hot_group_and_equal_a_window(spark, by):
     order = [F.desc("amount"), "id"]
     sizes = ordered_slices(rows, [*by, *order]).groupBy("slice").count()
     assert sizes.agg(F.max("count")).first()[0] < 1000
-    expected = rows.withColumn("total", F.sum("amount").over(Window.partitionBy(*by).orderBy(*order)))
+    so_far = Window.partitionBy(*by).orderBy(*order)
+    expected = rows.withColumn("total", F.sum("amount").over(so_far))
     found = running_totals(rows, by, order, total=F.col("amount"))
     assert_same_rows(rows_of(found), rows_of(expected))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from availcast.operators.deals import select_deals
 from availcast.sources.datasets import Dataset, csv_scan, csv_sink, table_scan, table_sink
 from availcast.sources.inputs import DEALS, LOG
+from availcast.sources.retention import obsolete_folders
 from availcast.sources.schemas import DOUBLE, LONG, TEXT, SchemaError, columns, records_table
 from availcast.sources.sql_scripts import split_statements, sql_query, sql_script
 from availcast.sources.versioned import VersionedTable
@@ -24,7 +25,7 @@ def test_a_missing_table_or_column_fails_by_name(spark, tmp_path):
         LOG.read(spark, str(tmp_path))
     wrong = frame(spark, LOG, [log_row()]).drop("cpm_inr").withColumn("log_id", F.lit("one"))
     wrong.write.parquet(LOG.path(str(tmp_path)))
-    with pytest.raises(SchemaError, match="log_id is string, not bigint; column cpm_inr is missing"):
+    with pytest.raises(SchemaError, match="log_id is string, not bigint; .*cpm_inr is missing"):
         LOG.read(spark, str(tmp_path))
 
 
@@ -81,23 +82,30 @@ def test_a_wrong_header_or_record_fails_the_read(spark, tmp_path, text):
 
 
 @pytest.mark.parametrize("kind", ["csv", "parquet"])
-def test_a_dataset_is_replaced_and_its_neighbours_are_not(spark, tmp_path, kind):
-    (tmp_path / "notes.txt").write_text("keep me")
+def test_each_write_replaces_a_dataset(spark, tmp_path, kind):
+    (tmp_path / "notes.txt").write_text("not a dataset")
     dataset = Dataset("stage/pairs", PAIRS, kind)
     for rows in ([(1, "a"), (2, "b")], [(3, "c")], []):
         stored = dataset.store(records_table(spark, rows, PAIRS), str(tmp_path))
         assert keyed(stored, "key", "text") == dict(rows)
-    assert (tmp_path / "notes.txt").exists()
+    superseded = [f"{tmp_path}/stage/pairs/v00000{number}" for number in (1, 2)]
+    assert list(obsolete_folders(spark, str(tmp_path))) == superseded
 
 
-def test_a_dataset_whose_write_failed_is_not_read(spark, tmp_path):
+def test_a_failed_write_of_a_dataset_is_never_read(spark, tmp_path):
     dataset = Dataset("pairs", PAIRS)
     pairs = records_table(spark, [(1, "a")], PAIRS)
-    dataset.write(pairs, str(tmp_path))
-    with pytest.raises(Exception, match="disk on fire"):
-        dataset.write(pairs.where(F.raise_error("disk on fire").isNull()), str(tmp_path))
+
+    def fail_to_write():
+        with pytest.raises(Exception, match="disk on fire"):
+            dataset.write(pairs.where(F.raise_error("disk on fire").isNull()), str(tmp_path))
+
+    fail_to_write()
     with pytest.raises(FileNotFoundError, match="unfinished"):
         dataset.read(spark, str(tmp_path))
+    dataset.write(pairs, str(tmp_path))
+    fail_to_write()
+    assert keyed(dataset.read(spark, str(tmp_path)), "key", "text") == {1: "a"}
 
 
 def test_a_partitioned_table_keeps_its_columns_and_checks_them(spark, tmp_path):
@@ -123,7 +131,7 @@ def test_an_upsert_rewrites_only_the_partitions_it_touches(spark, open_table):
     table.upsert(changes, ["key"], keep=F.col("text").isNotNull())
     assert keyed(open_table().read(), "key", "text") == {1: "A", 2: "b", 5: "e"}
     assert table.read({"0"}).inputFiles() == even_files
-    (obsolete,) = map(Path, table.obsolete_folders())
+    (obsolete,) = map(Path, obsolete_folders(spark, table.path))
     assert obsolete.name == "part=1" and obsolete.parent.name.startswith("1-")
 
 

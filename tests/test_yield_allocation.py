@@ -84,7 +84,7 @@ def test_on_awkward_data(spark, awkward_dir):
 
 
 @pytest.mark.parametrize(("segments", "deals", "size"), [(3, 25, 6000), (25, 300, 5000)])
-def test_when_loosely_targeted_deals_fight_over_scarce_supply(spark, tmp_path, segments, deals, size):
+def test_when_loosely_targeted_deals_fight_over_supply(spark, tmp_path, segments, deals, size):
     chance = random.Random(segments)
     names, devices = [f"s{n}" for n in range(segments)], ["mobile", "desktop", "tablet", "tv"]
     log = [
