@@ -11,7 +11,7 @@ from availcast.sources.filesystem import Journal
 from availcast.streaming.runner import Pace
 from availcast.streaming.traffic import stream_ivt_alerts
 from tests.awkward import awkward_tables
-from tests.support import assert_same_rows, request, rows_of, run_sql, write_inputs
+from tests.support import assert_same_rows, keyed, request, rows_of, run_sql, write_inputs
 from tests.test_against_sql import RESTATED
 
 # Each job with the table whose rows keep arriving.

@@ -113,9 +113,11 @@ def test_a_partitioned_table_keeps_its_columns_and_checks_them(spark, tmp_path):
     path = str(tmp_path / "log")
     table_sink(log, path, ["week_start"])
     assert_same_rows(rows_of(table_scan(spark, path, LOG.schema)), rows_of(log))
-    table_sink(log.drop("cpm_inr"), path, ["week_start"])
+    table_sink(log.drop("cpm_inr"), f"{path}_unpriced", ["week_start"])
     with pytest.raises(SchemaError, match="cpm_inr"):
-        table_scan(spark, path, LOG.schema)
+        table_scan(spark, f"{path}_unpriced", LOG.schema)
+    with pytest.raises(Exception, match="PATH_ALREADY_EXISTS"):
+        table_sink(log, path)
 
 
 @pytest.fixture
