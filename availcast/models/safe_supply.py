@@ -1,7 +1,7 @@
 """The supply that can be promised with a given confidence, learned in place of a flat buffer.
 
 Forecasts are made again from recent past weeks, and their outcomes, as a fraction of the forecast,
-are pooled over series of similar volatility. A low quantile of that fraction is what is safe.
+are pooled over series of similar size. A low quantile of that fraction is what is safe.
 """
 
 from collections.abc import Sequence
@@ -18,9 +18,6 @@ from availcast.session import materialize
 # Errors are learned from forecasts made in each of this many most recent weeks.
 _CALIBRATION_WEEKS = 13
 
-# Series are classed by their one-step error as a fraction of their level.
-_VOLATILITY_EDGES = (0.1, 0.15, 0.2, 0.3, 0.5)
-
 # A class with fewer past forecasts uses the fraction learned from all classes.
 _MIN_OUTCOMES = 200
 
@@ -34,11 +31,11 @@ def safe_supply(
     """Per series and coming week, the ``forecast`` and the ``safe_supply`` likely to be reached."""
     series = materialize(series.where(F.col("n_obs") >= policy.SEASON_WEEKS))
     fractions = materialize(_safe_fractions(series, 1 - confidence, horizon))
-    overall = fractions.where(F.col("volatility").isNull()).select("fraction").scalar()
-    classed = fit_seasonal_level(series, horizon).withColumn("volatility", _volatility())
+    overall = fractions.where(F.col("size_class").isNull()).select("fraction").scalar()
+    classed = fit_seasonal_level(series, horizon).withColumn("size_class", _size_class())
     step = F.col("ahead") + 1
     return (
-        lookup(classed, fractions.where(F.col("outcomes") >= _MIN_OUTCOMES), ["volatility"])
+        lookup(classed, fractions.where(F.col("outcomes") >= _MIN_OUTCOMES), ["size_class"])
         .select("*", F.posexplode_outer("forecasts").alias("ahead", "forecast"))
         .select(
             *keep,
@@ -51,7 +48,7 @@ def safe_supply(
 
 
 def _safe_fractions(series: DataFrame, risk: float, horizon: int) -> DataFrame:
-    """The ``risk`` quantile of outcome over forecast, per volatility class and overall."""
+    """The ``risk`` quantile of outcome over forecast, per size class and overall."""
     origin = F.col("n_obs") - F.col("weeks_back")
     replays = (
         series.withColumn("weeks_back", F.explode(F.sequence(F.lit(1), F.lit(_CALIBRATION_WEEKS))))
@@ -65,13 +62,13 @@ def _safe_fractions(series: DataFrame, risk: float, horizon: int) -> DataFrame:
     pairs = F.inline_outer(F.arrays_zip("outcomes", "forecasts")).alias("outcome", "forecast")
     # Whole percentages up to 200 keep the exact quantile's state small. The root of the forecast
     # as weight is a compromise between counting broken promises and counting impressions.
-    fraction = F.least(F.floor(F.col("outcome") / F.col("forecast") * 100) / 100, F.lit(2.0))
+    fraction = F.least(F.rint(F.col("outcome") / F.col("forecast") * 100) / 100, F.lit(2.0))
     return (
         fit_seasonal_level(replays, horizon)
-        .withColumn("volatility", _volatility())
-        .select("volatility", pairs)
+        .withColumn("size_class", _size_class())
+        .select("size_class", pairs)
         .where(F.col("outcome").isNotNull() & (F.col("forecast") > 0))
-        .rollup("volatility")
+        .rollup("size_class")
         .agg(
             F.count("*").alias("outcomes"),
             F.percentile(fraction, risk, F.ceil(F.sqrt("forecast"))).alias("fraction"),
@@ -79,6 +76,6 @@ def _safe_fractions(series: DataFrame, risk: float, horizon: int) -> DataFrame:
     )
 
 
-def _volatility() -> Column:
-    error = F.sqrt("variance")
-    return sum((error > F.col("level") * edge).cast("int") for edge in _VOLATILITY_EDGES)
+def _size_class() -> Column:
+    """The level's order of magnitude. A larger series pools more placements and is steadier."""
+    return F.floor(F.log10(F.col("level") + 1))

@@ -38,16 +38,19 @@ def fit_seasonal_level(
         start = _state(F.lit(0.0), stretch_mean("adjusted", 1, period))
         return F.aggregate("adjusted", start, advance)
 
+    # The last three weeks' median follows a lasting jump quickly and ignores one lost report.
+    recent = F.sort_array(F.slice("adjusted", -3, 3))[1]
     steps = F.sequence(F.lit(1), F.lit(horizon))
-    forecasts = F.transform(steps, lambda step: F.col("best.level") * shape_at(step))
+    forecasts = F.transform(steps, lambda step: F.col("level") * shape_at(step))
     return (
         series.withColumn("volume", array_sum(whole_seasons))
         .withColumn("shape", F.transform(F.lit(list(range(period))), seasonal_index))
         .withColumn("adjusted", seasonally_adjusted())
         .withColumn("best", F.array_min(F.transform(F.lit(list(_LEVEL_WEIGHTS)), smooth)))
+        .withColumn("level", (F.col("best.level") + recent) / 2)
         .select(
             *series.columns,
-            "best.level",
+            "level",
             (F.col("best.sse") / F.col("n_obs")).alias("variance"),
             forecasts.alias("forecasts"),
         )

@@ -17,6 +17,10 @@ def spark(tmp_path_factory):
         {
             CHECKPOINT_SETTING: str(tmp_path_factory.mktemp("shared")),
             "spark.driver.memory": "4g",
+            # Hundreds of tiny queries never repay the optimising compiler.
+            "spark.driver.extraJavaOptions": (
+                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+            ),
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.ui.showConsoleProgress": "false",
