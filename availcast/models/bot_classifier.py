@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from availcast.models.linear import feature_array, linear_score, training_set
 from availcast.operators.skew import lookup
-from availcast.operators.traffic import flag_ivt, is_invalid, ivt_rate, ivt_rules
+from availcast.operators.traffic import flag_ivt, ivt_rate, ivt_rules
 from availcast.session import materialize
 
 _SIGNALS = ("ctr_simulated", "imp_velocity_per_hr", "revenue_inr", "impressions_served")
@@ -32,26 +32,23 @@ def score_bots(log: DataFrame, audits: DataFrame, test_from: date) -> DataFrame:
     ``split`` is ``train``, ``test`` or ``unlabelled``. Unless the training verdicts go both ways
     there is nothing to learn, and the score is the rules' flag.
     """
-    unit_records = materialize(ivt_rate(flag_ivt(log)).select("ad_unit", "ivt_rate_pct"))
-    verdicts = audits.select("log_id", "is_bot").dropna()
-    rows = log.select("log_id", "week_start", "ad_unit", *_SIGNALS)
-    is_early = F.col("week_start") < test_from
-
-    def described(some: DataFrame) -> DataFrame:
-        with_record = lookup(some.distinct(), unit_records, ["ad_unit"])
-        return with_record.withColumn("features", _features())
-
-    lessons = described(lookup(rows.where(is_early), verdicts, ["log_id"], "inner"))
-    split = F.when(F.col("is_bot").isNull(), "unlabelled").when(is_early, "train").otherwise("test")
-    return (
-        described(rows)
-        .join(verdicts, "log_id", "left")
-        .select(
-            "log_id",
-            split.alias("split"),
-            is_invalid().cast("int").alias("rule_flag"),
-            _learn_score(materialize(training_set(lessons, "is_bot"))).alias("bot_score"),
-        )
+    # Copies are dropped by id alone, so that joining the verdicts needs no second shuffle.
+    once = log.select("log_id", "week_start", "ad_unit", *_SIGNALS).dropDuplicates(["log_id"])
+    rows = materialize(flag_ivt(once).join(audits.select("log_id", "is_bot"), "log_id", "left"))
+    split = (
+        F.when(F.col("is_bot").isNull(), "unlabelled")
+        .when(F.col("week_start") < test_from, "train")
+        .otherwise("test")
+    )
+    described = lookup(rows, materialize(ivt_rate(rows)), ["ad_unit"]).withColumns(
+        {"split": split, "features": _features()}
+    )
+    training = materialize(training_set(described.where(F.col("split") == "train"), "is_bot"))
+    return described.select(
+        "log_id",
+        "split",
+        F.col("is_ivt_flag").alias("rule_flag"),
+        _learn_score(training).alias("bot_score"),
     )
 
 
@@ -65,6 +62,6 @@ def _features() -> Column:
 
 def _learn_score(training: DataFrame) -> Column:
     if training.select("label").distinct().count() < 2:
-        return is_invalid().cast("double")
+        return F.col("is_ivt_flag").cast("double")
     model = LogisticRegression(regParam=_RIDGE, tol=1e-4).fit(training)
     return 1 / (1 + F.exp(-linear_score(model)))

@@ -4,7 +4,7 @@ This is the coordinating step of ``yield_allocation``. It sees totals only: its
 has a row or two per device, and a column per trial and per step of those deals' price ladder.
 """
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field, replace
 
@@ -39,11 +39,17 @@ class AskingPrices:
     Supply is a vector with a place per named device and a last place for all devices together.
     """
 
-    def __init__(self, demand: Iterable[tuple[str | None, float, float]]) -> None:
-        """Take the wanted device, volume and revenue of each step of the price ladder."""
+    def __init__(
+        self, demand: Iterable[tuple[str | None, float, float]], capacity: Mapping[str, float]
+    ) -> None:
+        """Take the wanted device, volume and revenue of each price step, and supply by device."""
+        # Demand beyond all supply can never be met, and would drown the rest in rounding error.
+        room = Counter({**capacity, None: sum(capacity.values())})
         steps = defaultdict(list)
         for device, volume, revenue in sorted(demand, key=lambda step: -step[2] / step[1]):
-            steps[device].append((volume, revenue))
+            if (reachable := min(volume, room[device])) > 0:
+                steps[device].append((reachable, revenue * reachable / volume))
+                room[device] -= reachable
         self._ladders = {device: np.cumsum(ladder, axis=0) for device, ladder in steps.items()}
         self._devices = sorted(device for device in steps if device is not None)
         self._outcomes: list[tuple[Trial, float, np.ndarray]] = []

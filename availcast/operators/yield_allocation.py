@@ -14,12 +14,13 @@ segment, tie all segments together. They are handled by price (Dantzig and Wolfe
 
 import json
 import math
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict
 from datetime import date, timedelta
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from availcast import policy
@@ -123,43 +124,58 @@ def _auction(market: DataFrame, trials: Mapping[date, Sequence[Trial]]) -> DataF
 
 def _best_mix(market: DataFrame, horizon: Sequence[date]) -> dict[date, list[Trial]]:
     """Try asking prices until each week's mix of outcomes is proven good enough."""
-    revenue = F.sum(F.col("volume") * F.col("price")).alias("revenue")
-    wide_demand = (
-        market.where(F.col("user_segment").isNull())
-        .groupBy("week_start", "device_type", F.floor(F.log("price") / math.log(PRICE_STEP)))
-        .agg(F.sum("volume").alias("volume"), revenue)
-    )
-
-    def outcomes(trials: Mapping[date, Trial]) -> list:
-        return (
-            _auction(market, {week: [trial] for week, trial in trials.items()})
-            .groupBy("week_start", "device_type")
-            .agg(
-                F.sum("released").alias("released"),
-                F.sum(F.col("sold") * F.col("price")).alias("revenue"),
-            )
-            .collect()
-        )
-
     pending = {week: Trial() for week in horizon}
     demand, totals = run_together(
-        market.sparkSession, wide_demand.collect, lambda: outcomes(pending)
+        market.sparkSession, lambda: _wide_demand(market), lambda: _device_totals(market, pending)
     )
     searches = {
         week: AskingPrices(
-            (row.device_type, row.volume, row.revenue) for row in demand if row.week_start == week
+            [(row.device_type, row.volume, row.revenue) for row in demand[week]],
+            {row.device_type: row.volume for row in totals[week] if row.device_type is not None},
         )
         for week in horizon
     }
     while True:
         for week, trial in pending.items():
-            rows = [row for row in totals if row.week_start == week]
-            released = {row.device_type: row.released for row in rows}
-            searches[week].record(trial, sum(row.revenue for row in rows), released)
+            released = {row.device_type: row.released for row in totals[week]}
+            searches[week].record(trial, sum(row.revenue for row in totals[week]), released)
         pending = {week: trial for week in pending if (trial := searches[week].next_trial())}
         if not pending:
             return {week: search.mix() for week, search in searches.items()}
-        totals = outcomes(pending)
+        totals = _device_totals(market, pending)
+
+
+def _wide_demand(market: DataFrame) -> dict[date, list[Row]]:
+    """The wide pools' bids per device and price step; a tenfold range has about 900 steps."""
+    step = F.floor(F.log("price") / math.log(PRICE_STEP))
+    return _collect_by_week(
+        market.where(F.col("user_segment").isNull())
+        .groupBy("week_start", "device_type", step)
+        .agg(
+            F.sum("volume").alias("volume"),
+            F.sum(F.col("volume") * F.col("price")).alias("revenue"),
+        )
+    )
+
+
+def _device_totals(market: DataFrame, trials: Mapping[date, Trial]) -> dict[date, list[Row]]:
+    """The outcome of one trial per week, summed to a row per device."""
+    return _collect_by_week(
+        _auction(market, {week: [trial] for week, trial in trials.items()})
+        .groupBy("week_start", "device_type")
+        .agg(
+            F.sum("volume").alias("volume"),
+            F.sum("released").alias("released"),
+            F.sum(F.col("sold") * F.col("price")).alias("revenue"),
+        )
+    )
+
+
+def _collect_by_week(totals: DataFrame) -> dict[date, list[Row]]:
+    weeks = defaultdict(list)
+    for row in totals.collect():
+        weeks[row.week_start].append(row)
+    return weeks
 
 
 def _offers(auctioned: DataFrame) -> DataFrame:
