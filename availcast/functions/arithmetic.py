@@ -62,8 +62,9 @@ def rounded_ratio(
 ) -> Column:
     """Round the exact quotient of a decimal and a count, as a decimal; null for a zero count.
 
-    Decimal division rounds by itself, and rounding that again can cross a half. So floating point
-    finds the two candidates, and exact multiplication tells which side of the half is right.
+    A decimal division is already rounded, and rounding that again can cross a half. So floating
+    point finds the two candidates, which it can up to fifteen digits, and exact multiplication
+    tells which side of the half is right.
     """
     scaled = numerator.cast("decimal(30,4)") * 10**places
     lower = F.floor(ratio(scaled, F.lit(denominator)))

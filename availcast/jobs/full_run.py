@@ -83,16 +83,20 @@ class PresalesRun:
                 f"Stage {stage} needs a finished {missing[0]} stage in {self.output_dir}"
             )
         logger.info("Running stage %s", stage)
-        journal, basis = self._journal(stage), self._basis(stage)
-        journal.add({"state": "started", "basis": basis})
+        journal = self._journal(stage)
+        done = {"state": "done", "basis": self._basis(stage), "after": self._earlier_runs(stage)}
+        journal.add({"state": "started"})
         self._write(stage)
-        journal.add({"state": "done", "basis": basis})
+        journal.add(done)
 
     def is_done(self, stage: str) -> bool:
-        """Whether the stage's last run came to its end and all its outputs are still there."""
+        """Whether the stage ran to its end after those it reads, and its outputs are all there."""
+        entry = self._journal(stage).entry
         outputs = (dataset for dataset in _OUTPUTS if dataset.stage == stage)
-        return self._journal(stage).entry.get("state") == "done" and all(
-            dataset.exists(self.spark, self.output_dir) for dataset in outputs
+        return (
+            entry.get("state") == "done"
+            and entry["after"] == self._earlier_runs(stage)
+            and all(dataset.exists(self.spark, self.output_dir) for dataset in outputs)
         )
 
     def row_counts(self, stage: str | None = None) -> DataFrame:
@@ -123,10 +127,12 @@ class PresalesRun:
         else:
             report.publish_report(deals, output_dir)
 
+    def _earlier_runs(self, stage: str) -> list[int]:
+        return [self._journal(needed).number for needed in STAGES[stage]]
+
     def _basis(self, stage: str) -> list:
         if stage != "prepare":
-            runs = (self._journal(needed).number for needed in STAGES[stage])
-            return [repr(self.assumptions), *runs]
+            return [repr(self.assumptions)]
         basis = [str(self.assumptions.max_ctr), self.assumptions.max_velocity]
         for table in (LOG, DEALS):
             table.verify(self.spark, self.input_dir)

@@ -20,6 +20,9 @@ from availcast.sources.schemas import require_columns
 
 _EDITION = re.compile(r"v[0-9]{6}")
 
+# Some clusters turn the marker of a finished write off, and readers here depend on it.
+_MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+
 # Quoting as in RFC 4180, no trimming, and instants to the microsecond.
 _CSV_DIALECT = {
     "header": "true",
@@ -36,7 +39,7 @@ _CSV_DIALECT = {
 
 def csv_sink(rows: DataFrame, path: str) -> None:
     """Write a new folder of CSV files with headers. Empty text is quoted and null is not."""
-    rows.write.options(**_CSV_DIALECT).csv(path)
+    rows.write.options(**_CSV_DIALECT, **_MARK_SUCCESS).csv(path)
 
 
 def csv_scan(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -51,7 +54,7 @@ def table_sink(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     """Write a new Parquet table, in files of even size however uneven its partitions."""
     if partition_by:
         rows = rows.hint("rebalance", *partition_by)
-    rows.write.partitionBy(*partition_by).parquet(path)
+    rows.write.options(**_MARK_SUCCESS).partitionBy(*partition_by).parquet(path)
 
 
 def table_scan(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

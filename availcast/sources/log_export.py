@@ -1,6 +1,6 @@
 """Checking the lines of an ad server's CSV export against the log's schema.
 
-Spark's CSV reader repairs stray quotes and rounds numbers that do not fit. A billing log must
+Spark's CSV reader forgives stray quotes and numbers with too many places. A billing log must
 not be repaired silently, so the lines are matched against strict patterns instead.
 """
 

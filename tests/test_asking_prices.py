@@ -6,8 +6,8 @@ from collections import Counter
 import pytest
 
 from availcast.operators.asking_prices import AskingPrices, Trial
+from tests.max_flow import greatest_revenue
 from tests.support import deal
-from tests.test_yield_allocation import greatest_revenue
 
 
 def fill(bids, supply):

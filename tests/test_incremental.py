@@ -5,14 +5,13 @@ import random
 
 import pytest
 
-from availcast.cli import commands
 from availcast.jobs import merges, results_sql
 from availcast.sources.filesystem import Journal
 from availcast.streaming.runner import Pace
 from availcast.streaming.traffic import stream_ivt_alerts
 from tests.awkward import awkward_tables
+from tests.restated import QUERIES, RESTATED
 from tests.support import assert_same_rows, keyed, request, rows_of, run_sql, write_inputs
-from tests.test_against_sql import RESTATED
 
 # Each job with the table whose rows keep arriving.
 FEEDS = {
@@ -51,7 +50,7 @@ def test_shuffled_deliveries_stops_and_reruns_change_nothing(
     input_dir = write_inputs(tmp_path / "in", **tables)
 
     def run():
-        return rows_of(commands()[name](spark, input_dir, str(tmp_path / "out")))
+        return rows_of(QUERIES[name](spark, input_dir, str(tmp_path / "out")))
 
     for part in range(3):
         write_inputs(input_dir, **{FEEDS[name]: feed[part::3]})

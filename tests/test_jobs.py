@@ -191,3 +191,7 @@ def test_a_restart_redoes_only_what_is_unfinished_or_out_of_date(
     write_inputs(steady_dir, inventory_log=[log_row(100, week_start=week(16))])
     assert cautious.run_unfinished() == ["prepare", "forecast", "charts", "report"]
     assert_same_rows(rows_of(run.row_counts()), run_sql(results_sql.PRESALES_FULL_RUN, steady_dir))
+
+    run.run_stage("prepare")
+    with pytest.raises(StageNotReadyError, match="forecast"):
+        run.run_stage("charts")
