@@ -38,7 +38,8 @@ def weekly_series(rows: DataFrame, by: Sequence[str] = (), value: str = "avail")
     )
     # Both branches read the same rows and columns of the blocks, which lets Spark compute them
     # once: so the latest week is read off whole blocks, and null labels are dropped late.
-    latest = blocks.agg(F.max("block")["last_week"]).scalar()
+    overall = blocks.agg(F.max("block")["last_week"]).scalar()
+    latest = overall if by else F.array_max("blocks.last_week")
     gathered = (
         blocks.groupBy(*by)
         .agg(F.collect_list(F.when(all_present(by), F.col("block"))).alias("blocks"))

@@ -83,7 +83,8 @@ def _settle(deals: DataFrame, slice_rows: int) -> DataFrame:
         if overflows.isEmpty():
             return reduce(DataFrame.unionByName, [*settled, trial]).where(is_deal)
 
-        judged = lookup(trial, overflows, CELL)
+        # Only a queue that crosses into another slice can overflow: at most one for each slice.
+        judged = trial.join(F.broadcast(overflows), list(CELL), "left")
         settled.append(judged.where(is_final).drop("overflow"))
         undecided = judged.where(is_deal & ~is_final).select(*deals.columns)
         still_open = ordered_slices(undecided, _QUEUE_ORDER, undecided.count() // slice_rows + 1)

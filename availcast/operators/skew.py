@@ -65,4 +65,6 @@ def running_totals(
         (F.sum(name).over(so_far) + F.coalesce(f"_{name}", F.lit(0))).alias(name)
         for name in amounts
     )
-    return sliced.join(offsets, [*by, "slice"]).select(*rows.columns, *totals)
+    # Only one group can reach into a slice from the one before, so there is at most a row a slice.
+    carried_over = F.broadcast(offsets.dropna())
+    return sliced.join(carried_over, [*by, "slice"], "left").select(*rows.columns, *totals)
