@@ -62,21 +62,22 @@ class FactorisationMachine:
 def fit_machine(
     rows: SparseRows,
     labels: np.ndarray,
-    bias: float,
-    penalties: np.ndarray,
+    n_features: int,
     rank: int,
+    bias: float,
+    penalty: float = 1.0,
     steps: int = 400,
     batch_size: int = 64,
     learning_rate: float = 0.05,
     seed: int = 0,
 ) -> FactorisationMachine:
-    """Minimise the summed logistic loss, with a ridge penalty for each feature, by Adam.
+    """Minimise the summed logistic loss, with a ridge penalty, by Adam.
 
     The learning rate falls linearly to zero. The same examples in the same order give the same
     machine, and no examples give one that knows only the bias.
     """
     random = np.random.default_rng(seed)
-    parameters = np.zeros((1 + rank, len(penalties)))
+    parameters = np.zeros((1 + rank, n_features))
     machine = FactorisationMachine(bias, parameters[0], parameters[1:])
     if not len(labels):
         return machine
@@ -85,7 +86,7 @@ def fit_machine(
     for step in range(1, steps + 1):
         batch = random.integers(len(labels), size=batch_size)
         gradient = machine.gradient(rows.take(batch), labels[batch])
-        gradient += parameters * penalties / len(labels)
+        gradient += parameters * penalty / len(labels)
         mean += 0.1 * (gradient - mean)
         variance += 0.01 * (gradient**2 - variance)
         direction = mean / (1 - 0.9**step) / (np.sqrt(variance / (1 - 0.99**step)) + 1e-2)

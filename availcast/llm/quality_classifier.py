@@ -11,15 +11,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from availcast.llm.factorisation import FactorisationMachine, SparseRows, fit_machine
-from availcast.llm.quality_features import N_FEATURES, STRUCTURE_FEATURES, document_features
+from availcast.llm.quality_features import N_FEATURES, document_features
 from availcast.llm.tasks import batch_function, struct_of, text_slices, whole_text, with_fields
 
 # Before any example is seen, nine documents in ten are taken to be good.
 _PRIOR_LOG_ODDS = math.log(9)
 
-# Thousands of hashed features could learn wrong labels by heart, so they are held much tighter.
-_STRUCTURE_PENALTY, _HASHED_PENALTY = 2.0, 200.0
-
 _SCORE = pa.struct({"score": pa.float64()})
 _FEATURES = pa.struct({"features": pa.list_(pa.int16()), "values": pa.list_(pa.float32())})
 
@@ -76,9 +73,7 @@ def fit_quality_model(
         pc.list_flatten(examples["values"]).to_numpy(),
         np.r_[0, np.cumsum(pc.list_value_length(examples["features"]).to_numpy())],
     )
-    is_structure = np.arange(N_FEATURES) < STRUCTURE_FEATURES
-    penalties = np.where(is_structure, _STRUCTURE_PENALTY, _HASHED_PENALTY)
-    machine = fit_machine(rows, examples["label"].to_numpy(), _PRIOR_LOG_ODDS, penalties, rank)
+    machine = fit_machine(rows, examples["label"].to_numpy(), N_FEATURES, rank, _PRIOR_LOG_ODDS)
     return QualityModel(machine, text, tuple(metadata))
 
 

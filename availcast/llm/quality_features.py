@@ -24,10 +24,10 @@ _CLASS_MEMBERS = np.array(
 _STEPS = 10
 _STATISTICS = 7 + len(_CHARACTER_CLASSES)
 
-STRUCTURE_FEATURES = 1 + _STATISTICS * _STEPS
+_STRUCTURE_FEATURES = 1 + _STATISTICS * _STEPS
 _WORD_BUCKETS = 1 << 13
 _METADATA_BUCKETS = 1 << 10
-N_FEATURES = STRUCTURE_FEATURES + _WORD_BUCKETS + _METADATA_BUCKETS
+N_FEATURES = _STRUCTURE_FEATURES + _WORD_BUCKETS + _METADATA_BUCKETS
 
 
 def document_features(texts: pa.StringArray, metadata: np.ndarray) -> SparseRows:
@@ -37,9 +37,9 @@ def document_features(texts: pa.StringArray, metadata: np.ndarray) -> SparseRows
     owners, steps = np.nonzero(structure)
     buckets = (words.folded_hashes() % _WORD_BUCKETS).astype(np.int64)
     word_cells, uses = np.unique(
-        words.owners * N_FEATURES + STRUCTURE_FEATURES + buckets, return_counts=True
+        words.owners * N_FEATURES + _STRUCTURE_FEATURES + buckets, return_counts=True
     )
-    labels = STRUCTURE_FEATURES + _WORD_BUCKETS + metadata % _METADATA_BUCKETS
+    labels = _STRUCTURE_FEATURES + _WORD_BUCKETS + metadata % _METADATA_BUCKETS
     label_cells = np.unique(np.arange(len(texts))[:, None] * N_FEATURES + labels)
 
     cells = np.r_[owners * N_FEATURES + steps, word_cells, label_cells]
