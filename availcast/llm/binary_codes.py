@@ -33,7 +33,8 @@ class BinaryCodes(NamedTuple):
         rotated = unit_vectors @ _random_rotation(random, bits, dimensions).T
         lowest = rotated.min(axis=1)
         step = (rotated.max(axis=1) - lowest) / (2**_PLANES - 1)
-        levels = ((rotated - lowest[:, None]) / step[:, None] + random.random(bits)).astype(np.uint8)
+        steps_up = (rotated - lowest[:, None]) / step[:, None]
+        levels = (steps_up + random.random(bits)).astype(np.uint8)
         planes = np.stack([_pack(levels >> plane & 1) for plane in range(_PLANES)], axis=1)
         correction = np.abs(rotated).sum(axis=1) / np.sqrt(bits)
         return cls(_pack(rotated > 0), planes, correction, lowest, step)
