@@ -1,7 +1,8 @@
 """CSV and Parquet datasets that a job writes whole and replaces on its next run.
 
 Overwriting a folder destroys the old result before the new one exists. So every write goes to the
-next numbered subfolder, and readers take the highest one that Spark marked as finished.
+next numbered subfolder, an *edition*. Once all datasets of a job are written, one journal entry
+publishes their editions together, so that readers never see parts of two runs.
 """
 
 import re
@@ -15,13 +16,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from availcast.session import run_together
-from availcast.sources.filesystem import Location
+from availcast.sources.filesystem import Journal, Location
 from availcast.sources.schemas import require_columns
 
 _EDITION = re.compile(r"v[0-9]{6}")
 
-# Some clusters turn the marker of a finished write off, and readers here depend on it.
-_MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+# In an output folder, this one holds a journal of current editions for each stage.
+PUBLISHED = "_published"
 
 # Quoting as in RFC 4180, no trimming, and instants to the microsecond.
 _CSV_DIALECT = {
@@ -39,7 +40,7 @@ _CSV_DIALECT = {
 
 def csv_sink(rows: DataFrame, path: str) -> None:
     """Write a new folder of CSV files with headers. Empty text is quoted and null is not."""
-    rows.write.options(**_CSV_DIALECT, **_MARK_SUCCESS).csv(path)
+    rows.write.options(**_CSV_DIALECT).csv(path)
 
 
 def csv_scan(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -54,7 +55,7 @@ def table_sink(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     """Write a new Parquet table, in files of even size however uneven its partitions."""
     if partition_by:
         rows = rows.hint("rebalance", *partition_by)
-    rows.write.options(**_MARK_SUCCESS).partitionBy(*partition_by).parquet(path)
+    rows.write.partitionBy(*partition_by).parquet(path)
 
 
 def table_scan(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -70,10 +71,13 @@ def editions(spark: SparkSession, path: str) -> list[str]:
     return [f"{path}/{name}" for name in names]
 
 
-def current_edition(spark: SparkSession, path: str) -> str | None:
-    """The path of a dataset's newest finished write, if it has one."""
-    finished = (e for e in editions(spark, path) if Location(spark, f"{e}/_SUCCESS").exists())
-    return next(finished, None)
+def published_editions(spark: SparkSession, folder: str) -> set[str]:
+    """The paths of the current editions of all datasets in an output folder."""
+    return {
+        f"{folder}/{edition}"
+        for stage in Location(spark, f"{folder}/{PUBLISHED}").names()
+        for edition in _publications(spark, folder, stage).entry.values()
+    }
 
 
 @dataclass(frozen=True)
@@ -95,21 +99,26 @@ class Dataset:
 
     def write(self, rows: DataFrame, folder: str) -> None:
         """Replace the dataset with the declared columns of ``rows``."""
+        write_datasets(rows.sparkSession, {self: rows}, folder)
+
+    def write_edition(self, rows: DataFrame, folder: str) -> str:
+        """Write the next edition without publishing it, and return its place in the folder."""
         require_columns(rows.schema, self.schema, self.place)
         earlier = editions(rows.sparkSession, f"{folder}/{self.place}")
         number = int(earlier[0].rpartition("/v")[2]) + 1 if earlier else 1
-        rows, path = rows.select(*self.schema.names), f"{folder}/{self.place}/v{number:06d}"
+        rows, edition = rows.select(*self.schema.names), f"{self.place}/v{number:06d}"
         if self.format == "csv":
-            csv_sink(rows, path)
+            csv_sink(rows, f"{folder}/{edition}")
         else:
-            table_sink(rows, path, self.partition_by)
+            table_sink(rows, f"{folder}/{edition}", self.partition_by)
+        return edition
 
     def exists(self, spark: SparkSession, folder: str) -> bool:
-        return current_edition(spark, f"{folder}/{self.place}") is not None
+        return self._current_edition(spark, folder) is not None
 
     def read(self, spark: SparkSession, folder: str) -> DataFrame:
-        """Read the last write that finished."""
-        path = current_edition(spark, f"{folder}/{self.place}")
+        """Read the edition that was published last."""
+        path = self._current_edition(spark, folder)
         if path is None:
             raise FileNotFoundError(f"Dataset {self.place} is missing or unfinished in {folder}")
         scan = csv_scan if self.format == "csv" else table_scan
@@ -120,9 +129,20 @@ class Dataset:
         self.write(rows, folder)
         return self.read(rows.sparkSession, folder)
 
+    def _current_edition(self, spark: SparkSession, folder: str) -> str | None:
+        edition = _publications(spark, folder, self.stage).entry.get(self.place)
+        path = f"{folder}/{edition}"
+        return path if edition and Location(spark, path).exists() else None
+
 
 def write_datasets(spark: SparkSession, contents: Mapping[Dataset, DataFrame], folder: str) -> None:
-    """Write independent datasets side by side."""
-    run_together(
-        spark, *(partial(dataset.write, rows, folder) for dataset, rows in contents.items())
-    )
+    """Replace datasets of one stage, all or none. They are written side by side."""
+    (stage,) = {dataset.stage for dataset in contents}
+    writes = (partial(dataset.write_edition, rows, folder) for dataset, rows in contents.items())
+    written = zip((dataset.place for dataset in contents), run_together(spark, *writes))
+    journal = _publications(spark, folder, stage)
+    journal.add(journal.entry | dict(written))
+
+
+def _publications(spark: SparkSession, folder: str, stage: str) -> Journal:
+    return Journal(spark, f"{folder}/{PUBLISHED}/{stage}")

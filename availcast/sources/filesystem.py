@@ -34,11 +34,15 @@ class Location:
         found = self._system.globStatus(self._hadoop_path.suffix(f"/{pattern}"))
         return found is not None and len(found) > 0
 
+    def stamp(self) -> str:
+        """Text that changes when this file or folder is replaced. It takes one lookup."""
+        status = self._system.getFileStatus(self._hadoop_path)
+        return f"{self.path}:{status.getLen()}:{status.getModificationTime()}"
+
     def fingerprint(self) -> str:
-        """Text that changes when the data here is replaced or extended."""
+        """Text that also changes when data is added anywhere below. It takes a full listing."""
         content = self._system.getContentSummary(self._hadoop_path)
-        modified_at = self._system.getFileStatus(self._hadoop_path).getModificationTime()
-        return f"{self.path}:{content.getFileCount()}:{content.getLength()}:{modified_at}"
+        return f"{self.stamp()}:{content.getFileCount()}:{content.getLength()}"
 
     def read_text(self) -> str:
         stream = self._system.open(self._hadoop_path)

@@ -1,10 +1,10 @@
 """Finding the data that reruns and merges have superseded. Removing it is left to its owner."""
 
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 
 from pyspark.sql import SparkSession
 
-from availcast.sources.datasets import current_edition, editions
+from availcast.sources.datasets import PUBLISHED, editions, published_editions
 from availcast.sources.filesystem import Journal, Location
 
 
@@ -13,22 +13,31 @@ def obsolete_folders(spark: SparkSession, folder: str) -> Iterator[str]:
 
     A write in progress looks abandoned, so ask only while no job is writing there.
     """
+    return _walk(spark, folder, published=None)
+
+
+def _walk(spark: SparkSession, folder: str, published: Collection[str] | None) -> Iterator[str]:
     location = Location(spark, folder)
     names = location.names() if location.is_folder() else []
+    if PUBLISHED in names:
+        published = published_editions(spark, folder)
     if "journal" in names:
-        yield from _unreferenced_partitions(spark, folder)
+        yield from _unreferenced_parts(spark, folder)
     elif written := editions(spark, folder):
-        yield from sorted(set(written) - {current_edition(spark, folder)})
+        yield from sorted(set(written) - set(written if published is None else published))
     else:
         for name in names:
-            if name != "checkpoint":
-                yield from obsolete_folders(spark, f"{folder}/{name}")
+            if name not in ("checkpoint", PUBLISHED):
+                yield from _walk(spark, f"{folder}/{name}", published)
 
 
-def _unreferenced_partitions(spark: SparkSession, table: str) -> Iterator[str]:
-    partitions = Journal(spark, f"{table}/journal").entry.get("partitions", {})
-    live = {folder for folders in partitions.values() for folder in folders}
+def _unreferenced_parts(spark: SparkSession, table: str) -> Iterator[str]:
+    entry = Journal(spark, f"{table}/journal").entry
+    live = {folder for folders in entry.get("partitions", {}).values() for folder in folders}
     for write in Location(spark, f"{table}/data").names():
         for name in Location(spark, f"{table}/data/{write}").names():
             if name.startswith("part=") and f"data/{write}/{name}" not in live:
                 yield f"{table}/data/{write}/{name}"
+    for listing in Location(spark, f"{table}/files").names():
+        if f"files/{listing}" not in entry.get("progress", {}).values():
+            yield f"{table}/files/{listing}"

@@ -6,7 +6,8 @@ readers over. Nothing is ever deleted: ``retention`` lists what is no longer nee
 """
 
 import uuid
-from collections.abc import Callable, Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
+from itertools import count
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,23 +18,34 @@ from availcast.session import materialize
 from availcast.sources.filesystem import Journal, Location
 from availcast.sources.schemas import empty_table, require_columns
 
-Progress = Mapping[str, int]
+Progress = Mapping[str, int | str]
+
+# So many appended folders of a partition are merged into one, and so many of those again. A
+# partition then has a logarithmic number of folders, and a row is rewritten as rarely.
+_MERGE_FAN_IN = 8
 
 
 class VersionedTable:
     """A table with one writer at a time, split by a coarse date, number or word, like the week.
 
     Every change can record ``progress``, such as the stream batch it came from. That is committed
-    together with the rows, so a restarted job can tell what it has already applied.
+    together with the rows, so a restarted job can tell what it has already applied. When appended
+    rows are merged, ``condense`` may replace them by fewer that mean the same.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: StructType, partition: Column | str
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        partition: Column | str,
+        condense: Callable[[DataFrame], DataFrame] = lambda rows: rows,
     ) -> None:
         self.spark = spark
         self.path = path
         self.schema = schema
         self.partition = F.coalesce(as_column(partition).cast("string"), F.lit("none"))
+        self._condense = condense
         self._journal = Journal(spark, f"{path}/journal")
 
     @property
@@ -47,32 +59,40 @@ class VersionedTable:
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The committed rows, of all partitions or of some."""
-        paths = [
-            f"{self.path}/{folder}"
-            for name, folders in self._folders().items()
-            if partitions is None or name in partitions
-            for folder in folders
-        ]
-        if not paths:
-            return empty_table(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(*paths, recursiveFileLookup=True)
+        return self._read_folders(self._folders_of(partitions))
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The names of the partitions in which these rows belong."""
         return {name for (name,) in rows.select(self.partition).distinct().collect()}
 
+    def unknown(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+        """The rows whose key is not stored. Rows with one key must belong in one partition.
+
+        The stored keys are first narrowed to those of the rows, so a small batch shuffles none.
+        """
+        if not self._folders():
+            return rows
+        stored = self.read(self.partitions_of(rows)).select(*key)
+        return rows.join(stored.join(rows, list(key), "left_semi"), list(key), "left_anti")
+
     def append(self, rows: DataFrame, progress: Progress | None = None) -> None:
-        self._commit(self._write(rows), (), progress)
+        """Add rows. With neither rows nor progress, the table stays as it is."""
+        if (written := self._write(rows)) or progress:
+            self._commit(written, (), progress)
+            self._merge_appended()
+
+    def append_new(self, rows: DataFrame, key: Sequence[str]) -> None:
+        self.append(self.unknown(rows, key))
 
     def replace(self, rows: DataFrame, progress: Progress | None = None) -> None:
-        self._commit(self._write(rows), self._folders(), progress)
+        self._commit(self._write(rows), self._folders_of(None), progress)
 
     def replace_partitions(
         self, rows: DataFrame, also: Collection[str] = (), progress: Progress | None = None
     ) -> None:
         """Replace the partitions that the rows cover, empty those in ``also``, keep the rest."""
         written = self._write(rows)
-        self._commit(written, {*written, *also}, progress)
+        self._commit(written, self._folders_of({*written, *also}), progress)
 
     def merge(
         self,
@@ -82,7 +102,7 @@ class VersionedTable:
     ) -> None:
         """Rewrite the partitions that the rows touch as ``combine(stored, rows)``."""
         rows = materialize(rows.select(*self.schema.names))
-        if touched := self.partitions_of(rows):
+        if (touched := self.partitions_of(rows)) or progress:
             self.replace_partitions(combine(self.read(touched), rows), touched, progress)
 
     def upsert(self, rows: DataFrame, key: Sequence[str], keep: Column | None = None) -> None:
@@ -100,14 +120,34 @@ class VersionedTable:
     def _folders(self) -> dict[str, list[str]]:
         return self._journal.entry.get("partitions", {})
 
-    def _write(self, rows: DataFrame) -> dict[str, str]:
+    def _folders_of(self, partitions: Collection[str] | None) -> list[str]:
+        return [
+            folder
+            for name, folders in self._folders().items()
+            if partitions is None or name in partitions
+            for folder in folders
+        ]
+
+    def _read_folders(self, folders: Sequence[str]) -> DataFrame:
+        if not folders:
+            return empty_table(self.spark, self.schema)
+        paths = (f"{self.path}/{folder}" for folder in folders)
+        return self.spark.read.schema(self.schema).parquet(*paths, recursiveFileLookup=True)
+
+    def _merge_appended(self) -> None:
+        for tier in count():
+            tiers = ([f for f in own if f"-tier{tier}/" in f] for own in self._folders().values())
+            crowded = [folder for peers in tiers if len(peers) >= _MERGE_FAN_IN for folder in peers]
+            if not crowded:
+                return
+            merged = self._condense(self._read_folders(crowded))
+            self._commit(self._write(merged, tier + 1), crowded, None)
+
+    def _write(self, rows: DataFrame, tier: int = 0) -> dict[str, str]:
         require_columns(rows.schema, self.schema, self.path)
-        folder = f"data/{self.version + 1}-{uuid.uuid4().hex}"
+        folder = f"data/{self.version + 1}-{uuid.uuid4().hex}-tier{tier}"
         split = rows.select(*self.schema.names, self.partition.alias("part"))
         split.hint("rebalance", "part").write.partitionBy("part").parquet(f"{self.path}/{folder}")
-        return self._written(folder)
-
-    def _written(self, folder: str) -> dict[str, str]:
         return {
             name.removeprefix("part="): f"{folder}/{name}"
             for name in Location(self.spark, f"{self.path}/{folder}").names()
@@ -115,9 +155,11 @@ class VersionedTable:
         }
 
     def _commit(
-        self, written: Mapping[str, str], dropped: Collection[str], progress: Progress | None
+        self, written: Mapping[str, str], dropped: Iterable[str], progress: Progress | None
     ) -> None:
-        folders = {name: kept for name, kept in self._folders().items() if name not in dropped}
+        dropped = set(dropped)
+        left = {name: [f for f in own if f not in dropped] for name, own in self._folders().items()}
+        folders = {name: own for name, own in left.items() if own}
         for name, folder in written.items():
             folders[name] = [*folders.get(name, ()), folder]
         positions = {**self._journal.entry.get("progress", {}), **(progress or {})}

@@ -153,6 +153,16 @@ def test_a_failed_write_leaves_the_rows_and_the_progress(spark, open_table):
     assert open_table().progress("batch") == 0
 
 
+def test_appended_folders_are_merged_and_condensed(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path), PAIRS, F.col("key") % 2, lambda r: r.distinct())
+    table.append(records_table(spark, [(2, "b")], PAIRS))
+    even_files = table.read({"0"}).inputFiles()
+    for _ in range(9):
+        table.append(spark.sql("SELECT 1L AS key, 'a' AS text"))
+    assert len(table.read({"1"}).inputFiles()) == table.read({"1"}).count() == 2
+    assert table.read({"0"}).inputFiles() == even_files
+
+
 def test_the_slower_of_two_writers_fails(spark, open_table):
     first, second = open_table(), open_table()
     first.append(records_table(spark, [(1, "a")], PAIRS))
