@@ -31,6 +31,9 @@ class InputTable:
     def path(self, input_dir: str) -> str:
         return f"{input_dir}/{self.name}.parquet"
 
+    def is_folder(self, spark: SparkSession, input_dir: str) -> bool:
+        return Location(spark, self.path(input_dir)).is_folder()
+
     def verify(self, spark: SparkSession, input_dir: str) -> None:
         """Fail on a missing table or column, which Parquet would silently read as nulls.
 
@@ -39,10 +42,10 @@ class InputTable:
         location = Location(spark, self.path(input_dir))
         if not location.exists():
             raise FileNotFoundError(f"Input table {self.name} is missing: {location.path}")
-        fingerprint = location.fingerprint()
-        if fingerprint not in self._verified:
+        stamp = location.stamp()
+        if stamp not in self._verified:
             require_columns(spark.read.parquet(location.path).schema, self.schema, location.path)
-            self._verified.add(fingerprint)
+            self._verified.add(stamp)
 
     def read(self, spark: SparkSession, input_dir: str) -> DataFrame:
         self.verify(spark, input_dir)
@@ -52,7 +55,9 @@ class InputTable:
         """The table's files, and those added later, as a stream."""
         self.verify(spark, input_dir)
         reader = spark.readStream.schema(self.schema).option("maxFilesPerTrigger", files_per_batch)
-        # A file stream takes a single file as well as a folder only if it is named by a glob.
+        if self.is_folder(spark, input_dir):
+            return reader.parquet(self.path(input_dir)).select(*self.schema.names)
+        # A file stream takes a single file only if it is named by a glob.
         return reader.parquet(f"{input_dir}/{{{self.name}.parquet}}")
 
 
@@ -78,6 +83,14 @@ DEAL_RECORD = {
     "agreed_cpm_inr": MONEY,
     "deal_type": TEXT,
 }
+PROPOSAL = columns(
+    rfp_id=TEXT,
+    target_segment=TEXT,
+    target_device=TEXT,
+    start_date=DATE,
+    end_date=DATE,
+    committed_impressions=LONG,
+)
 
 LOG = InputTable("inventory_log", columns(**LOG_RECORD, logged_at=INSTANT))
 RESTATEMENTS = InputTable(
@@ -105,6 +118,12 @@ DEALS = InputTable("rfp_commitments", columns(**DEAL_RECORD, booked_at=INSTANT))
 DEAL_CHANGES = InputTable(
     "rfp_changes", columns(change_id=LONG, changed_at=INSTANT, is_cancel=BOOLEAN, **DEAL_RECORD)
 )
+DELIVERIES = InputTable(
+    "deal_deliveries",
+    columns(
+        delivery_id=LONG, reported_at=INSTANT, log_id=LONG, rfp_id=TEXT, impressions_delivered=LONG
+    ),
+)
 AD_UNITS = InputTable(
     "ad_units",
     columns(

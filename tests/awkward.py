@@ -3,7 +3,7 @@
 import random
 from datetime import timedelta
 
-from tests.support import ad_unit, deal, event, instant, log_row, request, week
+from tests.support import ad_unit, deal, delivery, event, instant, log_row, request, week
 
 UNITS = ["banner", "clip", "rail", "Rail", "ünit", "unlisted"]
 SEGMENTS = ["readers", "young_PARENTS", "café regulars", " padded_", "", 'a,"b"\nc', None]
@@ -64,6 +64,7 @@ def awkward_tables(seed=7):
             event(n, week(pick(range(-9, 13))), pick([0.78, 1, 1.1, 1.2345]), market)
             for n, market in enumerate(["north", "south", "nowhere"] * 14)
         ],
+        "deal_deliveries": [_delivery(random.Random(n % 500), n % 500) for n in range(540)],
     }
 
 
@@ -133,6 +134,17 @@ def _request(chance, request_id):
     )
 
 
+def _delivery(chance, delivery_id):
+    pick = chance.choice
+    return delivery(
+        delivery_id,
+        reported_at=instant(pick([0, 167.9, 168, 900])),
+        log_id=chance.randrange(980),
+        rfp_id=f"{pick('Dd')}{chance.randrange(60)}",
+        impressions_delivered=pick([0, 2, 5, 600, chance.randrange(200_000), None]),
+    )
+
+
 def _change(chance, record, key, removal):
     if chance.random() < 0.25:
         return {key: record[key], removal: True}

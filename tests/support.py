@@ -75,6 +75,18 @@ def deal(rfp_id="D1", **changes):
     } | changes
 
 
+def deal_change(change_id, rfp_id="D1", **changes):
+    """A new version of a deal."""
+    feed = {"change_id": change_id, "changed_at": instant(1), "is_cancel": False}
+    return deal(rfp_id) | feed | changes
+
+
+def restatement(restatement_id, log_id=1, **changes):
+    """A new version of a log row."""
+    feed = {"restatement_id": restatement_id, "restated_at": instant(1), "is_void": False}
+    return log_row(log_id) | feed | changes
+
+
 def active_mondays(row):
     """The Mondays of the weeks in which a deal is active, found by counting its days."""
     if row["start_date"] is None or row["end_date"] is None:
@@ -100,6 +112,17 @@ def request(request_id=1, **changes):
     } | changes
 
 
+def delivery(delivery_id=1, **changes):
+    """A report that the row of ``log_row`` served 100 impressions to ``deal``."""
+    return {
+        "delivery_id": delivery_id,
+        "reported_at": instant(0),
+        "log_id": 1,
+        "rfp_id": "D1",
+        "impressions_delivered": 100,
+    } | changes
+
+
 def ad_unit(name="banner", **changes):
     """A rate-card entry."""
     return {
