@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from availcast.operators.requests import requests_to_log
-from availcast.operators.skew import lookup
-from availcast.session import materialize, output_folder, run_together
+from availcast.session import materialize_as_table, output_folder, run_together
 from availcast.sources.inputs import EXPORT_LINES, LOG_RECORD, REQUESTS
 from availcast.sources.log_export import parse_export_lines
 from availcast.sources.schemas import LONG, TEXT, columns
 from availcast.sources.versioned import VersionedTable
 
+_LINE = ("file_name", "line_id")
+
 
 def export_tables(spark: SparkSession, output_dir: str) -> tuple[VersionedTable, VersionedTable]:
     """The typed records loaded from CSV exports, and the quarantine of the lines refused."""
@@ -27,15 +28,15 @@ def export_tables(spark: SparkSession, output_dir: str) -> tuple[VersionedTable,
 def log_csv_ingest(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load raw CSV log lines, quarantining the bad ones; return every stored line's outcome.
 
-    A file is known by its name and enters each table whole, so loading it again adds nothing.
+    A line is known by its file and its id, so a file may come in parts, or again.
     """
     records, quarantine = export_tables(spark, output_folder(spark, output_dir))
-    lines = materialize(parse_export_lines(EXPORT_LINES.read(spark, input_dir)))
+    lines = materialize_as_table(parse_export_lines(EXPORT_LINES.read(spark, input_dir).distinct()))
     is_good = F.col("status") == "ok"
     run_together(
         spark,
-        partial(_append_new_files, records, lines.where(is_good)),
-        partial(_append_new_files, quarantine, lines.where(~is_good)),
+        partial(records.append_new, lines.where(is_good), _LINE),
+        partial(quarantine.append_new, lines.where(~is_good), _LINE),
     )
     stored = records.read().unionByName(quarantine.read(), allowMissingColumns=True)
     return stored.select("line_id", "status", *LOG_RECORD)
@@ -50,8 +51,3 @@ def requests_to_inventory_log(
     table = VersionedTable(spark, path, rows.schema, "week_start")
     table.replace_partitions(rows)
     return table.read()
-
-
-def _append_new_files(table: VersionedTable, lines: DataFrame) -> None:
-    loaded = table.read().select("file_name").distinct()
-    table.append(lookup(lines, loaded, ["file_name"], "left_anti"))

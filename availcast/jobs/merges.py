@@ -1,7 +1,7 @@
 """Keeping stored tables up to date: corrections to the log, changes to deals, and late log rows.
 
-Each job stores its table on the first run and only merges on later ones. A merge rewrites the
-partitions it touches, is all or nothing, and changes nothing when it is repeated.
+Each job stores its table on the first run and then takes in only the input files that are new. A
+step is all or nothing, and changes nothing when it is repeated.
 """
 
 from datetime import UTC, datetime
@@ -10,16 +10,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from availcast.operators import rollups
-from availcast.operators.changes import (
-    CHANGE_TRACKING,
-    as_originals,
-    current_records,
-    pending_changes,
-)
-from availcast.operators.traffic import flag_ivt
-from availcast.plans.common import valid_log
-from availcast.session import materialize, output_folder
+from availcast.operators.changes import CHANGE_TRACKING, as_originals, current_records
+from availcast.operators.traffic import flag_ivt, valid_traffic
+from availcast.session import output_folder
+from availcast.sources.arrivals import new_arrivals
 from availcast.sources.inputs import DEAL_CHANGES, DEAL_RECORD, DEALS, LOG, LOG_RECORD, RESTATEMENTS
+from availcast.sources.revised import RevisedTable
 from availcast.sources.schemas import DATE, INSTANT, INT, TEXT, columns
 from availcast.sources.versioned import VersionedTable
 
@@ -29,57 +25,55 @@ FIRST_LOAD_END = datetime(2024, 11, 1, tzinfo=UTC)
 _HISTORY_KEY = ("ad_unit", "week_start")
 
 
-def apply_pending(table: VersionedTable, pending: DataFrame, key: str) -> None:
-    """Put materialised ``pending_changes`` in force, in the partitions they leave and enter."""
-    fresh = pending.select(*table.schema.names)
-    replaced = pending.dropna(subset=["previous"]).select("previous.*")
-    if touched := table.partitions_of(fresh.unionByName(replaced, allowMissingColumns=True)):
-        untouched = table.read(touched).join(fresh, key, "left_anti")
-        table.replace_partitions(untouched.unionByName(fresh), touched)
+def restated_log(spark: SparkSession, output_dir: str) -> RevisedTable:
+    """The stored log with its corrections, one row per id."""
+    schema = columns(**LOG_RECORD, is_ivt_flag=INT, **CHANGE_TRACKING)
+    return RevisedTable(spark, f"{output_dir}/restated_log", schema, "log_id", "week_start")
 
 
 def log_restatement_upsert(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, compact: bool = False
 ) -> DataFrame:
-    """Merge the ad server's corrections into the stored log and return it, flagged afresh."""
-    table = VersionedTable(
-        spark,
-        f"{output_folder(spark, output_dir)}/restated_log",
-        columns(**LOG_RECORD, is_ivt_flag=INT, **CHANGE_TRACKING),
-        "week_start",
-    )
+    """Merge new log rows and the ad server's corrections into the stored log, flagged afresh."""
+    table = restated_log(spark, output_folder(spark, output_dir))
+    if logged := new_arrivals(LOG, input_dir, table.base):
+        table.add_originals(as_originals(flag_ivt(logged.rows), "logged_at"), logged.progress)
     corrections = RESTATEMENTS.read(spark, input_dir).withColumnsRenamed(
         {"restated_at": "changed_at", "restatement_id": "change_id", "is_void": "is_removed"}
     )
-    if not table.version:
-        table.replace(as_originals(flag_ivt(LOG.read(spark, input_dir).distinct()), "logged_at"))
-    pending = pending_changes(table.read(), flag_ivt(corrections), "log_id", ["week_start"])
-    apply_pending(table, materialize(pending), "log_id")
+    table.apply(table.pending(flag_ivt(corrections)))
+    if compact:
+        table.compact()
     merged = current_records(table.read(), untouched="logged", replaced="restated")
     return merged.select(*LOG_RECORD, "is_ivt_flag", "origin")
 
 
-def open_deal_book(spark: SparkSession, input_dir: str, path: str) -> VersionedTable:
-    """The stored deals, split by the month their flights start, filled on first use."""
+def open_deal_book(spark: SparkSession, path: str) -> RevisedTable:
+    """The stored deals with their changes, split by the month their flights start."""
     schema = columns(**DEAL_RECORD, **CHANGE_TRACKING)
-    book = VersionedTable(spark, path, schema, F.trunc("start_date", "month"))
-    if not book.version:
-        book.replace(as_originals(DEALS.read(spark, input_dir), "booked_at"))
-    return book
+    return RevisedTable(spark, path, schema, "rfp_id", F.trunc("start_date", "month"))
+
+
+def take_in_bookings(book: RevisedTable, input_dir: str) -> None:
+    """Add the booked deals that the book lacks."""
+    if booked := new_arrivals(DEALS, input_dir, book.base):
+        book.add_originals(as_originals(booked.rows, "booked_at"), booked.progress)
 
 
-def pending_deal_changes(book: VersionedTable, feed: DataFrame) -> DataFrame:
+def pending_deal_changes(book: RevisedTable, feed: DataFrame) -> DataFrame:
     """The feed's changes that the book lacks, each with the whole deal that it replaces."""
-    changes = feed.withColumnRenamed("is_cancel", "is_removed")
-    return materialize(pending_changes(book.read(), changes, "rfp_id", book.schema.names))
+    return book.pending(feed.withColumnRenamed("is_cancel", "is_removed"))
 
 
 def rfp_change_merge(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, compact: bool = False
 ) -> DataFrame:
     """Merge amendments, new bookings and cancellations into the stored deals and return them."""
-    book = open_deal_book(spark, input_dir, f"{output_folder(spark, output_dir)}/deal_book")
-    apply_pending(book, pending_deal_changes(book, DEAL_CHANGES.read(spark, input_dir)), "rfp_id")
+    book = open_deal_book(spark, f"{output_folder(spark, output_dir)}/deal_book")
+    take_in_bookings(book, input_dir)
+    book.apply(pending_deal_changes(book, DEAL_CHANGES.read(spark, input_dir)))
+    if compact:
+        book.compact()
     merged = current_records(book.read(), untouched="booked", replaced="amended")
     return merged.select(*DEAL_RECORD, "origin", F.col("changed_at").alias("updated_at"))
 
@@ -96,26 +90,6 @@ def history_table(spark: SparkSession, output_dir: str) -> VersionedTable:
     return VersionedTable(spark, f"{output_dir}/unit_history", schema, "week_start")
 
 
-def add_to_history(table: VersionedTable, valid: DataFrame) -> None:
-    """Add the rows logged after the newest one that the table has seen, whatever their week."""
-    if (seen := table.progress("logged_at")) is not None:
-        valid = valid.where(F.col("logged_at") > F.timestamp_micros(F.lit(seen)))
-    increment = materialize(
-        valid.groupBy(*_HISTORY_KEY).agg(
-            *rollups.additive_sums(), *_logged_between("logged_at", "logged_at")
-        )
-    )
-    if touched := table.partitions_of(increment):
-        (newest,) = increment.agg(F.unix_micros(F.max("last_logged_at"))).first()
-        summed = (
-            table.read(touched)
-            .unionByName(increment)
-            .groupBy(*_HISTORY_KEY)
-            .agg(*rollups.merged_sums(), *_logged_between("first_logged_at", "last_logged_at"))
-        )
-        table.replace_partitions(summed, progress={"logged_at": newest})
-
-
 def weekly_history_refresh(
     spark: SparkSession,
     input_dir: str,
@@ -124,13 +98,21 @@ def weekly_history_refresh(
 ) -> DataFrame:
     """Bring the stored weekly history per placement up to date, late rows included.
 
-    Against the first load, a week's ``refresh_state`` is ``kept``, ``revised`` or ``added``.
+    The sums of new log files are added to the weeks they touch. If a file that was already summed
+    has changed or gone, the history is built anew. Against the first load, a week's
+    ``refresh_state`` is ``kept``, ``revised`` or ``added``.
     """
     table = history_table(spark, output_folder(spark, output_dir))
-    valid = valid_log(spark, input_dir)
-    if not table.version:
-        add_to_history(table, valid.where(F.col("logged_at") < first_load_end))
-    add_to_history(table, valid)
+    if logged := new_arrivals(LOG, input_dir, table):
+        increment = valid_traffic(logged.rows)
+        if not logged.is_whole_table:
+            table.merge(_weekly_sums(increment), _added_up, logged.progress)
+        elif table.progress(LOG.name):
+            table.replace(_weekly_sums(increment), logged.progress)
+        else:
+            is_early = F.col("logged_at") < first_load_end
+            table.replace(_weekly_sums(increment.where(is_early)))
+            table.merge(_weekly_sums(increment.where(~is_early)), _added_up, logged.progress)
     state = (
         F.when(F.col("last_logged_at") < first_load_end, "kept")
         .when(F.col("first_logged_at") < first_load_end, "revised")
@@ -140,5 +122,15 @@ def weekly_history_refresh(
     return table.read().select(*_HISTORY_KEY, *figures, state.alias("refresh_state"))
 
 
+def _weekly_sums(valid: DataFrame) -> DataFrame:
+    sums = (*rollups.additive_sums(), *_logged_between("logged_at", "logged_at"))
+    return valid.groupBy(*_HISTORY_KEY).agg(*sums)
+
+
+def _added_up(stored: DataFrame, increment: DataFrame) -> DataFrame:
+    sums = (*rollups.merged_sums(), *_logged_between("first_logged_at", "last_logged_at"))
+    return stored.unionByName(increment).groupBy(*_HISTORY_KEY).agg(*sums)
+
+
 def _logged_between(first: str, last: str) -> list[Column]:
     return [F.min(first).alias("first_logged_at"), F.max(last).alias("last_logged_at")]

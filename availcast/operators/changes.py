@@ -4,12 +4,11 @@ A record remembers the change that made it, and a removed record stays behind as
 outcome does not depend on the order, the batching or the repetition of changes.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from availcast.sources.schemas import BOOLEAN, INSTANT, LONG
+from availcast.operators.skew import running_totals
+from availcast.sources.schemas import BOOLEAN, INSTANT, INT, LONG
 
 # Kept beside a record's own columns. A record that was never changed has no ``change_id``.
 CHANGE_TRACKING = {
@@ -31,29 +30,31 @@ def as_originals(records: DataFrame, created_at: str) -> DataFrame:
     )
 
 
-def pending_changes(
-    tracked: DataFrame, changes: DataFrame, key: str, remember: Sequence[str]
-) -> DataFrame:
-    """Each key's newest change, unless the tracked record already reflects it or a newer one.
+def newest_versions(versions: DataFrame, key: str, *order: str) -> DataFrame:
+    """Each key's last row in ``order``. Tasks shuffle only their own last row of a key."""
+    newest_first = Window.partitionBy(key).orderBy(*map(F.desc, order))
+    ranked = versions.withColumn("rank", F.row_number().over(newest_first))
+    return ranked.where("rank = 1").drop("rank")
+
+
+def pending_changes(tracked: DataFrame, newest: DataFrame, key: str) -> DataFrame:
+    """Of one change per key, those that are newer than the tracked record.
 
-    Newest means the latest ``changed_at``, then the greatest ``change_id``; any change is newer
-    than an original. ``previous`` holds the ``remember`` columns of the record that a change
-    replaces, and is null if there was none.
+    Newer means a later ``changed_at``, then a greater ``change_id``; any change is newer than an
+    original. ``previous`` holds the record that a change replaces, and is null if there was none.
     """
-    newest_first = Window.partitionBy(key).orderBy(F.desc("changed_at"), F.desc("change_id"))
-    newest = changes.withColumn("rank", F.row_number().over(newest_first)).where("rank = 1")
     version = F.struct("changed_at", "change_id")
     current = tracked.select(
         key,
         "was_original",
         F.when(F.col("change_id").isNotNull(), version).alias("applied"),
-        F.struct(*remember).alias("previous"),
+        F.struct("*").alias("previous"),
     )
     return (
         newest.join(current, key, "left")
         .where(F.col("applied").isNull() | (version > F.col("applied")))
         .fillna({"was_original": False})
-        .drop("rank", "applied")
+        .drop("applied")
     )
 
 
@@ -65,3 +66,23 @@ def current_records(tracked: DataFrame, untouched: str, replaced: str) -> DataFr
         .otherwise("added")
     )
     return tracked.where(~F.col("is_removed")).withColumn("origin", origin)
+
+
+def validity_periods(versions: DataFrame, key: str, order: str) -> DataFrame:
+    """The versions that ever held, with ``version_no``, ``valid_to`` and ``is_current``.
+
+    A version holds from its ``valid_from`` until that of the next in ``order``, if that is later.
+    One that ``is_removed`` ends the one before and leaves a gap. Versions are numbered in slices
+    and find their successors by number, so a record may have more than one task can hold.
+    """
+    numbered = running_totals(versions, [key], [order], place=F.lit(1))
+    ends = numbered.select(
+        key, (F.col("place") - 1).alias("place"), F.col("valid_from").alias("valid_to")
+    )
+    is_current = F.col("valid_to").isNull()
+    held = numbered.join(ends, [key, "place"], "left").where(
+        ~F.col("is_removed") & (is_current | (F.col("valid_to") > F.col("valid_from")))
+    )
+    return running_totals(held, [key], ["place"], version_no=F.lit(1)).withColumns(
+        {"version_no": F.col("version_no").cast(INT), "is_current": is_current}
+    )

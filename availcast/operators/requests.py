@@ -1,9 +1,8 @@
 """Request-level traffic: rolled up to the log, to daily prices, and to visitors' hours."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from decimal import Decimal
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,22 +11,15 @@ from availcast.functions import measures
 from availcast.functions.arithmetic import PER_MILLE, percent, ratio
 from availcast.functions.dates import is_weekend, utc_date, utc_hour, week_of
 from availcast.operators.traffic import flag_ivt
-from availcast.session import ship_with_tasks
 from availcast.sources.inputs import LOG_GRAIN
 
 # A visitor's click rate says nothing until this many ads were shown in the hour.
 MIN_HOURLY_IMPRESSIONS = 10
 
-ship_with_tasks(__name__)
-
 
 def each_request_once(requests: DataFrame, *kept: str) -> DataFrame:
     """Drop redeliveries, shuffling only the id, the time and the columns named."""
-    narrow = requests.select("request_id", "requested_at", *kept)
-    if requests.isStreaming:
-        # A stream's distinct has no map-side step, so a flood of copies would all go to one task.
-        narrow = narrow.mapInArrow(_distinct_within_batches, narrow.schema)
-    return narrow.distinct()
+    return requests.select("request_id", "requested_at", *kept).distinct()
 
 
 def requests_to_log(requests: DataFrame) -> DataFrame:
@@ -65,26 +57,33 @@ def daily_price_points(requests: DataFrame, by: Sequence[str] = ("ad_unit",)) ->
         .agg(
             measures.rounded_mean(_price_paid()).alias("cpm"),
             percent(F.count_if("is_served"), F.count("*")).alias("sell_through_pct"),
+            F.count("*").alias("requests"),
         )
         .withColumn("is_weekend", is_weekend("day"))
     )
 
 
+def shown_ads(requests: DataFrame) -> DataFrame:
+    """The served requests of known visitors, reduced to what the hourly rules need."""
+    return requests.where(F.col("is_served") & F.col("visitor_id").isNotNull()).select(
+        "visitor_id", utc_hour("requested_at").alias("hour_start"), "request_id", "is_clicked"
+    )
+
+
 def busy_visitor_hours(
-    requests: DataFrame,
+    shown: DataFrame,
     max_ctr: Decimal = policy.MAX_CTR,
     max_velocity: float = policy.MAX_VELOCITY,
 ) -> DataFrame:
     """The hours in which a visitor saw enough ads to be judged, with the rules that they break.
 
-    Works on a stream too. Counts only grow, so an hour that was once returned always is.
+    ``shown`` is from ``shown_ads``. Counts only grow, so an hour that was once returned always is.
     """
-    shown = requests.where(F.col("is_served") & F.col("visitor_id").isNotNull())
     impressions, clicked = F.count("*"), F.count_if("is_clicked")
     clicks_too_often = (impressions >= MIN_HOURLY_IMPRESSIONS) & (clicked > impressions * max_ctr)
     return (
-        each_request_once(shown, "visitor_id", "is_clicked")
-        .groupBy("visitor_id", utc_hour("requested_at").alias("hour_start"))
+        shown.distinct()
+        .groupBy("visitor_id", "hour_start")
         .agg(
             impressions.alias("impressions"),
             clicked.alias("clicked"),
@@ -95,11 +94,5 @@ def busy_visitor_hours(
     )
 
 
-def _distinct_within_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        groups = pa.table(batch).group_by(batch.column_names, use_threads=False)
-        yield from groups.aggregate([]).to_batches()
-
-
 def _price_paid() -> Column:
     return F.when(F.col("is_served"), F.col("cpm_inr"))

@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from availcast.functions import measures
-from availcast.jobs.merges import apply_pending, open_deal_book, pending_deal_changes
+from availcast.jobs.merges import open_deal_book, pending_deal_changes, take_in_bookings
 from availcast.operators import deals
 from availcast.operators.booking import with_booking_status
 from availcast.operators.rollups import weekly_supply
 from availcast.operators.traffic import valid_traffic
 from availcast.policy import CELL
-from availcast.session import materialize, output_folder
+from availcast.session import materialize, materialize_as_table, output_folder
 from availcast.sources.inputs import DEAL_CHANGES, DEALS, LOG
 from availcast.sources.schemas import DATE, LONG, TEXT, columns
 from availcast.sources.versioned import VersionedTable
@@ -63,30 +63,28 @@ def stream_deal_book(
 ) -> DataFrame:
     """Keep demand per audience and week current as deals are booked, amended and cancelled.
 
-    A change takes back the weeks of the version it replaces and adds its own. Demand is committed
-    before the book, so a batch repeated after a stop still finds the versions it replaces.
+    A change takes back the weeks of the version it replaces and adds its own. Both are appended as
+    signed rows, so a batch rewrites neither the demand nor the book. Demand is committed before
+    the book, so a batch repeated after a stop still finds the versions it replaces.
     """
     folder = f"{output_folder(spark, output_dir)}/deal_demand"
-    book = open_deal_book(spark, input_dir, f"{folder}/book")
-    # Split by month of the year, so that an open-ended flight cannot make endless partitions.
-    demand = VersionedTable(spark, f"{folder}/demand", _DEMAND_SCHEMA, F.month("week_start"))
+    book = open_deal_book(spark, f"{folder}/book")
+    demand = VersionedTable(spark, f"{folder}/demand", _DEMAND_SCHEMA, F.lit("all"), _sum_demand)
     if not demand.version:
+        take_in_bookings(book, input_dir)
         demand.replace(_sum_demand(_weekly_claims(book.read(), 1)))
 
-    def add(stored: DataFrame, change: DataFrame) -> DataFrame:
-        return _sum_demand(stored.unionByName(change)).where(F.col("active_deals") > 0)
-
     def update(feed: DataFrame, number: int) -> None:
-        pending = pending_deal_changes(book, feed)
+        pending = materialize_as_table(pending_deal_changes(book, feed))
         if demand.progress("batch") != number:
             withdrawn = _weekly_claims(pending.select("previous.*"), -1)
             change = _sum_demand(_weekly_claims(pending, 1).unionByName(withdrawn))
-            demand.merge(change, add, {"batch": number})
-        apply_pending(book, pending, "rfp_id")
+            demand.append(change, {"batch": number})
+        book.apply(pending)
 
     run_stream(DEAL_CHANGES.stream(spark, input_dir, pace.files_per_batch), update, folder, pace)
     weekly_committed = deals.weekly_need().alias("weekly_committed")
-    return demand.read().select(*_DEMAND_KEY, "active_deals", weekly_committed)
+    return _sum_demand(demand.read()).select(*_DEMAND_KEY, "active_deals", weekly_committed)
 
 
 def _weekly_claims(versions: DataFrame, sign: int) -> DataFrame:
@@ -100,5 +98,7 @@ def _weekly_claims(versions: DataFrame, sign: int) -> DataFrame:
 
 
 def _sum_demand(claims: DataFrame) -> DataFrame:
+    """Net signed claims, leaving out what cancels."""
     amounts = ("active_deals", "committed_impressions")
-    return claims.groupBy(*_DEMAND_KEY).agg(*(measures.total(name).alias(name) for name in amounts))
+    sums = claims.groupBy(*_DEMAND_KEY).agg(*(measures.total(name).alias(name) for name in amounts))
+    return sums.where((F.col("active_deals") != 0) | (F.col("committed_impressions") != 0))

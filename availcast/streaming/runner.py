@@ -1,8 +1,9 @@
 """Running a stream into stored tables.
 
 None of the streams has a watermark: a log row can come seven weeks late and must still count. So
-state is kept in RocksDB, where it can outgrow memory. A restart resumes from the checkpoint and may
-repeat the last batch, which every handler here tolerates.
+state holds only weekly sums, never a key per row, and is kept in RocksDB, where it can outgrow
+memory. A restart resumes from the checkpoint and may repeat the last batch, which every handler
+here tolerates.
 """
 
 from collections.abc import Callable

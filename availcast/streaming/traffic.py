@@ -10,11 +10,12 @@ from availcast.functions.arithmetic import percent
 from availcast.functions.dates import utc_date, week_of
 from availcast.models.holt_winters import forecast_series
 from availcast.models.series import weekly_series
-from availcast.operators.requests import busy_visitor_hours
+from availcast.operators.requests import busy_visitor_hours, shown_ads
 from availcast.operators.rollups import weekly_supply
+from availcast.operators.skew import lookup
 from availcast.operators.traffic import flag_ivt, valid_traffic
 from availcast.policy import STANDARD_SMOOTHING
-from availcast.session import output_folder, run_together
+from availcast.session import materialize_as_table, output_folder, run_together
 from availcast.sources.inputs import LOG, LOG_GRAIN, REQUESTS
 from availcast.sources.schemas import DATE, DOUBLE, TEXT, columns
 from availcast.sources.versioned import VersionedTable
@@ -22,6 +23,7 @@ from availcast.streaming.runner import CATCH_UP, Pace, run_stream
 
 _UNIT = ("ad_unit",)
 _UNIT_WEEK = ("ad_unit", "week_start")
+_VISITOR_HOUR = ("visitor_id", "hour_start")
 
 # The table that takes the rows of each flag.
 _DESTINATIONS = {"valid": 0, "invalid": 1}
@@ -44,11 +46,10 @@ def stream_log_ingest(
 
     def store(name: str, batch: DataFrame) -> None:
         own_rows = batch.where(F.col("is_ivt_flag") == _DESTINATIONS[name])
-        table = tables[name]
-        seen = table.read(table.partitions_of(own_rows) if table.version else ())
-        table.append(own_rows.distinct().join(seen, "log_id", "left_anti"))
+        tables[name].append_new(own_rows, ["log_id"])
 
     def route(batch: DataFrame, _: int) -> None:
+        batch = materialize_as_table(batch.distinct())
         run_together(spark, *(partial(store, name, batch) for name in tables))
 
     run_stream(rows, route, folder, pace)
@@ -120,16 +121,26 @@ def stream_ivt_alerts(
 ) -> DataFrame:
     """Keep a table of the hours in which a visitor saw or clicked too many ads.
 
-    Late requests can bring a click rate back under the limit, and the alert is then withdrawn.
+    Late requests can bring a click rate back under the limit, and the alert is then withdrawn. So
+    no hour is ever closed, and stream state would never shrink. Instead the shown ads are stored by
+    day, and a batch counts just the visitors' hours that it touches again.
     """
     folder = f"{output_folder(spark, output_dir)}/ivt_alerts"
-    hours = busy_visitor_hours(REQUESTS.stream(spark, input_dir, pace.files_per_batch))
-    week = week_of(utc_date("hour_start"))
-    alerts = VersionedTable(spark, f"{folder}/alerts", hours.schema, week)
-
-    def update(changed: DataFrame, _: int) -> None:
-        breaks_a_rule = F.col("high_velocity") | F.col("high_ctr")
-        alerts.upsert(changed, ["visitor_id", "hour_start"], keep=breaks_a_rule)
-
-    run_stream(hours, update, folder, pace)
+    stream = shown_ads(REQUESTS.stream(spark, input_dir, pace.files_per_batch))
+    day = utc_date("hour_start")
+    shown = VersionedTable(spark, f"{folder}/shown_ads", stream.schema, day)
+    schema = busy_visitor_hours(stream).schema
+    alerts = VersionedTable(spark, f"{folder}/alerts", schema, week_of(day))
+
+    def update(batch: DataFrame, number: int) -> None:
+        batch = materialize_as_table(batch)
+        stored = shown.read(shown.partitions_of(batch) if shown.version else ())
+        touched = batch.select(*_VISITOR_HOUR).distinct()
+        earlier = lookup(stored, touched, _VISITOR_HOUR, "left_semi")
+        hours = busy_visitor_hours(earlier.unionByName(batch))
+        alerts.upsert(hours, _VISITOR_HOUR, keep=F.col("high_velocity") | F.col("high_ctr"))
+        if shown.progress("batch") != number:
+            shown.append(batch, {"batch": number})
+
+    run_stream(stream, update, folder, pace)
     return alerts.read()
