@@ -61,7 +61,7 @@ def presales_forecast_by_cell(
     flagged, deals = read_inputs(spark, input_dir, assumptions)
     series = materialize(weekly_series(valid_traffic(flagged), CELL, "impressions_available"))
     forecast = holt_winters.forecast_series(
-        series, CELL, assumptions.smoothing, assumptions.horizon_weeks
+        series, CELL, assumptions.smoothing, assumptions.horizon_weeks, assumptions.campaign
     )
     plan = booking.inventory_plan(forecast, deals, CELL, assumptions.uplift, assumptions.buffer)
     contents = {

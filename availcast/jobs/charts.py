@@ -10,10 +10,11 @@ from availcast.functions.arithmetic import percent, scale_units
 from availcast.jobs import forecast
 from availcast.jobs.prepare import read_inputs
 from availcast.operators import booking, elasticity, traffic
+from availcast.operators.rollups import LogDigest
 from availcast.operators.sampling import sample_rows
 from availcast.operators.sell_through import sell_through_trend
 from availcast.policy import CELL, STANDARD_ASSUMPTIONS, Assumptions
-from availcast.session import materialize, output_folder, run_together
+from availcast.session import materialize, output_folder
 from availcast.sources.datasets import Dataset, write_datasets
 from availcast.sources.schemas import DATE, DOUBLE, INT, LONG, TEXT, columns
 
@@ -71,19 +72,15 @@ IVT_SHARE = Dataset(
 OUTPUTS = (TREND, SCATTER, SCATTER_LINE, COMMITMENTS, SCENARIOS, HEATMAP, IVT_BY_UNIT, IVT_SHARE)
 
 
-def write_charts(flagged: DataFrame, output_dir: str) -> None:
-    """Replace all chart datasets, from the log and the forecast job's files."""
+def write_charts(flagged: DataFrame, ivt_rates: DataFrame, output_dir: str) -> None:
+    """Replace all chart datasets, from the log, its placements' rates and the forecast's files."""
     spark = flagged.sparkSession
     history, segments, plan, scenarios = (
         dataset.read(spark, output_dir)
         for dataset in (forecast.HISTORY, forecast.SEGMENTS, forecast.PLAN, forecast.SCENARIOS)
     )
     points = elasticity.price_points(traffic.valid_traffic(flagged)).select(*SCATTER.schema.names)
-    sample, ivt_rates = run_together(
-        spark,
-        lambda: materialize(sample_rows(points)),
-        lambda: IVT_BY_UNIT.store(traffic.ivt_rate(flagged), output_dir),
-    )
+    sample = materialize(sample_rows(points))
     week_label = labels.date_label("week_start")
     contents = {
         TREND: sell_through_trend(history).withColumn("week_label", week_label),
@@ -92,6 +89,7 @@ def write_charts(flagged: DataFrame, output_dir: str) -> None:
         COMMITMENTS: booking.forecast_summary(plan).withColumn("week_label", week_label),
         SCENARIOS: _scenario_bars(scenarios),
         HEATMAP: _price_grid(segments),
+        IVT_BY_UNIT: ivt_rates,
         IVT_SHARE: traffic.ivt_share(ivt_rates),
     }
     write_datasets(spark, contents, output_dir)
@@ -106,8 +104,9 @@ def chart_datasets(
     """Run the forecast and chart jobs; return each chart's row count and headline figure."""
     output_dir = output_folder(spark, output_dir)
     flagged, deals = read_inputs(spark, input_dir, assumptions)
-    forecast.write_forecast(flagged, deals, output_dir, assumptions)
-    write_charts(flagged, output_dir)
+    log = LogDigest(flagged, with_units=True)
+    forecast.write_forecast(log, deals, output_dir, assumptions)
+    write_charts(flagged, log.ivt_rates(), output_dir)
 
     flagged_rows = F.sum("flagged_rows")
     headlines = {

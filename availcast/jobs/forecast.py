@@ -77,13 +77,13 @@ OUTPUTS = (HISTORY, SEGMENTS, PLAN, SCENARIOS, COMMITMENTS, SUMMARY)
 
 
 def write_forecast(
-    flagged: DataFrame, deals: DataFrame, output_dir: str, assumptions: Assumptions
+    log: rollups.LogDigest, deals: DataFrame, output_dir: str, assumptions: Assumptions
 ) -> None:
     """Replace all forecast outputs, from one pass over the log and one fit.
 
     With under two seasons of history the plan and the scenarios are empty and the totals null.
     """
-    history, segments = rollups.history_and_segments(valid_traffic(flagged))
+    history, segments = log.history(), log.segments()
     plan = materialize(_network_plan(history, deals, assumptions))
     summary = _campaign_summary(history, plan, assumptions)
     contents = {
@@ -94,7 +94,7 @@ def write_forecast(
         COMMITMENTS: booking.deal_commitments(plan, deals),
         SUMMARY: summary,
     }
-    write_datasets(flagged.sparkSession, contents, output_dir)
+    write_datasets(deals.sparkSession, contents, output_dir)
 
 
 def presales_forecast(
@@ -105,7 +105,8 @@ def presales_forecast(
 ) -> DataFrame:
     """Run the forecast job and return its weekly plan: supply, commitments, net and status."""
     output_dir = output_folder(spark, output_dir)
-    write_forecast(*read_inputs(spark, input_dir, assumptions), output_dir, assumptions)
+    flagged, deals = read_inputs(spark, input_dir, assumptions)
+    write_forecast(rollups.LogDigest(flagged), deals, output_dir, assumptions)
     return PLAN.read(spark, output_dir)
 
 
@@ -135,7 +136,10 @@ def segment_analysis(
 
 def _network_plan(history: DataFrame, deals: DataFrame, assumptions: Assumptions) -> DataFrame:
     forecast = forecast_series(
-        weekly_series(history), weights=assumptions.smoothing, horizon=assumptions.horizon_weeks
+        weekly_series(history),
+        weights=assumptions.smoothing,
+        horizon=assumptions.horizon_weeks,
+        campaign=assumptions.campaign,
     )
     return booking.inventory_plan(forecast, deals, (), assumptions.uplift, assumptions.buffer)
 

@@ -12,8 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from availcast.jobs import charts, forecast, prepare, report
+from availcast.operators.rollups import LogDigest
+from availcast.operators.traffic import ivt_rate
 from availcast.policy import STANDARD_ASSUMPTIONS, Assumptions
-from availcast.session import output_folder
+from availcast.session import materialize, output_folder
 from availcast.sources.filesystem import Journal, Location
 from availcast.sources.inputs import DEALS, LOG
 
@@ -121,9 +123,9 @@ class PresalesRun:
         flagged = prepare.LOG_TABLE.read(spark, output_dir)
         deals = prepare.DEAL_TABLE.read(spark, output_dir)
         if stage == "forecast":
-            forecast.write_forecast(flagged, deals, output_dir, self.assumptions)
+            forecast.write_forecast(LogDigest(flagged), deals, output_dir, self.assumptions)
         elif stage == "charts":
-            charts.write_charts(flagged, output_dir)
+            charts.write_charts(flagged, materialize(ivt_rate(flagged)), output_dir)
         else:
             report.publish_report(deals, output_dir)
 

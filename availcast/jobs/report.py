@@ -1,7 +1,7 @@
 """The pre-sales report: four tabs and their headline figures, as CSV for any spreadsheet.
 
 What a workbook would show by colour is a column here: ``is_safe``, ``band``, ``highlight`` and
-``favourable``.
+``favourable``. Lists of deals are rows beside their tab, so every tab has one form for any number.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,19 +12,21 @@ from availcast.functions.arithmetic import percent
 from availcast.jobs import forecast
 from availcast.jobs.prepare import read_inputs
 from availcast.operators import audiences
+from availcast.operators.booking import deal_charges
 from availcast.operators.pricing import scenario_uplift
-from availcast.operators.rollups import order_report
+from availcast.operators.rollups import LogDigest, order_report
 from availcast.operators.sell_through import sell_through_kpis
 from availcast.operators.skew import lookup
 from availcast.policy import CELL, STANDARD_ASSUMPTIONS, Assumptions
-from availcast.session import output_folder
+from availcast.session import materialize, output_folder
 from availcast.sources.datasets import Dataset, write_datasets
-from availcast.sources.schemas import BOOLEAN, DOUBLE, LONG, TEXT, columns
-
-# A spreadsheet cell holds about this many ids. ``SEGMENT_DEALS`` always lists every match.
-MAX_LISTED_DEALS = 2_000
+from availcast.sources.schemas import BOOLEAN, DATE, DOUBLE, LONG, TEXT, columns
 
 FORECAST_TAB = Dataset("report/forecast_tab", columns(**forecast.PLAN_COLUMNS, is_safe=BOOLEAN))
+FORECAST_CHARGES = Dataset(
+    "report/forecast_tab_charges",
+    columns(week_start=DATE, rfp_id=TEXT, weekly_charge=LONG, total_committed=LONG),
+)
 SELL_THROUGH_TAB = Dataset(
     "report/sell_through_tab",
     columns(**forecast.HISTORY_COLUMNS, sell_through_pct=DOUBLE, band=TEXT),
@@ -37,7 +39,6 @@ SEGMENT_TAB = Dataset(
         **forecast.SEGMENT_COLUMNS,
         estimated_revenue_inr=LONG,
         matched_deals=LONG,
-        rfp_match=TEXT,
         highlight=TEXT,
     ),
 )
@@ -66,6 +67,7 @@ HEADLINES = Dataset(
 )
 OUTPUTS = (
     FORECAST_TAB,
+    FORECAST_CHARGES,
     SELL_THROUGH_TAB,
     SEGMENT_TAB,
     SEGMENT_DEALS,
@@ -88,20 +90,21 @@ def publish_report(deals: DataFrame, output_dir: str) -> None:
             forecast.SUMMARY,
         )
     )
-    matches = audiences.deal_matches(segments, deals)
+    matched = materialize(audiences.count_deals(segments, deals))
     contents = {
         FORECAST_TAB: plan.withColumn("is_safe", measures.status_is_safe("status")),
+        FORECAST_CHARGES: deal_charges(plan, deals),
         SELL_THROUGH_TAB: history.withColumns(
             {
                 "sell_through_pct": percent("served", "avail"),
                 "band": measures.sell_through_band("served", "avail"),
             }
         ),
-        SEGMENT_TAB: _segment_tab(segments, deals),
-        SEGMENT_DEALS: matches,
+        SEGMENT_TAB: _segment_tab(matched),
+        SEGMENT_DEALS: audiences.deal_matches(segments, deals),
         DEAL_MODEL_TAB: scenario_uplift(scenarios),
         DEAL_ASSUMPTIONS: summary,
-        HEADLINES: _headlines(history, summary, matches),
+        HEADLINES: _headlines(history, summary, matched),
     }
     write_datasets(spark, contents, output_dir)
 
@@ -113,15 +116,31 @@ def presales_report(
     assumptions: Assumptions = STANDARD_ASSUMPTIONS,
 ) -> DataFrame:
     """Run the forecast and report jobs, and return the report's headline figures."""
+    return HEADLINES.read(spark, _forecast_and_publish(spark, input_dir, output_dir, assumptions))
+
+
+def forecast_tab_charges(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    assumptions: Assumptions = STANDARD_ASSUMPTIONS,
+) -> DataFrame:
+    """Run the forecast and report jobs, and return what the forecast tab charges for each deal."""
+    output_dir = _forecast_and_publish(spark, input_dir, output_dir, assumptions)
+    return FORECAST_CHARGES.read(spark, output_dir)
+
+
+def _forecast_and_publish(
+    spark: SparkSession, input_dir: str, output_dir: str | None, assumptions: Assumptions
+) -> str:
     output_dir = output_folder(spark, output_dir)
     flagged, deals = read_inputs(spark, input_dir, assumptions)
-    forecast.write_forecast(flagged, deals, output_dir, assumptions)
+    forecast.write_forecast(LogDigest(flagged), deals, output_dir, assumptions)
     publish_report(deals, output_dir)
-    return HEADLINES.read(spark, output_dir)
+    return output_dir
 
 
-def _segment_tab(segments: DataFrame, deals: DataFrame) -> DataFrame:
-    matched = audiences.match_deals(segments, deals, MAX_LISTED_DEALS)
+def _segment_tab(matched: DataFrame) -> DataFrame:
     ordered = order_report(matched, CELL, highest="avg_cpm")
     return audiences.segment_highlight(audiences.segment_revenue_estimate(ordered)).withColumns(
         {
@@ -131,14 +150,14 @@ def _segment_tab(segments: DataFrame, deals: DataFrame) -> DataFrame:
     )
 
 
-def _headlines(history: DataFrame, summary: DataFrame, matches: DataFrame) -> DataFrame:
+def _headlines(history: DataFrame, summary: DataFrame, matched: DataFrame) -> DataFrame:
     return lookup(summary, sell_through_kpis(history).drop("weeks"), ()).select(
         F.col("avg_pct").alias("avg_sell_through_pct"),
         F.col("peak_pct").alias("peak_sell_through_pct"),
         F.col("lowest_pct").alias("lowest_sell_through_pct"),
         F.col("avg_cpm").alias("avg_cpm_inr"),
         F.col("floor_cpm").alias("floor_cpm_inr"),
-        matches.agg(F.count_distinct(*CELL)).scalar().alias("targeted_cells"),
+        matched.agg(F.count_if(F.col("matched_deals") > 0)).scalar().alias("targeted_cells"),
         "total_committable",
         "total_committed",
         F.col("total_net").alias("net_buffer"),

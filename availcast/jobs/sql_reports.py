@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from availcast.jobs.prepare import DEAL_TABLE, LOG_TABLE, read_inputs
-from availcast.policy import STANDARD_ASSUMPTIONS, Assumptions
+from availcast.policy import FESTIVAL_CAMPAIGN, STANDARD_ASSUMPTIONS, Assumptions, Campaign
 from availcast.session import output_folder
 from availcast.sources.datasets import Dataset, write_datasets
 from availcast.sources.filesystem import Location
@@ -27,12 +27,15 @@ def standard_reports() -> str:
     return (resources.files(__package__) / "standard_reports.sql").read_text(encoding="utf-8")
 
 
-def write_sql_reports(spark: SparkSession, script: str, output_dir: str) -> dict[str, DataFrame]:
+def write_sql_reports(
+    spark: SparkSession, script: str, output_dir: str, campaign: Campaign = FESTIVAL_CAMPAIGN
+) -> dict[str, DataFrame]:
     """Run a script over the prepared tables; store each result under ``sql/`` and return it."""
     tables = {table.name: table.read(spark, output_dir) for table in (LOG_TABLE, DEAL_TABLE)}
+    dates = {"campaign_start": campaign.start, "campaign_end": campaign.end}
     contents = {
         Dataset(f"sql/{name}", result.schema, "parquet"): result
-        for name, result in sql_script(spark, script, **tables).items()
+        for name, result in sql_script(spark, script, dates, **tables).items()
     }
     if not contents:
         raise ValueError("The script has no statement that returns a result")
@@ -52,7 +55,8 @@ def sql_report_pack(
     script = Location(spark, script_path).read_text() if script_path else standard_reports()
     flagged, deals = read_inputs(spark, input_dir, assumptions)
     write_datasets(spark, {LOG_TABLE: flagged, DEAL_TABLE: deals}, output_dir)
-    reports = write_sql_reports(spark, script, output_dir)
+    campaign = assumptions.campaign or FESTIVAL_CAMPAIGN
+    reports = write_sql_reports(spark, script, output_dir, campaign)
     return reduce(DataFrame.unionByName, (_control_totals(*report) for report in reports.items()))
 
 

@@ -1,5 +1,6 @@
 -- The six standard reports in Spark SQL, over the stored tables inventory_log and rfp_commitments.
--- The comment before each query names the folder that its result is written to.
+-- The comment before each query names the folder that its result is written to. A script may use
+-- the campaign's first and last day as the parameters campaign_start and campaign_end.
 
 -- A quotient to two places, halves away from zero. Cutting it off after three places first keeps
 -- the division's own rounding from pushing it over a half.
@@ -60,7 +61,7 @@ WITH demand AS (
        GROUP BY target_segment AS user_segment, target_device AS device_type
 )
 FROM inventory_log
-|> WHERE is_ivt_flag = 0 AND week_start BETWEEN DATE '2024-10-14' AND DATE '2024-11-30'
+|> WHERE is_ivt_flag = 0 AND week_start BETWEEN :campaign_start AND :campaign_end
 |> AGGREGATE sum(impressions_available) AS weekly_available
    GROUP BY week_start, user_segment, device_type
 |> LEFT JOIN demand USING (user_segment, device_type)

@@ -15,10 +15,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from availcast import policy
-from availcast.functions.dates import add_weeks
+from availcast.functions.dates import add_weeks, weeks_between
 from availcast.models.least_squares import estimate_parameters
-from availcast.models.series import stretch_mean
-from availcast.policy import Smoothing
+from availcast.models.series import hold_out, stretch_mean
+from availcast.policy import Campaign, Smoothing
 
 
 def fit_holt_winters(
@@ -47,10 +47,15 @@ def is_fittable(period: int = policy.SEASON_WEEKS) -> Column:
     return F.col("n_obs") >= 2 * period
 
 
+def forecast_at(step: Column) -> Column:
+    """A model's forecast so many weeks after its history."""
+    return _ahead(F.struct("level", "trend", "seasons"), step)
+
+
 def forecast_path(horizon: int = policy.HORIZON_WEEKS) -> Column:
     """A model's forecasts for the next weeks as an array; null without a fit."""
     steps = F.sequence(F.lit(1), F.lit(horizon))
-    path = F.transform(steps, lambda step: _ahead(F.struct("level", "trend", "seasons"), step))
+    path = F.transform(steps, forecast_at)
     return F.when(F.col("level").isNotNull(), path)
 
 
@@ -70,7 +75,7 @@ def forecast_inventory(
         *by,
         "step",
         add_weeks(start, step - 1).alias("week_start"),
-        _ahead(F.struct("level", "trend", "seasons"), step).alias("raw_forecast"),
+        forecast_at(step).alias("raw_forecast"),
         "fit_status",
     )
 
@@ -80,22 +85,44 @@ def forecast_series(
     by: Sequence[str] = (),
     weights: Smoothing | None = None,
     horizon: int = policy.HORIZON_WEEKS,
+    campaign: Campaign | None = None,
 ) -> DataFrame:
-    """Fit and forecast the series that are long enough, and leave out the others."""
-    return forecast_inventory(fit_holt_winters(series.where(is_fittable()), weights), by, horizon)
+    """Fit and forecast the series that are long enough, and leave out the others.
 
+    With a ``campaign``, the steps are its weeks, only earlier weeks are fitted, and ``actual`` is
+    added for the weeks that the series reaches.
+    """
+    if campaign is None:
+        models = fit_holt_winters(series.where(is_fittable()), weights)
+        return forecast_inventory(models, by, horizon)
+    first_week, step = F.lit(campaign.first_week), F.col("step")
+    earlier = hold_out(series, F.greatest(weeks_between(first_week, "last_week") + 1, F.lit(0)))
+    return (
+        fit_holt_winters(earlier.where(is_fittable()), weights)
+        .withColumn("step", F.explode(F.sequence(F.lit(1), F.lit(campaign.weeks))))
+        .withColumn("week_start", add_weeks(first_week, step - 1))
+        .select(
+            *by,
+            "step",
+            "week_start",
+            forecast_at(weeks_between("last_week", "week_start")).alias("raw_forecast"),
+            "fit_status",
+            F.try_element_at("held_out", step).alias("actual"),
+        )
+    )
 
-def backtest(
+
+def replayed_forecasts(
     series: DataFrame,
     by: Sequence[str] = (),
     weights: Smoothing = policy.STANDARD_SMOOTHING,
     horizon: int = policy.HORIZON_WEEKS,
     period: int = policy.SEASON_WEEKS,
 ) -> DataFrame:
-    """Mean absolute error per step of Holt-Winters and of a one-season moving average.
+    """The forecasts as they were after every week from the end of the second season on.
 
-    Every week from the end of the second season is an origin. One fold keeps the state after each
-    week, so no origin is fitted anew.
+    Each has the ``moving_average`` of the season before it and, where the series reaches that far,
+    the ``actual``. One fold keeps the state after each week, so no origin is fitted anew.
     """
     states = F.aggregate(
         "values",
@@ -103,24 +130,48 @@ def backtest(
         lambda past, value: F.array_append(past, _advance(F.element_at(past, -1), value, period)),
     )
 
-    def at_origin(origin: Column) -> Column:
-        return F.struct(
-            F.get("states", origin).alias("state"),
+    def at_origin(state: Column, origin: Column) -> Column:
+        outlook = F.struct(
+            state.alias("state"),
+            add_weeks("last_week", origin - F.col("n_obs")).alias("origin_week"),
             stretch_mean("values", origin - period + 1, period).alias("moving_average"),
             F.slice("values", origin + 1, horizon).alias("future"),
         )
+        return F.when(origin >= 2 * period, outlook)
+
+    step = F.col("step")
+    return (
+        _with_parameters(series.where(is_fittable(period)), weights, period)
+        .select(*by, F.inline_outer(F.transform(states, at_origin)))
+        .where(F.col("state").isNotNull())
+        .withColumn("step", F.explode(F.sequence(F.lit(1), F.lit(horizon))))
+        .select(
+            *by,
+            "step",
+            add_weeks("origin_week", step).alias("week_start"),
+            _ahead(F.col("state"), step).alias("raw_forecast"),
+            "moving_average",
+            F.try_element_at("future", step).alias("actual"),
+        )
+    )
 
-    origins = F.transform(F.sequence(F.lit(2 * period), F.col("n_obs") - 1), at_origin)
-    step, actual = F.col("ahead") + 1, F.col("actual")
+
+def backtest(
+    series: DataFrame,
+    by: Sequence[str] = (),
+    weights: Smoothing = policy.STANDARD_SMOOTHING,
+    horizon: int = policy.HORIZON_WEEKS,
+    period: int = policy.SEASON_WEEKS,
+) -> DataFrame:
+    """Mean absolute error per step of Holt-Winters and of a one-season moving average."""
+    actual = F.col("actual")
     return (
-        _with_parameters(series.where(F.col("n_obs") > 2 * period), weights, period)
-        .withColumn("states", states)
-        .select(*by, F.inline(origins))
-        .select("*", F.posexplode_outer("future").alias("ahead", "actual"))
-        .groupBy(*by, step.alias("step"))
+        replayed_forecasts(series, by, weights, horizon, period)
+        .where(actual.isNotNull())
+        .groupBy(*by, "step")
         .agg(
             F.count("*").alias("origins"),
-            F.avg(F.abs(actual - _ahead(F.col("state"), step))).alias("holt_winters_mae"),
+            F.avg(F.abs(actual - F.col("raw_forecast"))).alias("holt_winters_mae"),
             F.avg(F.abs(actual - F.col("moving_average"))).alias("moving_average_mae"),
         )
     )

@@ -59,12 +59,12 @@ def weekly_series(rows: DataFrame, by: Sequence[str] = (), value: str = "avail")
     return gathered.select(*by, "last_week", length.alias("n_obs"), values.alias("values"))
 
 
-def hold_out(series: DataFrame, weeks: int) -> DataFrame:
+def hold_out(series: DataFrame, weeks: Column | int) -> DataFrame:
     """Move the last ``weeks`` values to ``held_out``, dropping series that have no others."""
     kept = F.col("n_obs") - weeks
     return series.where(kept > 0).withColumns(
         {
-            "held_out": F.slice("values", -weeks, weeks),
+            "held_out": F.slice("values", kept + 1, weeks),
             "values": F.slice("values", 1, kept),
             "n_obs": kept,
             "last_week": add_weeks("last_week", -weeks),

@@ -11,7 +11,7 @@ from availcast.functions.arithmetic import exact, ratio, whole_impressions
 from availcast.functions.labels import capitalise, date_label, display_name, format_measure
 from availcast.operators.deals import as_cells
 from availcast.operators.rollups import report_order
-from availcast.operators.skew import lookup
+from availcast.operators.skew import lookup, ordered_slices
 from availcast.policy import CELL
 from availcast.session import materialize
 from availcast.sources.schemas import MONEY
@@ -45,23 +45,30 @@ def segment_revenue_estimate(segments: DataFrame) -> DataFrame:
     return segments.withColumn("estimated_revenue_inr", estimate)
 
 
-def match_deals(segments: DataFrame, deals: DataFrame, max_listed: int | None = None) -> DataFrame:
-    """Add how many deals target each audience, and their ids as the label ``rfp_match``.
+def count_deals(segments: DataFrame, deals: DataFrame) -> DataFrame:
+    """Add ``matched_deals``, the number of deals that target each audience."""
+    counts = as_cells(deals).groupBy(*CELL).agg(F.count("*").alias("matched_deals"))
+    return segments.join(counts, list(CELL), "left").fillna({"matched_deals": 0})
 
-    A label is one value, and as long as its audience's list of deals. With ``max_listed``, a longer
-    list is never gathered and the label gives its length; ``deal_matches`` has all ids as rows.
+
+def match_deals(segments: DataFrame, deals: DataFrame) -> DataFrame:
+    """Add ``matched_deals``, and their ids in order as the label ``rfp_match``.
+
+    The ids are sorted and joined in even slices, and a crowded audience only strings its pieces
+    together. The label is still one value, so ``deal_matches`` suits very long lists better.
     """
     targeted = as_cells(deals).dropna(subset=CELL).select(*CELL, "rfp_id")
-    listed = F.col("rfp_id")
-    if max_listed is not None:
-        crowded = targeted.groupBy(*CELL).count().where(F.col("count") > max_listed)
-        targeted, listed = lookup(targeted, crowded, CELL), F.when(F.col("count").isNull(), listed)
-    ids = F.sort_array(F.collect_list(listed))
-    text = F.when(F.size(ids) > 0, F.array_join(ids, ", ")).otherwise(
-        F.concat(F.count("*"), F.lit(" deals"))
-    )
-    labels = targeted.groupBy(*CELL).agg(
-        F.count("*").alias("matched_deals"), F.concat(F.lit("✓ "), text).alias("rfp_match")
+    piece = F.array_join(F.sort_array(F.collect_list("rfp_id")), ", ")
+    pieces = F.sort_array(F.collect_list(F.struct("slice", "piece")))["piece"]
+    labels = (
+        ordered_slices(targeted, targeted.columns)
+        .groupBy(*CELL, "slice")
+        .agg(F.count("*").alias("deals"), piece.alias("piece"))
+        .groupBy(*CELL)
+        .agg(
+            F.sum("deals").alias("matched_deals"),
+            F.concat(F.lit("✓ "), F.array_join(pieces, ", ")).alias("rfp_match"),
+        )
     )
     return segments.join(labels, list(CELL), "left").fillna({"matched_deals": 0, "rfp_match": "—"})
 

@@ -7,7 +7,7 @@ impression short is overbooked. ``truncate_plan`` makes them whole for display.
 from collections.abc import Sequence
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from availcast import policy
@@ -117,6 +117,25 @@ def deal_commitments(plan: DataFrame, deals: DataFrame) -> DataFrame:
     )
 
 
+def deal_charges(published: DataFrame, deals: DataFrame) -> DataFrame:
+    """For every deal active during a truncated network plan, its charge in each of those weeks.
+
+    That is 0 while it is not active, and null while it is active with an unknown volume.
+    """
+    weeks = published.agg(F.collect_list(F.struct("week_start", "total_committed")).alias("weeks"))
+
+    def is_active(week: Column) -> Column:
+        return week.between(F.col("first_active"), F.col("last_active"))
+
+    charge = F.when(is_active(F.col("week_start")), whole_weekly_need()).otherwise(0)
+    return (
+        lookup(with_active_span(deals), weeks, ())
+        .where(F.exists("weeks.week_start", is_active))
+        .select("*", F.inline("weeks"))
+        .select("week_start", "rfp_id", charge.alias("weekly_charge"), "total_committed")
+    )
+
+
 def with_deal_columns(plan: DataFrame, deals: DataFrame, ids: Sequence[str]) -> DataFrame:
     """Add to a network plan a column per named deal, with the whole impressions charged for it."""
     charged = deal_commitments(plan, deals.where(F.col("rfp_id").isin(*ids)))

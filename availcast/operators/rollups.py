@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from availcast.functions import measures
 from availcast.functions.arithmetic import percent, ratio
 from availcast.operators.skew import lookup
+from availcast.operators.traffic import ivt_rate, valid_traffic
 from availcast.policy import CELL
 from availcast.session import materialize
 from availcast.sources.schemas import LONG, MONEY_TOTAL
@@ -138,18 +139,38 @@ def segment_analysis(valid: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return valid.groupBy(*by, *CELL).agg(*_segment_figures())
 
 
-def history_and_segments(valid: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The network's ``weekly_history`` and ``segment_analysis`` from one pass over the log."""
-    both = materialize(
-        valid.groupingSets([["week_start"], list(CELL)], "week_start", *CELL).agg(
-            *additive_sums(), F.struct(*_segment_figures()).alias("segment")
+class LogDigest:
+    """Several rollups from one pass over a flagged log; those per placement only if asked for."""
+
+    def __init__(self, flagged: DataFrame, with_units: bool = False) -> None:
+        grains = [["week_start"], list(CELL), *([["ad_unit"]] if with_units else [])]
+        rows = flagged if with_units else valid_traffic(flagged)
+        keys = [key for grain in grains for key in grain]
+        grouped = rows.groupingSets([["is_ivt_flag", *g] for g in grains], "is_ivt_flag", *keys)
+        grain = F.coalesce(*(F.when(F.grouping(key) == 0, key) for key, *_ in grains))
+        self._sums = materialize(
+            grouped.agg(
+                grain.alias("grain"),
+                F.count("*").alias("log_rows"),
+                *additive_sums(),
+                F.struct(*_segment_figures()).alias("segment"),
+            )
         )
-    )
-    is_week = F.col("week_start").isNotNull()
-    return (
-        both.where(is_week).select("week_start", *history_figures()),
-        both.where(~is_week).select(*CELL, "segment.*"),
-    )
+
+    def history(self) -> DataFrame:
+        """The network's ``weekly_history``."""
+        return valid_traffic(self._by("week_start")).select("week_start", *history_figures())
+
+    def segments(self) -> DataFrame:
+        """The ``segment_analysis``."""
+        return valid_traffic(self._by(CELL[0])).select(*CELL, "segment.*")
+
+    def ivt_rates(self) -> DataFrame:
+        """Each placement's ``ivt_rate``."""
+        return ivt_rate(self._by("ad_unit"), rows=F.col("log_rows"))
+
+    def _by(self, key: str) -> DataFrame:
+        return self._sums.where(F.col("grain") == key)
 
 
 def inventory_cube(valid: DataFrame, ad_units: DataFrame) -> DataFrame:

@@ -82,13 +82,16 @@ def ivt_impact(flagged: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def ivt_rate(flagged: DataFrame, by: Sequence[str] = ("ad_unit",)) -> DataFrame:
-    """Valid and flagged rows per group, and the percentage flagged."""
-    flagged_rows = F.count_if(F.col("is_ivt_flag") == 1)
+def ivt_rate(
+    flagged: DataFrame, by: Sequence[str] = ("ad_unit",), rows: Column | int = 1
+) -> DataFrame:
+    """Valid and flagged rows per group, and the percentage flagged. A row may stand for several."""
+    all_rows = measures.total(F.lit(rows))
+    flagged_rows = measures.total(F.col("is_ivt_flag") * rows)
     return flagged.groupBy(*by).agg(
-        (F.count("*") - flagged_rows).alias("valid_rows"),
+        (all_rows - flagged_rows).alias("valid_rows"),
         flagged_rows.alias("flagged_rows"),
-        percent(flagged_rows, F.count("*")).alias("ivt_rate_pct"),
+        percent(flagged_rows, all_rows).alias("ivt_rate_pct"),
     )
 
 
@@ -116,25 +119,35 @@ def ivt_rule_breakdown(log: DataFrame) -> DataFrame:
     return combinations.withColumn("supply_share_pct", percent("available", weekly_supply))
 
 
-def sellable_supply(flagged: DataFrame, max_ivt_pct: float = policy.MAX_UNIT_IVT_PCT) -> DataFrame:
-    """The valid supply each audience keeps once placements rife with IVT are excluded."""
+def series_with_exclusions(
+    flagged: DataFrame, max_ivt_pct: float = policy.MAX_UNIT_IVT_PCT
+) -> DataFrame:
+    """Per placement and audience with valid rows, their ``supply`` and number of ``weeks``.
+
+    ``excluded`` is true on placements rife with IVT, and null on the others.
+    """
     valid = F.col("is_ivt_flag") == 0
     series = materialize(
         flagged.groupBy("ad_unit", *CELL).agg(
-            F.count_if(valid).alias("valid_rows"),
+            F.size(F.collect_set(F.when(valid, F.col("week_start")))).alias("weeks"),
+            F.count_if(~valid).alias("invalid_rows"),
             F.count("*").alias("all_rows"),
-            F.sum(F.when(valid, F.col("impressions_available"))).alias("supply"),
+            measures.total(F.when(valid, F.col("impressions_available"))).alias("supply"),
         )
     )
-    invalid_rows = F.sum("all_rows") - F.sum("valid_rows")
     excluded_units = (
         series.groupBy("ad_unit")
-        .agg((invalid_rows * 100 > F.sum("all_rows") * max_ivt_pct).alias("excluded"))
+        .agg((F.sum("invalid_rows") * 100 > F.sum("all_rows") * max_ivt_pct).alias("excluded"))
         .where("excluded")
     )
+    return lookup(series.where(F.col("weeks") > 0), excluded_units, ["ad_unit"])
+
+
+def sellable_supply(flagged: DataFrame, max_ivt_pct: float = policy.MAX_UNIT_IVT_PCT) -> DataFrame:
+    """The valid supply each audience keeps once placements rife with IVT are excluded."""
     excluded_supply = measures.total(F.when(F.col("excluded"), F.col("supply")))
     return (
-        lookup(series.where(F.col("valid_rows") > 0), excluded_units, ["ad_unit"])
+        series_with_exclusions(flagged, max_ivt_pct)
         .groupBy(*CELL)
         .agg(
             measures.total("supply").alias("valid_available"),

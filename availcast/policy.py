@@ -1,7 +1,7 @@
 """The business rules' default values. Operators take each of them as a parameter."""
 
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, timedelta
 from decimal import Decimal
 from typing import NamedTuple
 
@@ -75,9 +75,37 @@ class Smoothing(NamedTuple):
 STANDARD_SMOOTHING = Smoothing(alpha=0.5, beta=0.25, gamma=0.25)
 
 
+@dataclass(frozen=True)
+class Campaign:
+    """A campaign's first and last day. Its weeks are those that start between the two."""
+
+    start: date
+    end: date
+
+    def __post_init__(self) -> None:
+        if self.weeks < 1:
+            raise ValueError(f"No week starts between {self.start} and {self.end}")
+
+    @property
+    def first_week(self) -> date:
+        return self.start + timedelta(days=-self.start.weekday() % 7)
+
+    @property
+    def weeks(self) -> int:
+        return (self.end - self.first_week).days // 7 + 1
+
+
+FESTIVAL_CAMPAIGN = Campaign(CAMPAIGN_START, CAMPAIGN_END)
+PLANNING_WEEKS = Campaign(PLANNING_START, PLANNING_START + timedelta(weeks=HORIZON_WEEKS, days=-1))
+
+
 @dataclass(frozen=True)
 class Assumptions:
-    """What a run of the pre-sales jobs takes for granted. No ``smoothing`` means: estimate it."""
+    """What a run of the pre-sales jobs takes for granted. No ``smoothing`` means: estimate it.
+
+    Without a ``campaign``, plans cover the ``horizon_weeks`` after the log, and reports on logged
+    weeks cover the festival.
+    """
 
     max_ctr: Decimal = MAX_CTR
     max_velocity: float = MAX_VELOCITY
@@ -87,6 +115,7 @@ class Assumptions:
     buffer: Decimal = SAFETY_BUFFER
     floor_quantile: float = FLOOR_QUANTILE
     scenarios: tuple[tuple[str, float], ...] = FILL_SCENARIOS
+    campaign: Campaign | None = None
 
 
 STANDARD_ASSUMPTIONS = Assumptions()

@@ -36,10 +36,20 @@ def sql_query(spark: SparkSession, text: str, **tables: DataFrame) -> DataFrame:
         return spark.sql(text)
 
 
-def sql_script(spark: SparkSession, script: str, **tables: DataFrame) -> dict[str, DataFrame]:
+def sql_script(
+    spark: SparkSession,
+    script: str,
+    parameters: Mapping[str, object] | None = None,
+    **tables: DataFrame,
+) -> dict[str, DataFrame]:
     """Run a script's statements in order and return, by name, those that have a result."""
+
+    def run(text: str) -> DataFrame:
+        named = {name: value for name, value in (parameters or {}).items() if f":{name}" in text}
+        return spark.sql(text, named or None)
+
     with _views(spark, tables):
-        results = {name: spark.sql(text) for name, text in split_statements(script).items()}
+        results = {name: run(text) for name, text in split_statements(script).items()}
     return {name: result for name, result in results.items() if result.columns}
 
 

@@ -168,15 +168,19 @@ def test_lines_through_ordinary_and_degenerate_points(spark):
     }
 
 
-def test_a_crowded_audience_is_counted_in_its_label_and_listed_in_rows(spark):
+@pytest.mark.usefixtures("as_on_a_cluster")
+def test_a_label_lists_every_deal_in_order_however_many_there_are(spark):
     segments = rollups.segment_analysis(
         frame(spark, LOG, [log_row(device_type=device) for device in ("mobile", "tv", "desktop")])
     )
-    rows = [deal(name) for name in "ABC"] + [deal(name, target_device="tv") for name in "eZ"]
-    deals = frame(spark, DEALS, rows)
-    labels = keyed(audiences.match_deals(segments, deals, max_listed=2), "device_type", "rfp_match")
-    assert labels == {"mobile": "✓ 3 deals", "tv": "✓ Z, e", "desktop": "—"}
-    assert audiences.deal_matches(segments, deals).count() == 5
+    names = [f"D{number}" for number in range(5000)]
+    deals = frame(spark, DEALS, [*map(deal, names), *(deal(n, target_device="tv") for n in "eZ")])
+    matched = audiences.match_deals(segments, deals)
+    assert keyed(matched, "device_type", "matched_deals", "rfp_match") == {
+        "mobile": (5000, "✓ " + ", ".join(sorted(names))),
+        "tv": (2, "✓ Z, e"),
+        "desktop": (0, "—"),
+    }
 
 
 def test_delivery_rules_multiply_up_to_the_cap_and_can_be_replaced(spark):
