@@ -1,6 +1,9 @@
 """Accepting or rejecting whole deals in booking order, so that no week is ever overbooked.
 
-Every decision depends on those before it, yet an audience's queue may be too long for one task.
+Most deals need no queue: one larger than its audience is rejected, and if all the others of an
+audience fit together they are accepted.
+
+Any other decision depends on those before it, yet an audience's queue may be too long for one task.
 So queues are cut into slices, and all open slices are decided at once, each as if it came right
 after the settled ones. Slices are right as far as their accepted deals also fit *together*: those
 deals do fit, and a rejected deal would have found even less room. They become settled, and so does
@@ -10,13 +13,10 @@ A queue's first open slice is always right, so the passes end. An audience that
 needs a single pass, and a long queue shrinks quickly once its weeks fill up.
 """
 
-from collections import Counter
-from collections.abc import Iterator
 from decimal import Decimal
 from functools import reduce
 
-import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from availcast import policy
@@ -25,26 +25,24 @@ from availcast.operators.allocation import BOOKING_ORDER
 from availcast.operators.deals import as_cells, whole_weekly_need, with_active_span
 from availcast.operators.skew import lookup, ordered_slices
 from availcast.policy import CELL
-from availcast.session import materialize, materialize_as_table, ship_with_tasks
+from availcast.session import materialize, materialize_as_table
 
 _QUEUE_ORDER = (*CELL, *BOOKING_ORDER)
 _SLICE = (*CELL, "slice")
-_VERDICTS = ("accepted", "hopeless")
-
-ship_with_tasks(__name__)
+_TERMS = (*BOOKING_ORDER, "first_monday", "last_monday", "weekly_need")
 
 
 def admit_deals(
     cell_supply: DataFrame,
     deals: DataFrame,
     buffer: Decimal = policy.SAFETY_BUFFER,
-    slice_rows: int = 200_000,
+    slice_rows: int = 50_000,
 ) -> DataFrame:
     """Decide every deal against its audience's buffered average weekly supply.
 
     A deal without both targets, a volume and an active week is ``invalid``. The others are
     ``accepted`` if they fit beside the earlier accepted ones in all their weeks, else ``rejected``.
-    When deals have to be tried again, one task takes about ``slice_rows`` of them.
+    One task takes about ``slice_rows`` of the deals that have to queue.
     """
     capacity = cell_supply.groupBy(*CELL).agg(
         measures.typical_committable(buffer=buffer).alias("weekly_capacity")
@@ -61,7 +59,10 @@ def admit_deals(
         whole_weekly_need().alias("weekly_need"),
         F.coalesce("weekly_capacity", F.lit(0)).alias("weekly_capacity"),
     )
-    decided = _settle(queues, slice_rows).select(
+    queues = materialize_as_table(_with_obvious_decisions(materialize(queues)))
+    is_open = F.col("accepted").isNull()
+    settled = _settle(queues.where(is_open).drop("accepted"), slice_rows).select(*queues.columns)
+    decided = settled.union(queues.where(~is_open)).select(
         "rfp_id",
         F.when(F.col("accepted"), "accepted").otherwise("rejected").alias("decision"),
         "weekly_need",
@@ -71,12 +72,25 @@ def admit_deals(
     return decided.unionByName(invalid, allowMissingColumns=True)
 
 
+def _with_obvious_decisions(deals: DataFrame) -> DataFrame:
+    """Add ``accepted``, which is null where it depends on the order."""
+    fits_alone = F.col("weekly_need") <= F.col("weekly_capacity")
+    all_fit = F.sum("weekly_need") <= F.max("weekly_capacity")
+    cells = deals.where(fits_alone).groupBy(*CELL).agg(all_fit.alias("all_fit"))
+    accepted = F.when(~fits_alone, False).when(F.col("all_fit"), True)
+    return lookup(deals, cells, CELL).select(*deals.columns, accepted.alias("accepted"))
+
+
+def _sliced(deals: DataFrame, slice_rows: int) -> DataFrame:
+    return ordered_slices(deals, _QUEUE_ORDER, deals.count() // slice_rows + 1)
+
+
 def _settle(deals: DataFrame, slice_rows: int) -> DataFrame:
     """All deals with their final ``accepted``."""
     is_deal = F.col("rfp_id").isNotNull()
     stands = F.col("slice") < F.col("overflow")
     is_final = F.col("overflow").isNull() | stands | F.col("hopeless")
-    queues, settled = ordered_slices(deals, _QUEUE_ORDER), []
+    queues, settled = _sliced(deals, slice_rows), []
     while True:
         trial = materialize_as_table(_decide_slices(queues))
         overflows = materialize(_first_overflows(trial))
@@ -87,35 +101,54 @@ def _settle(deals: DataFrame, slice_rows: int) -> DataFrame:
         judged = trial.join(F.broadcast(overflows), list(CELL), "left")
         settled.append(judged.where(is_final).drop("overflow"))
         undecided = judged.where(is_deal & ~is_final).select(*deals.columns)
-        still_open = ordered_slices(undecided, _QUEUE_ORDER, undecided.count() // slice_rows + 1)
+        still_open = _sliced(undecided, slice_rows)
         reservations = _reservations(judged.where(stands), still_open)
         queues = still_open.unionByName(reservations, allowMissingColumns=True)
 
 
 def _decide_slices(queues: DataFrame) -> DataFrame:
-    marked = queues.withColumns(dict.fromkeys(_VERDICTS, F.lit(False)))
-    in_order = marked.repartition(*_SLICE).sortWithinPartitions(*_SLICE, *BOOKING_ORDER)
-    return in_order.mapInPandas(_accept_in_order, marked.schema)
-
-
-def _accept_in_order(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Walk sorted slices, holding only the current slice's settled and total load per week."""
-    current, settled, load = None, Counter(), Counter()
-    for batch in batches:
-        accepted, hopeless = [], []
-        for row in batch.drop(columns="booked_at").itertuples():
-            if (key := (row.user_segment, row.device_type, row.slice)) != current:
-                current, settled, load = key, Counter(), Counter()
-            weeks = dict.fromkeys(range(row.first_monday, row.last_monday + 1, 7), row.weekly_need)
-            room = row.weekly_capacity - row.weekly_need
-            fits = all(load[week] <= room for week in weeks)
-            accepted.append(fits)
-            hopeless.append(not fits and any(settled[week] > room for week in weeks))
-            if fits:
-                load.update(weeks)
-            if pd.isna(row.rfp_id):
-                settled.update(weeks)
-        yield batch.assign(accepted=accepted, hopeless=hopeless)
+    """Fold each slice's deals in booking order over its settled and its total load per week.
+
+    A deal is ``hopeless`` if it has no room beside the settled load alone.
+    """
+    slices = queues.groupBy(*_SLICE, "weekly_capacity").agg(
+        F.sort_array(F.collect_list(F.struct(*_TERMS))).alias("deals"),
+        F.sequence(F.min("first_monday"), F.max("last_monday"), F.lit(7)).alias("mondays"),
+    )
+    idle = F.array_repeat(F.lit(0).cast("long"), F.size("mondays"))
+    verdicts = F.aggregate("deals", _queue_state(idle, idle, F.lit("")), _decide_next)["verdicts"]
+    judged = F.inline_outer(F.arrays_zip("deals", F.split(verdicts, ""))).alias("deal", "verdict")
+    return slices.select(*_SLICE, "weekly_capacity", judged).select(
+        *_SLICE,
+        "weekly_capacity",
+        "deal.*",
+        (F.col("verdict") == "a").alias("accepted"),
+        (F.col("verdict") == "h").alias("hopeless"),
+    )
+
+
+def _decide_next(state: Column, deal: Column) -> Column:
+    """Add one letter to the verdicts: accepted, rejected or hopeless."""
+    ends = deal["first_monday"], deal["last_monday"]
+    first, last = (((end - F.get("mondays", 0)) / 7).cast("int") for end in ends)
+
+    def has_room(load: Column) -> Column:
+        peak = F.array_max(F.slice(load, first + 1, last - first + 1))
+        return peak + deal["weekly_need"] <= F.col("weekly_capacity")
+
+    def with_deal(load: Column, week: Column) -> Column:
+        return load + F.when(week.between(first, last), deal["weekly_need"]).otherwise(0)
+
+    loaded = F.transform(state["load"], with_deal)
+    settled = F.when(deal["rfp_id"].isNull(), loaded).otherwise(state["settled"])
+    refusal = F.when(has_room(state["settled"]), "r").otherwise("h")
+    accepted = _queue_state(settled, loaded, F.concat(state["verdicts"], F.lit("a")))
+    refused = _queue_state(state["settled"], state["load"], F.concat(state["verdicts"], refusal))
+    return F.when(has_room(state["load"]), accepted).otherwise(refused)
+
+
+def _queue_state(settled: Column, load: Column, verdicts: Column) -> Column:
+    return F.struct(settled.alias("settled"), load.alias("load"), verdicts.alias("verdicts"))
 
 
 def _weekly_loads(trial: DataFrame) -> DataFrame:

@@ -28,7 +28,7 @@ from availcast.functions import measures
 from availcast.functions.arithmetic import clamp
 from availcast.operators.asking_prices import PRICE_STEP, AskingPrices, Trial
 from availcast.operators.deals import active_weeks, as_cells, weekly_need
-from availcast.operators.skew import running_totals
+from availcast.operators.skew import lookup, running_totals
 from availcast.policy import CELL
 from availcast.session import materialize, run_together
 
@@ -50,7 +50,7 @@ def yield_optimal_allocation(
     An audience offers its buffered average weekly supply, and a deal takes at most its weekly need.
     """
     horizon = [first_week + timedelta(weeks=ahead) for ahead in range(weeks)]
-    capacity = (
+    capacity = materialize(
         cell_supply.dropna(subset=CELL)
         .groupBy(*CELL)
         .agg((F.avg("avail") * float(1 - buffer)).alias("capacity"))
@@ -65,7 +65,11 @@ def yield_optimal_allocation(
         F.col("agreed_cpm_inr").cast("double").alias("price"),
         weekly_need().alias("volume"),
     )
-    market = materialize(_market(capacity, bids))
+    # Bids on a device without supply win nothing, and each misspelt one would add to the totals.
+    devices = capacity.select("device_type", F.lit(True).alias("is_supplied")).distinct()
+    can_win = F.col("device_type").isNull() | F.col("is_supplied")
+    contenders = lookup(bids, devices, ["device_type"]).where(can_win)
+    market = materialize(_market(capacity, contenders))
     offers = _offers(_auction(market, _best_mix(market, horizon)))
     return _deal_out(bids, offers)
 
