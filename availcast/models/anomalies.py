@@ -1,16 +1,16 @@
 """Finding placements' weeks that neither the IVT rules nor the calendar explain.
 
-Only valid rows are looked at, and each audience is compared with its own usual values. So a week
-is not unusual merely because the rules removed some rows, or because an audience came or went.
+Each audience is compared with its own usual values, so a week is not unusual merely because one
+came or went for good. An audience that is missing in the middle of its run has lost its supply,
+while one whose row the rules removed is only unknown.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from availcast import policy
-from availcast.functions import measures
 from availcast.functions.arithmetic import ratio
-from availcast.functions.dates import week_number
+from availcast.functions.dates import mondays, week_number
 from availcast.operators.planning import with_unit_terms
 from availcast.operators.skew import lookup
 from availcast.policy import SERIES
@@ -19,6 +19,12 @@ from availcast.session import materialize
 SIGNALS = ("supply", "price", "ctr", "velocity")
 ALERT_SCORE = 5.0
 
+# The signals that are means over a week's rows, with their log columns.
+_RATES = {"price": "cpm_inr", "ctr": "ctr_simulated", "velocity": "imp_velocity_per_hr"}
+
+# The network's monthly cycle counts as much as so many cycles of a placement's own.
+_PRIOR_CYCLES = 2
+
 # A week is compared with the median of the weeks up to this far on either side.
 _NEIGHBOUR_WEEKS = 6
 
@@ -33,16 +39,16 @@ _LOG_OFFSET = 0.01
 
 
 def anomaly_scores(
-    valid: DataFrame, ad_units: DataFrame, calendar: DataFrame, alert_score: float = ALERT_SCORE
+    flagged: DataFrame, ad_units: DataFrame, calendar: DataFrame, alert_score: float = ALERT_SCORE
 ) -> DataFrame:
     """Per placement and week, a signed robust z-score for each signal, and the largest of them.
 
-    Events, slow drift and the monthly cycle are taken out first. A placement with less than two
-    seasons of history has no scores.
+    Events, slow drift and the monthly cycle are taken out first. Every week from a placement's
+    first to its last has a row. The less history it has, the more it is judged by the network's.
     """
     weeks = materialize(
-        with_unit_terms(_departures(valid), ad_units, calendar).select(
-            "ad_unit", "week_start", "week_factor", "audiences", *SIGNALS
+        with_unit_terms(_departures(flagged), ad_units, calendar).select(
+            "ad_unit", "week_start", "week_factor", "audiences", "gap", *SIGNALS
         )
     )
     scored = _standardise(materialize(_without_rhythm(_without_events(weeks))))
@@ -54,34 +60,74 @@ def anomaly_scores(
         *(F.col(name).alias(f"{name}_score") for name in SIGNALS),
         size.alias("anomaly_score"),
         F.when(size > 0, F.col("largest.signal")).alias("main_signal"),
-        F.coalesce(size >= alert_score, F.lit(False)).alias("is_anomaly"),
+        (size >= alert_score).alias("is_anomaly"),
     )
 
 
-def _departures(valid: DataFrame) -> DataFrame:
-    """Per placement and week, the log of each signal against its audiences' usual values.
+def _audience_weeks(flagged: DataFrame) -> DataFrame:
+    """Each series' logged weeks, with every signal as a multiple of its usual value.
 
-    Audiences count by their usual supply; ``audiences`` is how many equal ones they amount to.
+    A top-up adds to the supply and counts by its size, and a redelivery counts once. With an
+    invalid row, the rest may be a mere top-up, so the week's signals are unknown.
     """
-    sources = ("impressions_available", "cpm_inr", "ctr_simulated", "imp_velocity_per_hr")
-    levels = valid.groupBy(*SERIES, "week_start").agg(
-        *(measures.mean(source).alias(name) for name, source in zip(SIGNALS, sources, strict=True))
+    supply = F.col("impressions_available")
+    rows = flagged.select("log_id", *SERIES, "week_start", "is_ivt_flag", supply, *_RATES.values())
+    size = F.coalesce(supply, F.lit(0)) + 1.0
+    figures = {"supply": F.sum(supply)} | {
+        name: _weighted_mean(F.col(source), size) for name, source in _RATES.items()
+    }
+    levels = (
+        rows.distinct()
+        .groupBy(*SERIES, "week_start")
+        .agg(*(F.when(F.max("is_ivt_flag") == 0, figures[name]).alias(name) for name in SIGNALS))
+    )
+    own = Window.partitionBy(*SERIES)
+    return levels.select(
+        "ad_unit",
+        "week_start",
+        F.lead("week_start").over(own.orderBy("week_start")).alias("next_logged"),
+        (F.coalesce(F.avg("supply").over(own), F.lit(0.0)) + 1).alias("weight"),
+        *(ratio(name, F.avg(name).over(own)).alias(name) for name in SIGNALS),
     )
-    own, weight = Window.partitionBy(*SERIES), F.col("weight")
 
-    def departure(name: str) -> Column:
-        relative = F.col(name)
-        mean = ratio(F.sum(weight * relative), F.sum(F.when(relative.isNotNull(), weight)))
-        return F.log(mean + _LOG_OFFSET).alias(name)
 
-    return (
-        levels.withColumn("weight", F.coalesce(F.avg("supply").over(own), F.lit(0.0)) + 1)
-        .withColumns({name: ratio(name, F.avg(name).over(own)) for name in SIGNALS})
+def _departures(flagged: DataFrame) -> DataFrame:
+    """Per placement and week, the log of each signal against its logged audiences' usual values.
+
+    Audiences count by their usual supply; ``audiences`` is how many equal ones they amount to.
+    ``gap`` is the log of the share that was logged at all.
+    """
+    weight, is_logged = F.col("weight"), F.col("is_logged")
+    weeks = (
+        _with_skipped_weeks(_audience_weeks(flagged))
         .groupBy("ad_unit", "week_start")
-        .agg((F.sum(weight) ** 2 / F.sum(weight**2)).alias("audiences"), *map(departure, SIGNALS))
+        .agg(
+            (F.sum(weight) ** 2 / F.sum(weight**2)).alias("audiences"),
+            _weighted_mean(is_logged.cast("int"), weight).alias("logged"),
+            *(F.log(_weighted_mean(F.col(s), weight) + _LOG_OFFSET).alias(s) for s in SIGNALS),
+        )
+    )
+    next_logged = F.lead("week_start").over(Window.partitionBy("ad_unit").orderBy("week_start"))
+    logged = F.when(is_logged, F.col("logged")).otherwise(0.0)
+    return _with_skipped_weeks(weeks.withColumn("next_logged", next_logged)).withColumn(
+        "gap", F.log((logged + _LOG_OFFSET) / (1 + _LOG_OFFSET))
     )
 
 
+def _with_skipped_weeks(weeks: DataFrame) -> DataFrame:
+    """Repeat each row, without signals and not ``is_logged``, up to its ``next_logged`` week."""
+    covered = mondays("week_start", F.coalesce(F.date_sub("next_logged", 7), "week_start"))
+    is_logged = F.col("week") == F.col("week_start")
+    signals = {name: F.when(is_logged, F.col(name)) for name in SIGNALS}
+    return weeks.withColumn("week", F.explode(covered)).withColumns(
+        {**signals, "is_logged": is_logged, "week_start": F.col("week")}
+    )
+
+
+def _weighted_mean(value: Column, weight: Column) -> Column:
+    return ratio(F.sum(weight * value), F.sum(F.when(value.isNotNull(), weight)))
+
+
 def _without_events(weeks: DataFrame) -> DataFrame:
     """Remove as much of each calendar factor as really shows in each signal, network-wide."""
     expected = F.log("week_factor")
@@ -92,17 +138,34 @@ def _without_events(weeks: DataFrame) -> DataFrame:
 
 
 def _without_rhythm(weeks: DataFrame) -> DataFrame:
-    """Subtract the median of the same week of the cycle, and then that of the nearby weeks."""
+    """Subtract the network's cycle, the placement's own, and the median of the nearby weeks.
+
+    Missing audiences are no rhythm, so their gap is added to the supply only afterwards.
+    """
     week_no = week_number("week_start")
+    weeks = weeks.withColumn("phase", F.pmod(week_no, F.lit(policy.SEASON_WEEKS)))
+    medians = (F.percentile_approx(name, 0.5).alias(f"{name}_cycle") for name in SIGNALS)
+    # The cycle has a row for each week of a season.
+    cycle = F.broadcast(weeks.groupBy("phase").agg(*medians))
+    same_phase = Window.partitionBy("ad_unit", "phase")
     unit = Window.partitionBy("ad_unit")
     nearby = unit.orderBy(week_no).rangeBetween(-_NEIGHBOUR_WEEKS, _NEIGHBOUR_WEEKS)
-    same_phase = Window.partitionBy("ad_unit", F.pmod(week_no, F.lit(policy.SEASON_WEEKS)))
-    weeks = weeks.repartition("ad_unit")
-    for peers in (same_phase, nearby):
-        weeks = weeks.withColumns(
-            {name: F.col(name) - F.percentile(name, 0.5).over(peers) for name in SIGNALS}
-        )
-    return weeks.select("ad_unit", "week_start", "audiences", *SIGNALS)
+
+    def own_cycle(name: str) -> Column:
+        seen = F.collect_list(name).over(same_phase)
+        values = F.sort_array(F.concat(seen, F.lit([0.0] * _PRIOR_CYCLES)))
+        middle = F.ceil(F.size(values) / 2).cast("int")
+        return (F.element_at(values, middle) + F.element_at(values, -middle)) / 2
+
+    return (
+        weeks.join(cycle, "phase")
+        .withColumns({name: F.col(name) - F.col(f"{name}_cycle") for name in SIGNALS})
+        .repartition("ad_unit")
+        .withColumns({name: F.col(name) - own_cycle(name) for name in SIGNALS})
+        .withColumns({name: F.col(name) - F.percentile(name, 0.5).over(nearby) for name in SIGNALS})
+        .withColumn("supply", F.coalesce("supply", F.lit(0.0)) + F.col("gap"))
+        .select("ad_unit", "week_start", "audiences", *SIGNALS)
+    )
 
 
 def _standardise(weeks: DataFrame) -> DataFrame:
@@ -122,6 +185,6 @@ def _standardise(weeks: DataFrame) -> DataFrame:
     def score(name: str) -> Column:
         deviation = F.greatest(F.median(sizes[name]).over(unit), F.col(f"{name}_usual"))
         noise = F.greatest(deviation / _MAD_PER_SIGMA, _MIN_NOISE * F.sqrt("audiences"))
-        return F.when(F.count(name).over(unit) >= 2 * policy.SEASON_WEEKS, F.col(name) / noise)
+        return F.col(name) / noise
 
     return lookup(scaled, network, ()).withColumns({name: score(name) for name in SIGNALS})

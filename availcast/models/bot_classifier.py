@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from availcast.models.linear import feature_array, linear_score, training_set
 from availcast.operators.skew import lookup
 from availcast.operators.traffic import flag_ivt, ivt_rate, ivt_rules
-from availcast.session import materialize
+from availcast.session import materialize, materialize_as_table
 
 _SIGNALS = ("ctr_simulated", "imp_velocity_per_hr", "revenue_inr", "impressions_served")
 
@@ -34,7 +34,8 @@ def score_bots(log: DataFrame, audits: DataFrame, test_from: date) -> DataFrame:
     """
     # Copies are dropped by id alone, so that joining the verdicts needs no second shuffle.
     once = log.select("log_id", "week_start", "ad_unit", *_SIGNALS).dropDuplicates(["log_id"])
-    rows = materialize(flag_ivt(once).join(audits.select("log_id", "is_bot"), "log_id", "left"))
+    verdicts = audits.select("log_id", "is_bot")
+    rows = materialize_as_table(flag_ivt(once).join(verdicts, "log_id", "left"))
     split = (
         F.when(F.col("is_bot").isNull(), "unlabelled")
         .when(F.col("week_start") < test_from, "train")

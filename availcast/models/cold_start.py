@@ -19,11 +19,13 @@ from availcast.operators.skew import lookup
 from availcast.policy import SEASON_WEEKS, SERIES
 from availcast.session import materialize
 
-# Who counts as similar, closest first. A group is used if it has enough established series.
-_PEER_GROUPS = {"placement": ("ad_unit",), "format": ("ad_format", "device_type"), "network": ()}
-_MIN_PEERS = 3
+# Who counts as similar, widest first. Each group's figures are drawn toward those of the one
+# before, which counts as much as so many of its own series.
+_PEER_GROUPS = {"network": (), "format": ("ad_format", "device_type"), "placement": ("ad_unit",)}
+_PRIOR_PEERS = 3
 
-_RECENT_WEEKS = 2 * SEASON_WEEKS
+# An established series' week counts half as much for every so many weeks of age.
+_HALF_LIFE_WEEKS = SEASON_WEEKS
 
 
 def cold_start_forecast(
@@ -38,11 +40,12 @@ def cold_start_forecast(
     known = materialize(
         lookup(known.fillna({"n_obs": 0}), ad_units.select("ad_unit", "ad_format"), ["ad_unit"])
     )
-    established = _describe_established(known.where(is_fittable()))
+    established = materialize(_describe_established(known.where(is_fittable())))
 
     young = lookup(known.where(~is_fittable()), _seasonal_shape(established), ())
     for name, keys in _PEER_GROUPS.items():
         young = lookup(young, established.groupBy(*keys).agg(_peer_summary().alias(name)), keys)
+        young = young.withColumns({source: _narrowed(source, name) for source in ("plan", "peers")})
 
     reported = F.coalesce(F.size(_reported("values")), F.lit(0))
     evidence = reported * F.col("prior.spread")
@@ -51,7 +54,7 @@ def cold_start_forecast(
     own = F.coalesce(_level(seasonally_adjusted()), F.lit(0.0))
     prior = F.coalesce("prior.weekly", F.lit(0.0))
     return (
-        young.withColumn("prior", _closest_prior())
+        young.withColumn("prior", _prior())
         .withColumn("own_weight", credibility)
         .withColumn("level", own**own_weight * prior ** (1 - own_weight))
         .withColumn("step", F.explode(F.sequence(F.lit(1), F.lit(horizon))))
@@ -77,64 +80,81 @@ def _level(values: Column | str) -> Column:
 
 
 def _describe_established(series: DataFrame) -> DataFrame:
-    """Add the live series' ``recent`` weeks, their ``level``, and their relative ``noise``."""
-    squares = F.transform(_reported("recent"), lambda value: (value / F.col("level") - 1) ** 2)
+    """Add ``level`` and relative ``noise`` over all reported weeks, newest foremost."""
+
+    def weight(value: Column, week: Column) -> Column:
+        return F.signum(value) * 0.5 ** ((F.col("n_obs") - week) / _HALF_LIFE_WEEKS)
+
+    def weighted_mean(power: int) -> Column:
+        terms = F.zip_with("values", "weights", lambda value, own: value**power * own)
+        return ratio(array_sum(terms), array_sum("weights"))
+
     return (
-        series.withColumn("recent", F.slice("values", -_RECENT_WEEKS, _RECENT_WEEKS))
-        .where(F.array_max("recent") > 0)
-        .withColumn("level", _level("recent"))
-        .withColumn("noise", ratio(array_sum(squares), F.size(squares) - 1))
+        series.where(F.array_max("values") > 0)
+        .withColumn("weights", F.transform("values", weight))
+        .withColumn("level", weighted_mean(1))
+        .withColumn("noise", F.greatest(weighted_mean(2) / F.col("level") ** 2 - 1, F.lit(0.0)))
+        .drop("weights")
     )
 
 
 def _seasonal_shape(established: DataFrame) -> DataFrame:
     """One row with the usual supply of the next weeks against an average one, next week first."""
-    recent = F.col("recent")
-    indices = (
-        F.avg((recent[week] + recent[week + SEASON_WEEKS]) * SEASON_WEEKS / array_sum(recent))
-        for week in range(SEASON_WEEKS)
-    )
-    return established.agg(F.array(*(F.coalesce(i, F.lit(1.0)) for i in indices)).alias("shape"))
+
+    def index(phase: int) -> Column:
+        def is_in_phase(_: Column, week: Column) -> Column:
+            return F.pmod(week - F.col("n_obs"), F.lit(SEASON_WEEKS)) == phase
+
+        own = ratio(_level(F.filter("values", is_in_phase)), _level("values"))
+        return F.coalesce(F.avg(own), F.lit(1.0))
+
+    return established.agg(F.array(*map(index, range(SEASON_WEEKS))).alias("shape"))
 
 
 def _peer_summary() -> Column:
-    """A group's typical attainment of plan and typical level, and how widely each is spread."""
+    """The logarithms of a group's attainments of plan and of its levels, in a few figures each."""
 
     def summary(value: Column) -> Column:
         logarithm = F.log(value)
-        typical = F.exp(F.avg(logarithm))
-        spread = F.var_samp(logarithm) * (1 + ratio(F.lit(1), F.count(logarithm)))
-        figures = F.struct(typical.alias("typical"), spread.alias("spread"))
-        return F.when(F.count(logarithm) >= _MIN_PEERS, figures)
-
-    return F.struct(
-        summary(ratio("level", "planned_weekly")).alias("plan"),
-        summary(F.col("level")).alias("peers"),
-        F.avg("noise").alias("noise"),
-    )
+        return F.struct(
+            F.count(logarithm).alias("peers"),
+            F.avg(logarithm).alias("typical"),
+            F.var_samp(logarithm).alias("spread"),
+            F.avg("noise").alias("noise"),
+        )
+
+    attainment = summary(ratio("level", "planned_weekly"))
+    return F.struct(attainment.alias("plan"), summary(F.col("level")).alias("peers"))
+
+
+def _narrowed(source: str, group: str) -> Column:
+    """The figures so far, moved toward a closer group's by how many series that has."""
+    own = F.col(f"{group}.{source}").withField("group", F.lit(group))
+    if not _PEER_GROUPS[group]:
+        return own
+    wider, own_share = F.col(source), own["peers"] / (own["peers"] + _PRIOR_PEERS)
+    blended = own
+    for figure in ("typical", "spread", "noise"):
+        moved = wider[figure] + own_share * (own[figure] - wider[figure])
+        blended = blended.withField(figure, F.coalesce(moved, wider[figure]))
+    return F.when(own["peers"] > 0, blended).otherwise(wider)
 
 
-def _closest_prior() -> Column:
-    """The plan corrected by the closest peers, else the bare plan, else the peers' own level."""
+def _prior() -> Column:
+    """The plan corrected by its peers, else the bare plan, else the peers' own level."""
 
-    def prior(basis: str, weekly: Column, spread: Column, noise: Column) -> Column:
-        figures = {"basis": F.lit(basis), "weekly": weekly, "spread": spread, "noise": noise}
+    def prior(basis: Column, weekly: Column, spread: Column, noise: Column) -> Column:
+        figures = {"basis": basis, "weekly": weekly, "spread": spread, "noise": noise}
         return F.when(weekly > 0, F.struct(*(f.alias(name) for name, f in figures.items())))
 
-    def from_peers(source: str, scale: Column) -> list[Column]:
-        return [
-            prior(
-                f"{source}_by_{group}",
-                scale * F.col(f"{group}.{source}.typical"),
-                F.col(f"{group}.{source}.spread"),
-                F.col(f"{group}.noise"),
-            )
-            for group in _PEER_GROUPS
-        ]
+    def from_peers(source: str, scale: Column) -> Column:
+        figures = F.col(source)
+        basis = F.concat(F.lit(f"{source}_by_"), figures["group"])
+        return prior(basis, scale * F.exp(figures["typical"]), figures["spread"], figures["noise"])
 
     plan, unknown = F.col("planned_weekly").cast("double"), F.lit(None).cast("double")
     return F.coalesce(
-        *from_peers("plan", plan),
-        prior("plan", plan, unknown, unknown),
-        *from_peers("peers", F.lit(1.0)),
+        from_peers("plan", plan),
+        prior(F.lit("plan"), plan, unknown, unknown),
+        from_peers("peers", F.lit(1.0)),
     )

@@ -2,8 +2,8 @@
 
 Demand is a straight line through a series' usual price and sell-through. Its elasticity is learned
 from how the two moved together from week to week, and is shrunk toward the placement's, and that
-toward the ad format's. The weekly log knows no days, so the request trace tells how the usual price
-and sell-through differ at weekends.
+toward the ad format's. The weekly log knows no days, so the request trace tells how the usual
+price, the usual sell-through and the elasticity differ between weekdays and weekends.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -11,9 +11,8 @@ from pyspark.sql import functions as F
 
 from availcast import policy
 from availcast.functions.arithmetic import clamp, ratio
-from availcast.functions.dates import is_weekend, utc_date
 from availcast.operators.elasticity import price_points
-from availcast.operators.requests import each_request_once
+from availcast.operators.requests import daily_price_points
 from availcast.operators.skew import lookup
 from availcast.policy import SERIES
 from availcast.session import materialize
@@ -22,6 +21,7 @@ from availcast.session import materialize
 _PRIOR_EVIDENCE = 0.25
 
 # The network's weekday and weekend pattern counts as much as this many of a placement's requests.
+# A day with so many counts half toward a slope, since a few requests' mean price is mostly noise.
 _PRIOR_REQUESTS = 100
 
 
@@ -33,13 +33,17 @@ def optimal_floor_prices(
 ) -> DataFrame:
     """Recommend a floor for every series that has sold at a price, and say what it should bring.
 
-    A floor never leaves the range of prices that the placement has tried, where the line is known;
-    ``at_range_edge`` marks those that the line would push further, which call for a price test.
+    The line is known only where prices were tried. So a floor stays within the prices that the
+    placement has fetched, over whole weeks or on this kind of day, and moves no further from the
+    usual price than any of its audiences' did. ``at_range_edge`` marks the floors that the line
+    would push further, which call for a price test.
     """
     days = _demand_lines(valid, ad_units).withColumn("is_weekend", F.explode(F.lit([False, True])))
+    cheapest = F.least("cheapest_week", "cheapest_day")
+    dearest = F.greatest("dearest_week", "dearest_day")
     days = _with_day_pattern(days, requests).withColumns(
         {
-            "current_cpm": F.col("usual_cpm") * F.col("price_index"),
+            "current_cpm": clamp(F.col("usual_cpm") * F.col("price_index"), cheapest, dearest),
             "current_sell_through": clamp(F.col("usual_fill") * F.col("fill_index"), 0.0, max_fill),
         }
     )
@@ -49,7 +53,8 @@ def optimal_floor_prices(
     peak = (elasticity - 1) / (2 * elasticity)
     sold_out = 1 + (ratio(F.lit(max_fill), fill) - 1) / elasticity
     ideal = F.when(elasticity < 0, F.greatest(peak, sold_out)).otherwise(float("inf"))
-    move = clamp(ideal, F.col("lowest_tried"), F.col("highest_tried"))
+    lowest = F.greatest("lowest_tried", cheapest / F.col("current_cpm"))
+    move = clamp(ideal, lowest, F.least("highest_tried", dearest / F.col("current_cpm")))
     expected_fill = clamp(fill * (1 + elasticity * (F.col("move") - 1)), 0.0, max_fill)
     return days.withColumn("move", move).select(
         *SERIES,
@@ -57,7 +62,7 @@ def optimal_floor_prices(
         "current_cpm",
         "current_sell_through",
         "elasticity",
-        (F.col("current_cpm") * F.col("move")).alias("floor_cpm"),
+        clamp(F.col("current_cpm") * F.col("move"), cheapest, dearest).alias("floor_cpm"),
         expected_fill.alias("expected_sell_through"),
         ((ratio(F.col("move") * expected_fill, fill) - 1) * 100).alias("revenue_change_pct"),
         (F.col("move") != ideal).alias("at_range_edge"),
@@ -71,57 +76,40 @@ def _demand_lines(valid: DataFrame, ad_units: DataFrame) -> DataFrame:
     series = points.groupBy(*SERIES).agg(
         F.avg(price).alias("usual_cpm"),
         F.avg(fill).alias("usual_fill"),
-        (F.min(price) / F.avg(price)).alias("lowest"),
-        (F.max(price) / F.avg(price)).alias("highest"),
+        F.min(price).alias("lowest"),
+        F.max(price).alias("highest"),
         (F.regr_sxx(fill, price) / F.avg(price) ** 2).alias("evidence"),
         (F.regr_sxy(fill, price) / (F.avg(price) * F.avg(fill))).alias("response"),
     )
     series = materialize(lookup(series, ad_units.select("ad_unit", "ad_format"), ["ad_unit"]))
 
-    def shrunk(response: Column, evidence: Column, prior: Column) -> Column:
-        return (response + prior * _PRIOR_EVIDENCE) / (evidence + _PRIOR_EVIDENCE)
-
     pooled = (F.sum("response"), F.sum("evidence"))
     network = F.coalesce(series.agg(ratio(*pooled)).scalar(), F.lit(0.0))
     formats = series.groupBy("ad_format").agg(ratio(*pooled).alias("format_elasticity"))
     units = series.groupBy("ad_unit", "ad_format").agg(
         *(F.sum(name).alias(name) for name in ("response", "evidence")),
-        F.min("lowest").alias("lowest_tried"),
-        F.max("highest").alias("highest_tried"),
+        F.min("lowest").alias("cheapest_week"),
+        F.max("highest").alias("dearest_week"),
+        F.min(F.col("lowest") / F.col("usual_cpm")).alias("lowest_tried"),
+        F.max(F.col("highest") / F.col("usual_cpm")).alias("highest_tried"),
     )
     own = (F.col("response"), F.col("evidence"))
     units = lookup(units, formats, ["ad_format"]).select(
         "ad_unit",
+        "cheapest_week",
+        "dearest_week",
         "lowest_tried",
         "highest_tried",
-        shrunk(*own, F.coalesce("format_elasticity", network)).alias("unit_elasticity"),
+        _shrunk(*own, F.coalesce("format_elasticity", network)).alias("unit_elasticity"),
     )
-    # A dearer price does not sell more; where it seems to, demand moved and the price followed.
-    elasticity = F.least(shrunk(*own, F.col("unit_elasticity")), F.lit(0.0))
+    elasticity = _shrunk(*own, F.col("unit_elasticity"))
     return lookup(series, units, ["ad_unit"]).withColumn("elasticity", elasticity)
 
 
 def _with_day_pattern(days: DataFrame, requests: DataFrame) -> DataFrame:
-    """Add ``price_index`` and ``fill_index``: this kind of day against the whole week."""
-    keys = ["ad_unit", "is_weekend"]
-    paid = F.when(F.col("is_served") & (F.col("cpm_inr") > 0), F.col("cpm_inr"))
-    week = Window.partitionBy("ad_unit")
-
-    def index(part: Column, whole: Column) -> Column:
-        return ratio(ratio(part, whole), ratio(F.sum(part).over(week), F.sum(whole).over(week)))
-
-    units = materialize(
-        each_request_once(requests, "ad_unit", "is_served", "cpm_inr")
-        .withColumn("is_weekend", is_weekend(utc_date("requested_at")))
-        .groupBy(*keys)
-        .agg(
-            F.count("*").alias("requests"),
-            index(F.sum(paid), F.count(paid)).alias("price_index"),
-            index(F.count_if("is_served"), F.count("*")).alias("fill_index"),
-        )
-        .dropna()
-    )
-    indices, weight = ("price_index", "fill_index"), F.col("requests")
+    """Add ``price_index`` and ``fill_index`` against the whole week, and adjust ``elasticity``."""
+    keys, units = ["ad_unit", "is_weekend"], materialize(_kinds_of_day(requests))
+    indices, weight = ("price_index", "fill_index"), F.col("all_requests")
     network = units.groupBy("is_weekend").agg(
         *((F.sum(weight * F.col(name)) / F.sum(weight)).alias(f"usual_{name}") for name in indices)
     )
@@ -133,4 +121,44 @@ def _with_day_pattern(days: DataFrame, requests: DataFrame) -> DataFrame:
 
     # Grouped by a boolean, the network's pattern has at most two rows.
     patterned = lookup(days, units, keys).join(F.broadcast(network), "is_weekend", "left")
-    return patterned.withColumns({name: blended(name) for name in indices})
+    weekly = F.col("elasticity")
+    daily = F.coalesce(_shrunk(F.col("day_response"), F.col("day_evidence"), weekly), weekly)
+    # A dearer price does not sell more; where it seems to, demand moved and the price followed.
+    elasticity = F.least(daily, F.lit(0.0))
+    return patterned.withColumns({"elasticity": elasticity} | {i: blended(i) for i in indices})
+
+
+def _kinds_of_day(requests: DataFrame) -> DataFrame:
+    """Per placement and kind of day, what its days' mean prices and fills say about demand."""
+    n, fill = F.col("requests"), F.col("sell_through_pct") / 100
+    price = F.when(F.col("cpm") > 0, F.col("cpm"))
+    weight = F.when(price.isNotNull(), n / (n + _PRIOR_REQUESTS))
+    week = Window.partitionBy("ad_unit")
+
+    def index(part: Column, whole: Column) -> Column:
+        return ratio(ratio(part, whole), ratio(F.sum(part).over(week), F.sum(whole).over(week)))
+
+    def moves_with_price(value: Column) -> Column:
+        """The weighted sum of the products of both relative deviations."""
+        total = F.sum(weight)
+        means = F.sum(weight * price) / total * F.sum(weight * value) / total
+        return F.sum(weight * price * value) / means - total
+
+    return (
+        daily_price_points(requests)
+        .groupBy("ad_unit", "is_weekend")
+        .agg(
+            F.sum(n).alias("all_requests"),
+            index(F.sum(n * fill * price), F.sum(n * fill * F.signum(price))).alias("price_index"),
+            index(F.sum(n * fill), F.sum(n)).alias("fill_index"),
+            F.min(price).alias("cheapest_day"),
+            F.max(price).alias("dearest_day"),
+            moves_with_price(price).alias("day_evidence"),
+            moves_with_price(fill).alias("day_response"),
+        )
+        .dropna()
+    )
+
+
+def _shrunk(response: Column, evidence: Column, prior: Column) -> Column:
+    return (response + prior * _PRIOR_EVIDENCE) / (evidence + _PRIOR_EVIDENCE)

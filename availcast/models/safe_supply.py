@@ -1,6 +1,6 @@
 """The supply that can be promised with a given confidence, learned in place of a flat buffer.
 
-Forecasts are made again from recent past weeks, and their outcomes, as a fraction of the forecast,
+Forecasts are made again from every past week, and their outcomes, as a fraction of the forecast,
 are pooled over series of similar size. A low quantile of that fraction is what is safe.
 """
 
@@ -15,11 +15,11 @@ from availcast.models.seasonal_level import fit_seasonal_level
 from availcast.operators.skew import lookup
 from availcast.session import materialize
 
-# Errors are learned from forecasts made in each of this many most recent weeks.
-_CALIBRATION_WEEKS = 13
+# A past forecast counts half as much for every so many weeks of age.
+_HALF_LIFE_WEEKS = 26
 
-# A class with fewer past forecasts uses the fraction learned from all classes.
-_MIN_OUTCOMES = 200
+# The fraction learned from all classes counts as much as this many outcomes of a class's own.
+_PRIOR_OUTCOMES = 200
 
 
 def safe_supply(
@@ -34,15 +34,17 @@ def safe_supply(
     overall = fractions.where(F.col("size_class").isNull()).select("fraction").scalar()
     classed = fit_seasonal_level(series, horizon).withColumn("size_class", _size_class())
     step = F.col("ahead") + 1
+    own_share = F.col("outcomes") / (F.col("outcomes") + _PRIOR_OUTCOMES)
+    fraction = F.coalesce(overall + own_share * (F.col("fraction") - overall), overall, F.lit(0.0))
     return (
-        lookup(classed, fractions.where(F.col("outcomes") >= _MIN_OUTCOMES), ["size_class"])
+        lookup(classed, fractions, ["size_class"])
         .select("*", F.posexplode_outer("forecasts").alias("ahead", "forecast"))
         .select(
             *keep,
             step.alias("step"),
             add_weeks("last_week", step).alias("week_start"),
             "forecast",
-            (F.col("forecast") * F.coalesce("fraction", overall, F.lit(0.0))).alias("safe_supply"),
+            (F.col("forecast") * fraction).alias("safe_supply"),
         )
     )
 
@@ -51,9 +53,10 @@ def _safe_fractions(series: DataFrame, risk: float, horizon: int) -> DataFrame:
     """The ``risk`` quantile of outcome over forecast, per size class and overall."""
     origin = F.col("n_obs") - F.col("weeks_back")
     replays = (
-        series.withColumn("weeks_back", F.explode(F.sequence(F.lit(1), F.lit(_CALIBRATION_WEEKS))))
+        series.withColumn("weeks_back", F.explode(F.sequence(F.lit(1), F.col("n_obs"))))
         .where(origin >= policy.SEASON_WEEKS)
         .select(
+            "weeks_back",
             origin.alias("n_obs"),
             F.slice("values", 1, origin).alias("values"),
             F.slice("values", origin + 1, horizon).alias("outcomes"),
@@ -63,15 +66,16 @@ def _safe_fractions(series: DataFrame, risk: float, horizon: int) -> DataFrame:
     # Whole percentages up to 200 keep the exact quantile's state small. The root of the forecast
     # as weight is a compromise between counting broken promises and counting impressions.
     fraction = F.least(F.rint(F.col("outcome") / F.col("forecast") * 100) / 100, F.lit(2.0))
+    weight = F.ceil(F.sqrt("forecast") * 0.5 ** (F.col("weeks_back") / _HALF_LIFE_WEEKS))
     return (
         fit_seasonal_level(replays, horizon)
         .withColumn("size_class", _size_class())
-        .select("size_class", pairs)
+        .select("size_class", "weeks_back", pairs)
         .where(F.col("outcome").isNotNull() & (F.col("forecast") > 0))
         .rollup("size_class")
         .agg(
             F.count("*").alias("outcomes"),
-            F.percentile(fraction, risk, F.ceil(F.sqrt("forecast"))).alias("fraction"),
+            F.percentile(fraction, risk, weight).alias("fraction"),
         )
     )
 

@@ -17,7 +17,7 @@ from availcast.functions.arithmetic import clamp, ratio
 from availcast.models.linear import feature_array, linear_score, training_set
 from availcast.operators.planning import is_lull, with_unit_terms
 from availcast.operators.skew import lookup
-from availcast.session import materialize
+from availcast.session import materialize, materialize_as_table
 
 # Rows are alike if they share these traits, and their markup to within the step.
 _TRAITS = ("device_type", "ad_format", "base_fill_rate", "week_factor", "is_lull")
@@ -40,7 +40,7 @@ def predict_sell_through(
         "log_id", "week_start", "ad_unit", "device_type", "cpm_inr", "sell_through_rate"
     )
     markup = F.coalesce(F.log(ratio("cpm_inr", "base_cpm_inr")), F.lit(0.0))
-    rows = materialize(
+    rows = materialize_as_table(
         with_unit_terms(reported.distinct(), ad_units, calendar)
         .withColumn("is_lull", is_lull())
         .select(

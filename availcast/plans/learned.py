@@ -13,7 +13,7 @@ from availcast.models.safe_supply import safe_supply
 from availcast.models.sell_through_model import predict_sell_through
 from availcast.models.series import hold_out
 from availcast.operators.planning import planned_weekly_supply
-from availcast.plans.common import capacity_split, supply_series, valid_log
+from availcast.plans.common import capacity_split, flagged_log, supply_series, valid_log
 from availcast.policy import CAMPAIGN_START, CELL, HORIZON_WEEKS, SERIES
 from availcast.session import materialize
 from availcast.sources.inputs import AD_UNITS, AUDITS, CALENDAR, LOG, REQUESTS
@@ -64,7 +64,7 @@ def sell_through_model(spark: SparkSession, input_dir: str) -> DataFrame:
 def traffic_anomaly_scores(spark: SparkSession, input_dir: str) -> DataFrame:
     """How unusual each placement's weeks were in supply, price, click rate and velocity."""
     return anomaly_scores(
-        valid_log(spark, input_dir),
+        flagged_log(spark, input_dir),
         AD_UNITS.read(spark, input_dir),
         CALENDAR.read(spark, input_dir),
     )

@@ -1,5 +1,6 @@
 """The learned models beat their simple rivals on held-out data, and never see that data."""
 
+import itertools
 import random
 from collections import Counter
 
@@ -16,6 +17,7 @@ from availcast.models.reconciliation import reconciled_cell_forecasts
 from availcast.models.seasonal_level import fit_seasonal_level
 from availcast.models.series import hold_out
 from availcast.operators.planning import planned_weekly_supply
+from availcast.operators.traffic import flag_ivt
 from availcast.plans import common, learned
 from availcast.policy import CELL, SERIES
 from availcast.sources.inputs import AD_UNITS, AUDITS, CALENDAR, LOG, REQUESTS
@@ -196,13 +198,66 @@ def test_anomalies_are_found_and_events_and_departures_are_not(spark):
                     row[column] *= factor
                 log.append(row | {"impressions_available": int(row["impressions_available"])})
     scores = anomaly_scores(
-        frame(spark, LOG, [*log, log_row(ad_unit="new")]),
+        flag_ivt(frame(spark, LOG, [*log, log_row(ad_unit="new")])),
         frame(spark, AD_UNITS, list(map(ad_unit, units))),
         frame(spark, CALENDAR, [event(1, week(5), 2)]),
     )
     found = {(r.ad_unit, r.week_start): r.main_signal for r in scores.where("is_anomaly").collect()}
     assert found == {(unit, week(at)): signal for (unit, at), (signal, _, _) in faults.items()}
-    assert scores.where("ad_unit = 'new'").first().anomaly_score is None
+    assert scores.where("ad_unit = 'new'").first().anomaly_score == 0
+
+
+def test_lost_supply_is_flagged_and_top_ups_and_invalid_rows_are_not(spark):
+    chance, ids = random.Random(6), itertools.count()
+
+    def row(unit, at, device, supply, **changes):
+        noisy = int(supply * chance.uniform(0.95, 1.05))
+        place = {"ad_unit": unit, "week_start": week(at), "device_type": device}
+        return log_row(next(ids), impressions_available=noisy, **place, **changes)
+
+    units = ["outage", "main_lost", "topped_up", "bots", "bots_topped_up", "repeated", "young"]
+    log = {
+        (unit, at, device): row(unit, at, device, supply)
+        for unit in units
+        for at in (range(7, 12) if unit == "young" else range(20))
+        for device, supply in (("mobile", 99_000), ("tv", 1000))
+    }
+    del log["outage", 9, "mobile"], log["outage", 9, "tv"], log["main_lost", 9, "mobile"]
+    log["young", 9, "mobile"]["impressions_available"] //= 3
+    for unit in ("bots", "bots_topped_up"):
+        log[unit, 9, "mobile"]["ctr_simulated"] = 0.9
+    extra = [row(unit, 9, "mobile", 1000, cpm_inr=20) for unit in ("topped_up", "bots_topped_up")]
+    flagged = flag_ivt(frame(spark, LOG, [*log.values(), *extra, log["repeated", 9, "mobile"]]))
+    scores = anomaly_scores(flagged, frame(spark, AD_UNITS, []), frame(spark, CALENDAR, []))
+    assert scores.dropna(subset="anomaly_score").count() == 6 * 20 + 5
+    alerts = keyed(scores.where("is_anomaly"), "ad_unit", "week_start", "main_signal")
+    assert alerts == dict.fromkeys(["outage", "main_lost", "young"], (week(9), "supply"))
+
+
+def test_weekdays_and_weekends_each_reach_their_own_peak(spark):
+    # Revenue peaks at 120 on weekdays and at 85 at weekends; the weekly log suggests 100.
+    day = (F.col("id") / 200).cast("int")
+    price = 70 + day % 61
+    fill = F.when(day % 7 < 5, 0.96 - 0.004 * price).otherwise(1.53 - 0.009 * price)
+    requests = spark.range(1400 * 200).select(
+        F.col("id").alias("request_id"),
+        F.timestamp_seconds(instant(0).timestamp() + day * 86_400).alias("requested_at"),
+        F.lit("banner").alias("ad_unit"),
+        (F.col("id") % 200 < fill * 200).alias("is_served"),
+        price.cast("decimal(18,2)").alias("cpm_inr"),
+    )
+    log = [log_row(cpm_inr=p, sell_through_rate=round(1.2 - 0.006 * p, 4)) for p in range(70, 131)]
+    floors = optimal_floor_prices(frame(spark, LOG, log), requests, frame(spark, AD_UNITS, []))
+    assert keyed(floors, "is_weekend", "floor_cpm") == pytest.approx({False: 120, True: 85}, abs=1)
+
+
+def test_no_floor_lies_outside_its_placements_prices(spark, sample_dir):
+    paid = REQUESTS.read(spark, sample_dir).where("is_served")
+    prices = common.valid_log(spark, sample_dir).unionByName(paid, allowMissingColumns=True)
+    bounds = F.min("cpm_inr").alias("low"), F.max("cpm_inr").alias("high")
+    seen = prices.groupBy("ad_unit").agg(*bounds)
+    floors = learned.floor_price_optimiser(spark, sample_dir).join(seen, "ad_unit").collect()
+    assert floors and all(float(row.low) <= row.floor_cpm <= float(row.high) for row in floors)
 
 
 def test_floors_reach_the_peak_of_a_known_demand_line(spark):
@@ -216,8 +271,8 @@ def test_floors_reach_the_peak_of_a_known_demand_line(spark):
         for unit, fill in demand.items()
         for price in range(90, 151)
     ]
-    saturday = {"requested_at": instant(120), "cpm_inr": 80}
-    requests = [request(1, cpm_inr=120), request(2, **saturday)]
+    monday, saturday = {"cpm_inr": 108}, {"requested_at": instant(120), "cpm_inr": 72}
+    requests = [request(ad_unit=unit, **day) for unit in demand for day in (monday, saturday)]
     floors = optimal_floor_prices(
         frame(spark, LOG, log),
         frame(spark, REQUESTS, requests),
@@ -228,7 +283,7 @@ def test_floors_reach_the_peak_of_a_known_demand_line(spark):
         assert keyed(days, "ad_unit", "floor_cpm", "at_range_edge") == {
             "elastic": (pytest.approx(110 * index), False),
             "sells_out": (pytest.approx(100 * index), False),
-            "rigid": (pytest.approx(150 * index), True),
+            "rigid": (pytest.approx(min(150 * index, 150)), True),
         }
 
 
