@@ -5,13 +5,17 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import fields
+from datetime import UTC, date, datetime
 from decimal import Decimal
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
 from availcast.jobs import (
+    billing,
     cell_forecast,
     charts,
+    deal_history,
     forecast,
     full_run,
     ingest,
@@ -30,24 +34,30 @@ from availcast.plans import (
     pricing,
     traffic,
 )
-from availcast.policy import Assumptions, Smoothing
+from availcast.policy import Assumptions, Campaign, Smoothing
 from availcast.session import build_session
-from availcast.sources.datasets import Dataset
+from availcast.sources.datasets import Dataset, csv_scan
+from availcast.sources.inputs import PROPOSAL
 from availcast.sources.retention import obsolete_folders
 from availcast.streaming import bookings as booking_streams
+from availcast.streaming import pacing
 from availcast.streaming import traffic as traffic_streams
 from availcast.streaming.runner import Pace
 
-_JOBS = (full_run, prepare, forecast, cell_forecast, charts, report, sql_reports, ingest, merges)
-_STREAMS = (traffic_streams, booking_streams)
+_JOBS = (full_run, prepare, forecast, cell_forecast, charts, report, sql_reports, billing)
+_MERGES = (ingest, merges, deal_history)
+_STREAMS = (traffic_streams, booking_streams, pacing)
 _QUERIES = (traffic, performance, audiences, pricing, planning, forecasts, deals, learned)
+_MODULES = (*_JOBS, *_MERGES, *_STREAMS, *_QUERIES)
 
+Commands = dict[str, Callable[..., DataFrame]]
 
-def commands() -> dict[str, Callable[..., DataFrame]]:
+
+def commands(modules: Sequence[ModuleType] = _MODULES) -> Commands:
     """The public functions that turn a session and an input folder into a DataFrame."""
     return {
         name: function
-        for module in (*_JOBS, *_STREAMS, *_QUERIES)
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and function.__module__ == module.__name__
@@ -57,9 +67,10 @@ def commands() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, modules: Sequence[ModuleType] = _MODULES) -> None:
     """Run one command and print the first rows of its result."""
-    given = vars(_parser().parse_args(arguments))
+    offered = commands(modules)
+    given = vars(_parser(offered).parse_args(arguments))
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
     spark = build_session(given.get("master"))
@@ -67,17 +78,19 @@ def main(arguments: Sequence[str] | None = None) -> None:
         for folder in obsolete_folders(spark, given["output"].rstrip("/")):
             print(folder)
     else:
-        _run_command(spark, given)
+        _run_command(spark, offered[given["command"]], given)
 
 
-def _run_command(spark: SparkSession, given: dict) -> None:
-    command = commands()[given["command"]]
+def _run_command(spark: SparkSession, command: Callable[..., DataFrame], given: dict) -> None:
     accepted = inspect.signature(command).parameters
-    options = {
+    if "campaign" in given:
+        given["campaign"] = Campaign(*given["campaign"])
+    if "proposals" in given:
+        given["proposals"] = csv_scan(spark, given["proposals"], PROPOSAL)
+    options = given | {
         "output_dir": given.get("output"),
         "assumptions": _assumptions(given),
         "pace": Pace(**_given_fields(Pace, given)),
-        "stage": given.get("stage"),
         "script_path": given.get("script"),
     }
     result = command(spark, given["input"], **{k: v for k, v in options.items() if k in accepted})
@@ -87,10 +100,10 @@ def _run_command(spark: SparkSession, given: dict) -> None:
     result.show(given["rows"], truncate=40)
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(offered: Commands) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="availcast", description=__doc__)
     choices = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
-    for name, command in commands().items():
+    for name, command in offered.items():
         text = inspect.getdoc(command)
         summary = text.splitlines()[0].replace("%", "%%")
         choice = choices.add_parser(
@@ -118,6 +131,14 @@ def _add_options(add: Callable[..., object], accepted: Sequence[str]) -> None:
         add("--uplift", type=float, nargs="*", help="traffic factor for each forecast week")
         add("--buffer", type=_fraction, help="fraction of supply that is never promised")
         add("--floor-quantile", type=float, help="quantile of weekly prices that sets the floor")
+    if "assumptions" in accepted or "campaign" in accepted:
+        add("--campaign", type=date.fromisoformat, nargs=2, metavar=("FIRST_DAY", "LAST_DAY"))
+    if "proposals" in accepted:
+        add("--proposals", help=f"CSV file with the columns {', '.join(PROPOSAL.names)}")
+    if "compact" in accepted:
+        add("--compact", action="store_true", help="fold all changes into the stored table")
+    if "as_of" in accepted:
+        add("--as-of", type=_instant, help="show the book at this ISO time, in UTC by default")
     if "pace" in accepted:
         add("--files-per-batch", type=int)
         add("--interval", help='keep running, with a batch every e.g. "1 minute"')
@@ -133,6 +154,11 @@ def _fraction(text: str) -> Decimal:
     return Decimal(text)
 
 
+def _instant(text: str) -> datetime:
+    instant = datetime.fromisoformat(text)
+    return instant if instant.tzinfo else instant.replace(tzinfo=UTC)
+
+
 def _given_fields(settings: type, given: dict) -> dict:
     return {field.name: given[field.name] for field in fields(settings) if field.name in given}
 

@@ -1,7 +1,16 @@
 """What the jobs return, restated in DuckDB SQL, where it does not rest on an estimated fit."""
 
 from availcast.plans.audiences_sql import SEGMENTS
-from availcast.plans.common_sql import AVAILABLE, CELL, FLAGGED, SERVED, divided, history
+from availcast.plans.common_sql import (
+    AVAILABLE,
+    CELL,
+    DEAL_WEEKS,
+    DELIVERED,
+    FLAGGED,
+    SERVED,
+    divided,
+    history,
+)
 
 _FORECASTS = "(SELECT coalesce(max(week_start) - min(week_start) >= 49, false)::INT FROM valid)"
 
@@ -118,3 +127,47 @@ weekly AS (
 SELECT *, ((ctr_simulated > 0.35 OR imp_velocity_per_hr > 400
             OR (revenue_inr = 0 AND impressions_served > 0)) IS TRUE)::INT AS is_ivt_flag
 FROM weekly"""
+
+FORECAST_TAB_CHARGES = f"""
+WITH {FLAGGED}, {DEAL_WEEKS},
+weeks AS (
+    SELECT (SELECT max(week_start) FROM valid) + 7 * unnest([1, 2, 3, 4, 5, 6]) AS week_start
+    WHERE {_FORECASTS} = 1),
+charged AS (FROM active JOIN weeks USING (week_start))
+SELECT week_start, rfp_id,
+       CASE WHEN flight_days IS NULL THEN 0 ELSE committed_impressions // 6 END AS weekly_charge,
+       (coalesce(sum(committed_impressions) OVER (PARTITION BY week_start), 0) // 6)::BIGINT
+           AS total_committed
+FROM (FROM weeks, (SELECT DISTINCT rfp_id FROM charged))
+LEFT JOIN charged USING (week_start, rfp_id)"""
+
+DEAL_INVOICES = f"""
+WITH {FLAGGED}, {DELIVERED},
+months AS (
+    SELECT rfp_id, date_trunc('month', week_start)::DATE AS month_start,
+           sum(coalesce(impressions_delivered, 0))::BIGINT AS total,
+           sum(coalesce(impressions_delivered, 0) * is_ivt_flag)::BIGINT AS invalid
+    FROM traced WHERE is_ivt_flag IS NOT NULL GROUP BY ALL),
+billed AS (
+    SELECT *, (least(so_far, committed_impressions)
+               - least(so_far - total + invalid, committed_impressions))::BIGINT AS billable,
+           billable * (agreed_cpm_inr * 100)::HUGEINT AS millipaise
+    FROM (SELECT *, sum(total - invalid) OVER (PARTITION BY rfp_id ORDER BY month_start) AS so_far
+          FROM months)
+    JOIN rfp_commitments USING (rfp_id))
+SELECT rfp_id, month_start, total AS delivered, invalid AS invalid_impressions, billable,
+       total - invalid - billable AS over_delivered,
+       (((millipaise + 499 + millipaise // 1000 % 2) // 1000)::DECIMAL(28, 0) * 0.01)
+           ::DECIMAL(28, 2) AS amount_inr
+FROM billed"""
+
+DEAL_VERSION_HISTORY = """
+WITH versions AS (
+    SELECT *, lead(valid_from) OVER in_turn AS valid_to, row_number() OVER in_turn AS place
+    FROM (SELECT *, booked_at AS valid_from FROM rfp_commitments
+          UNION ALL BY NAME SELECT DISTINCT *, changed_at AS valid_from FROM rfp_changes)
+    WINDOW in_turn AS (PARTITION BY rfp_id ORDER BY changed_at NULLS FIRST, change_id))
+SELECT rfp_id, (row_number() OVER (PARTITION BY rfp_id ORDER BY place))::INT AS version_no,
+       valid_from, valid_to, valid_to IS NULL AS is_current, advertiser, target_segment,
+       target_device, start_date, end_date, committed_impressions, agreed_cpm_inr, deal_type
+FROM versions WHERE is_cancel IS NOT TRUE AND (valid_to > valid_from) IS NOT FALSE"""

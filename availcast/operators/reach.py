@@ -1,13 +1,14 @@
-"""Counting different visitors with HyperLogLog sketches, which merge without the visitors' ids."""
+"""Counting different visitors: exactly, or with HyperLogLog sketches that merge without ids."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from availcast.functions.arithmetic import percent
 from availcast.functions.dates import mondays, utc_date, week_of
 from availcast.operators.deals import as_cells
 from availcast.operators.skew import lookup
 from availcast.policy import CELL
-from availcast.session import materialize
+from availcast.session import materialize, materialize_as_table
 
 # 2^14 registers: at most 16 KB a sketch, for a standard error of 0.8%.
 _SKETCH_BITS = 14
@@ -60,6 +61,36 @@ def deal_reach(requests: DataFrame, deals: DataFrame) -> DataFrame:
     return lookup(clipped, reached, flight).select("rfp_id", "traced_days", "reach").fillna(0)
 
 
+def segment_overlap(requests: DataFrame) -> DataFrame:
+    """For each two segments with a visitor in common, the exact sizes of both, shared and together.
+
+    Segments meet only through a visitor, and those meetings are counted before they are shuffled.
+    """
+    visits = requests.select("visitor_id", "user_segment").dropna()
+    members = materialize_as_table(visits.distinct())
+    sizes = members.groupBy("user_segment").count()
+    first, second = (members.toDF("visitor_id", f"segment_{side}") for side in "ab")
+    pairs = (
+        lookup(first, second, ["visitor_id"], "inner")
+        .where(F.col("segment_a") < F.col("segment_b"))
+        .groupBy("segment_a", "segment_b")
+        .agg(F.count("*").alias("shared_visitors"))
+    )
+    for side in "ab":
+        segment = f"segment_{side}"
+        pairs = lookup(pairs, sizes.toDF(segment, f"visitors_{side}"), [segment])
+    together = F.col("visitors_a") + F.col("visitors_b") - F.col("shared_visitors")
+    return pairs.select(
+        "segment_a",
+        "segment_b",
+        "visitors_a",
+        "visitors_b",
+        "shared_visitors",
+        together.alias("combined_reach"),
+        percent("shared_visitors", together).alias("overlap_pct"),
+    )
+
+
 def _visitor_sketches(requests: DataFrame, *by: Column | str) -> DataFrame:
     identified = requests.dropna(subset=["visitor_id"])
     return identified.groupBy(*by).agg(F.hll_sketch_agg("visitor_id", _SKETCH_BITS).alias("sketch"))

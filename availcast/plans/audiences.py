@@ -55,5 +55,10 @@ def deal_reach_approx(spark: SparkSession, input_dir: str) -> DataFrame:
     return reach.deal_reach(REQUESTS.read(spark, input_dir), DEALS.read(spark, input_dir))
 
 
+def audience_overlap(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The visitors that each two segments share, lest the same people be sold as two audiences."""
+    return reach.segment_overlap(REQUESTS.read(spark, input_dir))
+
+
 def _segments(spark: SparkSession, input_dir: str, by: Sequence[str] = ()) -> DataFrame:
     return segment_analysis(valid_log(spark, input_dir), by).drop("unrounded_cpm")

@@ -109,3 +109,15 @@ LEFT JOIN (SELECT *, make_timestamp(epoch_us(requested_at))::DATE AS day
   ON user_segment = target_segment AND device_type = target_device
  AND day BETWEEN start_date AND end_date
 GROUP BY ALL"""
+
+AUDIENCE_OVERLAP = """
+WITH audiences AS (
+    SELECT user_segment, list(DISTINCT visitor_id) AS visitors FROM ad_requests
+    WHERE user_segment IS NOT NULL AND visitor_id IS NOT NULL GROUP BY ALL)
+SELECT a.user_segment AS segment_a, b.user_segment AS segment_b,
+       len(a.visitors) AS visitors_a, len(b.visitors) AS visitors_b,
+       len(list_intersect(a.visitors, b.visitors)) AS shared_visitors,
+       len(list_distinct(a.visitors || b.visitors)) AS combined_reach,
+       100 * shared_visitors / combined_reach AS overlap_pct
+FROM audiences a
+JOIN audiences b ON a.user_segment < b.user_segment AND list_has_any(a.visitors, b.visitors)"""

@@ -23,6 +23,23 @@ flight_weeks AS (
         FROM rfp_commitments WHERE start_date <= end_date)),
 active AS (SELECT * FROM flight_weeks WHERE flight_days >= 4)"""
 
+DELIVERED = """
+traced AS (
+    SELECT * FROM (SELECT DISTINCT * FROM deal_deliveries)
+    LEFT JOIN (SELECT DISTINCT log_id, week_start, is_ivt_flag FROM flagged) USING (log_id)),
+delivered AS (
+    SELECT d.*, coalesce(on_valid, 0)::BIGINT AS valid_impressions,
+           coalesce(on_invalid, 0)::BIGINT AS invalid_impressions,
+           coalesce(on_none, 0)::BIGINT AS pending_impressions,
+           CASE WHEN start_date <= end_date AND last_day IS NOT NULL
+                THEN committed_impressions * greatest(least(end_date, last_day) - start_date + 1, 0)
+                     // (end_date - start_date + 1) END AS due_impressions
+    FROM (SELECT *, (SELECT max(week_start) + 6 FROM valid) AS last_day FROM rfp_commitments) d
+    LEFT JOIN (SELECT rfp_id, sum(impressions_delivered) FILTER (is_ivt_flag = 0) AS on_valid,
+                      sum(impressions_delivered) FILTER (is_ivt_flag = 1) AS on_invalid,
+                      sum(impressions_delivered) FILTER (is_ivt_flag IS NULL) AS on_none
+               FROM traced GROUP BY ALL) USING (rfp_id))"""
+
 CELL = "user_segment, device_type"
 AVAILABLE = "sum(impressions_available)::BIGINT"
 SERVED = "sum(impressions_served)::BIGINT"

@@ -2,16 +2,33 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from availcast.operators import admission, allocation, booking, deals, traffic, yield_allocation
-from availcast.plans.common import supply, valid_log
-from availcast.policy import CELL
-from availcast.sources.inputs import DEAL_CHANGES, DEALS
+from availcast.operators import (
+    admission,
+    allocation,
+    booking,
+    deals,
+    placement,
+    restatements,
+    traffic,
+    yield_allocation,
+)
+from availcast.plans.common import flagged_log, supply, valid_log
+from availcast.policy import CELL, FESTIVAL_CAMPAIGN, PLANNING_WEEKS, Campaign
+from availcast.sources.inputs import AD_UNITS, DEAL_CHANGES, DEALS, LOG, RESTATEMENTS
+
+
+def overbooking_check(
+    spark: SparkSession, input_dir: str, campaign: Campaign = FESTIVAL_CAMPAIGN
+) -> DataFrame:
+    """Logged supply against booked volume, per audience and week of the campaign."""
+    rows = traffic.campaign_window(valid_log(spark, input_dir), campaign.start, campaign.end)
+    return booking.overbooking_check(rows, DEALS.read(spark, input_dir))
 
 
-def overbooking_check(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Logged supply against booked volume, per audience and week of the campaign."""
-    campaign = traffic.campaign_window(valid_log(spark, input_dir))
-    return booking.overbooking_check(campaign, DEALS.read(spark, input_dir))
+def restatement_impact(spark: SparkSession, input_dir: str) -> DataFrame:
+    """How the ad server's corrections move weekly valid supply, revenue and booking status."""
+    tables = (table.read(spark, input_dir) for table in (LOG, RESTATEMENTS, DEALS))
+    return restatements.restatement_impact(*tables)
 
 
 def deal_lookup(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -52,7 +69,21 @@ def deal_admission(spark: SparkSession, input_dir: str) -> DataFrame:
     return admission.admit_deals(supply(spark, input_dir, CELL), DEALS.read(spark, input_dir))
 
 
-def yield_optimal_allocation(spark: SparkSession, input_dir: str) -> DataFrame:
+def yield_optimal_allocation(
+    spark: SparkSession, input_dir: str, campaign: Campaign = PLANNING_WEEKS
+) -> DataFrame:
     """The next six weeks' supply, assigned to exact and loosely targeted deals for most revenue."""
-    cell_supply = supply(spark, input_dir, CELL)
-    return yield_allocation.yield_optimal_allocation(cell_supply, DEALS.read(spark, input_dir))
+    cell_supply, booked = supply(spark, input_dir, CELL), DEALS.read(spark, input_dir)
+    return yield_allocation.yield_optimal_allocation(
+        cell_supply, booked, campaign.first_week, campaign.weeks
+    )
+
+
+def deal_media_plan(
+    spark: SparkSession, input_dir: str, campaign: Campaign = PLANNING_WEEKS
+) -> DataFrame:
+    """Every deal's next six weeks on named placements, cheapest first, avoiding invalid traffic."""
+    booked, ad_units = (table.read(spark, input_dir) for table in (DEALS, AD_UNITS))
+    return placement.media_plan(
+        flagged_log(spark, input_dir), booked, ad_units, campaign.first_week, campaign.weeks
+    )

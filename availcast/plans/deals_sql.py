@@ -1,6 +1,6 @@
 """The deal queries, restated in DuckDB SQL. These compare deals pair by pair, as Spark must not."""
 
-from availcast.plans.common_sql import CELL, DEAL_WEEKS, history, status
+from availcast.plans.common_sql import CELL, DEAL_WEEKS, FLAGGED, history, status
 
 _CLAIMS = f"""{history(CELL)}, {DEAL_WEEKS},
 claims AS (
@@ -78,3 +78,60 @@ SELECT rfp_id, week_start, row_number() OVER queue AS queue_position, requested,
            AS allocated
 FROM (SELECT *, committed_impressions // 6 AS requested, supply * 85 // 100 AS pool FROM claims)
 WINDOW queue AS (PARTITION BY {CELL}, week_start ORDER BY booked_at, rfp_id)"""
+
+RESTATEMENT_IMPACT = f"""
+WITH winners AS (
+    SELECT DISTINCT ON (log_id) * FROM log_restatements
+    ORDER BY log_id, restated_at DESC, restatement_id DESC),
+sides AS (
+    SELECT DISTINCT *, false AS is_after FROM inventory_log
+    UNION ALL BY NAME
+    SELECT DISTINCT *, true AS is_after FROM inventory_log ANTI JOIN winners USING (log_id)
+    UNION ALL BY NAME
+    SELECT *, true AS is_after FROM winners WHERE NOT is_void),
+{FLAGGED.replace("inventory_log", "sides")}, {DEAL_WEEKS},
+sums AS (
+    SELECT scope, week_start, {CELL},
+           coalesce(sum(impressions_available) FILTER (NOT is_after), 0)::BIGINT
+               AS available_before,
+           coalesce(sum(impressions_available) FILTER (is_after), 0)::BIGINT AS available_after,
+           available_after - available_before AS available_change,
+           coalesce(sum(revenue_inr) FILTER (NOT is_after), 0)::DECIMAL(28, 2) AS revenue_before,
+           coalesce(sum(revenue_inr) FILTER (is_after), 0)::DECIMAL(28, 2) AS revenue_after,
+           (revenue_after - revenue_before)::DECIMAL(28, 2) AS revenue_change
+    FROM (SELECT *, 'cell' AS scope FROM valid
+          UNION ALL BY NAME SELECT * EXCLUDE ({CELL}), 'network' AS scope FROM valid)
+    GROUP BY scope, week_start, {CELL})
+SELECT *, {status("available_before - committed")} AS status_before,
+       {status("available_after - committed")} AS status_after
+FROM (SELECT *, (SELECT coalesce(sum(committed_impressions // 6), 0)::BIGINT FROM active a
+                 WHERE a.week_start = s.week_start
+                   AND (scope = 'network'
+                        OR target_segment = s.user_segment AND target_device = s.device_type))
+                AS committed
+      FROM sums s)"""
+
+DEAL_MEDIA_PLAN = f"""
+WITH {FLAGGED}, {DEAL_WEEKS},
+slots AS (
+    SELECT *, sum(capacity) OVER (PARTITION BY {CELL} ORDER BY base_cpm_inr, ad_unit) AS filled
+    FROM (SELECT ad_unit, {CELL}, 85 * sum(coalesce(impressions_available, 0))
+                 // (100 * count(DISTINCT week_start)) AS capacity
+          FROM valid_cells GROUP BY ALL)
+    LEFT JOIN ad_units USING (ad_unit)
+    WHERE ad_unit IN (SELECT ad_unit FROM flagged GROUP BY ALL
+                      HAVING 25 * sum(is_ivt_flag) <= count(*))),
+claims AS (
+    SELECT *, sum(need) OVER (PARTITION BY {CELL}, week_start ORDER BY booked_at, rfp_id) AS claimed
+    FROM (SELECT *, committed_impressions // 6 AS need FROM active)
+    WHERE need > 0 AND week_start BETWEEN DATE '2024-12-02' AND DATE '2025-01-06')
+SELECT week_start, rfp_id, ad_unit, impressions::BIGINT AS impressions
+FROM (
+    SELECT week_start, rfp_id, ad_unit,
+           least(claimed, filled) - greatest(claimed - need, filled - capacity) AS impressions
+    FROM claims JOIN slots USING ({CELL})
+    UNION ALL
+    SELECT week_start, rfp_id, NULL, least(need, claimed - coalesce(total, 0))
+    FROM claims LEFT JOIN (SELECT {CELL}, max(filled) AS total FROM slots GROUP BY ALL)
+    USING ({CELL}))
+WHERE impressions > 0"""

@@ -5,12 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from availcast.functions.dates import add_weeks
 from availcast.models import holt_winters
-from availcast.operators import booking
+from availcast.operators import booking, campaigns, deliveries, placement
+from availcast.operators.changes import newest_versions
 from availcast.operators.skew import lookup
-from availcast.plans.common import supply_series
-from availcast.policy import CELL, SEASON_WEEKS, SERIES, STANDARD_SMOOTHING
-from availcast.sources.inputs import AD_UNITS, CALENDAR, DEALS
+from availcast.plans.common import flagged_log, supply_series, valid_log
+from availcast.policy import CELL, SEASON_WEEKS, SERIES, STANDARD_SMOOTHING, Campaign
+from availcast.sources.inputs import AD_UNITS, CALENDAR, DEAL_CHANGES, DEALS, DELIVERIES
 
 
 def holt_winters_state(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -83,6 +85,49 @@ def rfp_forecast_risk(spark: SparkSession, input_dir: str) -> DataFrame:
     return booking.deal_forecast_risk(_plan(spark, input_dir, CELL), DEALS.read(spark, input_dir))
 
 
+def proposed_deal_check(
+    spark: SparkSession, input_dir: str, proposals: DataFrame | None = None
+) -> DataFrame:
+    """Whether each proposed deal fits: its verdict, tightest week and largest possible volume.
+
+    ``proposals`` needs a deal's id, targets, dates and volume. Without it, the deals that the
+    change feed adds to the book are tested, each in its latest version. Nothing gets booked.
+    """
+    booked = DEALS.read(spark, input_dir)
+    if proposals is None:
+        feed = DEAL_CHANGES.read(spark, input_dir)
+        latest = newest_versions(feed, "rfp_id", "changed_at", "change_id")
+        proposals = latest.where(~F.col("is_cancel")).join(booked, "rfp_id", "left_anti")
+    series = supply_series(spark, input_dir, CELL)
+    models = holt_winters.fit_holt_winters(series, STANDARD_SMOOTHING)
+    return campaigns.check_proposals(models, booked, proposals)
+
+
+def rolling_campaign_plan(
+    spark: SparkSession, input_dir: str, campaign: Campaign | None = None
+) -> DataFrame:
+    """Each audience's plan for a campaign, from what was known at its start, and what it missed.
+
+    Without a campaign, one of six weeks is planned from every Monday that has enough history.
+    """
+    series = supply_series(spark, input_dir, CELL)
+    if campaign is None:
+        outlooks = holt_winters.replayed_forecasts(series, CELL)
+    else:
+        outlooks = holt_winters.forecast_series(series, CELL, STANDARD_SMOOTHING, campaign=campaign)
+    return campaigns.replay_campaigns(outlooks, DEALS.read(spark, input_dir))
+
+
+def make_good_plan(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Each deal's measured shortfall, placed in its audience's spare supply of coming weeks."""
+    traced = deliveries.traced_deliveries(
+        DELIVERIES.read(spark, input_dir), flagged_log(spark, input_dir)
+    )
+    delivered = deliveries.delivered_totals(DEALS.read(spark, input_dir), traced)
+    next_week = valid_log(spark, input_dir).agg(add_weeks(F.max("week_start"), 1)).scalar()
+    return placement.make_good_plan(delivered, _plan(spark, input_dir, CELL), next_week)
+
+
 def _forecast(spark: SparkSession, input_dir: str, by: Sequence[str]) -> DataFrame:
     return holt_winters.forecast_series(supply_series(spark, input_dir, by), by, STANDARD_SMOOTHING)
 

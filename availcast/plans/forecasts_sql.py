@@ -1,15 +1,16 @@
 """The forecasts with the standard weights, restated in DuckDB SQL."""
 
-from availcast.plans.common_sql import CELL, DEAL_WEEKS, smoothing, status
+from availcast.plans.common_sql import CELL, DEAL_WEEKS, DELIVERED, smoothing, status
 
 _FIT_STATUS = "CASE WHEN s.n_obs >= 8 THEN 'ok' ELSE 'too_short' END AS fit_status"
+_UPLIFT = "coalesce([1, 1, 1.22, 1.22, 1.08, 1.05][step], 1)"
 
 
 def _plan(keys: str) -> str:
     """``plan``: the lifted and buffered forecast against the active deals, unrounded."""
     return f"""{smoothing(keys)}, {DEAL_WEEKS},
 plan AS (
-    SELECT *, raw_forecast * [1, 1, 1.22, 1.22, 1.08, 1.05][step] AS adjusted,
+    SELECT *, raw_forecast * {_UPLIFT} AS adjusted,
            adjusted * 0.85 AS supply, coalesce(booked, 0) / 6 AS demand
     FROM forecast
     LEFT JOIN (SELECT {keys}, week_start, sum(committed_impressions) AS booked
@@ -101,3 +102,66 @@ SELECT rfp_id, count(*) FILTER (demand > cover) AS risk_weeks,
            AS impressions_at_risk
 FROM active JOIN (SELECT *, greatest(supply, 0) AS cover FROM plan) USING ({CELL}, week_start)
 GROUP BY ALL"""
+
+PROPOSED_DEAL_CHECK = f"""
+WITH RECURSIVE {smoothing(CELL)}, {DEAL_WEEKS},
+proposals AS (
+    FROM (SELECT DISTINCT ON (rfp_id) * FROM rfp_changes
+          ORDER BY rfp_id, changed_at DESC, change_id DESC)
+    ANTI JOIN rfp_commitments USING (rfp_id) WHERE NOT is_cancel),
+weeks AS (
+    SELECT rfp_id, week_start, (week_start - last_week) // 7 AS step,
+           (level + step * trend + seasons[(step - 1) % 4 + 1]) * {_UPLIFT} * 0.85 * 6
+           - coalesce(booked, 0) AS room
+    FROM (WITH {DEAL_WEEKS.replace("rfp_commitments", "proposals")} FROM active)
+    JOIN (FROM states WHERE t = n_obs) USING ({CELL})
+    LEFT JOIN (SELECT {CELL}, week_start, sum(committed_impressions) AS booked
+               FROM active GROUP BY ALL) USING ({CELL}, week_start)
+    WHERE week_start > last_week AND committed_impressions IS NOT NULL)
+SELECT rfp_id,
+       CASE WHEN committed_impressions <= max_impressions THEN 'fits'
+            WHEN committed_impressions > max_impressions THEN 'overbooks' ELSE 'unknown' END
+           AS verdict,
+       tightest_week, max_impressions
+FROM proposals
+LEFT JOIN (SELECT rfp_id, first(week_start ORDER BY room, week_start) AS tightest_week,
+                  floor(greatest(min(room), 0))::BIGINT AS max_impressions
+           FROM weeks GROUP BY ALL) USING (rfp_id)"""
+
+ROLLING_CAMPAIGN_PLAN = f"""
+WITH RECURSIVE {smoothing(CELL)}, {DEAL_WEEKS},
+weeks AS (
+    SELECT {CELL}, last_week + 7 * (t - n_obs + 1) AS campaign_start,
+           campaign_start + 7 * (step - 1) AS week_start,
+           raw_forecast * {_UPLIFT} * 0.85 AS offer, ys[t + step] AS actual
+    FROM outlooks)
+SELECT {CELL}, campaign_start, sum(offer) AS total_committable, sum(demand) AS total_committed,
+       count(*) FILTER (demand > offer) AS risk_weeks,
+       count(*) FILTER (demand <= offer AND demand > actual) AS missed_weeks
+FROM (SELECT *, (SELECT coalesce(sum(committed_impressions), 0) / 6 FROM active a
+                 WHERE a.week_start = w.week_start AND epoch(booked_at) < epoch(campaign_start)
+                   AND target_segment = w.user_segment AND target_device = w.device_type) AS demand
+      FROM weeks w)
+GROUP BY ALL"""
+
+MAKE_GOOD_PLAN = f"""
+WITH RECURSIVE {_plan(CELL)}, {DELIVERED},
+slots AS (
+    SELECT *, sum(spare) OVER (PARTITION BY {CELL} ORDER BY week_start) AS filled
+    FROM (SELECT {CELL}, week_start, greatest(floor(supply - demand), 0)::BIGINT AS spare
+          FROM plan)),
+claims AS (
+    SELECT *, sum(need) OVER (PARTITION BY {CELL} ORDER BY booked_at, rfp_id) AS claimed
+    FROM (SELECT *, target_segment AS user_segment, target_device AS device_type,
+                 due_impressions - valid_impressions AS need FROM delivered)
+    WHERE need > 0)
+SELECT rfp_id, week_start, impressions::BIGINT AS impressions
+FROM (
+    SELECT rfp_id, week_start,
+           least(claimed, filled) - greatest(claimed - need, filled - spare) AS impressions
+    FROM claims JOIN slots USING ({CELL})
+    UNION ALL
+    SELECT rfp_id, NULL, least(need, claimed - coalesce(total, 0))
+    FROM claims LEFT JOIN (SELECT {CELL}, max(filled) AS total FROM slots GROUP BY ALL)
+    USING ({CELL}))
+WHERE impressions > 0"""

@@ -6,6 +6,7 @@ from availcast.functions.arithmetic import scale_units
 from availcast.operators import audit, sampling, traffic
 from availcast.operators.sell_through import with_sell_through
 from availcast.plans.common import flagged_log, valid_log
+from availcast.policy import FESTIVAL_CAMPAIGN, Campaign
 from availcast.sources.inputs import AD_UNITS, DEALS, LOG, LOG_GRAIN
 
 
@@ -40,9 +41,11 @@ def ivt_unit_exclusion(spark: SparkSession, input_dir: str) -> DataFrame:
     return traffic.sellable_supply(flagged_log(spark, input_dir))
 
 
-def valid_campaign_traffic(spark: SparkSession, input_dir: str) -> DataFrame:
+def valid_campaign_traffic(
+    spark: SparkSession, input_dir: str, campaign: Campaign = FESTIVAL_CAMPAIGN
+) -> DataFrame:
     """The valid rows of the campaign's weeks, each with its sell-through."""
-    rows = traffic.campaign_window(valid_log(spark, input_dir))
+    rows = traffic.campaign_window(valid_log(spark, input_dir), campaign.start, campaign.end)
     counts = rows.select("log_id", *LOG_GRAIN, "impressions_available", "impressions_served")
     return with_sell_through(counts)
 

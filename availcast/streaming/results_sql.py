@@ -4,6 +4,7 @@ from availcast.jobs.results_sql import RFP_CHANGE_MERGE
 from availcast.plans.common_sql import (
     CELL,
     DEAL_WEEKS,
+    DELIVERED,
     FLAGGED,
     band,
     divided,
@@ -51,3 +52,12 @@ WITH book AS ({RFP_CHANGE_MERGE}), {DEAL_WEEKS.replace("rfp_commitments", "book"
 SELECT target_segment, target_device, week_start, count(*) AS active_deals,
        coalesce(sum(committed_impressions), 0) / 6 AS weekly_committed
 FROM active WHERE target_segment IS NOT NULL AND target_device IS NOT NULL GROUP BY ALL"""
+
+STREAM_DEAL_PACING = f"""
+WITH {FLAGGED}, {DELIVERED}
+SELECT rfp_id, valid_impressions, invalid_impressions, pending_impressions, due_impressions,
+       CASE WHEN due_impressions IS NULL THEN 'unknown'
+            WHEN valid_impressions >= committed_impressions THEN 'complete'
+            WHEN valid_impressions < due_impressions THEN 'behind'
+            ELSE 'on_track' END AS pace_status
+FROM delivered"""
