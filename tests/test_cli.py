@@ -45,6 +45,16 @@ def test_an_analysts_own_script_is_run(run, tmp_path):
     assert "|priced|8|" in run("sql_report_pack", "--script", str(script)).replace(" ", "")
 
 
+def test_own_proposals_and_campaign_dates_reach_their_queries(run, tmp_path):
+    proposals = tmp_path / "proposals.csv"
+    header = "rfp_id,target_segment,target_device,start_date,end_date,committed_impressions"
+    proposals.write_text(f"{header}\nNew,readers,mobile,2024-12-09,2024-12-22,5101\n")
+    checked = run("proposed_deal_check", "--proposals", str(proposals))
+    assert "|New|overbooks|2024-12-09|5100|" in checked.replace(" ", "")
+    planned = run("rolling_campaign_plan", "--campaign", "2025-03-01", "2025-03-10")
+    assert "|2025-03-03|1700.0|0.0|0|0|" in planned.replace(" ", "")
+
+
 def test_an_impossible_buffer_is_refused(run):
     with pytest.raises(SystemExit):
         run("presales_forecast", "--buffer", "15")

@@ -3,26 +3,49 @@
 import itertools
 import random
 
+import pyarrow.parquet as pq
 import pytest
 
-from availcast.jobs import merges, results_sql
+from availcast.jobs import merges
+from availcast.jobs.deal_history import book_as_of, deal_version_history
+from availcast.jobs.ingest import log_csv_ingest
 from availcast.sources.filesystem import Journal
+from availcast.sources.inputs import EXPORT_LINES, LOG
+from availcast.sources.retention import obsolete_folders
+from availcast.streaming.pacing import stream_deal_pacing
 from availcast.streaming.runner import Pace
 from availcast.streaming.traffic import stream_ivt_alerts
 from tests.awkward import awkward_tables
 from tests.restated import QUERIES, RESTATED
-from tests.support import assert_same_rows, keyed, request, rows_of, run_sql, write_inputs
-
-# Each job with the table whose rows keep arriving.
+from tests.support import (
+    assert_same_rows,
+    deal,
+    deal_change,
+    delivery,
+    instant,
+    keyed,
+    log_row,
+    request,
+    restatement,
+    rows_of,
+    run_sql,
+    write_inputs,
+)
+
+# Each job with the tables whose rows keep arriving.
 FEEDS = {
-    "log_restatement_upsert": "log_restatements",
-    "rfp_change_merge": "rfp_changes",
-    "stream_log_ingest": "inventory_log",
-    "stream_weekly_sell_through": "inventory_log",
-    "stream_forecast_update": "inventory_log",
-    "stream_overbooking_monitor": "inventory_log",
-    "stream_ivt_alerts": "ad_requests",
-    "stream_deal_book": "rfp_changes",
+    "log_restatement_upsert": ["log_restatements", "inventory_log"],
+    "weekly_history_refresh": ["inventory_log"],
+    "rfp_change_merge": ["rfp_changes", "rfp_commitments"],
+    "deal_version_history": ["rfp_changes", "rfp_commitments"],
+    "deal_invoices": ["deal_deliveries", "inventory_log"],
+    "stream_log_ingest": ["inventory_log"],
+    "stream_weekly_sell_through": ["inventory_log"],
+    "stream_forecast_update": ["inventory_log"],
+    "stream_overbooking_monitor": ["inventory_log"],
+    "stream_ivt_alerts": ["ad_requests"],
+    "stream_deal_book": ["rfp_changes"],
+    "stream_deal_pacing": ["deal_deliveries", "inventory_log"],
 }
 
 
@@ -45,15 +68,16 @@ def test_shuffled_deliveries_stops_and_reruns_change_nothing(
     spark, awkward_dir, tmp_path, monkeypatch, name
 ):
     tables = awkward_tables()
-    feed = tables.pop(FEEDS[name])
-    random.Random(1).shuffle(feed)
+    feeds = {table: tables.pop(table) for table in FEEDS[name]}
+    for feed in feeds.values():
+        random.Random(1).shuffle(feed)
     input_dir = write_inputs(tmp_path / "in", **tables)
 
     def run():
         return rows_of(QUERIES[name](spark, input_dir, str(tmp_path / "out")))
 
     for part in range(3):
-        write_inputs(input_dir, **{FEEDS[name]: feed[part::3]})
+        write_inputs(input_dir, **{table: feed[part::3] for table, feed in feeds.items()})
         if part:
             stop_at_commit(monkeypatch, run, committed=part == 1)
         result = run()
@@ -62,18 +86,112 @@ def test_shuffled_deliveries_stops_and_reruns_change_nothing(
     assert_same_rows(run(), expected)
 
 
-def test_the_history_counts_each_increment_once(spark, awkward_dir, tmp_path, monkeypatch):
+def test_export_files_may_come_in_shuffled_and_overlapping_parts(
+    spark, sample_dir, tmp_path, monkeypatch
+):
     def run():
-        return merges.weekly_history_refresh(spark, str(tmp_path / "in"), str(tmp_path / "out"))
+        return rows_of(log_csv_ingest(spark, str(tmp_path), str(tmp_path / "out")))
 
-    log = awkward_tables()["inventory_log"]
-    for part, logged_at in enumerate(sorted({row["logged_at"] for row in log})):
-        arrivals = [row for row in log if row["logged_at"] == logged_at]
-        write_inputs(tmp_path / "in", inventory_log=arrivals)
-        stop_at_commit(monkeypatch, run, committed=part % 2 == 0)
-        run()
-    assert_same_rows(rows_of(run()), run_sql(results_sql.WEEKLY_HISTORY_REFRESH, awkward_dir))
-    assert merges.history_table(spark, str(tmp_path / "out")).version == 4
+    lines = rows_of(EXPORT_LINES.read(spark, sample_dir))
+    random.Random(1).shuffle(lines)
+    for part in range(3):
+        write_inputs(tmp_path, log_export_lines=lines[part::3] + lines[:20])
+        stop_at_commit(monkeypatch, run, committed=part == 1)
+        result = run()
+    assert_same_rows(result, rows_of(log_csv_ingest(spark, sample_dir)))
+
+
+@pytest.fixture(scope="module")
+def partitioned_dir(spark, awkward_dir, tmp_path_factory):
+    tables = awkward_tables()
+    del tables["inventory_log"]
+    folder = write_inputs(tmp_path_factory.mktemp("partitioned"), **tables)
+    LOG.read(spark, awkward_dir).write.partitionBy("week_start").parquet(LOG.path(folder))
+    return folder
+
+
+@pytest.mark.parametrize("name", [name for name in FEEDS if "inventory_log" in FEEDS[name]])
+def test_the_log_may_be_partitioned_by_week(spark, awkward_dir, partitioned_dir, name):
+    found = rows_of(QUERIES[name](spark, partitioned_dir))
+    assert_same_rows(found, run_sql(RESTATED[name], awkward_dir))
+
+
+def test_the_history_follows_a_log_file_that_is_replaced(spark, awkward_dir, tmp_path):
+    log, name = LOG.read(spark, awkward_dir).toArrow(), "weekly_history_refresh"
+    for rows in (log[:300], log):
+        pq.write_table(rows, LOG.path(str(tmp_path)))
+        history = QUERIES[name](spark, str(tmp_path), str(tmp_path / "out"))
+    assert_same_rows(rows_of(history), run_sql(RESTATED[name], awkward_dir))
+
+
+@pytest.mark.parametrize(
+    ("name", "row"),
+    [
+        ("log_restatement_upsert", restatement(999, log_id=5)),
+        ("stream_deal_book", deal_change(999, "É100", changed_at=instant(9))),
+        ("stream_log_ingest", log_row(9999)),
+        ("stream_ivt_alerts", request(9999, visitor_id=77)),
+        ("stream_deal_pacing", delivery(9999, rfp_id="É100")),
+    ],
+)
+def test_a_small_second_batch_rewrites_nothing_and_keeps_no_state(spark, tmp_path, name, row):
+    input_dir, output = write_inputs(tmp_path / "in", **awkward_tables()), tmp_path / "out"
+    QUERIES[name](spark, input_dir, str(output))
+    before = set(output.glob("**/data/**/*.parquet"))
+    write_inputs(input_dir, **{FEEDS[name][0]: [row]})
+    result = QUERIES[name](spark, input_dir, str(output))
+    assert_same_rows(rows_of(result), run_sql(RESTATED[name], input_dir))
+    written = set(output.glob("**/data/**/*.parquet")) - before
+    assert 0 < sum(pq.read_metadata(file).num_rows for file in written) <= 20
+    assert not list(obsolete_folders(spark, str(output))) and not list(output.glob("**/state"))
+
+
+def test_a_late_original_never_undoes_its_correction_even_after_compaction(spark, tmp_path):
+    def run(compact):
+        merged = merges.log_restatement_upsert(spark, str(tmp_path), str(tmp_path), compact)
+        return keyed(merged, "log_id", "impressions_available", "origin")
+
+    corrections = [restatement(1, 3, impressions_available=7), restatement(2, 4, is_void=True)]
+    write_inputs(tmp_path, inventory_log=[log_row(1)], log_restatements=corrections)
+    assert run(compact=True) == {1: (1000, "logged"), 3: (7, "added")}
+    write_inputs(tmp_path, inventory_log=[log_row(log_id) for log_id in (1, 2, 3, 4)])
+    expected = {1: (1000, "logged"), 2: (1000, "logged"), 3: (7, "restated")}
+    assert run(compact=False) == run(compact=True) == expected
+    assert merges.restated_log(spark, str(tmp_path)).revisions.read().isEmpty()
+
+
+def test_a_delivery_is_pending_until_its_log_row_comes(spark, tmp_path):
+    def run():
+        return tuple(stream_deal_pacing(spark, str(tmp_path), str(tmp_path / "out")).first())[1:]
+
+    counts = [99, 1, 7, 500]
+    reports = [delivery(n, log_id=n, impressions_delivered=k) for n, k in enumerate(counts)]
+    write_inputs(tmp_path, deal_deliveries=reports, inventory_log=[], rfp_commitments=[deal()])
+    assert run() == (0, 0, 607, None, "unknown")
+    write_inputs(tmp_path, inventory_log=[log_row(0), log_row(2, ctr_simulated=0.9)])
+    assert run() == (99, 7, 501, 100, "behind")
+    write_inputs(tmp_path, inventory_log=[log_row(0), log_row(1)], deal_deliveries=reports)
+    assert run() == (100, 7, 500, 100, "on_track")
+    write_inputs(tmp_path, inventory_log=[log_row(3)])
+    assert run() == (600, 7, 0, 100, "complete")
+
+
+def test_a_late_change_takes_its_place_in_the_history(spark, tmp_path):
+    def volume_at(hour):
+        book = book_as_of(spark, str(tmp_path), instant(hour))
+        return keyed(book, "version_no", "committed_impressions")
+
+    cancelled, rebooked, late = (
+        deal_change(number, changed_at=instant(hour), committed_impressions=hour)
+        for number, hour in enumerate([4, 6, 2])
+    )
+    changes = [cancelled | {"is_cancel": True}, rebooked]
+    folder = write_inputs(tmp_path, rfp_commitments=[deal()], rfp_changes=changes)
+    deal_version_history(spark, folder, folder)
+    write_inputs(folder, rfp_changes=[late, rebooked])
+    files = [sorted(deal_version_history(spark, folder, folder).inputFiles()) for _ in range(2)]
+    assert files[0] == files[1]
+    assert [volume_at(hour) for hour in (-1, 0, 2, 4, 6)] == [{}, {1: 600}, {2: 2}, {}, {3: 6}]
 
 
 def test_late_requests_can_withdraw_an_alert(spark, tmp_path):

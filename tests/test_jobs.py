@@ -1,5 +1,6 @@
 """The pre-sales jobs: what they write, that their outputs agree, and how they restart."""
 
+from datetime import timedelta
 from decimal import Decimal
 
 import pytest
@@ -23,7 +24,9 @@ from availcast.plans import (
     traffic_sql,
 )
 from availcast.plans.common_sql import history
-from availcast.policy import OVERBOOKED, SAFE, STANDARD_SMOOTHING, Assumptions
+from availcast.plans.deals import overbooking_check
+from availcast.policy import OVERBOOKED, SAFE, STANDARD_SMOOTHING, Assumptions, Campaign
+from availcast.sources.datasets import Dataset
 from tests.support import (
     assert_same_rows,
     deal,
@@ -76,7 +79,16 @@ def steady_dir(tmp_path):
             f"""SELECT week_start, committable AS committable_after_buffer, status, is_safe
                 FROM ({forecasts_sql.FORECAST_SUMMARY})""",
         ),
-        (report.SEGMENT_TAB, audiences_sql.SEGMENT_TARGETING_REPORT),
+        (
+            report.SEGMENT_TAB,
+            f"SELECT * EXCLUDE (rfp_match) FROM ({audiences_sql.SEGMENT_TARGETING_REPORT})",
+        ),
+        (
+            report.SEGMENT_DEALS,
+            f"""SELECT user_segment, device_type, unnest(split(rfp_match[3:], ', ')) AS rfp_id
+                FROM ({audiences_sql.SEGMENT_TARGETING_REPORT}) WHERE highlight = 'targeted'""",
+        ),
+        (report.FORECAST_CHARGES, results_sql.FORECAST_TAB_CHARGES),
         (report.DEAL_ASSUMPTIONS, f"WITH {history()} FROM benchmarks"),
     ],
     ids=lambda value: getattr(value, "name", ""),
@@ -145,6 +157,68 @@ def test_the_deal_model_and_the_report_rest_on_the_same_forecast(spark, steady_d
     assert tuple(headline)[3:] == (100, 100, 1, total, 300_000, total - 300_000, 1)
 
 
+def test_a_failed_rerun_leaves_the_whole_earlier_report(spark, steady_dir, tmp_path, monkeypatch):
+    output_dir = str(tmp_path / "out")
+
+    def published():
+        return [sorted(dataset.read(spark, output_dir).collect()) for dataset in report.OUTPUTS]
+
+    def fail_on_one_tab(dataset, *arguments, write=Dataset.write_edition):
+        if dataset is report.FORECAST_TAB:
+            raise InterruptedError
+        return write(dataset, *arguments)
+
+    report.presales_report(spark, steady_dir, output_dir, GIVEN_WEIGHTS)
+    earlier = published()
+    crowd = [deal(f"N{number}", end_date=week(20)) for number in range(4999)]
+    write_inputs(steady_dir, rfp_commitments=crowd)
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Dataset, "write_edition", fail_on_one_tab)
+        report.presales_report(spark, steady_dir, output_dir, GIVEN_WEIGHTS)
+    assert published() == earlier
+
+    report.presales_report(spark, steady_dir, output_dir, GIVEN_WEIGHTS)
+    tab = report.SEGMENT_TAB.read(spark, output_dir)
+    assert keyed(tab, "user_segment", "matched_deals") == {"readers": 5000, "new": 0}
+    assert report.SEGMENT_DEALS.read(spark, output_dir).distinct().count() == 5000
+
+
+def test_charts_show_lakhs_and_display_labels(spark, tmp_path):
+    # 5,000,000 impressions a week, of which 80% sell at ₹1,234.50, for two plain weeks.
+    terms = {"user_segment": "young_parents", "impressions_served": 4_000_000, "cpm_inr": 1234.5}
+    log = weekly_rows([5_000_000] * 8, **terms)
+    inputs = write_inputs(tmp_path, inventory_log=log, rfp_commitments=[])
+    plain = Assumptions(smoothing=STANDARD_SMOOTHING, horizon_weeks=2, buffer=Decimal(0))
+    charts.chart_datasets(spark, inputs, inputs, plain)
+    bars = charts.SCENARIOS.read(spark, inputs)
+    assert keyed(bars, "scenario_name", "open_auction_lakhs", "pmp_lakhs", "uplift_label") == {
+        "Conservative": (98.76, 86.415, "-12.5%"),
+        "Base": (98.76, 104.9325, "+6.2%"),
+        "Optimistic": (98.76, 117.2775, "+18.8%"),
+    }
+    (square,) = charts.HEATMAP.read(spark, inputs).collect()
+    assert square[2:] == ("Young Parents", "Mobile", 1234.5, "₹1,234")
+    assert keyed(charts.TREND.read(spark, inputs), "week_start", "week_label")[week(3)] == "Nov 04"
+
+
+@pytest.mark.parametrize("first", [12, 19])
+def test_the_forecast_job_plans_a_past_or_a_later_campaign(spark, steady_dir, first):
+    campaign = Campaign(week(first) - timedelta(days=6), week(first + 2))
+    plan = forecast.presales_forecast(spark, steady_dir, None, Assumptions(campaign=campaign))
+    expected = {week(at): SUPPLY[at] for at in range(first, first + 3)}
+    assert keyed(plan, "week_start", "raw_forecast") == pytest.approx(expected, abs=1)
+
+
+def test_campaign_dates_reach_the_overbooking_reports(spark, steady_dir):
+    campaign = Campaign(week(12), week(13))
+    checked = overbooking_check(spark, steady_dir, campaign)
+    assert [row.weekly_available for row in checked.collect()] == SUPPLY[12:14]
+    totals = sql_reports.sql_report_pack(spark, steady_dir, None, Assumptions(campaign=campaign))
+    assert keyed(totals, "report", "impressions")["overbooking_check"] == sum(SUPPLY[12:14])
+    with pytest.raises(ValueError, match="No week starts"):
+        Campaign(week(0) + timedelta(days=1), week(1) - timedelta(days=1))
+
+
 def test_cells_too_new_to_fit_are_listed(spark, steady_dir, tmp_path):
     plan = cell_forecast.presales_forecast_by_cell(spark, steady_dir, str(tmp_path))
     risks = keyed(plan, "week_start", "overbooking_risk")

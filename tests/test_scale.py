@@ -4,10 +4,11 @@ import random
 import re
 
 import pytest
-from pyspark.sql import Window
+from pyspark.sql import DataFrameWriter, Window
 from pyspark.sql import functions as F
 
 from availcast.cli import commands
+from availcast.jobs.charts import chart_datasets
 from availcast.operators.skew import lookup, ordered_slices, running_totals
 from availcast.plans import audiences, deals, performance
 from tests.support import assert_same_rows, keyed, rows_of
@@ -61,6 +62,11 @@ def test_one_pass_over_the_log_without_python_or_forced_broadcasts(spark, awkwar
     assert not [step for step in steps if re.match(r"\w*(Python|Pandas|Cartesian|Broadcast)", step)]
 
 
+@pytest.mark.usefixtures("as_on_a_cluster")
+def test_proposals_take_one_pass_over_the_log(spark, sample_dir):
+    assert len(log_scans(executed_steps(commands()["proposed_deal_check"](spark, sample_dir)))) == 1
+
+
 def test_filters_and_columns_reach_the_scan(spark, awkward_dir, sql_settings):
     sql_settings({"spark.sql.maxMetadataStringLength": "2000"})
     (scan,) = log_scans(executed_steps(deals.overbooking_check(spark, awkward_dir)))
@@ -70,6 +76,40 @@ def test_filters_and_columns_reach_the_scan(spark, awkward_dir, sql_settings):
     assert "ad_unit" not in read and "cpm_inr" not in read
 
 
+@pytest.fixture
+def stored_plans(spark, monkeypatch):
+    """The plans of everything that a test checkpoints or writes."""
+    plans = []
+
+    def record(owner, method, frame_of):
+        def recording(self, *arguments, original=getattr(owner, method), **options):
+            plans.append(frame_of(self)._jdf.queryExecution().optimizedPlan().toString())
+            return original(self, *arguments, **options)
+
+        monkeypatch.setattr(owner, method, recording)
+
+    record(type(spark.range(0)), "checkpoint", lambda rows: rows)
+    for method in ("parquet", "csv"):
+        record(DataFrameWriter, method, lambda writer: writer._df)
+    return plans
+
+
+def test_the_charts_take_two_passes_over_the_log(spark, awkward_dir, stored_plans):
+    chart_datasets(spark, awkward_dir)
+    assert len(re.findall(r"Relation \[log_id.*ctr_simulated", "".join(stored_plans))) == 2
+
+
+def test_admission_stays_in_the_jvm(spark, awkward_dir, stored_plans):
+    steps = "".join([*executed_steps(deals.deal_admission(spark, awkward_dir)), *stored_plans])
+    assert "aggregate(" in steps and not re.search("Python|Pandas|Arrow", steps)
+
+
+def test_deal_ids_are_gathered_by_slice(spark, awkward_dir):
+    steps = executed_steps(audiences.segment_targeting_report(spark, awkward_dir))
+    gathering = [step for step in steps if "collect_list(rfp_id" in step]
+    assert gathering and all("slice#" in step.partition("functions=")[0] for step in gathering)
+
+
 def test_the_cube_expands_sums_and_not_log_rows(spark, awkward_dir):
     steps = executed_steps(performance.inventory_cube(spark, awkward_dir))
     below = steps[[step.split()[0] for step in steps].index("Expand") :]
