@@ -18,8 +18,8 @@ from availcast.llm.vector_dedup import deduplicate_vectors
 from availcast.session import output_folder
 
 
-def read_table(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{input_dir}/{name}.parquet")
+def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
 def near_duplicate_documents(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -24,8 +24,8 @@ RANKS = "byte_bpe_multi_50k.tiktoken"
 def codec_and_library(rank_file):
     entries = map(bytes.split, rank_file.splitlines())
     ranks = {base64.b64decode(token): int(rank) for token, rank in entries}
-    library = tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
-    return BytePairCodec(rank_file), library
+    settings = {"pat_str": SPLIT_PATTERN, "mergeable_ranks": ranks, "special_tokens": {}}
+    return BytePairCodec(rank_file), tiktoken.Encoding("test", **settings)
 
 
 @pytest.fixture(scope="module")
@@ -66,7 +66,8 @@ def test_windows_grow_far_enough_under_any_ranking(seed):
 
 
 def test_documents_encode_and_decode_whole(spark, public, tmp_path):
-    texts = [*ODD_TEXTS, prose(150_000, 1), "".join(filter(str.isalpha, prose(20_000, 2))), " " * 9999]
+    endless_word = "".join(filter(str.isalpha, prose(20_000, 2)))
+    texts = [*ODD_TEXTS, prose(150_000, 1), endless_word, " " * 9999]
     documents(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
     expected = {}
     for key, text in enumerate(text or "" for text in texts):

@@ -11,7 +11,9 @@ from availcast.llm.chats_sql import CHAT_TRANSCRIPTS
 from availcast.llm.queries import chat_transcripts, read_table
 from tests.support import assert_same_rows, keyed, rows_of
 
-TURNS = pa.schema({"conv_id": pa.int64(), "turn": pa.int64(), "role": pa.string(), "text": pa.string()})
+TURNS = pa.schema(
+    {"conv_id": pa.int64(), "turn": pa.int64(), "role": pa.string(), "text": pa.string()}
+)
 PLAIN = ChatTemplate("", ":", ";", answering_role="a", missing_role="?")
 
 
@@ -32,8 +34,9 @@ def test_only_the_fullest_snapshots_are_rendered(spark):
         7: [(None, None)],
         None: [("u", "lost")],
     }
-    rows = [(key, at * (key or 1), *turn) for key, log in logs.items() for at, turn in enumerate(log)]
-    chats = format_chats(turns(spark, rows * 2).selectExpr("*", "1 AS position", "2 AS part"), PLAIN)
+    rows = [(key, at * (key or 1), *turn) for key in logs for at, turn in enumerate(logs[key])]
+    logged = turns(spark, rows * 2).selectExpr("*", "1 AS position", "2 AS part")
+    chats = format_chats(logged, PLAIN)
     assert keyed(chats, "conv_id", "text", "n_copies", "answer_spans") == {
         3: ("u:hi;a:yo;u:é;", 2, [{"start": 7, "end": 9}]),
         5: ("u:hi;a:yo!;", 1, [{"start": 7, "end": 10}]),
@@ -45,8 +48,9 @@ def test_only_the_fullest_snapshots_are_rendered(spark):
 @pytest.mark.usefixtures("as_on_a_cluster")
 def test_odd_and_very_long_conversations_match_the_pairwise_sql(spark, sample_dir, tmp_path):
     pick = random.Random(0).choice
+    roles, texts = ["user", "assistant", None], ["a", "🙂", "", None]
     rows = [
-        (key, pick([0, 1, 2, 3, None]), pick(["user", "assistant", None]), pick(["a", "🙂", "", None]))
+        (key, pick([0, 1, 2, 3, None]), pick(roles), pick(texts))
         for key in range(-300, 0)
         for _ in range(pick([1, 2, 3, 4]))
     ]
@@ -55,7 +59,7 @@ def test_odd_and_very_long_conversations_match_the_pairwise_sql(spark, sample_di
     logged = turns(spark, rows).union(read_table(spark, sample_dir, "conversations"))
     logged.write.parquet(f"{tmp_path}/conversations.parquet")
     with duckdb.connect() as database:
-        database.read_parquet(f"{tmp_path}/conversations.parquet/*.parquet").to_view("conversations")
+        database.register("conversations", logged.toArrow())
         expected = database.sql(CHAT_TRANSCRIPTS).to_arrow_table().to_pylist()
     found = rows_of(chat_transcripts(spark, str(tmp_path)))
     assert_same_rows(found, expected)

@@ -51,7 +51,8 @@ def test_hot_groups_chains_shared_passages_and_odd_texts(spark):
     texts += [f"{passage} {prose(seed, seed)}" for seed in range(3, 50)]
     texts += [numbered(first, first + 100) for first in range(0, 200, 8)]
     # 80 shingles of 100 are exactly at the threshold, and 79 are below it.
-    texts += [numbered(1000, 1104), numbered(1000, 1084), numbered(2000, 2104), numbered(2000, 2083)]
+    texts += [numbered(1000, 1104), numbered(1000, 1084)]
+    texts += [numbered(2000, 2104), numbered(2000, 2083)]
     texts += [book, edited(book, 1000, 0), f"{book[:600_000]} {prose(100_000, 3)}"]
     keys = random.Random(0).sample(range(-(10**15), 10**15), len(texts))
     found = links(jaccard_join(documents(spark, texts, keys), block_rows=24))
@@ -77,18 +78,20 @@ def test_the_pruning_bound_is_where_the_posterior_crosses_the_tolerance(compared
     assert posterior(fewest - 1) < 1e-4 <= posterior(fewest)
 
 
-@pytest.mark.parametrize(("shared_shingles", "share_kept"), [(80, 1), (50, 0)])
-def test_pruning_spares_pairs_at_the_threshold_and_drops_far_ones(shared_shingles, share_kept):
+@pytest.mark.parametrize(("shared", "share_kept"), [(80, 1), (50, 0)])
+def test_pruning_spares_pairs_at_the_threshold_and_drops_far_ones(shared, share_kept):
     measure, firsts = ShingleJaccard(0.8, 5, 1e-4), range(0, 200_000, 200)
-    texts = [numbered(first, first + size + 4) for first in firsts for size in (100, shared_shingles)]
-    sketches = np.array([list(sketch) for sketch in measure.summarise(pa.array(texts))[2]], np.uint8)
+    texts = [numbered(first, first + size + 4) for first in firsts for size in (100, shared)]
+    *_, sketches = measure.summarise(pa.array(texts))
+    sketches = np.array(list(map(list, sketches)), np.uint8)
     kept = measure.screen(sketches)(np.arange(0, len(texts), 2), np.arange(1, len(texts), 2))
     assert kept.mean() == pytest.approx(share_kept, abs=0.002)
 
 
 def test_dropping_keeps_one_row_per_class_with_its_columns(spark):
     text, other = prose(100, 0), prose(100, 1)
-    texts, keys = [text, text, edited(text, 1, 0), other, other, None, text], [4, 4, 5, 6, 6, 7, None]
+    texts = [text, text, edited(text, 1, 0), other, other, None, text]
+    keys = [4, 4, 5, 6, 6, 7, None]
     docs = documents(spark, texts, keys, kept=list("aabccde"), node=keys, row=keys, key=keys)
     kept = drop_near_duplicates(docs)
     assert kept.dtypes == docs.dtypes

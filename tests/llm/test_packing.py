@@ -79,13 +79,13 @@ def test_sequences_hold_the_ids_of_null_and_repeated_keys_too(spark):
     tokenizer = Tokenizer(spark, vocabulary_path(VOCABULARY), end_id=0)
     placed = place_pieces(cut_pieces(documents(spark, texts, ids), tokenizer, 8), 8)
     pieces = [
-        (member["piece"], member["doc_id"], row["token_ids"][4 * member["offset"] :], member["length"])
+        (member, row["token_ids"][4 * member["offset"] :][: 4 * member["length"]])
         for row in rows_of(assemble_sequences(placed))
         for member in row["members"]
     ]
     found, expected = defaultdict(bytes), defaultdict(bytes)
-    for _, key, rest, length in sorted(pieces, key=lambda piece: piece[0]):
-        found[key] += rest[: 4 * length]
+    for member, own in sorted(pieces, key=lambda piece: piece[0]["piece"]):
+        found[member["doc_id"]] += own
     for key, own in zip(ids, library_ids(VOCABULARY, texts, end_id=0)):
         expected[key] += pack_ids(own)
     assert found == expected
@@ -93,7 +93,7 @@ def test_sequences_hold_the_ids_of_null_and_repeated_keys_too(spark):
 
 @pytest.mark.usefixtures("as_on_a_cluster")
 def test_a_hot_length_and_impossible_ones(spark):
-    odd = F.try_element_at(F.lit([None, 0, -1, 11]).cast("array<long>"), F.col("id").cast("int") + 1)
+    odd = F.get(F.lit([None, 0, -1, 11]), F.col("id").cast("int"))
     length = F.when(F.col("id") < 4, odd).when(F.col("id") % 3 == 0, 4).otherwise(3)
     pieces = spark.range(9004).select("id", length.alias("length"), F.lit("x").alias("offset"))
     rows = rows_of(place_pieces(pieces.withColumn("rank", F.col("id")), 10, order=["id"]))

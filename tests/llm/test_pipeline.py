@@ -9,7 +9,8 @@ from tests.support import keyed, rows_of
 
 CLEAN = {key: prose(100 + key, key) for key in range(80)}
 JUNK = {key: prose(100, key).upper().replace(" ", "!!$$$ ") for key in range(100, 130)}
-UNFIT = {200: None, 201: "", 202: prose(45, 202), 203: f"{prose(900, 203)} {prose(900, 203)[:2000]}"}
+ESSAY = prose(900, 203)
+UNFIT = {200: None, 201: "", 202: prose(45, 202), 203: f"{ESSAY} {ESSAY[:2000]}"}
 COPIES = {300: CLEAN[1], 301: edited(CLEAN[70], 1, 0)}
 LEAKY = {400: f"{prose(150, 400)} password=made-up-value"}
 TEXTS = CLEAN | JUNK | UNFIT | COPIES | LEAKY

@@ -16,12 +16,13 @@ from tests.support import keyed, rows_of
 
 
 def labelled(spark, ids, qualities):
-    table = pa.table({"doc_id": pa.array(ids, pa.int64()), "quality": pa.array(qualities, pa.int32())})
-    return spark.createDataFrame(table)
+    columns = {"doc_id": pa.array(ids, pa.int64()), "quality": pa.array(qualities, pa.int32())}
+    return spark.createDataFrame(pa.table(columns))
 
 
 def held_out_accuracy(spark, docs, truth, n_labelled, metadata=()):
-    model = fit_quality_model(docs, labelled(spark, range(n_labelled), truth[:n_labelled]), metadata)
+    labels = labelled(spark, range(n_labelled), truth[:n_labelled])
+    model = fit_quality_model(docs, labels, metadata)
     predicted = keyed(score_quality(docs, model, threshold=0.5), "doc_id", "predicted")
     return np.mean([predicted[at] == truth[at] for at in range(n_labelled, len(truth))])
 
@@ -33,8 +34,9 @@ def test_the_linear_time_score_and_its_gradient_equal_the_sum_over_pairs():
     labels, parameters = np.array([0, 1, 1, 0]), random.normal(size=(4, 6)) / 2
 
     def log_odds(p):
-        pairs = (p[1:, i] @ p[1:, j] * dense[:, i] * dense[:, j] for i, j in combinations(range(6), 2))
-        return 0.3 + dense @ p[0] + sum(pairs)
+        pairs = combinations(range(6), 2)
+        interactions = (p[1:, i] @ p[1:, j] * dense[:, i] * dense[:, j] for i, j in pairs)
+        return 0.3 + dense @ p[0] + sum(interactions)
 
     def loss(p):
         return np.mean(np.logaddexp(0, log_odds(p)) - labels * log_odds(p))

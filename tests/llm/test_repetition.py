@@ -5,7 +5,6 @@ from collections import Counter
 from itertools import count, groupby
 
 import numpy as np
-import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 

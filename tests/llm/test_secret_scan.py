@@ -16,7 +16,11 @@ from tests.llm.corpus import ODD_TEXTS, documents, prose
 from tests.support import keyed, rows_of
 
 ASSIGNMENT = r"""(?ai)(?:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)"""
-PLAIN_RULES = {"assign": (ASSIGNMENT, 8), "access": ("(AKIA[A-Z0-9]+)", 16), "hex": ("([0-9a-f]+)", 32)}
+PLAIN_RULES = {
+    "assign": (ASSIGNMENT, 8),
+    "access": ("(AKIA[A-Z0-9]+)", 16),
+    "hex": ("([0-9a-f]+)", 32),
+}
 
 
 def digits(number, alphabet, width):
@@ -92,7 +96,8 @@ def test_bech32_notices_one_wrong_character(text):
 def test_redaction_merges_overlaps_and_leaves_clean_rows(spark):
     texts = [f'é token = "x{"ab" * 20}y" and {repository_token()}.', "nothing here", None, ""]
     docs = documents(spark, texts, redacted=[1, 2, 3, None], n_secrets=list("abcd"))
-    assert keyed(redact_secrets(docs, placeholder="_"), "doc_id", "text", "n_secrets", "redacted") == {
+    cleaned = redact_secrets(docs, placeholder="_")
+    assert keyed(cleaned, "doc_id", "text", "n_secrets", "redacted") == {
         0: ('é token = "_" and _.', 3, 1),
         1: ("nothing here", 0, 2),
         2: (None, 0, 3),

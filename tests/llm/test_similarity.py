@@ -24,7 +24,7 @@ def test_every_pair_of_a_group_meets_once_in_a_small_tile(spark, sql_settings):
 
     group = F.when(F.col("id") < 100, 0).otherwise(F.col("id") % 2 + 1)
     members = spark.range(106).select(F.col("id").alias("node"), group.alias("group"))
-    members = members.withColumn("blocks", F.element_at(F.lit([10, 1, 5]), F.col("group").cast("int") + 1))
+    members = members.withColumn("blocks", F.get(F.lit([10, 1, 5]), F.col("group").cast("int")))
     met = map_tiles(members, list_pairs, ["left", "right", "size"]).collect()
     groups = [range(100), [100, 102, 104], [101, 103, 105]]
     assert sorted(row[:2] for row in met) == sorted(p for g in groups for p in combinations(g, 2))

@@ -51,11 +51,12 @@ def test_random_inserts_revisions_and_deletes_equal_a_recount(spark, tmp_path):
         assert totals(ledger) == {group: (n_docs[group], n_tokens[group]) for group in n_docs}
 
 
-def test_a_stopped_batch_leaves_no_trace_and_a_small_one_writes_little(spark, tmp_path, monkeypatch):
+def test_a_stop_leaves_no_trace_and_a_small_batch_writes_little(spark, tmp_path, monkeypatch):
     def stop(*_):
         raise InterruptedError
 
-    TokenLedger(spark, str(tmp_path)).commit("load", counts(spark, [(n, "a", "en", "v", 2) for n in range(99)]))
+    load = counts(spark, [(key, "a", "en", "v", 2) for key in range(99)])
+    TokenLedger(spark, str(tmp_path)).commit("load", load)
     move = counts(spark, [(0, "b", "en", "v", 5), (1, "a", "en", "v", 2)])
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(Journal, "add", stop)
@@ -72,7 +73,8 @@ def test_a_stopped_batch_leaves_no_trace_and_a_small_one_writes_little(spark, tm
 def test_rows_without_an_id_conflicting_rows_and_empty_batches(spark, tmp_path):
     ledger = TokenLedger(spark, str(tmp_path))
     assert ledger.commit("nothing") and totals(ledger) == {}
-    ledger.commit("odd", counts(spark, [(key, "a", "en", "v", n) for key in (None, 1) for n in (3, 4)]))
+    rows = [(key, "a", "en", "v", n_tokens) for key in (None, 1) for n_tokens in (3, 4)]
+    ledger.commit("odd", counts(spark, rows))
     assert totals(ledger) == {("a", "en", "v"): (3, 11)}
 
 

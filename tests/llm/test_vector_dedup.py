@@ -51,7 +51,7 @@ def test_pairs_around_the_threshold_and_hot_groups(spark):
     originals = unit(random.normal(size=(400, 64)))
     crowd = np.tile(originals[0], (150, 1))
     near = turned(random, originals, random.uniform(0.88, 0.92, 400))
-    vectors = np.vstack([originals, near, crowd, turned(random, crowd, 0.95) * 7]).astype(np.float32)
+    vectors = np.vstack([originals, near, crowd, turned(random, crowd, 0.95) * 7], dtype=np.float32)
     cosines = unit(vectors.astype(float)) @ unit(vectors.astype(float)).T
     expected = link_summary(range(len(vectors)), lambda a, b: cosines[a, b] >= 0.9)
     assert links(deduplicate_vectors(embeddings(spark, vectors), block_rows=40)) == expected
