@@ -37,6 +37,7 @@ Tokens = tuple[bytes, ...]
 
 _REMEMBERED_BYTES = 12
 _REMEMBERED_RESULTS = 1 << 17
+_CACHED_CHUNKS = 600_000
 _LEAF_IDS = 1 << 10
 
 _ENCODED = pa.struct({"token_ids": pa.binary()})
@@ -56,7 +57,7 @@ class BytePairCodec:
         self._split = regex.compile(pattern).findall
         self._short_tree = lru_cache(_REMEMBERED_RESULTS)(self._tree)
         self._short_merge = lru_cache(_REMEMBERED_RESULTS)(self._merge)
-        self.encode = batch_encoder(self._encode_each)
+        self.encode = batch_encoder(self._encode_each, _CACHED_CHUNKS)
 
     def tokens(self, data: bytes) -> Tokens:
         """The BPE tokens of some bytes."""
@@ -162,7 +163,7 @@ def decode_documents(rows: DataFrame, ranks_path: str, token_ids: str = "token_i
     """
     codec = WorkerLocal(rows.sparkSession, BytePairCodec, Path(ranks_path).read_bytes())
 
-    def decode(values: pa.BinaryArray) -> pa.StructArray:
-        return struct_of([codec.get().decode_each(values)], _DECODED)
+    def decode(values: pa.BinaryArray) -> Iterator[pa.StructArray]:
+        yield struct_of([codec.get().decode_each(values)], _DECODED)
 
     return with_fields(rows, batch_function(decode, _DECODED)(F.col(token_ids)), _DECODED.names)

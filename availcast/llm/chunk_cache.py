@@ -14,8 +14,6 @@ from availcast.llm.words import as_bytes
 
 TOKEN_ID = np.dtype("<u4")
 
-# About 150 MB in each Python worker.
-_MAX_CACHED_CHUNKS = 1_200_000
 _MAX_CACHED_BYTES = 48
 
 
@@ -36,11 +34,15 @@ class ChunkCache:
     """Cuts texts where no token can span the cut, and remembers the ids of the chunks.
 
     The cuts lie before a space that follows anything but white space, and between an ASCII letter
-    and punctuation or a line feed. The usual split patterns of BPE tokenizers cut there too.
+    and punctuation or a line feed. The usual split patterns of BPE tokenizers cut there too. Each
+    of the ``capacity`` chunks takes about 150 bytes.
     """
 
-    def __init__(self, encode_chunks: Callable[[list[str]], Iterable[bytes]]) -> None:
+    def __init__(
+        self, encode_chunks: Callable[[list[str]], Iterable[bytes]], capacity: int
+    ) -> None:
         self._encode_chunks = encode_chunks
+        self._capacity = capacity
         self._known: dict[bytes, bytes] = {}
 
     def encode(self, texts: pa.StringArray) -> pa.BinaryArray:
@@ -62,8 +64,10 @@ class ChunkCache:
             found[place] = ids
             if len(chunks[place]) <= _MAX_CACHED_BYTES:
                 self._known[chunks[place]] = ids
-        if len(self._known) > _MAX_CACHED_CHUNKS:
-            self._known.clear()
+        if len(self._known) > self._capacity:
+            # Frequent words tend to be met first, so the newest make room.
+            while len(self._known) > self._capacity * 0.8:
+                self._known.popitem()
         return found
 
 

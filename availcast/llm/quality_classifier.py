@@ -86,9 +86,8 @@ def score_quality(docs: DataFrame, model: QualityModel, threshold: float = 0.7)
     """
     machine = model.machine
 
-    def score(inputs: pa.StructArray) -> pa.StructArray:
-        scores = [machine.probabilities(rows) for rows in _feature_rows(inputs)]
-        return struct_of([np.concatenate(scores)], _SCORE)
+    def score(inputs: pa.StructArray) -> Iterator[pa.StructArray]:
+        return (struct_of([machine.probabilities(rows)], _SCORE) for rows in _feature_rows(inputs))
 
     scores = batch_function(score, _SCORE)(_inputs(model.text, model.metadata))
     scored = with_fields(docs, scores, _SCORE.names)
@@ -107,9 +106,7 @@ def _feature_rows(inputs: pa.StructArray) -> Iterator[SparseRows]:
         metadata = metadata[len(texts) :]
 
 
-def _feature_lists(inputs: pa.StructArray) -> pa.StructArray:
-    def as_lists(rows: SparseRows) -> pa.StructArray:
+def _feature_lists(inputs: pa.StructArray) -> Iterator[pa.StructArray]:
+    for rows in _feature_rows(inputs):
         columns = (rows.features.astype(np.int16), rows.values)
-        return struct_of([pa.ListArray.from_arrays(rows.offsets, c) for c in columns], _FEATURES)
-
-    return pa.concat_arrays([as_lists(rows) for rows in _feature_rows(inputs)])
+        yield struct_of([pa.ListArray.from_arrays(rows.offsets, c) for c in columns], _FEATURES)

@@ -1,6 +1,6 @@
 """Running NumPy and Arrow code over a text column, a few megabytes at a time."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import pairwise
 from typing import Any
 
@@ -36,12 +36,16 @@ def struct_of(columns: Sequence[Any], fields: pa.StructType) -> pa.StructArray:
 
 
 def batch_function(
-    function: Callable[[pa.Array], pa.Array], fields: pa.StructType
+    function: Callable[[pa.Array], Iterable[pa.StructArray]], fields: pa.StructType
 ) -> Callable[[Column], Column]:
-    """A column function that Spark evaluates once, however many filters use its result."""
+    """A column function that Spark evaluates once, however many filters use its result.
 
-    def evaluate(values: pa.Array) -> pa.Array:
-        return function(values)
+    ``function`` gives a batch's results in consecutive parts, and each is sent on as it is made.
+    """
+
+    def evaluate(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            yield from function(batch)
 
     return F.arrow_udf(evaluate, from_arrow_type(fields)).asNondeterministic()
 
@@ -49,8 +53,8 @@ def batch_function(
 def text_function(kernel: TextKernel, fields: pa.StructType) -> Callable[[Column], Column]:
     """The column function that applies a kernel and returns its results as a struct."""
 
-    def by_slice(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([struct_of(kernel(part), fields) for part in text_slices(texts)])
+    def by_slice(texts: pa.Array) -> Iterator[pa.StructArray]:
+        return (struct_of(kernel(part), fields) for part in text_slices(texts))
 
     return batch_function(by_slice, fields)
 

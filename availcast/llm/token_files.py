@@ -91,8 +91,8 @@ def _shard_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _index(spark: SparkSession, folder: str) -> DataFrame:
-    def parse(heads: pa.BinaryArray) -> pa.StructArray:
-        return pa.array([tuple(read_header(head)) for head in as_bytes(heads)], _HEADERS)
+    def parse(heads: pa.BinaryArray) -> Iterator[pa.StructArray]:
+        yield pa.array([tuple(read_header(head)) for head in as_bytes(heads)], _HEADERS)
 
     heads = _shard_files(spark, folder).select(
         F.substring_index("path", "/", -1).alias("file_name"),

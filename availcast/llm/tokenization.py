@@ -15,6 +15,7 @@ from availcast.llm.chunk_cache import ChunkCache
 from availcast.llm.tasks import WorkerLocal
 
 _CHUNKS_PER_CALL = 2_000
+_CACHED_CHUNKS = 1_200_000
 
 # Has a cut of every kind that the chunk cache makes.
 _PROBE = "One, two;  it's 3.5% of\tthe café.\n\n  New line\nand e-mail (x) a.b   end "
@@ -64,14 +65,14 @@ def _load_encoder(definition: bytes) -> Callable[[pa.StringArray], pa.BinaryArra
             for encoding in tokenizer.encode_batch_fast(part, add_special_tokens=False):
                 yield pack_ids(encoding.ids)
 
-    return batch_encoder(encode_each)
+    return batch_encoder(encode_each, _CACHED_CHUNKS)
 
 
 def batch_encoder(
-    encode_each: Callable[[list[str]], Iterator[bytes]],
+    encode_each: Callable[[list[str]], Iterator[bytes]], capacity: int
 ) -> Callable[[pa.StringArray], pa.BinaryArray]:
     """Encode through a chunk cache, unless a probe shows tokens that span the cache's cuts."""
-    cache = ChunkCache(encode_each)
+    cache = ChunkCache(encode_each, capacity)
     if cache.encode(pa.array([_PROBE])).to_pylist() == list(encode_each([_PROBE])):
         return cache.encode
     return lambda texts: pa.array(list(encode_each(texts.to_pylist())), pa.binary())

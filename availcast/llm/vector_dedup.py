@@ -1,6 +1,7 @@
 """Finding the embeddings that point the same way."""
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -14,6 +15,7 @@ from availcast.llm.similarity import BLOCK_ROWS, PairTest, link_similar
 from availcast.llm.tasks import batch_function
 
 _BUCKET_ROWS = 64
+_VECTORS_AT_ONCE = 2048
 
 _SUMMARY = pa.struct(
     {
@@ -76,7 +78,11 @@ class CodedCosine:
         self.tables = math.ceil(math.log(miss_rate) / math.log1p(-same_cell))
 
     def summary(self, content: Column) -> Column:
-        return batch_function(self.summarise, _SUMMARY)(content)
+        def by_slice(vectors: pa.ListArray) -> Iterator[pa.StructArray]:
+            for start in range(0, len(vectors), _VECTORS_AT_ONCE):
+                yield self.summarise(vectors.slice(start, _VECTORS_AT_ONCE))
+
+        return batch_function(by_slice, _SUMMARY)(content)
 
     def summarise(self, vectors: pa.ListArray) -> pa.StructArray:
         summaries = [(None,) * _SUMMARY.num_fields] * len(vectors)

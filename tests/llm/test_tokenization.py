@@ -5,14 +5,14 @@ import random
 import pyarrow as pa
 import pytest
 
-from availcast.llm import chunk_cache
+from availcast.llm import tokenization
 from availcast.llm.tokenization import Tokenizer, batch_encoder, pack_ids, vocabulary_path
 from tests.llm.corpus import ODD_TEXTS, library_ids, prose
 
 
 @pytest.mark.parametrize("file_name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_cuts_and_evictions_change_no_id(spark, monkeypatch, file_name):
-    monkeypatch.setattr(chunk_cache, "_MAX_CACHED_CHUNKS", 500)
+    monkeypatch.setattr(tokenization, "_CACHED_CHUNKS", 500)
     chance = random.Random(0)
     pieces = [*"aSt1 .,'_-\n\r\té́Σİ  　᠎\x85\x1c<≠🙂", "  ", "'ll", " "]
     texts = [text or "" for text in ODD_TEXTS] + [prose(300, 1)]
@@ -24,7 +24,7 @@ def test_cuts_and_evictions_change_no_id(spark, monkeypatch, file_name):
 
 
 def test_a_tokenizer_whose_tokens_span_words_gets_whole_texts():
-    encode = batch_encoder(lambda texts: (pack_ids([len(text)]) for text in texts))
+    encode = batch_encoder(lambda texts: (pack_ids([len(text)]) for text in texts), 10)
     assert encode(pa.array(["one two, three"])).to_pylist() == [pack_ids([14])]
 
 
