@@ -7,7 +7,7 @@ from availcast.llm.byte_bpe import encode_documents
 from availcast.llm.chats import format_chats
 from availcast.llm.chunk_cache import TOKEN_ID
 from availcast.llm.jaccard import jaccard_join
-from availcast.llm.packing import cut_pieces, place_pieces
+from availcast.llm.packing import assemble_sequences, cut_pieces, place_pieces
 from availcast.llm.quality_classifier import QualityModel, fit_quality_model, score_quality
 from availcast.llm.repetition import apply_quality_rules
 from availcast.llm.secret_scan import SHAPE_RULES, find_secrets
@@ -107,8 +107,12 @@ def packed_sequences(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def packing_manifest(docs: DataFrame) -> DataFrame:
     """Pack documents, carrying only a checksum of each piece's ids through the shuffle."""
-    tokenizer = Tokenizer(docs.sparkSession, vocabulary_path("word_bpe_49k.json"), end_id=0)
-    return place_pieces(_with_checksum_for_ids(cut_pieces(docs, tokenizer)))
+    return place_pieces(_with_checksum_for_ids(_pieces(docs)))
+
+
+def training_sequences(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The packed sequences themselves: their ids, and which pieces they are made of."""
+    return assemble_sequences(place_pieces(_pieces(read_table(spark, input_dir, "documents"))))
 
 
 def near_duplicate_vectors(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -148,6 +152,11 @@ def token_file_export(
     return with_corpus_start(stored, folder).select("doc_id", "start", "n_tokens", "ids_crc32")
 
 
+def _pieces(docs: DataFrame) -> DataFrame:
+    tokenizer = Tokenizer(docs.sparkSession, vocabulary_path("word_bpe_49k.json"), end_id=0)
+    return cut_pieces(docs, tokenizer)
+
+
 def _is_held_out() -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
 

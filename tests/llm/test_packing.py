@@ -10,6 +10,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from availcast import cli
+from availcast.llm import queries
 from availcast.llm.packing import (
     assemble_sequences,
     cut_pieces,
@@ -17,7 +19,6 @@ from availcast.llm.packing import (
     place_pieces,
     plan_sequences,
 )
-from availcast.llm.queries import packing_manifest
 from availcast.llm.tokenization import Tokenizer, pack_ids, vocabulary_path
 from tests.llm.corpus import ODD_TEXTS, documents, library_ids, prose
 from tests.support import rows_of
@@ -63,7 +64,7 @@ def test_it_finds_the_exact_fits_that_best_fit_decreasing_misses():
 def test_every_piece_of_every_document_is_placed_in_the_fewest_sequences(spark):
     texts = [*ODD_TEXTS, "a " * 2047, "a " * 2048, prose(30_000, 0)]
     texts += [prose(seed * 7 % 450, seed) for seed in range(300)]
-    rows = rows_of(packing_manifest(documents(spark, texts, piece=[1] * len(texts))))
+    rows = rows_of(queries.packing_manifest(documents(spark, texts, piece=[1] * len(texts))))
     expected = {
         (key, start // 2048, start, len(piece), zlib.crc32(pack_ids(piece)))
         for key, ids in enumerate(library_ids(VOCABULARY, texts, end_id=0))
@@ -102,4 +103,12 @@ def test_a_hot_length_and_impossible_ones(spark):
 
 
 def test_no_documents_make_no_sequences(spark):
-    assert packing_manifest(documents(spark, [])).collect() == []
+    assert queries.packing_manifest(documents(spark, [])).collect() == []
+
+
+def test_the_command_line_saves_the_sequences(spark, tmp_path):
+    documents(spark, ["one two", "three"]).write.parquet(f"{tmp_path}/documents.parquet")
+    cli.main(["training_sequences", "--input", str(tmp_path), "--output", str(tmp_path)], [queries])
+    (saved,) = rows_of(spark.read.parquet(f"{tmp_path}/queries/training_sequences/v000001"))
+    ids = library_ids(VOCABULARY, ["one two", "three"], end_id=0)
+    assert saved["token_ids"] == b"".join(map(pack_ids, ids))
