@@ -34,7 +34,8 @@ def jaccard_join(
     docs: DataFrame,
     threshold: float = 0.8,
     shingle_words: int = 5,
-    tolerance: float = 1e-4,
+    miss_rate: float = 1e-4,
+    tolerance: float = 1e-7,
     key: str = "doc_id",
     text: str = "text",
     block_rows: int = BLOCK_ROWS,
@@ -43,9 +44,9 @@ def jaccard_join(
 
     Returns a row per integer key: ``n_links``, the other documents linked to it directly;
     ``class_id``, the smallest key that links lead to; and ``kept``, true for that key. A pair below
-    the threshold is never linked. ``tolerance`` bounds both the chance that a pair at the threshold
-    shares no band and the posterior probability at which one is dropped; the risk falls steeply
-    for more similar pairs, and copies are always found.
+    the threshold is never linked. ``miss_rate`` bounds the chance that a pair at the threshold
+    shares no band, and ``tolerance`` is the posterior probability below which a pair is dropped.
+    Both risks fall steeply for more similar pairs, and copies are always found.
 
     A shingle is a run of words of the whole text, split at ASCII white space and in lower case,
     held as a 64-bit hash. A shorter text is one shingle. A null or blank text has none and links
@@ -53,8 +54,8 @@ def jaccard_join(
     with the text that hashes lowest. No rows give no rows, and other columns are ignored.
     """
     items = docs.select(F.col(key).cast("long").alias("node"), whole_text(text).alias("content"))
-    linked = link_similar(items, ShingleJaccard(threshold, shingle_words, tolerance), block_rows)
-    return linked.select(
+    measure = ShingleJaccard(threshold, shingle_words, miss_rate, tolerance)
+    return link_similar(items, measure, block_rows).select(
         F.col("node").alias(key),
         F.col("root").alias("class_id"),
         "n_links",
@@ -83,12 +84,16 @@ def drop_near_duplicates(
 class ShingleJaccard:
     """Jaccard similarity of word shingles, as a measure for ``link_similar``."""
 
-    def __init__(self, threshold: float, shingle_words: int, tolerance: float) -> None:
-        if not (0 < threshold <= 1 and 0 < tolerance < 1 and shingle_words > 0):
-            raise ValueError("Need 0 < threshold <= 1, 0 < tolerance < 1 and shingle_words > 0")
+    def __init__(
+        self, threshold: float, shingle_words: int, miss_rate: float, tolerance: float
+    ) -> None:
+        if not all(0 < share <= 1 for share in (threshold, miss_rate, tolerance)):
+            raise ValueError("The threshold, miss rate and tolerance must be above 0 and at most 1")
+        if shingle_words < 1:
+            raise ValueError("A shingle needs at least one word")
         self.threshold = threshold
         self.shingle_words = shingle_words
-        self.band_width = _widest_band(threshold, tolerance)
+        self.band_width = _widest_band(threshold, miss_rate)
         self.fewest_matches = [
             fewest_matches(compared, threshold, tolerance)
             for compared in range(_HASHES_PER_LOOK, _N_HASHES + 1, _HASHES_PER_LOOK)
@@ -184,10 +189,10 @@ def _agreement(similarity: float) -> float:
     return similarity + (1 - similarity) * _CHANCE_AGREEMENT
 
 
-def _widest_band(threshold: float, tolerance: float) -> int:
+def _widest_band(threshold: float, miss_rate: float) -> int:
     """The most selective banding that still brings a pair at the threshold together."""
     for width in range(_N_HASHES, 1, -1):
-        if (1 - _agreement(threshold) ** width) ** (_N_HASHES // width) <= tolerance:
+        if (1 - _agreement(threshold) ** width) ** (_N_HASHES // width) <= miss_rate:
             return width
     return 1
 

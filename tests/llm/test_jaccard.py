@@ -80,7 +80,7 @@ def test_the_pruning_bound_is_where_the_posterior_crosses_the_tolerance(compared
 
 @pytest.mark.parametrize(("shared", "share_kept"), [(80, 1), (50, 0)])
 def test_pruning_spares_pairs_at_the_threshold_and_drops_far_ones(shared, share_kept):
-    measure, firsts = ShingleJaccard(0.8, 5, 1e-4), range(0, 200_000, 200)
+    measure, firsts = ShingleJaccard(0.8, 5, 1e-4, 1e-7), range(0, 200_000, 200)
     texts = [numbered(first, first + size + 4) for first in firsts for size in (100, shared)]
     *_, sketches = measure.summarise(pa.array(texts))
     sketches = np.array(list(map(list, sketches)), np.uint8)
