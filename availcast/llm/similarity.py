@@ -100,12 +100,13 @@ def _plausible_forest(originals: DataFrame, measure: Measure, block_rows: int) -
         .where(F.col("size") > 1)
         .select("bucket", "group", F.ceil(F.col("size") / block_rows).alias("blocks"))
     )
+    # Spark's size estimates ignore the explode, so without the hints it may broadcast these.
     memberships = (
-        lookup(entries, shared, ["bucket"], "inner")
+        lookup(entries, shared.hint("merge"), ["bucket"], "inner")
         .groupBy("node")
         .agg(F.collect_set(F.struct("group", "blocks")).alias("groups"))
     )
-    members = originals.join(memberships, "node").select(
+    members = originals.join(memberships.hint("merge"), "node").select(
         "node", "summary.sketch", F.inline("groups")
     )
     return map_tiles(members, partial(_screen_tile, measure), ["node", "parent"])
