@@ -38,6 +38,7 @@ Tokens = tuple[bytes, ...]
 _REMEMBERED_BYTES = 12
 _REMEMBERED_RESULTS = 1 << 17
 _CACHED_CHUNKS = 600_000
+_ROUND_BYTES = 48
 _LEAF_IDS = 1 << 10
 
 _ENCODED = pa.struct({"token_ids": pa.binary()})
@@ -98,7 +99,8 @@ class BytePairCodec:
     def _tree(self, data: bytes) -> Tokens:
         if len(data) < 2:
             return (data,) if data else ()
-        middle = len(data) // 2
+        # Cut at a round number, the halves of a long run of one byte are in step and join at once.
+        middle = len(data) // 2 // _ROUND_BYTES * _ROUND_BYTES or len(data) // 2
         return self.join(self.tokens(data[:middle]), self.tokens(data[middle:]))
 
     def _is_stable(self, left: bytes, right: bytes) -> bool:
