@@ -72,15 +72,19 @@ IVT_SHARE = Dataset(
 OUTPUTS = (TREND, SCATTER, SCATTER_LINE, COMMITMENTS, SCENARIOS, HEATMAP, IVT_BY_UNIT, IVT_SHARE)
 
 
-def write_charts(flagged: DataFrame, ivt_rates: DataFrame, output_dir: str) -> None:
-    """Replace all chart datasets, from the log, its placements' rates and the forecast's files."""
-    spark = flagged.sparkSession
+def price_sample(flagged: DataFrame) -> DataFrame:
+    """The valid rows that the scatter plot shows."""
+    points = elasticity.price_points(traffic.valid_traffic(flagged)).select(*SCATTER.schema.names)
+    return materialize(sample_rows(points))
+
+
+def write_charts(sample: DataFrame, ivt_rates: DataFrame, output_dir: str) -> None:
+    """Replace all chart datasets, from a sample, the placements' rates and the forecast's files."""
+    spark = sample.sparkSession
     history, segments, plan, scenarios = (
         dataset.read(spark, output_dir)
         for dataset in (forecast.HISTORY, forecast.SEGMENTS, forecast.PLAN, forecast.SCENARIOS)
     )
-    points = elasticity.price_points(traffic.valid_traffic(flagged)).select(*SCATTER.schema.names)
-    sample = materialize(sample_rows(points))
     week_label = labels.date_label("week_start")
     contents = {
         TREND: sell_through_trend(history).withColumn("week_label", week_label),
@@ -104,9 +108,11 @@ def chart_datasets(
     """Run the forecast and chart jobs; return each chart's row count and headline figure."""
     output_dir = output_folder(spark, output_dir)
     flagged, deals = read_inputs(spark, input_dir, assumptions)
-    log = LogDigest(flagged, with_units=True)
+    log, sample = run_together(
+        spark, lambda: LogDigest(flagged, with_units=True), lambda: price_sample(flagged)
+    )
     forecast.write_forecast(log, deals, output_dir, assumptions)
-    write_charts(flagged, log.ivt_rates(), output_dir)
+    write_charts(sample, log.ivt_rates(), output_dir)
 
     flagged_rows = F.sum("flagged_rows")
     headlines = {

@@ -15,7 +15,7 @@ from availcast.jobs import charts, forecast, prepare, report
 from availcast.operators.rollups import LogDigest
 from availcast.operators.traffic import ivt_rate
 from availcast.policy import STANDARD_ASSUMPTIONS, Assumptions
-from availcast.session import materialize, output_folder
+from availcast.session import materialize, output_folder, run_together
 from availcast.sources.filesystem import Journal, Location
 from availcast.sources.inputs import DEALS, LOG
 
@@ -125,7 +125,10 @@ class PresalesRun:
         if stage == "forecast":
             forecast.write_forecast(LogDigest(flagged), deals, output_dir, self.assumptions)
         elif stage == "charts":
-            charts.write_charts(flagged, materialize(ivt_rate(flagged)), output_dir)
+            sample, ivt_rates = run_together(
+                spark, lambda: charts.price_sample(flagged), lambda: materialize(ivt_rate(flagged))
+            )
+            charts.write_charts(sample, ivt_rates, output_dir)
         else:
             report.publish_report(deals, output_dir)
 
