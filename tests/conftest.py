@@ -21,6 +21,13 @@ def spark(tmp_path_factory):
             "spark.driver.extraJavaOptions": (
                 "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
             ),
+            # Without native code, Hadoop starts a process for every checksum file and rename.
+            "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+            "spark.sql.streaming.checkpointFileManagerClass": (
+                "org.apache.spark.sql.execution.streaming.checkpointing"
+                ".FileSystemBasedCheckpointFileManager"
+            ),
+            "spark.sql.ui.explainMode": "simple",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.ui.showConsoleProgress": "false",
@@ -66,6 +73,15 @@ def sql_settings(spark):
         spark.conf.set(name, value)
 
 
+@pytest.fixture(autouse=True)
+def compile_only_for_realistic_data(request):
+    """Generating code for a few rows takes longer than interpreting their plan."""
+    if "spark" in request.fixturenames and "sample_dir" not in request.fixturenames:
+        request.getfixturevalue("sql_settings")(
+            {"spark.sql.codegen.wholeStage": "false", "spark.sql.codegen.factoryMode": "NO_CODEGEN"}
+        )
+
+
 @pytest.fixture
 def as_on_a_cluster(sql_settings):
     """Keep small data spread over all tasks and out of broadcasts, as large data would be."""
