@@ -9,13 +9,15 @@ final once the window's two outer borders are stable.
 
 import base64
 import heapq
+import sys
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import cache, lru_cache
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import regex
+import tokenizers
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -55,7 +57,7 @@ class BytePairCodec:
         self._spellings = np.full(max(self._ranks.values()) + 2, "�".encode(), object)
         for token, rank in self._ranks.items():
             self._spellings[rank] = token
-        self._split = regex.compile(pattern).findall
+        self._pattern = regex.compile(pattern)
         self._short_tree = lru_cache(_REMEMBERED_RESULTS)(self._tree)
         self._short_merge = lru_cache(_REMEMBERED_RESULTS)(self._merge)
         self.encode = batch_encoder(self._encode_each, _CACHED_CHUNKS)
@@ -96,6 +98,12 @@ class BytePairCodec:
             tokens = ((match,) if match in ranks else self._tree(match) for match in matches)
             yield pack_ids([ranks[token] for part in tokens for token in part])
 
+    def _split(self, text: str) -> list[str]:
+        seen = text if text.isascii() else text.translate(_stand_ins())
+        if seen == text:
+            return self._pattern.findall(text)
+        return [text[match.start() : match.end()] for match in self._pattern.finditer(seen)]
+
     def _tree(self, data: bytes) -> Tokens:
         if len(data) < 2:
             return (data,) if data else ()
@@ -132,6 +140,19 @@ class BytePairCodec:
         return tuple(data[start:end] for start, end in enumerate(following[:size]) if end)
 
 
+@cache
+def _stand_ins() -> dict[int, str]:
+    """A symbol for every letter and digit that is newer than the tokenizer libraries' Unicode.
+
+    ``regex`` knows these characters already, but the libraries split them off as symbols.
+    """
+    code_points = np.arange(sys.maxunicode + 1, dtype="<u4").tobytes().decode("utf-32-le", "ignore")
+    runs = r"[\p{L}\p{N}]{1,1000}"
+    without_known = tokenizers.pre_tokenizers.Split(tokenizers.Regex(runs), "removed")
+    parts = map(without_known.pre_tokenize_str, regex.findall(runs, code_points))
+    return dict.fromkeys(map(ord, "".join(run for part in parts for run, _ in part)), "�")
+
+
 def encode_documents(
     docs: DataFrame,
     ranks_path: str,

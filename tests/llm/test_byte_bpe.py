@@ -45,6 +45,11 @@ def test_any_text_encodes_as_the_library_does(public, texts):
     assert_same_ids(*public, texts)
 
 
+def test_code_points_of_every_age_are_classed_as_the_library_does(public):
+    code_points = [*range(0x80, 0xD800, 7), *range(0xE000, 0x40000, 37), 0x558, 0x11DE0]
+    assert_same_ids(*public, [f"{chr(code)}'s 1{chr(code)}'ll" for code in code_points])
+
+
 @settings(deadline=None)
 @given(st.lists(st.text("aeinst ").map(str.encode) | st.binary(), min_size=3, max_size=3))
 def test_joining_is_associative_and_has_a_unit(public, parts):
