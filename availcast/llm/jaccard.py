@@ -15,8 +15,9 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from availcast.llm.similarity import BLOCK_ROWS, PairTest, link_similar
+from availcast.llm.similarity import BLOCK_ROWS, PairSimilarity, link_similar
 from availcast.llm.tasks import text_function, whole_text
+from availcast.llm.tiles import PairTest
 from availcast.llm.words import split_words
 
 # One byte is kept of each minimum (Li and König, 2010), so unequal minima agree once in 256.
@@ -92,6 +93,8 @@ class ShingleJaccard:
         if shingle_words < 1:
             raise ValueError("A shingle needs at least one word")
         self.threshold = threshold
+        # One minus the similarity is a metric.
+        self.core_threshold = (1 + threshold) / 2
         self.shingle_words = shingle_words
         self.band_width = _widest_band(threshold, miss_rate)
         self.fewest_matches = [
@@ -139,18 +142,18 @@ class ShingleJaccard:
 
         return is_plausible
 
-    def verifier(self, contents: pa.Array) -> PairTest:
+    def similarity(self, contents: pa.Array) -> PairSimilarity:
         sizes, bitsets = _shingle_sets(*shingle_hashes(contents, self.shingle_words))
 
-        def is_similar(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        def jaccard(left: np.ndarray, right: np.ndarray) -> np.ndarray:
             common = np.zeros(len(left), np.int64)
             step = max(_WORDS_AT_ONCE // bitsets.shape[1], 1)
             for at in range(0, len(left), step):
                 both = bitsets[left[at : at + step]] & bitsets[right[at : at + step]]
                 common[at : at + step] = np.bitwise_count(both).sum(axis=1)
-            return common / (sizes[left] + sizes[right] - common) >= self.threshold
+            return common / (sizes[left] + sizes[right] - common)
 
-        return is_similar
+        return jaccard
 
 
 def shingle_hashes(texts: pa.StringArray, width: int) -> tuple[np.ndarray, np.ndarray]:

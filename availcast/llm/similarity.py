@@ -7,8 +7,10 @@
 3. The full contents are sent to their one neighbourhood rather than to each bucket or partner.
    There the plausible pairs are verified, which yields link counts and again a spanning forest.
 
-So the rows that come out of any step are linear in the rows that go in. Large buckets and
-neighbourhoods are tiled, never capped.
+Large buckets and neighbourhoods are tiled, never capped, and the members of their cores are not
+compared with each other. In a bucket, all that may be similar to the leader share its tree anyway.
+In a neighbourhood, all within half the greatest distance of the leader are linked with each other
+by the triangle inequality, so their links are counted exactly without being visited.
 """
 
 from collections.abc import Callable
@@ -21,20 +23,26 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from availcast.llm.components import connected_components, unite
-from availcast.llm.tiles import Tile, map_tiles
+from availcast.llm.cores import CROWD_SHARE, blocks_needed, find_cores
+from availcast.llm.tiles import PairTest, Tile, map_tiles
 from availcast.operators.skew import lookup
 from availcast.session import materialize_as_table
 
-# Says for two arrays of members' numbers which of the pairs pass.
-PairTest = Callable[[np.ndarray, np.ndarray], np.ndarray]
+# Gives for two arrays of members' numbers the similarity of each pair.
+PairSimilarity = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
 BLOCK_ROWS = 2048
-_BLOCK_BYTES = 4 << 20
+
+# Keeps rounding errors from letting two members of a core fall below the threshold.
+_CORE_MARGIN = 1e-9
 
 
 class Measure(Protocol):
     """What the join needs to know about one kind of similarity."""
 
+    threshold: float
+    core_threshold: float  # two items that are this similar to a third reach the threshold
+
     def summary(self, content: Column) -> Column:
         """A struct of ``digest`` (null if it can link with nothing), ``n_bytes`` and ``sketch``."""
 
@@ -44,8 +52,8 @@ class Measure(Protocol):
     def screen(self, sketches: np.ndarray) -> PairTest:
         """The test whether pairs may be similar, given a row of sketch bytes per member."""
 
-    def verifier(self, contents: pa.Array) -> PairTest:
-        """The exact test."""
+    def similarity(self, contents: pa.Array) -> PairSimilarity:
+        """The exact measure."""
 
 
 def link_similar(items: DataFrame, measure: Measure, block_rows: int = BLOCK_ROWS) -> DataFrame:
@@ -94,26 +102,38 @@ def _plausible_forest(originals: DataFrame, measure: Measure, block_rows: int) -
     keys = originals.select("node", F.posexplode(measure.buckets(F.col("summary"))))
     entries = keys.select("node", F.xxhash64("pos", "col").alias("bucket"))
     # Near copies share many buckets. Naming a bucket by its members visits each set of them once.
+    group = F.bit_xor(F.xxhash64("node"))
+    blocks = F.ceil(F.col("size") / (block_rows * CROWD_SHARE))
     shared = (
         entries.groupBy("bucket")
-        .agg(F.count("*").alias("size"), F.bit_xor(F.xxhash64("node")).alias("group"))
+        .agg(F.count("*").alias("size"), group.alias("group"), F.min("node").alias("leader"))
         .where(F.col("size") > 1)
-        .select("bucket", "group", F.ceil(F.col("size") / block_rows).alias("blocks"))
+        .select("bucket", "group", "leader", blocks.alias("blocks"))
     )
     # Spark's size estimates ignore the explode, so without the hints it may broadcast these.
     memberships = (
         lookup(entries, shared.hint("merge"), ["bucket"], "inner")
         .groupBy("node")
-        .agg(F.collect_set(F.struct("group", "blocks")).alias("groups"))
+        .agg(F.collect_set(F.struct("group", "leader", "blocks")).alias("groups"))
+    )
+    sketched = materialize_as_table(
+        originals.join(memberships.hint("merge"), "node").select("node", "summary.sketch", "groups")
     )
-    members = originals.join(memberships.hint("merge"), "node").select(
-        "node", "summary.sketch", F.inline("groups")
+    n_bytes = F.length("sketch").alias("n_bytes")
+    members = sketched.select("node", "sketch", n_bytes, F.inline("groups"))
+    members, cores = find_cores(members, partial(_plausibility, measure), block_rows)
+    forest = map_tiles(
+        members.drop("leader", "n_bytes"), partial(_screen_tile, measure), ["node", "parent"]
     )
-    return map_tiles(members, partial(_screen_tile, measure), ["node", "parent"])
+    return forest.union(cores.where(F.col("parent") < F.col("node")))
+
+
+def _plausibility(measure: Measure, tile: Tile) -> PairTest:
+    return measure.screen(tile.matrix("sketch"))
 
 
 def _screen_tile(measure: Measure, tile: Tile) -> np.ndarray:
-    nodes, is_plausible = tile.column("node"), measure.screen(tile.matrix("sketch"))
+    nodes, is_plausible = tile.column("node"), _plausibility(measure, tile)
     labels = np.arange(len(nodes))
     for left, right in tile.pairs(labels):
         passed = is_plausible(left, right)
@@ -132,17 +152,32 @@ def _verified_links(
     members = originals.join(neighbourhoods.union(leaders).toDF("node", "group"), "node").select(
         "node", "version", "copies", "summary.sketch", "summary.n_bytes", "group"
     )
-    needed = F.greatest(F.count("*") / block_rows, F.sum("n_bytes") / _BLOCK_BYTES)
-    blocks = members.groupBy("group").agg(F.least(F.ceil(needed), F.count("*")).alias("blocks"))
-    members = materialize_as_table(lookup(members.drop("n_bytes"), blocks, ["group"], "inner"))
+    needed = blocks_needed(F.count("*"), F.sum("n_bytes"), block_rows * CROWD_SHARE)
+    blocks = members.groupBy("group").agg(needed.alias("blocks"))
+    members = materialize_as_table(lookup(members, blocks, ["group"], "inner"))
     filled = items.join(members, ["node", "version"]).dropDuplicates(["node", "version"])
-    outputs = ["node", "parent", "partners"]
-    return map_tiles(filled.drop("version"), partial(_verify_tile, measure), outputs)
+    filled = materialize_as_table(filled.drop("version")).withColumn("leader", F.col("group"))
+    is_close = partial(_reaching, measure, measure.core_threshold + _CORE_MARGIN)
+    filled, cores = find_cores(filled, is_close, block_rows)
+    verified = map_tiles(filled, partial(_verify_tile, measure), ["node", "parent", "partners"])
+    return verified.union(_links_within_cores(cores.join(members.select("node", "copies"), "node")))
+
+
+def _links_within_cores(cores: DataFrame) -> DataFrame:
+    sizes = cores.groupBy("parent").agg(F.sum("copies").alias("size"))
+    return lookup(cores, sizes, ["parent"], "inner").select(
+        "node", "parent", (F.col("size") - F.col("copies")).alias("partners")
+    )
+
+
+def _reaching(measure: Measure, threshold: float, tile: Tile) -> PairTest:
+    similarity = measure.similarity(tile.rows["content"])
+    return lambda left, right: similarity(left, right) >= threshold
 
 
 def _verify_tile(measure: Measure, tile: Tile) -> np.ndarray:
     nodes, copies = tile.column("node"), tile.column("copies")
-    tests = measure.screen(tile.matrix("sketch")), measure.verifier(tile.rows["content"])
+    tests = _plausibility(measure, tile), _reaching(measure, measure.threshold, tile)
     labels, partners = np.arange(len(nodes)), np.zeros(len(nodes), np.int64)
     for left, right in tile.pairs():
         for test in tests:

@@ -3,6 +3,9 @@
 A group is dealt into blocks, and every two blocks meet in one tile. Each pair of members then lies
 in exactly one tile, and the tiles of a large group spread over the cluster. Pairs exist only as
 index arrays inside a task; they are never rows.
+
+A group may have a *core*, whose members need not meet each other. They get blocks of their own,
+numbered from -1 downwards, which meet only the blocks of the rest.
 """
 
 from collections.abc import Callable, Iterator
@@ -15,6 +18,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Says for two arrays of members' numbers which of the pairs pass.
+PairTest = Callable[[np.ndarray, np.ndarray], np.ndarray]
+
 _TILE = ("group", "low_block", "high_block")
 _PAIRS_AT_ONCE = 1 << 16
 _ROWS_PER_BATCH = 1 << 14
@@ -57,19 +63,30 @@ def map_tiles(
 ) -> DataFrame:
     """Apply a function to every tile; it returns rows of integers, which get the given names.
 
-    ``members`` has an integer ``node`` and ``group``, and the group's number of ``blocks``.
+    ``members`` has an integer ``node`` and ``group``, and the group's number of ``blocks``. If it
+    also says who is ``in_core``, those members are dealt into ``core_blocks`` further blocks.
     """
-    dealt = members.withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
-    met = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    if "in_core" not in members.columns:
+        members = without_cores(members)
+    in_core, spread = F.col("in_core"), F.xxhash64("node")
+    block = F.when(in_core, -1 - F.pmod(spread, "core_blocks")).otherwise(F.pmod(spread, "blocks"))
+    first_met = F.when(in_core, 0).otherwise(-F.col("core_blocks"))
+    dealt = members.where(F.col("blocks") > 0).withColumn("block", block)
+    met = dealt.withColumn("other", F.explode(F.sequence(first_met, F.col("blocks") - 1)))
     tiles = met.withColumns(
         {"low_block": F.least("block", "other"), "high_block": F.greatest("block", "other")}
-    ).drop("other", "blocks")
+    ).drop("other", "blocks", "in_core", "core_blocks")
     # Most tiles have two or three rows, far too few to repay a Python call of their own.
     in_order = tiles.repartition(*_TILE).sortWithinPartitions(*_TILE, "node")
     schema = ", ".join(f"{name} long" for name in outputs)
     return in_order.mapInArrow(partial(_apply, function, outputs), schema)
 
 
+def without_cores(members: DataFrame) -> DataFrame:
+    """Mark members as belonging to groups in which everyone meets everyone."""
+    return members.withColumns({"in_core": F.lit(False), "core_blocks": F.lit(0)})
+
+
 def _apply(
     function: Callable[[Tile], np.ndarray], outputs: list[str], batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:

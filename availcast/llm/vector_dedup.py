@@ -11,8 +11,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from availcast.llm.binary_codes import BinaryCodes
-from availcast.llm.similarity import BLOCK_ROWS, PairTest, link_similar
+from availcast.llm.similarity import BLOCK_ROWS, PairSimilarity, link_similar
 from availcast.llm.tasks import batch_function
+from availcast.llm.tiles import PairTest
 
 _BUCKET_ROWS = 64
 _VECTORS_AT_ONCE = 2048
@@ -71,6 +72,8 @@ class CodedCosine:
         if not (0 < threshold < 1 and 0 < miss_rate < 1):
             raise ValueError("The threshold and the miss rate must lie between 0 and 1")
         self.threshold = threshold
+        # The angle is a metric.
+        self.core_threshold = math.cos(math.acos(threshold) / 2)
         self.confidence = confidence
         self.seed = seed
         self.planes = max(math.ceil(math.log2(max(n_rows, 1) / _BUCKET_ROWS)), 1)
@@ -112,17 +115,17 @@ class CodedCosine:
 
         return is_plausible
 
-    def verifier(self, contents: pa.Array) -> PairTest:
+    def similarity(self, contents: pa.Array) -> PairSimilarity:
         matrix = _rescaled(_as_matrix(contents))
         norms = np.linalg.norm(matrix, axis=1)
 
-        def is_similar(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        def cosine(left: np.ndarray, right: np.ndarray) -> np.ndarray:
             rows, row_of = np.unique(left, return_inverse=True)
             columns, column_of = np.unique(right, return_inverse=True)
             products = (matrix[rows] @ matrix[columns].T)[row_of, column_of]
-            return products / (norms[left] * norms[right]) >= self.threshold
+            return products / (norms[left] * norms[right])
 
-        return is_similar
+        return cosine
 
     def _cells(self, units: np.ndarray) -> np.ndarray:
         """In each table, the sides of its hyperplanes as bits, below the vectors' length."""

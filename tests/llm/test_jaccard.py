@@ -8,6 +8,7 @@ import pytest
 
 from availcast.llm.jaccard import ShingleJaccard, drop_near_duplicates, fewest_matches, jaccard_join
 from availcast.llm.queries import near_duplicate_documents, read_table
+from availcast.llm.similarity import link_similar
 from tests.llm.corpus import ODD_TEXTS, documents, edited, link_summary, prose
 from tests.support import keyed, rows_of
 
@@ -60,6 +61,32 @@ def test_hot_groups_chains_shared_passages_and_odd_texts(spark):
     assert [found[key][0] for key in keys[-7:]] == [1, 1, 0, 0, 1, 1, 0]
 
 
+def test_a_tight_crowd_is_linked_exactly_without_comparing_its_pairs(spark):
+    compared = spark.sparkContext.accumulator(0)
+
+    def counted(compare):
+        return lambda left, right: compared.add(len(left)) or compare(left, right)
+
+    class CountingJaccard(ShingleJaccard):
+        def screen(self, sketches):
+            return counted(ShingleJaccard.screen(self, sketches))
+
+        def similarity(self, contents):
+            return counted(ShingleJaccard.similarity(self, contents))
+
+    original = numbered(0, 200)
+    crowd = [edited(original, 1, seed) for seed in range(400)]
+    fringe = [numbered(0, 168), numbered(32, 200)]
+    texts = [original, *crowd, *crowd[:30], *fringe]
+    items = documents(spark, texts).toDF("node", "content")
+    found = link_similar(items, CountingJaccard(0.8, 5, 1e-4, 1e-7), block_rows=256)
+    expected = linked_plainly(dict(enumerate(texts)))
+    assert keyed(found, "node", "n_links", "root") == expected
+    assert 0 < expected[len(texts) - 1][0] < len(crowd)
+    # One comparison in each of 32 bands, and a few with the leader and the fringe.
+    assert compared.value < 50 * len(crowd)
+
+
 def test_another_threshold_and_shingle_length(spark):
     texts = [edited(prose(40, seed % 5), seed % 9, seed) for seed in range(60)]
     found = jaccard_join(documents(spark, texts), threshold=0.5, shingle_words=2)

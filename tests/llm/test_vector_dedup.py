@@ -57,6 +57,15 @@ def test_pairs_around_the_threshold_and_hot_groups(spark):
     assert links(deduplicate_vectors(embeddings(spark, vectors), block_rows=40)) == expected
 
 
+def test_a_crowd_on_both_sides_of_half_the_angle_from_its_leader(spark):
+    angles = np.arccos(0.9) * np.r_[0, np.random.default_rng(2).uniform(-0.6, 0.6, 300)]
+    vectors = np.column_stack([np.cos(angles), np.sin(angles)])
+    cosines = vectors @ vectors.T
+    expected = link_summary(range(len(vectors)), lambda a, b: cosines[a, b] >= 0.9)
+    crowd = embeddings(spark, vectors, component=pa.float64())
+    assert links(deduplicate_vectors(crowd)) == expected
+
+
 def test_odd_vectors_and_keys(spark):
     useless = [None, [], [0.0, 0.0], [1.0, None], [1.0, float("nan")], [float("inf"), 1.0]] * 2
     alike = [[3.0, 4.0], [3e300, 4e300], [3e-300, 4.1e-300], [3.0, 4.0]]
