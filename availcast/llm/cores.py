@@ -73,16 +73,16 @@ def _close_to_leader(closeness: Callable[[Tile], PairTest], tile: Tile) -> np.nd
 
 
 def _block_counts(marked: DataFrame, block_rows: int) -> DataFrame:
-    def blocks_of(chosen: Column, rows: Column | float) -> Column:
+    # A crowd first spreads over a few dozen tiles, and only then do its blocks grow to full size.
+    rows = F.least(F.greatest(F.count("*"), F.lit(block_rows)) * CROWD_SHARE, F.lit(block_rows))
+
+    def blocks_of(chosen: Column) -> Column:
         n_bytes = F.sum(F.when(chosen, F.col("n_bytes")).otherwise(0))
         return blocks_needed(F.count_if(chosen), n_bytes, rows)
 
-    # The rest is copied to each block of the core, so the fewer it has, the smaller they can be.
     in_core = F.col("in_core")
-    core_rows = F.greatest(F.count_if(~in_core), F.lit(block_rows * CROWD_SHARE))
     return marked.groupBy("group").agg(
-        blocks_of(~in_core, block_rows).alias("blocks"),
-        blocks_of(in_core, F.least(core_rows, F.lit(block_rows))).alias("core_blocks"),
+        blocks_of(~in_core).alias("blocks"), blocks_of(in_core).alias("core_blocks")
     )
 
 
