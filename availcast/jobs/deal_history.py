@@ -1,4 +1,8 @@
-"""Every version of every deal with the period in which it held."""
+"""Every version of every deal with the period in which it held.
+
+A late change can move all periods of its deal. They are then appended anew under a higher
+*revision*, which supersedes the deal's earlier rows, so the other deals are never written again.
+"""
 
 from datetime import datetime
 
@@ -9,12 +13,11 @@ from availcast.operators.changes import validity_periods
 from availcast.operators.skew import lookup
 from availcast.session import materialize_as_table, output_folder
 from availcast.sources.inputs import DEAL_CHANGES, DEAL_RECORD, DEALS
-from availcast.sources.schemas import BOOLEAN, INSTANT, INT, TEXT, columns
+from availcast.sources.schemas import BOOLEAN, INSTANT, INT, LONG, TEXT, columns
 from availcast.sources.versioned import VersionedTable
 
 _PERIOD = {"version_no": INT, "valid_from": INSTANT, "valid_to": INSTANT, "is_current": BOOLEAN}
-_HISTORY = columns(**{"rfp_id": TEXT, **_PERIOD, **DEAL_RECORD})
-_BUCKETS = 16
+_HISTORY = {"rfp_id": TEXT, **_PERIOD, **DEAL_RECORD}
 
 
 def deal_version_history(
@@ -35,25 +38,40 @@ def deal_version_history(
     seen = VersionedTable(spark, path, offered.schema, history.partition)
 
     fresh = materialize_as_table(seen.unknown(offered.distinct(), ["rfp_id", "turn"]))
-    if buckets := seen.partitions_of(fresh):
+    if not fresh.isEmpty():
         touched = fresh.select("rfp_id").distinct()
-        versions = lookup(seen.read(buckets), touched, ["rfp_id"], "left_semi").unionByName(fresh)
-        others = lookup(history.read(buckets), touched, ["rfp_id"], "left_anti")
-        periods = validity_periods(versions, "rfp_id", "turn").select(*_HISTORY.names)
-        history.replace_partitions(others.unionByName(periods), buckets)
+        versions = lookup(seen.read(), touched, ["rfp_id"], "left_semi").unionByName(fresh)
+        periods = validity_periods(versions, "rfp_id", "turn").select(*_HISTORY)
+        # A deal that is left with no period still needs a row to supersede its earlier ones.
+        emptied = touched.join(periods.select("rfp_id").distinct(), "rfp_id", "left_anti")
+        revised = periods.unionByName(emptied, allowMissingColumns=True)
+        history.append(revised.withColumn("revision", F.lit(history.version).cast(LONG)))
         seen.append(fresh)
-    return history.read() if as_of is None else book_as_of(spark, output_dir, as_of)
+    return book_as_of(spark, output_dir, as_of) if as_of else read_history(spark, output_dir)
+
+
+def read_history(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The stored history: every version that ever held, with its period."""
+    latest = _latest_revisions(_history_table(spark, output_dir).read())
+    return latest.dropna(subset="version_no").select(*_HISTORY)
 
 
 def book_as_of(spark: SparkSession, output_dir: str, instant: datetime) -> DataFrame:
     """From the stored history, the version of each deal that held at an instant."""
     lasts = F.col("is_current") | (F.col("valid_to") > instant)
-    return _history_table(spark, output_dir).read().where((F.col("valid_from") <= instant) & lasts)
+    return read_history(spark, output_dir).where((F.col("valid_from") <= instant) & lasts)
 
 
 def _history_table(spark: SparkSession, output_dir: str) -> VersionedTable:
-    bucket = F.pmod(F.xxhash64("rfp_id"), F.lit(_BUCKETS))
-    return VersionedTable(spark, f"{output_dir}/deal_history/periods", _HISTORY, bucket)
+    path, schema = f"{output_dir}/deal_history/periods", columns(**_HISTORY, revision=LONG)
+    return VersionedTable(spark, path, schema, F.lit("all"), condense=_latest_revisions)
+
+
+def _latest_revisions(periods: DataFrame) -> DataFrame:
+    """Each deal's newest rows. The first load is revision 0, so only later ones are looked up."""
+    revision = F.col("revision")
+    latest = periods.where(revision > 0).groupBy("rfp_id").agg(F.max(revision).alias("latest"))
+    return lookup(periods, latest, ["rfp_id"]).where(revision == F.coalesce("latest", F.lit(0)))
 
 
 def _versions(deals: DataFrame, changes: DataFrame) -> DataFrame:

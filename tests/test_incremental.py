@@ -129,6 +129,7 @@ def test_the_history_follows_a_log_file_that_is_replaced(spark, awkward_dir, tmp
     [
         ("log_restatement_upsert", restatement(999, log_id=5)),
         ("stream_deal_book", deal_change(999, "É100", changed_at=instant(9))),
+        ("deal_version_history", deal_change(999, "É100", changed_at=instant(9))),
         ("stream_log_ingest", log_row(9999)),
         ("stream_ivt_alerts", request(9999, visitor_id=77)),
         ("stream_deal_pacing", delivery(9999, rfp_id="É100")),
@@ -194,6 +195,22 @@ def test_a_late_change_takes_its_place_in_the_history(spark, tmp_path):
     assert [volume_at(hour) for hour in (-1, 0, 2, 4, 6)] == [{}, {1: 600}, {2: 2}, {}, {3: 6}]
 
 
+def test_a_backdated_cancellation_empties_a_history_even_across_merges(
+    spark, tmp_path, monkeypatch
+):
+    def volumes_after(*changes):
+        write_inputs(folder, rfp_changes=list(changes))
+        return keyed(deal_version_history(spark, folder, folder), "rfp_id", "committed_impressions")
+
+    monkeypatch.setattr("availcast.sources.versioned._MERGE_FAN_IN", 2)
+    folder = write_inputs(tmp_path, rfp_commitments=[deal(rfp_id="A"), deal(rfp_id="B")])
+    cancelled = deal_change(1, "A", changed_at=instant(-1), is_cancel=True)
+    rebooked = deal_change(2, "A", changed_at=instant(5), committed_impressions=5)
+    assert volumes_after() == {"A": 600, "B": 600}
+    assert volumes_after(cancelled) == {"B": 600}
+    assert volumes_after(rebooked) == {"A": 5, "B": 600}
+
+
 def test_late_requests_can_withdraw_an_alert(spark, tmp_path):
     def run():
         pace = Pace(files_per_batch=1)
