@@ -16,6 +16,9 @@ from availcast.sources.versioned import Progress, VersionedTable
 
 _GLOB_CHARACTER = re.compile(r"([\\*?\[\]{}])")
 
+# A run lists only its new files. So many such listings are then merged into one.
+_MAX_LISTINGS = 32
+
 
 @dataclass(frozen=True)
 class Arrivals:
@@ -34,8 +37,9 @@ def new_arrivals(source: InputTable, input_dir: str, target: VersionedTable) ->
     spark, root = target.spark, source.path(input_dir)
     rows, is_whole_table = source.read(spark, input_dir), True
     files = spark.read.format("binaryFile").load(root).select("path", "length", "modificationTime")
-    if listed := target.progress(source.name):
-        known = spark.read.schema(files.schema).parquet(f"{target.path}/{listed}")
+    if listings := target.progress(source.name):
+        folders = (f"{target.path}/{listing}" for listing in listings)
+        known = spark.read.schema(files.schema).parquet(*folders)
         sides = files.withColumn("side", F.lit(1)).union(known.withColumn("side", F.lit(-1)))
         changes = sides.groupBy(*files.columns).agg(F.sum("side").alias("side")).where("side != 0")
         changes = changes.collect()
@@ -49,6 +53,10 @@ def new_arrivals(source: InputTable, input_dir: str, target: VersionedTable) ->
     if source.is_folder(spark, input_dir):
         reader = spark.read.schema(source.schema).option("basePath", root)
         rows = reader.parquet(*paths).select(*source.schema.names)
+    if is_whole_table or len(listings) >= _MAX_LISTINGS:
+        listings = []
+    else:
+        files = files.join(known, "path", "left_anti")
     listing = f"files/{target.version + 1}-{uuid.uuid4().hex}"
     files.write.parquet(f"{target.path}/{listing}")
-    return Arrivals(rows, is_whole_table, {source.name: listing})
+    return Arrivals(rows, is_whole_table, {source.name: [*listings, listing]})

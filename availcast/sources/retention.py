@@ -38,6 +38,8 @@ def _unreferenced_parts(spark: SparkSession, table: str) -> Iterator[str]:
         for name in Location(spark, f"{table}/data/{write}").names():
             if name.startswith("part=") and f"data/{write}/{name}" not in live:
                 yield f"{table}/data/{write}/{name}"
+    positions = entry.get("progress", {}).values()
+    in_use = {name for position in positions if isinstance(position, list) for name in position}
     for listing in Location(spark, f"{table}/files").names():
-        if f"files/{listing}" not in entry.get("progress", {}).values():
+        if f"files/{listing}" not in in_use:
             yield f"{table}/files/{listing}"

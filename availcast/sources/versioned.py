@@ -18,7 +18,9 @@ from availcast.session import materialize
 from availcast.sources.filesystem import Journal, Location
 from availcast.sources.schemas import empty_table, require_columns
 
-Progress = Mapping[str, int | str]
+# How far a source has been read: a number, a label, or the listings of its files.
+Position = int | str | list[str]
+Progress = Mapping[str, Position]
 
 # So many appended folders of a partition are merged into one, and so many of those again. A
 # partition then has a logarithmic number of folders, and a row is rewritten as rarely.
@@ -53,7 +55,7 @@ class VersionedTable:
         """The number of committed changes; 0 for a table that was never written."""
         return self._journal.number
 
-    def progress(self, source: str) -> int | None:
+    def progress(self, source: str) -> Position | None:
         """The position last recorded for a source."""
         return self._journal.entry.get("progress", {}).get(source)
 
