@@ -12,12 +12,15 @@ from pyspark.sql import functions as F
 from availcast.operators.changes import validity_periods
 from availcast.operators.skew import lookup
 from availcast.session import materialize_as_table, output_folder
-from availcast.sources.inputs import DEAL_CHANGES, DEAL_RECORD, DEALS
-from availcast.sources.schemas import BOOLEAN, INSTANT, INT, LONG, TEXT, columns
+from availcast.sources.arrivals import Arrivals, new_arrivals
+from availcast.sources.inputs import DEAL_CHANGES, DEAL_RECORD, DEALS, InputTable
+from availcast.sources.schemas import BOOLEAN, INSTANT, INT, LONG, TEXT, columns, empty_table
 from availcast.sources.versioned import VersionedTable
 
 _PERIOD = {"version_no": INT, "valid_from": INSTANT, "valid_to": INSTANT, "is_current": BOOLEAN}
 _HISTORY = {"rfp_id": TEXT, **_PERIOD, **DEAL_RECORD}
+_TURN = columns(is_change=BOOLEAN, changed_at=INSTANT, change_id=LONG)
+_VERSIONS = columns(**DEAL_RECORD, valid_from=INSTANT, is_removed=BOOLEAN, turn=_TURN)
 
 
 def deal_version_history(
@@ -28,25 +31,18 @@ def deal_version_history(
 ) -> DataFrame:
     """Bring the stored history of the deals up to date; return it, or the book at one instant.
 
-    Only deals with a version not seen before are worked out again. Their history is committed
-    before those versions count as seen, so a stop in between just repeats the work.
+    Only new input files are read, and only deals with a version not seen before are worked out
+    again. Their history is committed before those versions count as seen, so a stop in between
+    just repeats the work.
     """
     output_dir = output_folder(spark, output_dir)
-    offered = _versions(DEALS.read(spark, input_dir), DEAL_CHANGES.read(spark, input_dir))
-    history = _history_table(spark, output_dir)
-    path = f"{output_dir}/deal_history/versions"
-    seen = VersionedTable(spark, path, offered.schema, history.partition)
-
-    fresh = materialize_as_table(seen.unknown(offered.distinct(), ["rfp_id", "turn"]))
-    if not fresh.isEmpty():
-        touched = fresh.select("rfp_id").distinct()
-        versions = lookup(seen.read(), touched, ["rfp_id"], "left_semi").unionByName(fresh)
-        periods = validity_periods(versions, "rfp_id", "turn").select(*_HISTORY)
-        # A deal that is left with no period still needs a row to supersede its earlier ones.
-        emptied = touched.join(periods.select("rfp_id").distinct(), "rfp_id", "left_anti")
-        revised = periods.unionByName(emptied, allowMissingColumns=True)
-        history.append(revised.withColumn("revision", F.lit(history.version).cast(LONG)))
-        seen.append(fresh)
+    seen = VersionedTable(spark, f"{output_dir}/deal_history/versions", _VERSIONS, F.lit("all"))
+    bookings, changes = (_arrivals(source, input_dir, seen) for source in (DEALS, DEAL_CHANGES))
+    if progress := {**bookings.progress, **changes.progress}:
+        offered = _versions(bookings.rows, changes.rows).distinct()
+        fresh = materialize_as_table(seen.unknown(offered, ["rfp_id", "turn"]))
+        _revise(_history_table(spark, output_dir), seen.read(), fresh)
+        seen.append(fresh, progress)
     return book_as_of(spark, output_dir, as_of) if as_of else read_history(spark, output_dir)
 
 
@@ -62,6 +58,21 @@ def book_as_of(spark: SparkSession, output_dir: str, instant: datetime) -> DataF
     return read_history(spark, output_dir).where((F.col("valid_from") <= instant) & lasts)
 
 
+def _arrivals(source: InputTable, input_dir: str, seen: VersionedTable) -> Arrivals:
+    nothing = Arrivals(empty_table(seen.spark, source.schema), is_whole_table=False, progress={})
+    return new_arrivals(source, input_dir, seen) or nothing
+
+
+def _revise(history: VersionedTable, seen: DataFrame, fresh: DataFrame) -> None:
+    touched = fresh.select("rfp_id").distinct()
+    versions = lookup(seen, touched, ["rfp_id"], "left_semi").unionByName(fresh)
+    periods = validity_periods(versions, "rfp_id", "turn").select(*_HISTORY)
+    # A deal that is left with no period still needs a row to supersede its earlier ones.
+    emptied = touched.join(periods.select("rfp_id").distinct(), "rfp_id", "left_anti")
+    revised = periods.unionByName(emptied, allowMissingColumns=True)
+    history.append(revised.withColumn("revision", F.lit(history.version).cast(LONG)))
+
+
 def _history_table(spark: SparkSession, output_dir: str) -> VersionedTable:
     path, schema = f"{output_dir}/deal_history/periods", columns(**_HISTORY, revision=LONG)
     return VersionedTable(spark, path, schema, F.lit("all"), condense=_latest_revisions)
@@ -83,5 +94,5 @@ def _versions(deals: DataFrame, changes: DataFrame) -> DataFrame:
         *DEAL_RECORD,
         F.col("changed_at").alias("valid_from"),
         F.col("is_cancel").alias("is_removed"),
-        F.struct("is_change", "changed_at", "change_id").alias("turn"),
+        F.struct(*_TURN.names).alias("turn"),
     )

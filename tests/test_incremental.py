@@ -9,9 +9,11 @@ import pytest
 from availcast.jobs import merges
 from availcast.jobs.deal_history import book_as_of, deal_version_history
 from availcast.jobs.ingest import log_csv_ingest
+from availcast.sources.arrivals import new_arrivals
 from availcast.sources.filesystem import Journal
 from availcast.sources.inputs import EXPORT_LINES, LOG
 from availcast.sources.retention import obsolete_folders
+from availcast.sources.versioned import VersionedTable
 from availcast.streaming.pacing import stream_deal_pacing
 from availcast.streaming.runner import Pace
 from availcast.streaming.traffic import stream_ivt_alerts
@@ -147,6 +149,18 @@ def test_a_small_second_batch_rewrites_nothing_and_keeps_no_state(spark, tmp_pat
     assert not list(obsolete_folders(spark, str(output))) and not list(output.glob("**/state"))
 
 
+def test_every_file_arrives_once_while_listings_are_added_and_merged(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("availcast.sources.arrivals._MAX_LISTINGS", 2)
+    for log_id, superseded in enumerate([0, 0, 2, 2]):
+        input_dir = write_inputs(tmp_path / "in", inventory_log=[log_row(log_id)])
+        table = VersionedTable(spark, str(tmp_path / "out"), LOG.schema, "week_start")
+        arrived = new_arrivals(LOG, input_dir, table)
+        assert [row.log_id for row in arrived.rows.collect()] == [log_id]
+        table.append(arrived.rows, arrived.progress)
+        assert len(list(obsolete_folders(spark, table.path))) == superseded
+    assert new_arrivals(LOG, input_dir, table) is None
+
+
 def test_a_late_original_never_undoes_its_correction_even_after_compaction(spark, tmp_path):
     def run(compact):
         merged = merges.log_restatement_upsert(spark, str(tmp_path), str(tmp_path), compact)
