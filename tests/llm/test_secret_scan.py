@@ -43,7 +43,7 @@ def wallet_key():
 
 def listed_plainly(text):
     spans = sorted(
-        (match.start(1), number, f"{kind}:{match.start(1)}:{match.end(1)}")
+        (match.start(), number, f"{kind}:{match.start()}:{match.end()}")
         for number, (kind, (pattern, least)) in enumerate(PLAIN_RULES.items())
         for match in re.finditer(pattern, text or "")
         if len(match[1]) >= least
@@ -67,6 +67,20 @@ def test_the_prefilter_misses_nothing_that_a_full_scan_finds(spark, tmp_path):
         assert all(row[f"n_{kind}"] == expected.count(kind) for kind in PLAIN_RULES)
 
 
+def test_an_assignment_is_reported_from_its_keyword_and_judged_by_its_value(spark, tmp_path):
+    expected = {
+        "é🙂 PassWord = '12345678'": "assign:3:23",
+        "password = '1234567'": "",
+        f"my_token={'f' * 32}": "assign:3:41,hex:9:41",
+        f'"api_key": "AKIA{"Z" * 12}"': "assign:1:28,access:12:28",
+    }
+    documents(spark, list(expected)).write.parquet(f"{tmp_path}/documents.parquet")
+    assert keyed(secret_findings(spark, str(tmp_path)), "doc_id", "spans", "base_sha256") == {
+        doc_id: (spans, hashlib.sha256(spans.encode()).hexdigest())
+        for doc_id, spans in enumerate(expected.values())
+    }
+
+
 def test_formats_are_found_only_with_a_right_checksum(spark):
     header = base64.urlsafe_b64encode(b'{"alg":"none"} ').decode()
     secrets = {
