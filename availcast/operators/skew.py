@@ -1,4 +1,4 @@
-"""Joins and running totals that stay balanced when one key holds much of the data."""
+"""Joins, distinct rows and running totals that stay balanced when one key holds much data."""
 
 from collections.abc import Sequence
 
@@ -8,6 +8,10 @@ from pyspark.sql import functions as F
 from availcast.functions.measures import all_present
 from availcast.session import materialize
 
+# One task removes the copies among about so many rows, of which so many are sampled beforehand.
+_SLICE_ROWS = 250_000
+_SAMPLES_PER_SLICE = 100
+
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``table``, which has few rows per key, to ``rows``. A null key matches nothing.
@@ -30,6 +34,25 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return joined.drop(*theirs.values())
 
 
+def distinct_in_slices(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """The distinct rows, in ranges of ``order`` whose number, not size, grows with the input.
+
+    A plain ``distinct`` keeps every row of an input split in a hash table, at many times the size
+    of its files. Here the rows are sliced first, by columns that tell nearly all of them apart.
+    Only rows with enough copies to crowd a slice are thinned out before the shuffle. A sample finds
+    those, a few per slice at most; it affects the balance and never the result.
+    """
+    slices = rows.count() // _SLICE_ROWS + 1
+    if slices > 1:
+        place = F.xxhash64(*order)
+        sampled = rows.select(place.alias("place")).sample(_SAMPLES_PER_SLICE / _SLICE_ROWS, 0)
+        frequent = sampled.groupBy("place").count().where(F.col("count") > _SAMPLES_PER_SLICE / 4)
+        if crowded := [row.place for row in frequent.collect()]:
+            is_crowded = place.isin(crowded)
+            rows = rows.where(~is_crowded).union(rows.where(is_crowded).distinct())
+    return rows.repartitionByRange(slices, *order).distinct()
+
+
 def ordered_slices(
     rows: DataFrame, order: Sequence[Column | str], slices: int | None = None
 ) -> DataFrame:

@@ -38,13 +38,12 @@ class RevisedTable:
     def add_originals(self, originals: DataFrame, progress: Progress) -> None:
         """Store the unknown originals once. One that follows its own change does not undo it."""
         originals = originals.select(*self.base.schema.names)
-        unknown = originals.distinct()
         if self.base.version:
             known = materialize_as_table(self.read(originals.select(self.key)))
             overtaken = known.where(~F.col("was_original"))
             self.revisions.append(overtaken.withColumn("was_original", F.lit(True)))
-            unknown = unknown.join(known, self.key, "left_anti")
-        self.base.append(unknown, progress)
+            originals = materialize_as_table(originals.join(known, self.key, "left_anti"))
+        self.base.append_distinct(originals, self.key, progress)
 
     def pending(self, changes: DataFrame) -> DataFrame:
         """The changes that are not in force yet, each with the record that it replaces."""

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from availcast.functions.arithmetic import as_column
+from availcast.operators.skew import distinct_in_slices
 from availcast.session import materialize
 from availcast.sources.filesystem import Journal, Location
 from availcast.sources.schemas import empty_table, require_columns
@@ -79,9 +80,12 @@ class VersionedTable:
 
     def append(self, rows: DataFrame, progress: Progress | None = None) -> None:
         """Add rows. With neither rows nor progress, the table stays as it is."""
-        if (written := self._write(rows)) or progress:
-            self._commit(written, (), progress)
-            self._merge_appended()
+        self._commit_appended(self._write(rows), progress)
+
+    def append_distinct(self, rows: DataFrame, key: str, progress: Progress | None = None) -> None:
+        """``append`` without the rows' exact copies. Each task takes a bounded range of ``key``."""
+        slices = distinct_in_slices(self._with_part(rows), ["part", key])
+        self._commit_appended(self._write_parts(slices), progress)
 
     def append_new(self, rows: DataFrame, key: Sequence[str]) -> None:
         self.append(self.unknown(rows, key))
@@ -136,6 +140,11 @@ class VersionedTable:
         paths = (f"{self.path}/{folder}" for folder in folders)
         return self.spark.read.schema(self.schema).parquet(*paths, recursiveFileLookup=True)
 
+    def _commit_appended(self, written: Mapping[str, str], progress: Progress | None) -> None:
+        if written or progress:
+            self._commit(written, (), progress)
+            self._merge_appended()
+
     def _merge_appended(self) -> None:
         for tier in count():
             tiers = ([f for f in own if f"-tier{tier}/" in f] for own in self._folders().values())
@@ -145,11 +154,16 @@ class VersionedTable:
             merged = self._condense(self._read_folders(crowded))
             self._commit(self._write(merged, tier + 1), crowded, None)
 
-    def _write(self, rows: DataFrame, tier: int = 0) -> dict[str, str]:
+    def _with_part(self, rows: DataFrame) -> DataFrame:
         require_columns(rows.schema, self.schema, self.path)
+        return rows.select(*self.schema.names, self.partition.alias("part"))
+
+    def _write(self, rows: DataFrame, tier: int = 0) -> dict[str, str]:
+        return self._write_parts(self._with_part(rows).hint("rebalance", "part"), tier)
+
+    def _write_parts(self, split: DataFrame, tier: int = 0) -> dict[str, str]:
         folder = f"data/{self.version + 1}-{uuid.uuid4().hex}-tier{tier}"
-        split = rows.select(*self.schema.names, self.partition.alias("part"))
-        split.hint("rebalance", "part").write.partitionBy("part").parquet(f"{self.path}/{folder}")
+        split.write.partitionBy("part").parquet(f"{self.path}/{folder}")
         return {
             name.removeprefix("part="): f"{folder}/{name}"
             for name in Location(self.spark, f"{self.path}/{folder}").names()

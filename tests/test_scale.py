@@ -3,15 +3,26 @@
 import random
 import re
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter, Window
 from pyspark.sql import functions as F
 
 from availcast.cli import commands
 from availcast.jobs.charts import chart_datasets
-from availcast.operators.skew import lookup, ordered_slices, running_totals
+from availcast.jobs.merges import log_restatement_upsert
+from availcast.operators.skew import distinct_in_slices, lookup, ordered_slices, running_totals
 from availcast.plans import audiences, deals, performance
-from tests.support import assert_same_rows, keyed, rows_of
+from tests.restated import RESTATED
+from tests.support import (
+    assert_same_rows,
+    keyed,
+    log_row,
+    restatement,
+    rows_of,
+    run_sql,
+    write_inputs,
+)
 
 
 def executed_steps(result):
@@ -139,6 +150,38 @@ def test_a_lookup_splits_a_hot_key_even_between_aggregations(spark, sql_settings
     assert any("Join(skew=true)" in step for step in steps)
 
 
+def test_a_long_week_of_the_log_is_stored_in_bounded_slices(
+    spark, tmp_path, monkeypatch, stored_plans
+):
+    monkeypatch.setattr("availcast.operators.skew._SLICE_ROWS", 400, raising=False)
+    log = [log_row(log_id) for log_id in [*range(3000), *range(0, 3000, 7)]]
+    corrections = [restatement(1, 7), restatement(2, 8, is_void=True), restatement(3, 3000)]
+    input_dir = write_inputs(tmp_path / "in", inventory_log=log, log_restatements=corrections)
+    merged = log_restatement_upsert(spark, input_dir, str(tmp_path / "out"))
+    assert_same_rows(rows_of(merged), run_sql(RESTATED["log_restatement_upsert"], input_dir))
+    files = (tmp_path / "out").glob("restated_log/base/data/**/*.parquet")
+    sizes = [pq.read_metadata(file).num_rows for file in files]
+    assert sum(sizes) == 3000 and max(sizes) < 600
+    (storing,) = [plan for plan in stored_plans if "logged_at" in plan]
+    assert "Aggregate" not in storing[storing.index("Repartition") :]
+
+
+def test_copies_of_one_row_do_not_crowd_a_slice(spark, monkeypatch):
+    shuffled, frames = [], type(spark.range(0))
+
+    def recording(rows, *arguments, original=frames.repartitionByRange):
+        shuffled.append(original(rows, *arguments))
+        return shuffled[-1]
+
+    monkeypatch.setattr("availcast.operators.skew._SLICE_ROWS", 400)
+    monkeypatch.setattr(frames, "repartitionByRange", recording)
+    records = [(key, "a") for key in range(2000)] + [(5, "b"), (6, None), (None, "b")]
+    rows = spark.createDataFrame(records + [(5, "a"), (None, None)] * 1500, "key int, text string")
+    assert_same_rows(rows_of(distinct_in_slices(rows, ["key"])), rows_of(rows.distinct()))
+    sizes = shuffled[0].select(F.spark_partition_id().alias("slice")).groupBy("slice").count()
+    assert sizes.agg(F.max("count")).first()[0] < 600
+
+
 def test_a_null_key_matches_nothing(spark):
     rows = spark.createDataFrame([(1, "a"), (2, None), (3, "")], "id int, key string")
     table = spark.createDataFrame([("a", 10), (None, 20)], "key string, value int")
