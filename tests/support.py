@@ -185,8 +185,8 @@ def keyed(result, key, *values):
 def run_sql(sql, input_dir):
     """Run DuckDB SQL over the tables of an input folder."""
     with duckdb.connect() as database:
-        for name, table in TABLES.items():
-            path = Path(table.path(input_dir))
+        for name in (*TABLES, "conversations"):
+            path = Path(input_dir) / f"{name}.parquet"
             if path.exists():
                 files = path / "*.parquet" if path.is_dir() else path
                 database.execute(f"CREATE VIEW {name} AS FROM read_parquet('{files}')")
