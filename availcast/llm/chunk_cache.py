@@ -9,12 +9,15 @@ from collections.abc import Callable, Iterable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from availcast.llm.words import as_bytes
 
 TOKEN_ID = np.dtype("<u4")
 
 _MAX_CACHED_BYTES = 48
+_MAX_PARTS = 256
+_ENTRIES = pa.schema({"chunk": pa.binary(), "ids": pa.binary()})
 
 
 def _byte_set(characters: Iterable[str]) -> np.ndarray:
@@ -34,8 +37,10 @@ class ChunkCache:
     """Cuts texts where no token can span the cut, and remembers the ids of the chunks.
 
     The cuts lie before a space that follows anything but white space, and between an ASCII letter
-    and punctuation or a line feed. The usual split patterns of BPE tokenizers cut there too. Each
-    of the ``capacity`` chunks takes about 150 bytes.
+    and punctuation or a line feed. The usual split patterns of BPE tokenizers cut there too.
+
+    Every Python worker has a cache, outside the memory that Spark manages. It is kept in Arrow
+    arrays, where each of the ``capacity`` chunks takes only 8 bytes besides its text and its ids.
     """
 
     def __init__(
@@ -43,7 +48,7 @@ class ChunkCache:
     ) -> None:
         self._encode_chunks = encode_chunks
         self._capacity = capacity
-        self._known: dict[bytes, bytes] = {}
+        self._known = _ENTRIES.empty_table()
 
     def encode(self, texts: pa.StringArray) -> pa.BinaryArray:
         """The ids of every text."""
@@ -52,23 +57,31 @@ class ChunkCache:
         is_cut[text_offsets] = True
         cuts = np.flatnonzero(is_cut)
         chunks = _binary_array(data, cuts).dictionary_encode()
-        distinct = pa.array(self._look_up(as_bytes(chunks.dictionary)), pa.binary())
-        ids, id_offsets = _contents(distinct.take(chunks.indices))
+        ids, id_offsets = _contents(self._look_up(chunks.dictionary).take(chunks.indices))
         return _binary_array(ids, id_offsets[np.searchsorted(cuts, text_offsets)])
 
-    def _look_up(self, chunks: list[bytes]) -> list[bytes]:
-        found = list(map(self._known.get, chunks))
-        missing = [place for place, ids in enumerate(found) if ids is None]
-        encoded = self._encode_chunks([chunks[place].decode() for place in missing])
-        for place, ids in zip(missing, encoded, strict=True):
-            found[place] = ids
-            if len(chunks[place]) <= _MAX_CACHED_BYTES:
-                self._known[chunks[place]] = ids
-        if len(self._known) > self._capacity:
+    def _look_up(self, chunks: pa.BinaryArray) -> pa.BinaryArray:
+        """The ids of distinct chunks."""
+        # Searching this way round builds a hash table of the batch, not of the whole cache.
+        places = pc.index_in(self._known["chunk"], value_set=chunks)
+        found = places.drop_null().to_numpy()
+        found_ids = self._known["ids"].filter(places.is_valid())
+        missing = np.delete(np.arange(len(chunks)), found)
+        ids = pa.concat_arrays([*found_ids.chunks, self._learn(chunks.take(missing))])
+        return ids.take(np.argsort(np.concatenate([found, missing])))
+
+    def _learn(self, chunks: pa.BinaryArray) -> pa.BinaryArray:
+        """Encode new chunks, and remember the short ones."""
+        encoded = self._encode_chunks([chunk.decode() for chunk in as_bytes(chunks)])
+        ids = pa.array(encoded, pa.binary())
+        is_short = pc.less_equal(pc.binary_length(chunks), _MAX_CACHED_BYTES)
+        entries = pa.table([chunks, ids], schema=_ENTRIES).filter(is_short)
+        known = pa.concat_tables([self._known, entries])
+        if len(known) > self._capacity:
             # Frequent words tend to be met first, so the newest make room.
-            while len(self._known) > self._capacity * 0.8:
-                self._known.popitem()
-        return found
+            known = known.slice(0, int(self._capacity * 0.8))
+        self._known = known.combine_chunks() if known["ids"].num_chunks > _MAX_PARTS else known
+        return ids
 
 
 def _safe_cuts(data: np.ndarray) -> np.ndarray:
