Let each table of stream_log_ingest read only its own rows

Symptom: stream_log_ingest scanned every staged batch in full for the valid table and again for the invalid one.
Evidence: On 2,927,928 log rows it read 11,682,528; the invalid table scanned 2,918,200 rows to keep 102,320.
Fix: Stage the batch split by its flag, so each table's filter skips the other's files. The split needs no sort, as the stream's own session keeps a file open per flag.
Effect: at 1 GB of input CPU 840 -> 838 s, shuffle 5.17 -> 5.17 GB, spill 0.00 -> 0.00 GB, read 3.90 -> 2.68 GB, longest task 20 -> 21 s, peak JVM execution memory of a task 638 -> 638 MB; at 6 GB of input CPU 3503 -> 3335 s, shuffle 30.87 -> 30.87 GB, spill 0.00 -> 0.00 GB, read 26.55 -> 18.15 GB, longest task 27 -> 28 s, peak JVM execution memory of a task 839 -> 839 MB; with hot keys, at 1 GB of input CPU 748 -> 801 s, shuffle 5.09 -> 5.09 GB, spill 0.00 -> 0.00 GB, read 3.89 -> 2.68 GB, longest task 16 -> 18 s, peak JVM execution memory of a task 638 -> 638 MB.

@@ -5,7 +5,7 @@ import shutil
 import sys
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
@@ -66,14 +66,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize_as_table(rows: DataFrame) -> DataFrame:
+def materialize_as_table(rows: DataFrame, split_by: Sequence[str] = ()) -> DataFrame:
     """``materialize`` for use in a loop, through Parquet files whose size Spark measures anew.
 
     A checkpoint inherits its plan's size estimate. Joins multiply such estimates, so after a dozen
     passes the optimiser would spend hours on the arithmetic.
+
+    A filter on the columns in ``split_by`` reads only the files that match. They come back last.
     """
     path = f"{shared_folder(rows.sparkSession)}/table-{uuid.uuid4().hex}"
-    rows.write.parquet(path)
+    rows.write.parquet(path, partitionBy=list(split_by) or None)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

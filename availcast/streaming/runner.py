@@ -39,12 +39,21 @@ CATCH_UP = Pace()
 
 
 def run_stream(
-    rows: DataFrame, handle: Callable[[DataFrame, int], None], folder: str, pace: Pace
+    rows: DataFrame,
+    handle: Callable[[DataFrame, int], None],
+    folder: str,
+    pace: Pace,
+    prepare: Callable[[DataFrame], DataFrame] = lambda batch: batch,
 ) -> None:
-    """Hand each batch's new or changed rows, and its number, to ``handle``."""
+    """Hand each batch's new or changed rows, and its number, to ``handle``.
+
+    They first pass through ``prepare``, in the stream's own session, where a changed setting
+    reaches no other job.
+    """
     spark = rows.sparkSession
 
     def handle_batch(batch: DataFrame, number: int) -> None:
+        batch = prepare(batch)
         # A batch comes in the stream's own session, which cannot split skewed joins. The union
         # hands it over to ours.
         handle(empty_table(spark, batch.schema).unionByName(batch), number)

@@ -44,15 +44,20 @@ def stream_log_ingest(
         for name in _DESTINATIONS
     }
 
+    def stage(batch: DataFrame) -> DataFrame:
+        # Split by flag, each table reads only its own rows. Spark would sort a task's rows to split
+        # them, unless it may keep more files open than there are flags.
+        batch.sparkSession.conf.set("spark.sql.maxConcurrentOutputFileWriters", len(tables) + 1)
+        return materialize_as_table(batch.distinct(), split_by=["is_ivt_flag"])
+
     def store(name: str, batch: DataFrame) -> None:
         own_rows = batch.where(F.col("is_ivt_flag") == _DESTINATIONS[name])
         tables[name].append_new(own_rows, ["log_id"])
 
     def route(batch: DataFrame, _: int) -> None:
-        batch = materialize_as_table(batch.distinct())
         run_together(spark, *(partial(store, name, batch) for name in tables))
 
-    run_stream(rows, route, folder, pace)
+    run_stream(rows, route, folder, pace, prepare=stage)
     valid, invalid = (
         table.read().withColumn("destination", F.lit(name)) for name, table in tables.items()
     )

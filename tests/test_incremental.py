@@ -2,6 +2,7 @@
 
 import itertools
 import random
+from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
@@ -16,7 +17,7 @@ from availcast.sources.retention import obsolete_folders
 from availcast.sources.versioned import VersionedTable
 from availcast.streaming.pacing import stream_deal_pacing
 from availcast.streaming.runner import Pace
-from availcast.streaming.traffic import stream_ivt_alerts
+from availcast.streaming.traffic import stream_ivt_alerts, stream_log_ingest
 from tests.awkward import awkward_tables
 from tests.restated import QUERIES, RESTATED
 from tests.support import (
@@ -149,6 +150,24 @@ def test_a_small_second_batch_rewrites_nothing_and_keeps_no_state(spark, tmp_pat
     assert not list(obsolete_folders(spark, str(output))) and not list(output.glob("**/state"))
 
 
+def test_the_log_intake_takes_empty_one_sided_and_odd_batches(spark, tmp_path):
+    def stored_after(*batch):
+        input_dir = write_inputs(tmp_path / "in", inventory_log=list(batch))
+        stored = stream_log_ingest(spark, input_dir, str(tmp_path / "out"))
+        return Counter((row.log_id, row.is_ivt_flag, row.destination) for row in stored.collect())
+
+    bot, blank = log_row(1, ctr_simulated=0.9), dict.fromkeys(log_row())
+    assert stored_after() == {}
+    assert stored_after(bot, bot) == {(1, 1, "invalid"): 1}
+    clashing = [log_row(2), log_row(2, user_segment=None), log_row(2, revenue_inr=0)]
+    assert stored_after(bot, blank, blank, *clashing) == {
+        (1, 1, "invalid"): 1,
+        (None, 0, "valid"): 1,
+        (2, 0, "valid"): 2,
+        (2, 1, "invalid"): 1,
+    }
+
+
 def test_every_file_arrives_once_while_listings_are_added_and_merged(spark, tmp_path, monkeypatch):
     monkeypatch.setattr("availcast.sources.arrivals._MAX_LISTINGS", 2)
     for log_id, superseded in enumerate([0, 0, 2, 2]):

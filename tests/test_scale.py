@@ -13,6 +13,8 @@ from availcast.jobs.charts import chart_datasets
 from availcast.jobs.merges import log_restatement_upsert
 from availcast.operators.skew import distinct_in_slices, lookup, ordered_slices, running_totals
 from availcast.plans import audiences, deals, performance
+from availcast.sources.versioned import VersionedTable
+from availcast.streaming.traffic import stream_log_ingest
 from tests.restated import RESTATED
 from tests.support import (
     assert_same_rows,
@@ -110,6 +112,22 @@ def test_the_charts_take_two_passes_over_the_log(spark, awkward_dir, stored_plan
     assert len(re.findall(r"Relation \[log_id.*ctr_simulated", "".join(stored_plans))) == 2
 
 
+def test_each_log_table_scans_only_its_own_rows_of_a_batch(spark, tmp_path, monkeypatch):
+    scanned = {}
+
+    def recording(table, rows, key, original=VersionedTable.append_new):
+        rows.collect()
+        scan = rows._jdf.queryExecution().executedPlan().collectLeaves().head()
+        scanned[table.path.rpartition("/")[2]] = scan.metrics().apply("numOutputRows").value()
+        original(table, rows, key)
+
+    monkeypatch.setattr(VersionedTable, "append_new", recording)
+    log = [log_row(log_id, ctr_simulated=0.01 if log_id % 4 else 0.9) for log_id in range(40)]
+    stream_log_ingest(spark, write_inputs(tmp_path, inventory_log=log + log[:8]))
+    assert scanned == {"valid": 30, "invalid": 10}
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters", None) is None
+
+
 def test_admission_stays_in_the_jvm(spark, awkward_dir, stored_plans):
     steps = "".join([*executed_steps(deals.deal_admission(spark, awkward_dir)), *stored_plans])
     assert "aggregate(" in steps and not re.search("Python|Pandas|Arrow", steps)
