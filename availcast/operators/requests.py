@@ -16,6 +16,10 @@ from availcast.sources.inputs import LOG_GRAIN
 # A visitor's click rate says nothing until this many ads were shown in the hour.
 MIN_HOURLY_IMPRESSIONS = 10
 
+# approx_top_k estimates only once it sees more values than it tracks. A week has 168 hours, so with
+# room for this many its counts are exact.
+_TRACKED_HOURS = 256
+
 
 def each_request_once(requests: DataFrame, *kept: str) -> DataFrame:
     """Drop redeliveries, shuffling only the id, the time and the columns named."""
@@ -23,28 +27,33 @@ def each_request_once(requests: DataFrame, *kept: str) -> DataFrame:
 
 
 def requests_to_log(requests: DataFrame) -> DataFrame:
-    """Flagged weekly log rows. Velocity is the most ads served in one UTC clock hour."""
+    """Flagged weekly log rows. Velocity is the most ads served in one UTC clock hour.
+
+    A week's hours are counted inside its own aggregation, which saves a shuffle of hourly rows.
+    """
     served = F.col("is_served")
-    hourly = (
-        each_request_once(requests, *policy.SERIES, "is_served", "is_clicked", "cpm_inr")
-        .withColumn("week_start", week_of(utc_date("requested_at")))
-        .groupBy(*LOG_GRAIN, utc_hour("requested_at"))
-        .agg(
-            F.count("*").alias("offered"),
-            F.count_if(served).alias("sold"),
-            F.count_if(served & F.col("is_clicked")).alias("clicks"),
-            F.sum(_price_paid()).alias("price_sum"),
-            F.count(_price_paid()).alias("prices"),
-        )
+    # Requests without a time have no week either, and all count as one hour.
+    hour = F.coalesce(utc_hour("requested_at"), F.timestamp_seconds(F.lit(0)))
+    rows = each_request_once(requests, *policy.SERIES, "is_served", "is_clicked", "cpm_inr").select(
+        week_of(utc_date("requested_at")).alias("week_start"),
+        *policy.SERIES,
+        F.when(served, hour).alias("hour_sold"),
+        (served & F.col("is_clicked")).alias("clicked"),
+        _price_paid().alias("price"),
+    )
+    offered, sold = F.count("*"), F.count("hour_sold")
+    busiest = F.expr(
+        f"approx_top_k(hour_sold, 1, {_TRACKED_HOURS}) FILTER (WHERE hour_sold IS NOT NULL)"
     )
-    weekly = hourly.groupBy(*LOG_GRAIN).agg(
-        F.sum("offered").alias("impressions_available"),
-        F.sum("sold").alias("impressions_served"),
-        (measures.total("price_sum") * PER_MILLE).cast("double").alias("revenue_inr"),
-        ratio(F.sum("price_sum"), F.sum("prices")).alias("cpm_inr"),
-        ratio(F.sum("sold"), F.sum("offered")).alias("sell_through_rate"),
-        ratio(F.sum("clicks"), F.sum("sold")).alias("ctr_simulated"),
-        F.max("sold").cast("double").alias("imp_velocity_per_hr"),
+    velocity = F.coalesce(F.get(busiest, 0)["count"], F.lit(0))
+    weekly = rows.groupBy(*LOG_GRAIN).agg(
+        offered.alias("impressions_available"),
+        sold.alias("impressions_served"),
+        (measures.total("price") * PER_MILLE).cast("double").alias("revenue_inr"),
+        measures.mean("price").alias("cpm_inr"),
+        ratio(sold, offered).alias("sell_through_rate"),
+        ratio(F.count_if("clicked"), sold).alias("ctr_simulated"),
+        velocity.cast("double").alias("imp_velocity_per_hr"),
     )
     return flag_ivt(weekly)
 

@@ -118,6 +118,41 @@ def test_velocity_is_counted_by_the_clock_hour(spark, tmp_path, in_one_hour, fla
     assert keyed(log, "imp_velocity_per_hr", "is_ivt_flag") == {in_one_hour: flag}
 
 
+@pytest.mark.usefixtures("as_on_a_cluster")
+def test_velocity_is_exact_when_every_hour_of_a_week_is_about_as_busy(spark, tmp_path):
+    times = {"banner": [*range(336)] * 5 + [167]}
+    times |= {f"unit{number}": [0, 168] * 2 for number in range(600)}
+    pairs = ((unit, hour) for unit, hours in times.items() for hour in hours)
+    requests = [
+        request(number, ad_unit=unit, requested_at=instant(hour))
+        for number, (unit, hour) in enumerate(pairs)
+    ]
+    log = requests_to_inventory_log(spark, write_inputs(tmp_path, ad_requests=requests))
+    banner = log.where("ad_unit = 'banner'")
+    assert keyed(banner, "week_start", "imp_velocity_per_hr") == {week(0): 6, week(1): 5}
+    assert {row.imp_velocity_per_hr for row in log.exceptAll(banner).collect()} == {2}
+
+
+def test_unsold_undated_and_clashing_requests_are_rolled_up(spark, tmp_path):
+    requests = [
+        request(1, user_segment="unsold", is_served=False, is_clicked=True),
+        request(2, user_segment="unsold", is_served=None),
+        *(request(n, user_segment="undated", requested_at=None) for n in (3, 4, 4, None)),
+        request(5, user_segment="undated", requested_at=None, is_served=False),
+        request(6, user_segment=None, is_clicked=True),
+        request(6, user_segment=None, is_clicked=None, cpm_inr=None),
+    ]
+    figures = "impressions_available impressions_served revenue_inr cpm_inr ctr_simulated".split()
+    log = requests_to_inventory_log(spark, write_inputs(tmp_path / "in", ad_requests=requests))
+    assert keyed(log, "user_segment", "week_start", *figures, "imp_velocity_per_hr") == {
+        "unsold": (week(0), 2, 0, 0, None, None, 0),
+        "undated": (None, 4, 3, 0.3, 100, 0, 3),
+        None: (week(0), 2, 2, 0.1, 100, 0.5, 2),
+    }
+    empty = write_inputs(tmp_path / "empty", ad_requests=[])
+    assert requests_to_inventory_log(spark, empty).isEmpty()
+
+
 def test_a_new_trace_replaces_only_its_own_weeks(spark, tmp_path):
     def load(name, weeks):
         requests = [request(n, requested_at=instant(168 * at)) for n, at in enumerate(weeks)]

@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 from availcast.cli import commands
 from availcast.jobs.charts import chart_datasets
 from availcast.jobs.merges import log_restatement_upsert
+from availcast.operators.requests import requests_to_log
 from availcast.operators.skew import distinct_in_slices, lookup, ordered_slices, running_totals
 from availcast.plans import audiences, deals, performance
+from availcast.sources.inputs import REQUESTS
 from availcast.sources.versioned import VersionedTable
 from availcast.streaming.traffic import stream_log_ingest
 from tests.restated import RESTATED
@@ -128,6 +130,12 @@ def test_each_log_table_scans_only_its_own_rows_of_a_batch(spark, tmp_path, monk
     assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters", None) is None
 
 
+def test_requests_are_rolled_up_in_two_shuffles_of_partial_results(spark, awkward_dir):
+    steps = executed_steps(requests_to_log(REQUESTS.read(spark, awkward_dir)))
+    shuffled = [steps[at + 1] for at, step in enumerate(steps) if step.startswith("Exchange")]
+    assert len(shuffled) == 2 and all("Aggregate" in step for step in shuffled)
+
+
 def test_admission_stays_in_the_jvm(spark, awkward_dir, stored_plans):
     steps = "".join([*executed_steps(deals.deal_admission(spark, awkward_dir)), *stored_plans])
     assert "aggregate(" in steps and not re.search("Python|Pandas|Arrow", steps)
